@@ -36,8 +36,8 @@ def parse_document(text: Column) -> Column:
 def is_object(document: Column) -> Column:
     """Whether the parsed text was exactly one well-formed JSON object. Never null."""
     nothing_trails = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END)
-    as_object = F.try_variant_get(document, "$[0]", f"struct<{_BOX}: string>")
-    return nothing_trails & as_object.isNotNull() & as_object[_BOX].isNull()
+    root = F.try_variant_get(document, "$[0]", f"struct<{_BOX}: string>")
+    return nothing_trails & root.isNotNull() & root[_BOX].isNull()
 
 
 def member(document: Column, path: str, data_type: str) -> Column:
@@ -50,9 +50,9 @@ def wide_number(value: Column) -> Column:
     return F.try_variant_get(value, f"$.{_BOX}", "string")
 
 
-def members(value: Column) -> Column:
-    """An object as a map from its keys to VARIANT values; null for any other value."""
-    return F.when(wide_number(value).isNull(), value.try_cast("map<string, variant>"))
+def as_object(value: Column, data_type: str) -> Column:
+    """An object as the given struct or map type; null for any other value."""
+    return F.when(wide_number(value).isNull(), value.try_cast(data_type))
 
 
 def integer(value: Column) -> Column:

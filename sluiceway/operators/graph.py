@@ -166,19 +166,29 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
 def _best_ancestors(edges: DataFrame) -> DataFrame:
     """(``node``, ``best``): the best-ranked node that reaches each node, itself included.
 
-    A node takes the best of its inputs and also of its best so far, which crosses long paths in leaps.
+    Besides its inputs, a node consults its best so far and a ``far`` ancestor whose distance doubles
+    on every step, so long paths are crossed in leaps.
     """
 
     def spread(labels: DataFrame) -> DataFrame:
-        leaps = labels.selectExpr("explode(array(node, best.node)) AS source", "node AS target")
+        leaps = labels.selectExpr("node AS target", "stack(3, node, 'own', best.node, '', far, 'far') AS (source, via)")
         return (
-            edges.unionByName(leaps)
-            .join(labels.selectExpr("node AS source", "best"), "source")
+            edges.unionByName(leaps, allowMissingColumns=True)
+            .join(labels.selectExpr("node AS source", "best", "far"), "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("min(best) AS best"), F.expr("min(best) < min(best) FILTER (WHERE source = target) AS moved"))
+            .agg(
+                F.expr("min(best) AS best"),
+                F.expr("min(far) FILTER (WHERE via = 'far') AS far"),
+                F.expr("min(best) < min(best) FILTER (WHERE via = 'own') AS moved"),
+            )
         )
 
-    return _until_still(nodes_of(edges).selectExpr("node", "struct(xxhash64(node) AS rank, node) AS best"), spread)
+    start = (
+        edges.selectExpr("stack(2, target, source, source, NULL) AS (node, input)")
+        .groupBy("node")
+        .agg(F.expr("struct(xxhash64(node) AS rank, node) AS best"), F.expr("coalesce(min(input), node) AS far"))
+    )
+    return _until_still(start, spread)
 
 
 def _edges_within(edges: DataFrame, parts: DataFrame) -> DataFrame:

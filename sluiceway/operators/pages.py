@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import or_zero
-from sluiceway.operators.keyed import first_per_key
 from sluiceway.operators.ordered import OrderedRows
 from sluiceway.operators.records import open_envelopes
 from sluiceway.operators.skew import lookup
@@ -32,9 +31,17 @@ def is_usable() -> Column:
 
 
 def choose_responses(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per recorded page: its earliest usable response, if ``fetched`` says there is one."""
-    tries = envelopes.select(*PAGE, is_usable().alias("fetched"), "attempt", "response_id", *keep)
-    return first_per_key(tries, PAGE, [~F.col("fetched"), "attempt", "response_id"])
+    """One row per recorded page: whether it was ``fetched``, and if so its earliest usable response.
+
+    ``most_promised`` is the highest page total in any of the page's usable responses.
+    """
+    earliest = F.min(F.when(is_usable(), F.struct("attempt", "response_id", "total_pages", *keep)))
+    most_promised = F.max(F.when(is_usable(), F.col("total_pages")))
+    return (
+        envelopes.groupBy(*PAGE)
+        .agg(earliest.alias("chosen"), most_promised.alias("most_promised"))
+        .select(*PAGE, F.isnotnull("chosen").alias("fetched"), "chosen.*", "most_promised")
+    )
 
 
 class PageScans:
@@ -44,7 +51,7 @@ class PageScans:
     """
 
     def __init__(self, envelopes: DataFrame, keep: Sequence[str] = ()):
-        self._pages = materialize(choose_responses(envelopes, ["total_pages", *keep]))
+        self._pages = materialize(choose_responses(envelopes, keep))
 
     def steps(self) -> DataFrame:
         """The walk in compact form: one row per page that is loaded and one for the scan's end.
@@ -68,8 +75,7 @@ class PageScans:
 
     def missing_ranges(self) -> DataFrame:
         """The ranges of pages without a usable response, up to the most that a scan was promised."""
-        promised = F.max(F.when(F.col("fetched"), F.col("total_pages")))
-        expected = self._pages.groupBy(*SCAN).agg(F.greatest(promised, F.lit(1)).alias("expected_pages"))
+        expected = self._pages.groupBy(*SCAN).agg(F.greatest(F.max("most_promised"), F.lit(1)).alias("expected_pages"))
         return (
             self._with_scan_values(self._links(), expected)
             .select(
@@ -83,7 +89,7 @@ class PageScans:
 
     def _links(self) -> DataFrame:
         """Every fetched page and a closing row per scan, each with the fetched page before it."""
-        fetched = self._pages.where("fetched AND page >= 1").drop("fetched", "attempt")
+        fetched = self._pages.where("fetched AND page >= 1").drop("fetched", "attempt", "most_promised")
         fetched = fetched.withColumn("page", F.col("page").cast(LONG))
         closing = self._pages.select(*SCAN).distinct().withColumn("page", F.lit(_PAST_LAST_PAGE))
         ordered = OrderedRows(fetched.unionByName(closing, allowMissingColumns=True), SCAN, ["page"], fetched)

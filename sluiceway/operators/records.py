@@ -81,7 +81,7 @@ def judge_records(elements: DataFrame) -> DataFrame:
     sent = {name: F.col(f"_sent.{name}") for name in FIELDS}
     kinds = {name: f"_kind_{name}" for name in FIELDS}
     typed = (
-        elements.withColumn("_sent", F.col("record").try_cast(as_struct))
+        elements.withColumn("_sent", strict_json.as_object(F.col("record"), as_struct))
         .withColumns({kinds[name]: F.schema_of_variant(sent[name]) for name in FIELDS})
         .withColumns({f.name: _typed(sent[f.name], F.col(kinds[f.name]), f.dataType) for f in TRANSACTION})
     )
@@ -94,7 +94,8 @@ def judge_records(elements: DataFrame) -> DataFrame:
         .when(first_missing.isNotNull(), "missing_key")
         .when(first_bad.isNotNull(), "bad_value")
     )
-    fault = F.struct(reason.alias("reason"), F.coalesce(first_missing, first_bad).alias("field_name"))
+    field_name = F.when(F.col("_sent").isNotNull(), F.coalesce(first_missing, first_bad))
+    fault = F.struct(reason.alias("reason"), field_name.alias("field_name"))
     # As a generator's output, ``reason`` can be filtered on without Spark typing each record twice.
     return (
         typed.select("*", F.inline_outer(F.array(fault)))
@@ -135,9 +136,8 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """How often each run got each top-level key with each kind of value, and whether that is new."""
-    members = explode_records(open_envelopes(responses)).select(
-        "run_id", F.explode(strict_json.members(F.col("record"))).alias("field_name", "value")
-    )
+    member = F.explode(strict_json.as_object(F.col("record"), "map<string, variant>")).alias("field_name", "value")
+    members = explode_records(open_envelopes(responses)).select("run_id", member)
     counts = members.groupBy("run_id", "field_name", strict_json.kind(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("record_count")
     )

@@ -43,13 +43,12 @@ _MIDDLE_PERCENTS = {"lower": 50, "upper": Decimal("50.000000000001")}
 
 
 class LongArguments(Arguments):
-    """Kwargs in the long spelling. A lone ``value`` is both bounds at once."""
+    """Kwargs in the long spelling."""
 
     VALUES = "value_set"
 
     def bounds(self, data_type: T.DataType = T.DoubleType()) -> Bounds:
-        names = ("value", "value") if "value" in self.kwargs else ("min_value", "max_value")
-        low, high = (self.bound(name, data_type) for name in names)
+        low, high = self.bound("min_value", data_type), self.bound("max_value", data_type)
         return Bounds(low, high, bool(self.kwargs.get("strict_min")), bool(self.kwargs.get("strict_max")))
 
     def mostly(self) -> Decimal | int | None:
@@ -69,6 +68,12 @@ class LongArguments(Arguments):
         return [self.named(name, kind) for name in self.kwargs["column_list"]]
 
 
+def _equal_to(build: Callable[[Arguments], Rule], args: LongArguments) -> Rule:
+    """A range check whose two bounds are both ``value``."""
+    value = args.required("value")
+    return build(Arguments({**args.kwargs, "min": value, "max": value}, args.table))
+
+
 def _is_null(args: LongArguments) -> Rule:
     return RowRule(F.isnotnull(args.column()))
 
@@ -267,7 +272,7 @@ def _column_set(args: LongArguments) -> Rule:
     return SchemaRule(compare(set(args.required("column_set", list)), set(args.table.columns)))
 
 
-def _column_count(args: LongArguments) -> Rule:
+def _column_count(args: Arguments) -> Rule:
     count, judge = F.lit(len(args.table.columns)), _bounded(args.bounds())
     return BatchRule(F.max(count), lambda _: judge(count))
 
@@ -289,7 +294,7 @@ _BUILDERS = {
     "expect_column_values_to_not_match_regex": _matches_none,
     "expect_column_values_to_not_match_regex_list": _matches_none,
     "expect_column_value_lengths_to_be_between": basic.length_between,
-    "expect_column_value_lengths_to_equal": basic.length_between,
+    "expect_column_value_lengths_to_equal": partial(_equal_to, basic.length_between),
     "expect_rows_to_satisfy": _satisfies,
     "expect_column_pair_values_to_be_equal": _pair_equal,
     "expect_column_pair_values_A_to_be_greater_than_B": _pair_greater,
@@ -300,7 +305,7 @@ _BUILDERS = {
     "expect_column_values_to_be_increasing": partial(_monotonic, operator.lt),
     "expect_column_values_to_be_decreasing": partial(_monotonic, operator.gt),
     "expect_table_row_count_to_be_between": basic.row_count_between,
-    "expect_table_row_count_to_equal": basic.row_count_between,
+    "expect_table_row_count_to_equal": partial(_equal_to, basic.row_count_between),
     "expect_column_min_to_be_between": partial(basic.statistic, stat="min"),
     "expect_column_max_to_be_between": partial(basic.statistic, stat="max"),
     "expect_column_mean_to_be_between": partial(basic.statistic, stat="mean"),
@@ -321,7 +326,7 @@ _BUILDERS = {
     "expect_table_columns_to_match_ordered_list": _columns_in_order,
     "expect_table_columns_to_match_set": _column_set,
     "expect_table_column_count_to_be_between": _column_count,
-    "expect_table_column_count_to_equal": _column_count,
+    "expect_table_column_count_to_equal": partial(_equal_to, _column_count),
 }
 
 EXPECTATIONS: Vocabulary = {name: partial(_in_long_spelling, build) for name, build in _BUILDERS.items()}

@@ -1,5 +1,6 @@
 """The columns of every table that the library reads or keeps. All times are wall-clock times."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -19,6 +20,11 @@ def columns(*parts: T.StructType, **types: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in types.items()])
 
 
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Exactly the schema's columns, in its order and with its types."""
+    return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
+
+
 TRANSACTION = columns(
     transaction_id=TEXT,
     user_id=LONG,

@@ -1,58 +1,62 @@
-"""Tables in a SQL database, with the same ``read`` and ``append`` as a Parquet table."""
+"""Tables in a SQL database, with the same ``read``, ``append`` and ``replace`` as a Parquet table."""
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.runtime import is_local, literal_frame, materialize, scratch_folder
-from sluiceway.schemas import TEXT
+from sluiceway.schemas import DOUBLE, TEXT, conform
 from sluiceway.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 # The SQL states with which Derby, PostgreSQL and MySQL say that a table doesn't exist.
 _NO_SUCH_TABLE = {"42X05", "42P01", "42S02"}
-_MAX_KEY_LENGTH = 1024
-_ROWS_PER_INSERT = 5_000
-_APPEND_TRIES = 3
+_MAX_KEY_LENGTH = 4_000
+_ROWS_PER_CALL = 5_000
+_BUCKETS_PER_SLICE = 128
+_LOAD_TRIES = 3
 
 
 @dataclass(frozen=True)
 class Database:
     """How to reach a database. ``properties`` holds the user, password and other JDBC options.
 
-    Neither they nor the URL appear in ``repr`` or in this library's log lines.
+    Neither they nor the URL appear in ``repr`` or in this library's log lines. Where ``stores_nan``
+    is false, a NaN is written as null.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    stores_nan: bool = True
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database inside this process, for trials. It opens no port."""
+    """A new Derby database inside this process, for trials. It is no server and opens no port."""
     if not is_local(spark):
         raise RuntimeError("executors can't see an embedded database; pass a Database that they can reach")
     folder = Folder(spark, scratch_folder(spark, "database"))
     folder.write_marker("derby.log")
     path = folder.path.removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    return Database(f"jdbc:derby:{path}/{uuid.uuid4().hex};create=true")
+    return Database(f"jdbc:derby:{path}/data;create=true", stores_nan=False)
 
 
 class JdbcTable:
-    """A database table whose primary ``key`` is an integer or a hashed id.
+    """A database table, read and written in parallel by ranges of ``key``, an integer or a hashed id.
 
-    The primary key is what makes appends safe. A task that is run again after its commit, because
-    its executor was lost, is refused instead of doubling rows, and ``append`` then sends what is missing.
+    Spark's JDBC tasks commit one by one, and a task whose executor is lost just after its commit is
+    run again. So tasks never write to the table itself. They fill a new side table, and only when
+    that holds exactly the expected number of rows does one transaction move them over.
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType, key: str):
@@ -61,99 +65,120 @@ class JdbcTable:
         self.name = name
         self.schema = schema
         self.key = key
-        self._options = {"preferTimestampNTZ": "true", "fetchsize": str(_ROWS_PER_INSERT), **database.properties}
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        self._quoted_key = dialects.get(database.url).quoteIdentifier(key)
-
-    def exists(self) -> bool:
-        """Whether the table is there. Any other trouble with the database is raised."""
-        try:
-            self._query(self.name)
-        except Py4JJavaError as error:
-            if _sql_state(error) in _NO_SUCH_TABLE:
-                return False
-            raise
-        return True
+        self._options = {
+            "preferTimestampNTZ": "true",
+            "fetchsize": str(_ROWS_PER_CALL),
+            "batchsize": str(_ROWS_PER_CALL),
+            **database.properties,
+        }
+        self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
 
     def read(self) -> DataFrame:
-        """All rows, read in one slice of the key per connection. A table never written is empty."""
-        if not self.exists():
+        """All rows, in one slice per connection. A table that doesn't exist yet is empty."""
+        if not self._exists(self.name):
             return literal_frame(self.spark, [], self.schema)
         rows = self.spark.read.jdbc(self.database.url, self.name, predicates=self._slices(), properties=self._options)
-        return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+        return conform(rows, self.schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Insert rows with new keys and return them. Without rows the database is not touched.
-
-        The rows are settled first, because they are often derived from this very table.
-        """
-        rows = missing = materialize(rows.to(self.schema))
-        for tries_left in reversed(range(_APPEND_TRIES)):
-            if missing.isEmpty():
-                break
-            try:
-                self._writer(missing).mode("append").save()
-                break
-            except Py4JJavaError:
-                if not tries_left:
-                    raise
-                log.warning("the append to %s broke off; sending the missing rows", self.name)
-                missing = materialize(rows.join(self.read(), self.key, "left_anti"))
+        """Add all the rows or none, and return them. Without rows the database is not touched."""
+        rows = materialize(conform(rows, self.schema))
+        if row_count := rows.count():
+            self._move_in(self._load_side_table(rows, row_count))
         return rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Empty the table, keeping its definition and grants, load ``rows`` and read them back."""
-        self._writer(literal_frame(self.spark, [], self.schema)).mode("overwrite").option("truncate", True).save()
-        self.append(rows)
+        """Make ``rows`` the whole table, keeping its definition and grants, and read them back."""
+        side_table = self._load_side_table(conform(rows, self.schema), rows.count())
+        self._move_in(side_table, f"DELETE FROM {self.name}")
         return self.read()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.exists():
-            self._create()
-        # Each connection fills its own range of the key's index, in order.
-        ranges = rows.repartitionByRange(self.database.connections, self.key).sortWithinPartitions(self.key)
-        options = {"url": self.database.url, "dbtable": self.name, "batchsize": _ROWS_PER_INSERT, **self._options}
-        return ranges.write.format("jdbc").options(**options)
-
-    def _create(self) -> None:
-        writer = literal_frame(self.spark, [], self.schema).write
+    def _load_side_table(self, rows: DataFrame, row_count: int) -> str:
+        for _ in range(_LOAD_TRIES):
+            side_table, is_whole = f"{self.name}_{uuid.uuid4().hex[:12]}", False
+            try:
+                self._write(rows, side_table)
+                is_whole = self._ask(f"SELECT COUNT(*) AS n FROM {side_table}")[0][0] == row_count
+            finally:
+                if not is_whole and self._exists(side_table):
+                    self._execute(f"DROP TABLE {side_table}")
+            if is_whole:
+                return side_table
+            log.warning("a task wrote its rows for %s twice; loading them again", self.name)
+        raise RuntimeError(f"no load of {self.name} had the expected {row_count} rows")
+
+    def _write(self, rows: DataFrame, table: str) -> None:
+        if not self.database.stores_nan:
+            rows = rows.withColumns({f.name: F.nanvl(f.name, F.lit(None)) for f in self.schema if f.dataType == DOUBLE})
+        writer = rows.repartition(self.database.connections).write
         if self.schema[self.key].dataType == TEXT:
             writer = writer.option("createTableColumnTypes", f"{self.key} VARCHAR({_MAX_KEY_LENGTH})")
-        writer.jdbc(self.database.url, self.name, properties=self._options)
-        with self._statement() as statement:
-            statement.execute(f"ALTER TABLE {self.name} ALTER COLUMN {self._quoted_key} SET NOT NULL")
-            statement.execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._quoted_key})")
+        writer.jdbc(self.database.url, table, "append", self._options)
+
+    def _move_in(self, side_table: str, *first: str) -> None:
+        if not self._exists(self.name):
+            is_derby = self.database.url.startswith("jdbc:derby:")
+            rename = f"RENAME TABLE {side_table} TO" if is_derby else f"ALTER TABLE {side_table} RENAME TO"
+            self._execute(f"{rename} {self.name.rpartition('.')[2]}")
+            return
+        names = ", ".join(map(self._dialect.quoteIdentifier, self.schema.names))
+        insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {side_table}"
+        try:
+            self._execute(*first, insert)
+        finally:
+            self._execute(f"DROP TABLE {side_table}")
 
     def _slices(self) -> list[str]:
         """Conditions that together match every row exactly once, whatever its key."""
-        key, cuts = self._quoted_key, self._cuts()
+        key = self._dialect.quoteIdentifier(self.key)
+        cuts = self._hash_cuts() if self.schema[self.key].dataType == TEXT else self._number_cuts(key)
         if not cuts:
             return ["1 = 1"]
         middle = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        return [f"{key} < {cuts[0]}", *middle, f"{key} >= {cuts[-1]}", f"{key} IS NULL"]
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *middle, f"{key} >= {cuts[-1]}"]
 
-    def _cuts(self) -> list[str]:
-        """Ascending SQL literals that divide the key's range evenly."""
-        parts = self.database.connections
-        if self.schema[self.key].dataType == TEXT:
-            return [f"'{part * 0x10000 // parts:04x}'" for part in range(1, parts)]
-        key = self._quoted_key
-        low, high = self._query(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.name}) ends").first()
+    def _hash_cuts(self) -> list[str]:
+        slices = self.database.connections
+        return [f"'{number * 0x10000 // slices:04x}'" for number in range(1, slices)]
+
+    def _number_cuts(self, key: str) -> list[int]:
+        """Cuts from a coarse histogram, so that gaps in the numbers don't leave all rows to one slice."""
+        ((low, high),) = self._ask(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.name}")
         if low is None:
             return []
-        return [str(cut) for cut in sorted({low + (high - low) * part // parts for part in range(1, parts)})]
+        width = (high - low) // (_BUCKETS_PER_SLICE * self.database.connections) + 1
+        keys = f"SELECT {key} AS k, FLOOR({key} / {width}) AS b FROM {self.name} WHERE {key} IS NOT NULL"
+        starts, counts = zip(*sorted(self._ask(f"SELECT MIN(k) AS k, COUNT(*) AS n FROM ({keys}) t GROUP BY b")), strict=True)
+        *rows_before, total = accumulate(counts, initial=0)
+        slice_of = [rows * self.database.connections // total for rows in rows_before]
+        return [start for start, (before, own) in zip(starts[1:], pairwise(slice_of), strict=True) if own > before]
+
+    def _exists(self, table: str) -> bool:
+        """Only "no such table" means no. Any other trouble is raised, lest production seem empty."""
+        try:
+            self.spark.read.jdbc(self.database.url, table, properties=self._options)
+        except Py4JJavaError as error:
+            if _sql_state(error) in _NO_SUCH_TABLE:
+                return False
+            raise
+        return True
 
-    def _query(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.database.url, table, properties=self._options)
+    def _ask(self, summary_query: str) -> list[Row]:
+        return self.spark.read.jdbc(self.database.url, f"({summary_query}) q", properties=self._options).collect()
 
-    @contextmanager
-    def _statement(self) -> Iterator:
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.database.properties.items():
             properties.setProperty(name, value)
-        connect = self.spark._jvm.java.sql.DriverManager.getConnection
-        with closing(connect(self.database.url, properties)) as connection:
-            yield connection.createStatement()
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.database.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
 
 def _sql_state(error: Py4JJavaError) -> str | None:

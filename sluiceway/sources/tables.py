@@ -14,55 +14,51 @@ from pyspark.sql.types import StructType
 
 from sluiceway.operators.keyed import last_per_key, without_keys
 from sluiceway.runtime import literal_frame, materialize, union_all
-from sluiceway.schemas import LONG, columns
+from sluiceway.schemas import LONG, columns, conform
 from sluiceway.sources.folders import Folder
 
 _COMPLETE = "_COMPLETE"
 _ADOPTED = "_ADOPTED"
 
 
-class _ParquetFolder:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = schema
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
-        )
-
-    def _scan(self, *paths: str, **options: str) -> DataFrame:
-        if not paths:
-            return literal_frame(self.spark, [], self.schema)
-        return self._conform(self.spark.read.schema(self.schema).options(**options).parquet(*paths))
+def _scan(spark: SparkSession, schema: StructType, paths: Sequence[str], **options: str) -> DataFrame:
+    if not paths:
+        return literal_frame(spark, [], schema)
+    return conform(spark.read.schema(schema).options(**options).parquet(*paths), schema)
 
 
-class Table(_ParquetFolder):
+class Table:
     """A table that is appended to or replaced as a whole.
 
     ``version=N/base`` holds the rows of a replacement and ``version=N/appends`` those added since.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = schema
+
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't show. A table never written is empty."""
         version = self._current()
         paths = [self.folder / f"{version}/{part}" for part in self._parts(version)]
         if self.folder.has(f"{version}/{_ADOPTED}"):
             paths.append(self.folder.read_marker(f"{version}/{_ADOPTED}"))
-        return union_all(self._scan(path) for path in paths) if paths else self._scan()
+        if not paths:
+            return literal_frame(self.spark, [], self.schema)
+        return union_all(_scan(self.spark, self.schema, [path]) for path in paths)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and return them as read back. No rows means no data file."""
         appends, append_id = f"{self._current()}/appends", str(uuid.uuid4())
-        tagged = self._conform(rows).withColumn("append_id", F.lit(append_id))
+        tagged = conform(rows, self.schema).withColumn("append_id", F.lit(append_id))
         tagged.write.mode("append").partitionBy("append_id").parquet(self.folder / appends)
         added = f"{appends}/append_id={append_id}"
-        return self._scan(self.folder / added) if self.folder.has(added) else self._scan()
+        return _scan(self.spark, self.schema, [self.folder / added] if self.folder.has(added) else [])
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """``append`` for logs: rows that are already there, equal in every column, are left out."""
-        return self.append(without_keys(self._conform(rows), self.read(), self.schema.names))
+        return self.append(without_keys(conform(rows, self.schema), self.read(), self.schema.names))
 
     def replace(
         self,
@@ -79,9 +75,9 @@ class Table(_ParquetFolder):
         """
         version = self._next()
         extras = [rows.schema[name] for name in (*notes, *partition_by) if name not in self.schema.names]
-        base = _ParquetFolder(self.spark, self.folder / f"{version}/base", columns(self.schema, StructType(extras)))
-        base._conform(rows).write.parquet(base.folder.path, partitionBy=list(partition_by))
-        written = base._scan(base.folder.path)
+        base, stored = self.folder / f"{version}/base", columns(self.schema, StructType(extras))
+        conform(rows, stored).write.parquet(base, partitionBy=list(partition_by))
+        written = _scan(self.spark, stored, [base])
         if verify:
             verify(written)
         self.folder.write_marker(f"{version}/{_COMPLETE}")
@@ -109,11 +105,13 @@ class Table(_ParquetFolder):
         return f"version={number + 1}"
 
 
-class BatchTable(_ParquetFolder):
+class BatchTable:
     """A table made of numbered batches, where loading a batch again replaces its earlier load."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, batch_column: str):
-        super().__init__(spark, path, schema)
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = schema
         self.batch_column = batch_column
 
     def batches(self) -> list[int]:
@@ -124,20 +122,19 @@ class BatchTable(_ParquetFolder):
         """The rows of the given batches, or of all."""
         loads = self._latest_loads()
         wanted = loads if batches is None else [batch for batch in batches if batch in loads]
-        paths = [self.folder / self._load_folder(batch, loads[batch]) for batch in wanted]
-        return self._scan(*paths, basePath=self.folder.path)
+        return self._read_loads([self._load_folder(batch, loads[batch]) for batch in wanted])
 
     def put(self, rows: DataFrame, batch: int) -> DataFrame:
         """Load one batch and return it as read back."""
         load = self._next_load(str(batch))
-        stored = self._conform(rows.withColumn(self.batch_column, F.lit(batch))).drop(self.batch_column)
+        stored = conform(rows.withColumn(self.batch_column, F.lit(batch)), self.schema).drop(self.batch_column)
         stored.write.parquet(self.folder / self._load_folder(batch, load))
         return self._complete([batch], load)
 
     def put_all(self, rows: DataFrame, batches: Sequence[int]) -> DataFrame:
         """Load several batches in one pass. A listed batch without rows becomes empty."""
         load = self._next_load("*")
-        stored = self._conform(rows).withColumn("load", F.lit(load))
+        stored = conform(rows, self.schema).withColumn("load", F.lit(load))
         stored.write.mode("append").partitionBy(self.batch_column, "load").parquet(self.folder.path)
         return self._complete(batches, load)
 
@@ -145,7 +142,10 @@ class BatchTable(_ParquetFolder):
         folders = [self._load_folder(batch, load) for batch in batches]
         for folder in folders:
             self.folder.write_marker(f"{folder}/{_COMPLETE}")
-        return self._scan(*[self.folder / folder for folder in folders], basePath=self.folder.path)
+        return self._read_loads(folders)
+
+    def _read_loads(self, folders: Sequence[str]) -> DataFrame:
+        return _scan(self.spark, self.schema, [self.folder / name for name in folders], basePath=self.folder.path)
 
     def _load_folder(self, batch: int, load: int) -> str:
         return f"{self.batch_column}={batch}/load={load}"

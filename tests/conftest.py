@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.operators.skew import MIN_BLOCK_ROWS_SETTING
 from sluiceway.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +44,23 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_source(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd"])
+def source(request, configure) -> str:
+    """The sample tables as they are, then the odd ones as if they were huge and in an awkward time zone."""
+    if request.param == "sample":
+        return sample_folder("sf0.001")
+    request.getfixturevalue("as_if_large")
+    configure("spark.sql.session.timeZone", "America/New_York")
+    return request.getfixturevalue("odd_source")
