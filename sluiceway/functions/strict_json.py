@@ -5,6 +5,8 @@ It has three habits that are wrong for payments, and this module corrects them:
 after the first value, it reads some numbers as doubles, and it refuses repeated keys.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,23 +38,36 @@ def parse_document(text: Column) -> Column:
 def is_object(document: Column) -> Column:
     """Whether the parsed text was exactly one well-formed JSON object. Never null."""
     nothing_trails = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END)
-    root = F.try_variant_get(document, "$[0]", f"struct<{_BOX}: string>")
-    return nothing_trails & root.isNotNull() & root[_BOX].isNull()
+    return nothing_trails & has_members(F.try_variant_get(document, "$[0]", f"struct<{_BOX}: string>"))
 
 
 def member(document: Column, path: str, data_type: str) -> Column:
-    """The value at a dotted path; null if it is absent or can't have that type."""
+    """The document's value at a dotted path; null if it is absent or can't have that type."""
     return F.try_variant_get(document, f"$[0].{path}", data_type)
 
 
-def wide_number(value: Column) -> Column:
-    """The text of a boxed number; null for any other value."""
-    return F.try_variant_get(value, f"$.{_BOX}", "string")
+def pick(value: Column, keys: Sequence[str] = ()) -> Column:
+    """A struct of the value's members with these keys, as VARIANTs. An absent key gives SQL null.
+
+    One such cast is several times faster than a path lookup per key, above all for absent keys.
+    """
+    fields = [f"{_BOX}: string", *[f"`{key}`: variant" for key in keys]]
+    return F.try_variant_get(value, "$", f"struct<{', '.join(fields)}>")
+
 
+def has_members(picked: Column) -> Column:
+    """Whether the value behind a ``pick`` was an object."""
+    return F.isnotnull(picked) & F.isnull(picked[_BOX])
 
-def as_object(value: Column, data_type: str) -> Column:
-    """An object as the given struct or map type; null for any other value."""
-    return F.when(wide_number(value).isNull(), value.try_cast(data_type))
+
+def all_members(value: Column) -> Column:
+    """An object as a map from its keys to VARIANTs; null for any other value."""
+    return F.when(F.isnull(wide_number(value)), value.try_cast("map<string, variant>"))
+
+
+def wide_number(value: Column) -> Column:
+    """The text of a boxed number; null for any other value."""
+    return pick(value)[_BOX]
 
 
 def integer(value: Column) -> Column:
@@ -62,16 +77,9 @@ def integer(value: Column) -> Column:
 
 def kind(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    scalar_type = F.schema_of_variant(value)
-    return (
-        F.when(wide_number(value).isNotNull(), "number")
-        .when(value.try_cast(f"struct<{_BOX}: string>").isNotNull(), "object")
-        .when(value.try_cast("array<boolean>").isNotNull(), "array")
-        .when(F.is_variant_null(value), "null")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+    by_type = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array')")
+    other = F.try_element_at(by_type, F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.coalesce(F.when(has_members(pick(value)), "object"), other, F.lit("number"))
 
 
 def to_text(value: Column) -> Column:

@@ -68,7 +68,7 @@ def publish_runs(
     Publishing run after run gives each id to the first passing run that has it. Taking the first row
     by run and source order does the same, with one pass over production instead of one per run.
     """
-    verdicts = audit.verdicts().select("run_id", "audit_passed", "blocked_by")
+    verdicts = audit.decisions.select("run_id", "as_of", "audit_passed", "blocked_by")
     passed = []
     for verdict in collect_configuration(verdicts, "runs"):
         if verdict.audit_passed:
@@ -76,7 +76,7 @@ def publish_runs(
         else:
             log.warning("run %d is blocked by %s", verdict.run_id, verdict.blocked_by)
 
-    clocks = F.broadcast(audit.runs.select("run_id", "as_of"))
+    clocks = F.broadcast(verdicts.select("run_id", "as_of"))
     approved = staged.where(F.col("run_id").isin(passed)).join(clocks, "run_id")
     rows = new_rows(approved, production.read(), masker, F.col("as_of"), ["run_id", *source_order])
     appended = production.append(rows)

@@ -2,9 +2,11 @@
 
 Both distances are found from the values that the batch has. The baseline's other values are never
 paired with a batch, so the work is the size of the two histograms and not their product.
+In those histograms a null ``run_id`` marks the baseline.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import or_zero
 from sluiceway.operators.keyed import join_null_safe
 from sluiceway.operators.ordered import OrderedRows
-from sluiceway.runtime import broadcast_runs, checkpoint, materialize, side_by_side
+from sluiceway.runtime import collect_configuration, literal_frame, materialize, side_by_side
+from sluiceway.schemas import LONG, columns
 
 
 def distribution_drift(batches: DataFrame, baseline: DataFrame, labels: Sequence[str], number: str) -> DataFrame:
@@ -21,12 +24,15 @@ def distribution_drift(batches: DataFrame, baseline: DataFrame, labels: Sequence
     ``labels`` get the total variation distance, with null as a value of its own. ``number``, which
     must not be null, gets the Kolmogorov-Smirnov distance.
     """
-    baseline_rows, sizes, steps = side_by_side(
+    both = batches.select("run_id", *labels, number).unionByName(baseline.select(*labels, number), allowMissingColumns=True)
+    label_counts, number_counts = side_by_side(
         batches.sparkSession,
-        baseline.count,
-        lambda: broadcast_runs(checkpoint(batches.groupBy("run_id").agg(F.count("*").alias("batch_rows")))),
-        lambda: _cumulative_counts(batches, baseline, number),
+        partial(materialize, both.groupBy("run_id", *labels).count()),
+        partial(materialize, both.groupBy("run_id", number).count()),
     )
+    rows_of = dict(collect_configuration(label_counts.groupBy("run_id").sum("count"), "runs"))
+    baseline_rows = rows_of.pop(None, 0)
+    sizes = F.broadcast(literal_frame(batches.sparkSession, rows_of.items(), columns(run_id=LONG, batch_rows=LONG)))
 
     def lead(in_batch: Column, in_baseline: Column) -> Column:
         return in_batch / F.col("batch_rows") - F.try_divide(in_baseline, F.lit(baseline_rows))
@@ -35,7 +41,7 @@ def distribution_drift(batches: DataFrame, baseline: DataFrame, labels: Sequence
     excess = lead(F.col("in_batch"), or_zero("in_baseline"))
     variation = F.sum((excess + F.abs(excess)) / 2)
     label_distances = (
-        _label_counts(batches, baseline, labels)
+        _paired_labels(label_counts, labels)
         .join(sizes, "run_id")
         .groupBy("run_id", "column_name", "batch_rows")
         .agg(F.when(variation > 1, 1.0).otherwise(variation).alias("distance"))
@@ -45,35 +51,28 @@ def distribution_drift(batches: DataFrame, baseline: DataFrame, labels: Sequence
     at_step = lead(F.col("batch_so_far"), F.col("baseline_so_far"))
     before_step = lead(F.expr("batch_so_far - in_batch"), F.expr("baseline_so_far - in_baseline"))
     number_distances = (
-        steps.join(sizes, "run_id")
+        _paired_steps(number_counts, number)
+        .join(sizes, "run_id")
         .groupBy("run_id", F.lit(number).alias("column_name"), "batch_rows")
         .agg(F.max(F.greatest(F.abs(at_step), F.abs(before_step))).alias("distance"))
     )
     return label_distances.unionByName(number_distances)
 
 
-def _label_counts(batches: DataFrame, baseline: DataFrame, labels: Sequence[str]) -> DataFrame:
+def _paired_labels(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each run's label values, with their number of rows in the batch and in the baseline."""
-
-    def histogram(rows: DataFrame, by: list[str], name: str) -> DataFrame:
-        cells = rows.unpivot(by, list(labels), "column_name", "value")
-        return cells.groupBy(*by, "column_name", "value").agg(F.count("*").alias(name))
-
-    in_batches, in_baseline = histogram(batches, ["run_id"], "in_batch"), histogram(baseline, [], "in_baseline")
-    return join_null_safe(in_batches, in_baseline, ["column_name", "value"], "left")
+    cell = ["column_name", "value"]
+    cells = counts.unpivot(["run_id", "count"], list(labels), *cell)
+    in_batches = cells.where("run_id IS NOT NULL").groupBy("run_id", *cell).agg(F.sum("count").alias("in_batch"))
+    in_baseline = cells.where("run_id IS NULL").groupBy(cell).agg(F.sum("count").alias("in_baseline"))
+    return join_null_safe(in_batches, in_baseline, cell, "left")
 
 
-def _cumulative_counts(batches: DataFrame, baseline: DataFrame, number: str) -> DataFrame:
+def _paired_steps(counts: DataFrame, number: str) -> DataFrame:
     """Each run's distinct numbers, with the rows at and up to each, in the batch and in the baseline."""
-    both = batches.select("run_id", number).unionByName(baseline.select(number), allowMissingColumns=True)
-    counts = materialize(both.groupBy("run_id", number).count())
-    is_baseline = F.col("run_id").isNull()
-
-    scale = counts.groupBy(number).agg(or_zero(F.sum(F.when(is_baseline, F.col("count")))).alias("in_baseline"))
-    whole = {"_scale": F.lit(True)}
-    baseline_steps = OrderedRows(scale.withColumns(whole), list(whole), [number], counts.withColumns(whole)).add(
-        totals={"baseline_so_far": F.col("in_baseline")}
-    )
-    batch_counts = counts.where(~is_baseline).withColumnRenamed("count", "in_batch")
-    batch_steps = OrderedRows(batch_counts, ["run_id"], [number]).add(totals={"batch_so_far": F.col("in_batch")})
-    return batch_steps.rows.join(baseline_steps.rows, number)
+    on_one_axis = counts.withColumn("axis", F.lit(number))
+    axis = on_one_axis.groupBy("axis", number).agg(F.expr("sum(IF(run_id IS NULL, count, 0)) AS in_baseline"))
+    baseline = OrderedRows(axis, ["axis"], [number], on_one_axis).add(totals={"baseline_so_far": F.col("in_baseline")})
+    in_batches = counts.where("run_id IS NOT NULL").withColumnRenamed("count", "in_batch")
+    batches = OrderedRows(in_batches, ["run_id"], [number]).add(totals={"batch_so_far": F.col("in_batch")})
+    return batches.rows.join(baseline.rows, number)

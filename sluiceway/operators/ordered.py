@@ -19,6 +19,7 @@ from sluiceway.operators.skew import SAMPLES_PER_BLOCK, block_sample
 from sluiceway.runtime import checkpoint, materialize
 
 BLOCK = "_block"
+IS_HOT = "_is_hot"
 
 
 class OrderedRows:
@@ -42,7 +43,7 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._rows.drop(BLOCK)
+        return self._rows.drop(BLOCK, IS_HOT)
 
     def add(
         self, totals: Mapping[str, Column] | None = None, previous: Mapping[str, Column] | None = None
@@ -71,7 +72,7 @@ class OrderedRows:
         return self
 
     def _split_hot_keys(self, rows: DataFrame, sized_like: DataFrame) -> DataFrame:
-        """Number the blocks of hot keys from 0. Other keys' rows get a null block."""
+        """Number the blocks of hot keys from 0. Every other key is one block."""
         sample = block_sample(sized_like.select(*self._keys, self._position.alias("_position")))
         if sample is None:
             return rows
@@ -86,8 +87,9 @@ class OrderedRows:
         if not most_cuts:
             return rows
         rows = join_null_safe(rows, F.broadcast(cuts), self._keys, "left")
-        rows = rows.withColumn(BLOCK, F.when(F.col("_cuts").isNotNull(), 0))
+        rows = rows.withColumns({IS_HOT: F.isnotnull("_cuts"), BLOCK: F.lit(0)})
         # A binary search for the number of cuts at or before the row, one halving per projection.
+        # Never filter on the block: Spark would fold all the halvings into one enormous condition.
         for power in reversed(range(most_cuts.bit_length())):
             further = F.col(BLOCK) + 2**power
             is_past_cut = F.get("_cuts", further - 1) <= self._position
@@ -97,7 +99,7 @@ class OrderedRows:
     def _carried_into_blocks(self, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:
         """One row per block of a hot key: the running values as they stand where the block begins."""
         blocks = (
-            self._rows.where(F.col(BLOCK).isNotNull())
+            self._rows.where(IS_HOT)
             .groupBy(*self._keys, BLOCK)
             .agg(
                 *[F.sum(value).alias(name) for name, value in totals.items()],

@@ -59,25 +59,24 @@ class PageScans:
         Before the row's page, the pages ``failed_from`` to ``failed_to`` were visited in vain under
         the limit ``limit_before``; usually that range is empty. ``is_loaded`` is false on the end row.
         """
-        links = self._links().withColumn("is_loaded", F.col("page") <= F.col("limit_before"))
-        ends = links.groupBy(*SCAN).agg(F.min(F.when(~F.col("is_loaded"), F.col("page"))).alias("_end"))
+        is_past_limit = F.col("page") > F.col("limit_before")
         return (
-            self._with_scan_values(links, ends)
-            .where(F.col("page") <= F.col("_end"))
-            .withColumns(
-                {
-                    "failed_from": F.col("page_before") + 1,
-                    "failed_to": F.greatest("page_before", F.least(F.col("page") - 1, "limit_before")),
-                }
+            self._links()
+            .add(totals={"_stops": is_past_limit.cast(LONG)})
+            .rows.where(F.col("_stops") == is_past_limit.cast(LONG))
+            .selectExpr(
+                "* EXCEPT (_stops, page_before)",
+                "_stops = 0 AS is_loaded",
+                "page_before + 1 AS failed_from",
+                "greatest(page_before, least(page - 1, limit_before)) AS failed_to",
             )
-            .drop("_end", "page_before")
         )
 
     def missing_ranges(self) -> DataFrame:
         """The ranges of pages without a usable response, up to the most that a scan was promised."""
         expected = self._pages.groupBy(*SCAN).agg(F.greatest(F.max("most_promised"), F.lit(1)).alias("expected_pages"))
         return (
-            self._with_scan_values(self._links(), expected)
+            lookup(self._links().rows, expected, SCAN, "inner", spread_by=["page"], sized_like=self._pages)
             .select(
                 *SCAN,
                 (F.col("page_before") + 1).alias("first_page"),
@@ -87,17 +86,15 @@ class PageScans:
             .where("first_page <= last_page")
         )
 
-    def _links(self) -> DataFrame:
-        """Every fetched page and a closing row per scan, each with the fetched page before it."""
+    def _links(self) -> OrderedRows:
+        """Every fetched page and a closing row per scan, each with the page and limit that came before."""
         fetched = self._pages.where("fetched AND page >= 1").drop("fetched", "attempt", "most_promised")
         fetched = fetched.withColumn("page", F.col("page").cast(LONG))
-        closing = self._pages.select(*SCAN).distinct().withColumn("page", F.lit(_PAST_LAST_PAGE))
-        ordered = OrderedRows(fetched.unionByName(closing, allowMissingColumns=True), SCAN, ["page"], fetched)
-        linked = ordered.add(previous={"page_before": F.col("page"), "limit_before": F.col("total_pages")})
-        return linked.rows.fillna({"page_before": 0, "limit_before": 1})
-
-    def _with_scan_values(self, links: DataFrame, per_scan: DataFrame) -> DataFrame:
-        return lookup(links, per_scan, SCAN, "inner", spread_by=["page"], sized_like=self._pages)
+        # Page 0 opens each scan with a limit of 1. Having nothing before it, it drops out of every result.
+        brackets = f"stack(2, 0L, 1L, {_PAST_LAST_PAGE}, NULL) AS (page, total_pages)"
+        ends = self._pages.select(*SCAN).distinct().selectExpr(*SCAN, brackets)
+        ordered = OrderedRows(fetched.unionByName(ends, allowMissingColumns=True), SCAN, ["page"], fetched)
+        return ordered.add(previous={"page_before": F.col("page"), "limit_before": F.col("total_pages")})
 
 
 def loaded_pages(steps: DataFrame) -> DataFrame:

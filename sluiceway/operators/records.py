@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructField
 
 from sluiceway.functions import strict_json
 from sluiceway.schemas import FIELDS, LONG, MONEY, TEXT, TIME, TRANSACTION
@@ -77,46 +77,40 @@ def judge_records(elements: DataFrame) -> DataFrame:
     with the first such field in ``field_name``. A key holding null is no fault. ``record`` becomes
     the JSON text of a rejected element.
     """
-    as_struct = "struct<" + ", ".join(f"{name}: variant" for name in FIELDS) + ">"
-    sent = {name: F.col(f"_sent.{name}") for name in FIELDS}
-    kinds = {name: f"_kind_{name}" for name in FIELDS}
-    typed = (
-        elements.withColumn("_sent", strict_json.as_object(F.col("record"), as_struct))
-        .withColumns({kinds[name]: F.schema_of_variant(sent[name]) for name in FIELDS})
-        .withColumns({f.name: _typed(sent[f.name], F.col(kinds[f.name]), f.dataType) for f in TRANSACTION})
-    )
-    first_missing = F.coalesce(*[F.expr(f"IF({kinds[name]} IS NULL, '{name}', NULL)") for name in FIELDS])
-    first_bad = F.coalesce(
-        *[F.expr(f"IF({name} IS NULL AND {kinds[name]} != 'VOID', '{name}', NULL)") for name in FIELDS]
-    )
-    reason = (
-        F.when(F.col("_sent").isNull(), "not_object")
-        .when(first_missing.isNotNull(), "missing_key")
-        .when(first_bad.isNotNull(), "bad_value")
-    )
-    field_name = F.when(F.col("_sent").isNotNull(), F.coalesce(first_missing, first_bad))
-    fault = F.struct(reason.alias("reason"), field_name.alias("field_name"))
+    sent = elements.withColumn("_sent", strict_json.pick(F.col("record"), FIELDS))
+    kinds = {f"_kind_{name}": F.schema_of_variant(f"_sent.{name}") for name in FIELDS}
+    texts = {f"_text_{name}": F.expr(f"IF(_kind_{name} = 'STRING', string(_sent.{name}), NULL)") for name in FIELDS}
+    typed = sent.withColumns(kinds).withColumns(texts).withColumns({f.name: _typed(f) for f in TRANSACTION})
+
+    def first_field_where(condition: str) -> Column:
+        return F.expr("CASE " + " ".join(f"WHEN {condition.format(name)} THEN '{name}'" for name in FIELDS) + " END")
+
+    is_object = strict_json.has_members(F.col("_sent"))
+    missing = first_field_where("_kind_{0} IS NULL")
+    unfit = first_field_where("{0} IS NULL AND _kind_{0} != 'VOID'")
+    reason = F.when(~is_object, "not_object").when(missing.isNotNull(), "missing_key").when(unfit.isNotNull(), "bad_value")
+    fault = F.struct(reason.alias("reason"), F.when(is_object, F.coalesce(missing, unfit)).alias("field_name"))
     # As a generator's output, ``reason`` can be filtered on without Spark typing each record twice.
     return (
         typed.select("*", F.inline_outer(F.array(fault)))
-        .withColumn("record", F.when(F.col("reason").isNotNull(), strict_json.to_text(F.col("record"))))
-        .drop("_sent", *kinds.values())
+        .withColumn("record", F.when(F.isnotnull("reason"), strict_json.to_text(F.col("record"))))
+        .drop("_sent", *kinds, *texts)
     )
 
 
-def _typed(value: Column, kind: Column, data_type: DataType) -> Column:
-    """The value as ``data_type``; null if it is JSON null or doesn't fit."""
-    literal_kinds, pattern = _ACCEPTED[data_type]
-    text = value.try_cast(TEXT)
-    is_fitting_text = (kind == "STRING") & text.rlike(pattern) if pattern else kind == "STRING"
-    typed = F.when(is_fitting_text, text.try_cast(data_type))
-    for literal_kind in literal_kinds:
-        typed = typed.when(kind.startswith(literal_kind), value.try_cast(data_type))
-    if data_type == MONEY:
+def _typed(field: StructField) -> Column:
+    """The field's value in its column type; null if it is JSON null or doesn't fit."""
+    name, sql_type = field.name, field.dataType.simpleString()
+    literal_kinds, pattern = _ACCEPTED[field.dataType]
+    text = f"IF(_text_{name} RLIKE r'{pattern}', _text_{name}, NULL)" if pattern else f"_text_{name}"
+    readings = [F.expr(f"try_cast({text} AS {sql_type})")]
+    for kind in literal_kinds:
+        readings.append(F.expr(f"IF(startswith(_kind_{name}, '{kind}'), try_cast(_sent.{name} AS {sql_type}), NULL)"))
+    if field.dataType == MONEY:
         # Spark takes any large exponent for an overflow, even on zero.
-        wide = F.regexp_replace(strict_json.wide_number(value), r"\A-?[0.]+[eE].*", "0")
-        typed = typed.otherwise(wide.try_cast(MONEY))
-    return typed
+        wide = F.regexp_replace(strict_json.wide_number(F.col(f"_sent.{name}")), r"\A-?[0.]+[eE].*", "0")
+        readings.append(wide.try_cast(MONEY))
+    return F.coalesce(*readings)
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -136,7 +130,7 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """How often each run got each top-level key with each kind of value, and whether that is new."""
-    member = F.explode(strict_json.as_object(F.col("record"), "map<string, variant>")).alias("field_name", "value")
+    member = F.explode(strict_json.all_members(F.col("record"))).alias("field_name", "value")
     members = explode_records(open_envelopes(responses)).select("run_id", member)
     counts = members.groupBy("run_id", "field_name", strict_json.kind(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("record_count")

@@ -41,7 +41,7 @@ def learn_failure_risk(
     """
     staged, is_older = read_staged(spark, source), F.col("ingested_at") < wall_clock(since)
     model = failure_risk.train(staged.where(is_older))
-    scored = failure_risk.score(staged.where(~is_older), model)
+    scored = materialize(failure_risk.score(staged.where(~is_older), model))
     path = open_warehouse(spark, target).new_model_path("learned/failure_risk")
     quality, _ = side_by_side(spark, partial(failure_risk.quality, scored), partial(model.save, path))
     log.info("saved the failure model to %s; on rows since %s it has %s", path, since, quality)

@@ -24,7 +24,7 @@ from sluiceway.plans.common import (
     read_suites,
     warehouse_with_production,
 )
-from sluiceway.quality.gate import Audit
+from sluiceway.quality.gate import passed_audits
 from sluiceway.runtime import union_all
 from sluiceway.schemas import LONG, PUBLISHED, TOTAL
 from sluiceway.sources.jdbc import Database, JdbcTable, embedded_database
@@ -139,7 +139,7 @@ def publish_dedup(spark: SparkSession, source: str, salt: str = SAMPLE_SALT) ->
 def publish_row_outcomes(spark: SparkSession, source: str, salt: str = SAMPLE_SALT) -> DataFrame:
     """For every staged row, whether the gated publish takes it and if not, why."""
     staged, runs, suites = audit_inputs(spark, source)
-    verdicts = Audit(staged, runs, suites, roles=("critical",)).verdicts()
+    verdicts = passed_audits(staged, runs, suites)
     return reconcile.row_outcomes(staged, verdicts, read_production(spark, source), Masker(salt))
 
 

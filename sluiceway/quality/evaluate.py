@@ -1,13 +1,14 @@
 """Running suites on batches: all batches and all suites in one scan, each broken check failing alone."""
 
+import json
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import replace
 
 from pyspark import errors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sluiceway.quality.basic_checks import BASIC_CHECKS, SCHEMA_CHECKS
 from sluiceway.quality.expectations import EXPECTATIONS
@@ -25,7 +26,7 @@ from sluiceway.quality.rules import (
     Vocabulary,
 )
 from sluiceway.quality.suites import Check, Suites, only_types
-from sluiceway.runtime import checkpoint, literal_frame
+from sluiceway.runtime import checkpoint, collect_configuration, literal_frame
 from sluiceway.schemas import FLAG, INT, LONG, TEXT, columns
 
 log = logging.getLogger(__name__)
@@ -45,20 +46,19 @@ _CHECK_FAULTS = (
     errors.SparkRuntimeException,
 )
 
-_ASSIGNMENTS = columns(**{BATCH: LONG}, suite_role=TEXT, suite_name=TEXT, suite_found=FLAG)
-_CHECKS = columns(suite_name=TEXT, check_index=INT, check_type=TEXT, severity=TEXT, description=TEXT, _slot=INT)
 _SCHEMA_RESULTS = columns(
     suite_name=TEXT, check_index=INT, column_name=TEXT, actual_type=TEXT, success=FLAG, is_error=FLAG
 )
-_OUTCOME = "struct<success: boolean, unexpected_count: bigint, observed: double>"
-
-
-class Assignment(NamedTuple):
-    """A suite to run on one batch. The role tells apart several suites of the same batch."""
-
-    batch: int
-    suite_role: str | None
-    suite_name: str
+_OUTCOMES = "array<struct<success: boolean, unexpected_count: bigint, observed: double>>"
+_DECLARED = "map<string, array<struct<index: int, type: string, severity: string, description: string, slot: int>>>"
+_RESULTS = """
+transform_values(_declared, (name, checks) -> transform(checks, c -> named_struct(
+    'check_index', c.index, 'check_type', c.type, 'severity', c.severity, 'description', c.description,
+    'success', coalesce(_outcomes[c.slot].success, false),
+    'unexpected_count', IF(c.slot IS NULL, NULL, coalesce(_outcomes[c.slot].unexpected_count, 0)),
+    'observed', _outcomes[c.slot].observed,
+    'is_error', c.slot IS NULL)))
+"""
 
 
 def compile_checks(
@@ -78,62 +78,37 @@ def compile_checks(
 
 def run_suites(
     rows: DataFrame,
-    batch: Column,
-    assignments: Sequence[Assignment],
+    batch_of_row: Column,
+    batches: DataFrame,
     suites: Suites,
     vocabulary: Vocabulary = VOCABULARY,
     counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per assignment and check, or one with a null ``check_index`` if its suite has none.
+    """Add ``results`` to ``batches``, a table with a ``batch`` number and an array of ``suites`` to run.
 
-    Gives ``batch``, ``suite_role``, ``suite_name``, ``suite_found``, the check's ``check_index``,
-    ``check_type``, ``severity`` and ``description``, its ``success``, ``unexpected_count``,
-    ``observed`` and ``is_error``, and the batch's ``row_count``. Further ``counts`` per batch ride
-    along in the same scan. The rows are measured once, before this returns.
+    ``results`` maps the name of each of those suites that exists to an array with, per check,
+    its ``check_index``, ``check_type``, ``severity``, ``description``, ``success``,
+    ``unexpected_count``, ``observed`` and ``is_error``. ``row_count`` and further ``counts`` come
+    from the same scan. The rows are measured once, before this returns.
     """
-    spark = rows.sparkSession
-    batches_of = defaultdict(set)
-    for assignment in assignments:
-        batches_of[assignment.suite_name].add(assignment.batch)
-    checks = [check for name in batches_of for check in suites.get(name, ())]
-    counts = {"row_count": F.count("*"), **(counts or {})}
-
-    measurer = _Measurer(rows.withColumn(BATCH, batch.cast(LONG)), batches_of, counts)
-    rules, measured = measurer.measure_what_works(compile_checks(checks, rows, vocabulary))
-
-    slots = {check: slot for slot, check in enumerate(rules)}
-    assigned = literal_frame(spark, [(*a, a.suite_name in suites) for a in assignments], _ASSIGNMENTS)
-    declared = literal_frame(
-        spark, [(c.suite_name, c.index, c.type, c.severity, c.description, slots.get(c)) for c in checks], _CHECKS
-    )
-    outcomes = F.array(*[_outcome(rule, slot) for slot, rule in enumerate(rules.values())])
-    return (
-        assigned.join(F.broadcast(measured), BATCH, "left")
-        .withColumn("_outcomes", outcomes.cast(f"array<{_OUTCOME}>"))
-        .join(F.broadcast(declared), "suite_name", "left")
-        .withColumn("_outcome", F.get("_outcomes", "_slot"))
-        .selectExpr(
-            f"{BATCH} AS batch",
-            "suite_role",
-            "suite_name",
-            "suite_found",
-            "check_index",
-            "check_type",
-            "severity",
-            "description",
-            "coalesce(_outcome.success, false) AS success",
-            "IF(_slot IS NULL, NULL, coalesce(_outcome.unexpected_count, 0)) AS unexpected_count",
-            "_outcome.observed",
-            "_slot IS NULL AS is_error",
-            *[f"coalesce({name}, 0) AS {name}" for name in counts],
-        )
-    )
+    run = _SuiteRun(rows.withColumn(BATCH, batch_of_row.cast(LONG)), batches, suites, counts or {})
+    rules = compile_checks(run.checks, rows, vocabulary)
+    try:
+        return run.measure(rules)
+    except _CHECK_FAULTS:
+        return run.measure({check: rule for check, rule in rules.items() if run.works_alone(check, rule)})
+
+
+def result_rows(measured: DataFrame) -> DataFrame:
+    """The output of ``run_suites`` as one row per ``batch``, ``suite_name`` and check."""
+    by_suite = measured.selectExpr("batch", "explode(results) AS (suite_name, checks)")
+    return by_suite.selectExpr("batch", "suite_name", "inline(checks)")
 
 
 def check_table(rows: DataFrame, suites: Suites, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
-    """Every check of every suite on the table as a whole, with the columns of ``run_suites``."""
-    assignments = [Assignment(0, None, name) for name in suites]
-    return run_suites(rows, F.lit(0), assignments, suites, vocabulary).where("check_index IS NOT NULL")
+    """Every check of every suite on the table as a whole, one row each."""
+    whole = literal_frame(rows.sparkSession, [(0, list(suites))], columns(batch=LONG, suites=ArrayType(TEXT)))
+    return result_rows(run_suites(rows, F.lit(0), whole, suites, vocabulary)).drop("batch")
 
 
 def schema_results(table: DataFrame, suites: Suites) -> DataFrame:
@@ -149,46 +124,67 @@ def schema_results(table: DataFrame, suites: Suites) -> DataFrame:
     return literal_frame(table.sparkSession, map(result, checks), _SCHEMA_RESULTS)
 
 
-class _Measurer:
-    """Reduces the rows to one row per assigned batch, with one column per rule."""
+class _SuiteRun:
+    """Reduces rows to one row of results per batch. Each rule's values travel in a numbered slot."""
 
-    def __init__(self, rows: DataFrame, batches_of: Mapping[str, set[int]], counts: Mapping[str, Column]):
-        self._rows = rows.where(_is_in(set().union(*batches_of.values())))
-        self._batches_of = batches_of
-        self._counts = [count.alias(name) for name, count in counts.items()]
+    def __init__(self, rows: DataFrame, batches: DataFrame, suites: Suites, counts: Mapping[str, Column]):
+        assignments = dict(collect_configuration(batches.select("batch", "suites"), "batches"))
+        self._rows = rows.where(_is_batch_in(assignments))
+        self._batches = batches
+        self._counts = {"row_count": F.count("*"), **counts}
+        self._uses = {
+            name: _is_batch_in(batches)
+            for name in suites
+            if (batches := [batch for batch, names in assignments.items() if name in names])
+        }
+        self.checks = [check for name in self._uses for check in suites[name]]
 
-    def measure_what_works(self, rules: dict[Check, Rule]) -> tuple[dict[Check, Rule], DataFrame]:
-        """Measure all rules together. If one raises, find out which by running them one at a time."""
+    def works_alone(self, check: Check, rule: Rule) -> bool:
+        """Whether the rule gets through the rows without raising."""
         try:
-            return rules, self._measure(rules)
-        except _CHECK_FAULTS:
-            working = {check: rule for check, rule in rules.items() if self._works_alone(check, rule)}
-        return working, self._measure(working)
-
-    def _works_alone(self, check: Check, rule: Rule) -> bool:
-        try:
-            self._measure({check: rule}).select(_outcome(rule, 0)).collect()
+            self.measure({check: rule})
         except _CHECK_FAULTS as fault:
             _report_broken(check, fault)
             return False
         return True
 
-    def _measure(self, rules: Mapping[Check, Rule]) -> DataFrame:
-        aggregates, queries = [], []
+    def measure(self, rules: Mapping[Check, Rule]) -> DataFrame:
+        """The results, in which every check without a rule is broken."""
+        slots = {check: slot for slot, check in enumerate(rules)}
+        declared = {name: [] for name in self._uses}
+        for check in self.checks:
+            declared[check.suite_name].append({**vars(check), "kwargs": None, "slot": slots.get(check)})
+        all_declared = F.from_json(F.lit(json.dumps(declared)), _DECLARED)
+        judged = self._slot_values(rules).withColumns(
+            {
+                "_declared": F.map_filter(all_declared, lambda name, _: F.array_contains("suites", name)),
+                "_outcomes": F.array(*map(_outcome, rules.values(), slots.values())).cast(_OUTCOMES),
+            }
+        )
+        counts = [f"coalesce({name}, 0) AS {name}" for name in self._counts]
+        return checkpoint(judged.selectExpr(*self._batches.columns, *counts, f"{_RESULTS} AS results"))
+
+    def _slot_values(self, rules: Mapping[Check, Rule]) -> DataFrame:
+        aggregates, queries = dict(self._counts), []
         for slot, (check, rule) in enumerate(rules.items()):
-            if isinstance(rule, RowRule | BatchRule):
-                aggregates.append(rule.aggregate.alias(_slot_column(slot)))
+            is_own_row = self._uses[check.suite_name]
+            if isinstance(rule, RowRule):
+                aggregates[_slot_column(slot)] = replace(rule, fails=F.when(is_own_row, rule.fails)).aggregate
+            elif isinstance(rule, BatchRule):
+                aggregates[_slot_column(slot)] = rule.aggregate
             elif isinstance(rule, QueryRule):
-                own_rows = self._rows.where(_is_in(self._batches_of[check.suite_name]))
-                queries.append(rule.query(own_rows).withColumnRenamed(MEASURED, _slot_column(slot)))
-        measured = self._rows.groupBy(BATCH).agg(*self._counts, *aggregates)
-        for query in queries:
-            measured = measured.join(query, BATCH, "left")
-        return checkpoint(measured)
+                queries.append(rule.query(self._rows.where(is_own_row)).withColumnRenamed(MEASURED, _slot_column(slot)))
+        shared_scan = self._rows.groupBy(BATCH).agg(*aggregates.values()).toDF(BATCH, *aggregates)
+
+        values = self._batches.withColumn(BATCH, F.col("batch"))
+        # Each part has at most one row per batch, and the batches have been counted: it is safe to broadcast.
+        for part in (shared_scan, *queries):
+            values = values.join(F.broadcast(part), BATCH, "left")
+        return values
 
 
-def _is_in(batches: set[int]) -> Column:
-    return F.expr(f"{BATCH} IN ({', '.join(map(str, sorted(batches)))})" if batches else "false")
+def _is_batch_in(batches: Collection[int]) -> Column:
+    return F.expr(f"{BATCH} IN ({', '.join(map(str, batches))})" if batches else "false")
 
 
 def _slot_column(slot: int) -> str:
@@ -196,11 +192,8 @@ def _slot_column(slot: int) -> str:
 
 
 def _outcome(rule: Rule, slot: int) -> Column:
-    if isinstance(rule, SchemaRule):
-        outcome = Outcome(F.lit(rule.success))
-    else:
-        outcome = rule.judge(F.col(_slot_column(slot)))
-    return F.struct(*map(F.lit, outcome)).cast(_OUTCOME)
+    outcome = Outcome(rule.success) if isinstance(rule, SchemaRule) else rule.judge(F.col(_slot_column(slot)))
+    return F.named_struct(*[F.lit(part) for field in outcome._asdict().items() for part in field])
 
 
 def _report_broken(check: Check, fault: Exception) -> None:

@@ -9,11 +9,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.numbers import or_zero, percent
-from sluiceway.quality.evaluate import VOCABULARY, Assignment, run_suites
+from sluiceway.functions.numbers import percent
+from sluiceway.quality.evaluate import VOCABULARY, run_suites
 from sluiceway.quality.rules import Vocabulary
 from sluiceway.quality.suites import Suites
-from sluiceway.runtime import checkpoint, collect_configuration
 
 ROLES = ("critical", "warning")
 
@@ -36,78 +35,35 @@ def null_key_block() -> Column:
     return F.when(F.col("null_users") > 0, "null_users").when(F.col("null_ids") > 0, "null_ids")
 
 
-def suite_assignments(runs: DataFrame, roles: tuple[str, ...] = ROLES) -> list[Assignment]:
-    """The suite that each run names for each role."""
-    named = collect_configuration(runs.select("run_id", *[f"{role}_suite" for role in roles]), "runs")
-    return [Assignment(run.run_id, role, run[f"{role}_suite"]) for run in named for role in roles]
-
-
 class Audit:
     """The audit of each run's batch, which is the rows with its ``run_id``.
 
-    The rows are measured once, for all runs together; every view below is derived from that.
-    Leave the warning suite out of ``roles`` when only ``audit_passed`` matters.
+    The rows are measured once, for all runs together, into one row per run; every view below is a
+    projection of that.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        runs: DataFrame,
-        suites: Suites,
-        vocabulary: Vocabulary = VOCABULARY,
-        roles: tuple[str, ...] = ROLES,
-    ):
-        self.runs = runs
-        assignments = suite_assignments(runs, roles)
-        checked = run_suites(rows, F.col("run_id"), assignments, suites, vocabulary, null_key_counts())
-        self._checked = checked.withColumnRenamed("batch", "run_id")
+    def __init__(self, rows: DataFrame, runs: DataFrame, suites: Suites, vocabulary: Vocabulary = VOCABULARY):
+        batches = runs.selectExpr("*", "run_id AS batch", "array(critical_suite, warning_suite) AS suites")
+        self._measured = run_suites(rows, F.col("run_id"), batches, suites, vocabulary, null_key_counts())
 
     def results(self) -> DataFrame:
         """One row per run with rows, suite role and check, regardless of the gate."""
-        return self._checked.where("row_count > 0 AND check_index IS NOT NULL").select(
-            "run_id",
-            "suite_role",
-            "check_index",
-            "check_type",
-            "severity",
-            "description",
-            "success",
-            "unexpected_count",
-            "is_error",
-        )
+        by_role = self._by_role().where("row_count > 0")
+        return by_role.selectExpr("run_id", "suite_role", "inline(results[suite_name])").drop("observed")
 
     def summaries(self) -> DataFrame:
         """One row per run and suite role, with the failure messages in suite order.
 
         A missing suite fails and so does an empty batch; a suite without checks succeeds.
         """
-        is_failure = F.col("check_index").isNotNull() & ~F.col("success")
-        message = F.when(F.col("is_error"), F.format_string(CHECK_BROKEN, "check_type")).otherwise(
-            F.format_string(CHECK_FAILED, "severity", "description", "unexpected_count")
-        )
-        failures = F.sort_array(F.collect_list(F.when(is_failure, F.struct("check_index", message.alias("text")))))
-        messages = (
-            F.when(~F.col("suite_found"), F.array(F.format_string(SUITE_NOT_FOUND, "suite_name")))
-            .when(F.col("row_count") == 0, F.array(F.lit(NO_DATA)))
-            .otherwise(failures["text"])
-        )
-        total, passed = F.count("check_index"), F.count_if(F.expr("success AND row_count > 0"))
-        return self._checked.groupBy(
-            "run_id", "suite_role", "suite_name", "suite_found", "row_count", "null_users", "null_ids"
-        ).agg(
-            (F.size(messages) == 0).alias("success"),
-            total.alias("total_expectations"),
-            passed.alias("passed_count"),
-            (total - passed).alias("failed_count"),
-            percent(passed, total).alias("success_rate"),
-            messages.alias("failed_expectations"),
-        )
+        summaries = self._by_role().withColumn("summary", _summary("suite_name"))
+        return summaries.select("run_id", "suite_role", "suite_name", "summary.*")
 
     def verdicts(self) -> DataFrame:
         """One row per run: whether it may be published, and totals over the suites that counted."""
-        return self._decisions.selectExpr(
+        return self.decisions.selectExpr(
             "run_id",
-            "blocked_by IS NULL AS audit_passed",
+            "audit_passed",
             "blocked_by",
             "critical.success AS critical_suite_success",
             "warning.success AS warning_suite_success",
@@ -118,45 +74,61 @@ class Audit:
 
     def log_rows(self, table_name: str = STAGING_TABLE) -> DataFrame:
         """The validation log's row for each run that reached the suites. It counts checks, not rows."""
-        is_blocked = F.col("blocked_by").isNotNull()
-        return (
-            self._decisions.where(F.col("critical").isNotNull())
-            .join(F.broadcast(self.runs.select("run_id", "as_of")), "run_id")
-            .select(
-                "run_id",
-                F.lit(table_name).alias("table_name"),
-                F.when(is_blocked, F.col("critical.suite_name"))
-                .otherwise(COMBINED_SUITES)
-                .alias("expectation_suite_name"),
-                F.col("total_expectations").alias("total_records"),
-                F.col("total_failed").alias("failed_records"),
-                "success_rate",
-                F.coalesce("warning.failed_expectations", "critical.failed_expectations").alias(
-                    "critical_failures"
-                ),
-                is_blocked.alias("blocking_triggered"),
-                F.col("as_of").alias("validated_at"),
-            )
+        reached_suites = self.decisions.where("critical IS NOT NULL")
+        return reached_suites.withColumn("table_name", F.lit(table_name)).selectExpr(
+            "run_id",
+            "table_name",
+            f"IF(audit_passed, '{COMBINED_SUITES}', critical_suite) AS expectation_suite_name",
+            "total_expectations AS total_records",
+            "total_failed AS failed_records",
+            "success_rate",
+            "IF(audit_passed, warning, critical).failed_expectations AS critical_failures",
+            "NOT audit_passed AS blocking_triggered",
+            "as_of AS validated_at",
         )
 
     @cached_property
-    def _decisions(self) -> DataFrame:
-        """One row per run, with each role's summary as a struct that is null unless the suite counts."""
-        summary = F.struct("suite_name", "success", "total_expectations", "failed_count", "failed_expectations")
-        of_role = {role: F.max(F.when(F.col("suite_role") == role, summary)) for role in ROLES}
-        total = or_zero("critical.total_expectations") + or_zero("warning.total_expectations")
-        failed = or_zero("critical.failed_count") + or_zero("warning.failed_count")
-        critical = F.when(null_key_block().isNull(), of_role["critical"])
-        return checkpoint(
-            self.summaries()
-            .groupBy("run_id", "null_users", "null_ids")
-            .agg(critical.alias("critical"), F.when(critical["success"], of_role["warning"]).alias("warning"))
+    def decisions(self) -> DataFrame:
+        """The runs with their verdicts, and each role's summary as a struct that is null unless it counts."""
+        total = F.expr("coalesce(critical.total_expectations, 0) + coalesce(warning.total_expectations, 0)")
+        failed = F.expr("coalesce(critical.failed_count, 0) + coalesce(warning.failed_count, 0)")
+        return (
+            self._measured.withColumn("critical", F.when(F.isnull(null_key_block()), _summary("critical_suite")))
+            .withColumn("warning", F.when(F.col("critical.success"), _summary("warning_suite")))
             .withColumns(
                 {
-                    "blocked_by": null_key_block().when(~F.col("critical.success"), "critical_suite"),
+                    "audit_passed": F.expr("critical.success IS TRUE"),
+                    "blocked_by": null_key_block().when(F.expr("NOT critical.success"), "critical_suite"),
                     "total_expectations": total,
                     "total_failed": failed,
                     "success_rate": percent(total - failed, total),
                 }
             )
         )
+
+    def _by_role(self) -> DataFrame:
+        roles = "stack(2, 'critical', critical_suite, 'warning', warning_suite) AS (suite_role, suite_name)"
+        return self._measured.selectExpr("*", roles)
+
+
+def passed_audits(rows: DataFrame, runs: DataFrame, suites: Suites) -> DataFrame:
+    """Just each run's ``audit_passed``. This is cheaper than an ``Audit``: no warning suite is run."""
+    without_warnings = runs.withColumn("warning_suite", F.lit(None).cast("string"))
+    return Audit(rows, without_warnings, suites).decisions.select("run_id", "audit_passed")
+
+
+def _summary(suite_name: str) -> Column:
+    """The roll-up of the suite that this column names."""
+    checks = f"results[{suite_name}]"
+    message = f"""IF(c.is_error, format_string('{CHECK_BROKEN}', c.check_type),
+                     format_string('{CHECK_FAILED}', c.severity, c.description, c.unexpected_count))"""
+    messages = f"""CASE WHEN {checks} IS NULL THEN array(format_string('{SUITE_NOT_FOUND}', {suite_name}))
+                        WHEN row_count = 0 THEN array('{NO_DATA}')
+                        ELSE transform(filter({checks}, c -> NOT c.success), c -> {message}) END"""
+    total = f"coalesce(array_size({checks}), 0L)"
+    passed = f"coalesce(array_size(filter({checks}, c -> c.success AND row_count > 0)), 0L)"
+    return F.expr(
+        f"""struct(size({messages}) = 0 AS success, {total} AS total_expectations, {passed} AS passed_count,
+                   {total} - {passed} AS failed_count, 100D * {passed} / greatest({total}, 1) AS success_rate,
+                   {messages} AS failed_expectations)"""
+    )

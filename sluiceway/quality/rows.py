@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.models import MIN_QUALITY
 from sluiceway.quality.evaluate import VOCABULARY, compile_checks
-from sluiceway.quality.gate import ROLES, suite_assignments
+from sluiceway.quality.gate import ROLES
 from sluiceway.quality.rules import RowRule, Vocabulary
 from sluiceway.quality.suites import Check, Suites
+from sluiceway.runtime import collect_configuration
 from sluiceway.schemas import LONG
 
 
@@ -23,8 +24,9 @@ def failing_rows(
     ``critical_checks`` and ``warning_checks`` list the places of the failed checks, such as ``0,3``.
     """
     runs_of = defaultdict(list)
-    for run_id, role, suite_name in suite_assignments(runs):
-        runs_of[role, suite_name].append(run_id)
+    for run in collect_configuration(runs, "runs"):
+        for role in ROLES:
+            runs_of[role, run[f"{role}_suite"]].append(run.run_id)
 
     lists = {role: [] for role in ROLES}
     for (role, suite_name), run_ids in runs_of.items():

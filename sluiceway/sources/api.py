@@ -3,15 +3,15 @@
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from sluiceway.operators.pages import PAGE, SCAN, PageScans, expand_ranges, failed_ranges, is_usable
+from sluiceway.operators.pages import PAGE, SCAN, choose_responses, expand_ranges
 from sluiceway.operators.records import open_envelopes
-from sluiceway.operators.skew import lookup
-from sluiceway.runtime import materialize
+from sluiceway.runtime import checkpoint, materialize
 from sluiceway.schemas import RESPONSES
 from sluiceway.sources import http
 from sluiceway.sources.tables import Table
@@ -38,37 +38,31 @@ class FeedScanner:
         announces more. Each wave is stored before it is read, so nothing downstream calls the API
         again, and a repeated scan asks only for the pages that it still lacks.
         """
-        earlier = _page_facts(self._responses_of(feeds))
-        first_pages = feeds.select(*SCAN, F.lit(1).alias("page"))
-        seen = earlier
-        settled = earlier.where(is_usable()).select(*PAGE)
-        while True:
-            lacking = expand_ranges(failed_ranges(PageScans(seen).steps())).select(*PAGE)
-            wanted = materialize(lacking.unionByName(first_pages).subtract(settled))
-            if wanted.isEmpty():
-                return self._responses_of(feeds)
-            requests = lookup(wanted, feeds, SCAN, "inner", spread_by=["page"])
-            seen = seen.unionByName(_page_facts(self.responses.append(self.fetch(requests))))
-            settled = settled.unionByName(wanted)
+        held = materialize(_usable_pages(self._responses_of(feeds)))
+        wave = checkpoint(_next_wave(feeds.withColumn("last_page", F.lit(0)), held))
+        while not wave.isEmpty():
+            requests = expand_ranges(wave).join(held, list(PAGE), "left_anti")
+            landed = self.responses.append(self.fetch(requests))
+            wave = checkpoint(_next_wave(wave, _usable_pages(landed)))
+        return self._responses_of(feeds)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One response row per try at each requested page. Times are UTC."""
         client, schema = self.client, RESPONSES[1:]
+        arrow_schema = to_arrow_schema(schema)
 
-        def call_api(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for request in batch.itertuples():
-                    place = (request.run_id, request.feed_id, request.page)
-                    tries = [
-                        (*place, attempt, status, datetime.now(UTC).replace(tzinfo=None), body)
-                        for attempt, (status, body) in client.tries(request)
-                    ]
-                    yield pd.DataFrame(tries, columns=schema.names)
+        def call_api(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for request in (request for batch in batches for request in batch.to_pylist()):
+                tries = [
+                    {**request, **answer._asdict(), "attempt": attempt, "fetched_at": datetime.now(UTC)}
+                    for attempt, answer in client.tries(request)
+                ]
+                yield pa.RecordBatch.from_pylist(tries, arrow_schema)
 
         last_id = self.responses.read().agg(F.max("response_id")).first()[0] or 0
         return (
             requests.repartition(self.connections, *PAGE)
-            .mapInPandas(call_api, schema)
+            .mapInArrow(call_api, schema)
             .withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
         )
 
@@ -76,5 +70,16 @@ class FeedScanner:
         return self.responses.read().join(feeds, list(SCAN), "left_semi").select(RESPONSES.names)
 
 
-def _page_facts(responses: DataFrame) -> DataFrame:
-    return materialize(open_envelopes(responses).drop("records"))
+def _usable_pages(responses: DataFrame) -> DataFrame:
+    return choose_responses(open_envelopes(responses)).where("fetched").select(*PAGE, "most_promised")
+
+
+def _next_wave(feeds: DataFrame, pages: DataFrame) -> DataFrame:
+    """The feeds for which the pages announce more than ``last_page``, with the range still to ask for."""
+    promised = pages.groupBy(*SCAN).agg(F.max("most_promised").alias("promised"))
+    return (
+        feeds.join(promised, list(SCAN), "left")
+        .withColumns({"first_page": F.col("last_page") + 1, "last_page": F.greatest("promised", F.lit(1))})
+        .where("first_page <= last_page")
+        .drop("promised")
+    )

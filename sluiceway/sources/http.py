@@ -2,7 +2,7 @@
 
 import json
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from typing import Any, NamedTuple
@@ -40,14 +40,14 @@ class Answer(NamedTuple):
 
 @dataclass(frozen=True)
 class ApiClient:
-    """Settings for calling the API. A ``request`` is any row with a ``url`` and a ``page``."""
+    """Settings for calling the API. A ``request`` is a mapping with a ``url`` and a ``page``."""
 
     api_key: str = field(repr=False)
     page_size: int = 100
     timeout_seconds: int = 30
     retry: RetryPolicy = RetryPolicy()
 
-    def tries(self, request: Any) -> Iterator[tuple[int, Answer]]:
+    def tries(self, request: Mapping[str, Any]) -> Iterator[tuple[int, Answer]]:
         """Try the page until its answer is final or the tries run out, yielding every answer."""
         for attempt in range(1, self.retry.attempts + 1):
             answer = self.send(request, attempt)
@@ -56,10 +56,10 @@ class ApiClient:
                 return
             self.wait(self.retry.waits[attempt - 1])
 
-    def send(self, request: Any, attempt: int) -> Answer:
+    def send(self, request: Mapping[str, Any], attempt: int) -> Answer:
         """One HTTP call. Override this to use another transport."""
-        query = urlencode({"page": request.page, "limit": self.page_size})
-        call = Request(f"{request.url}{'&' if '?' in request.url else '?'}{query}")
+        url, query = request["url"], urlencode({"page": request["page"], "limit": self.page_size})
+        call = Request(f"{url}{'&' if '?' in url else '?'}{query}")
         call.add_unredirected_header("x-api-key", self.api_key)
         try:
             try:

@@ -18,7 +18,7 @@ from tests.support import assert_rows, frame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEY = "made-up-key"
-REQUEST = SimpleNamespace(url="https://payments.invalid/transactions", page=3)
+REQUEST = {"url": "https://payments.invalid/transactions", "page": 3}
 
 
 @pytest.fixture
@@ -45,7 +45,7 @@ def test_a_call_carries_the_key_the_page_and_the_timeout(network):
     network.script = [(200, "{}")]
     assert list(ApiClient(KEY).tries(REQUEST)) == [(1, (200, "{}"))]
     ((call, timeout),) = network.calls
-    assert (call.full_url, timeout) == (f"{REQUEST.url}?page=3&limit=100", 30)
+    assert (call.full_url, timeout) == (f"{REQUEST['url']}?page=3&limit=100", 30)
     assert (call.unredirected_hdrs, call.headers) == ({"X-api-key": KEY}, {})
     assert KEY not in repr(ApiClient(KEY))
 
@@ -72,7 +72,7 @@ class ScriptedClient(ApiClient):
     """Reads the page totals from the feed's URL, a JSON list. A page with null never answers."""
 
     def send(self, request, attempt):
-        total = json.loads(request.url)[request.page - 1]
+        total = json.loads(request["url"])[request["page"] - 1]
         if total is None or attempt == 1:
             return Answer(None, None)
         return Answer(200, json.dumps({"meta": {"total_pages": total}, "data": ["not a record"]}))
