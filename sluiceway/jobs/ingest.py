@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from sluiceway.functions.times import wall_clock
 from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.operators import pages, records
-from sluiceway.runtime import collect_run_ids, materialize, side_by_side
+from sluiceway.runtime import collect_run_ids, materialize, scratch_scope, side_by_side
 from sluiceway.sources.jdbc import JdbcTable
 from sluiceway.sources.tables import Table
 
@@ -28,18 +28,20 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> Ingested:
 
     Each body is parsed once, where it is read; only typed columns go on from there.
     """
-    judged = materialize(records.judge_responses(responses).drop("record_count", "http_status"))
-    steps = materialize(pages.counted_steps(judged))
-    run_ids = collect_run_ids(steps)
-    loaded = judged.join(steps.where("is_loaded").select("response_id"), "response_id", "left_semi")
-    outputs = [
-        (warehouse.staging, records.accepted(loaded).withColumnRenamed("fetched_at", "ingested_at")),
-        (warehouse.rejected_records, records.rejected(loaded)),
-        (warehouse.failed_pages, pages.failed_ranges(steps)),
-        (warehouse.ingest_metrics, pages.load_metrics(steps)),
-    ]
-    writes = [partial(table.put_all, rows, run_ids) for table, rows in outputs]
-    return Ingested(*side_by_side(warehouse.spark, *writes))
+    with scratch_scope(warehouse.spark):
+        judged = materialize(records.judge_responses(responses))
+        steps, run_ids = side_by_side(
+            warehouse.spark, lambda: materialize(pages.counted_steps(judged)), lambda: collect_run_ids(judged)
+        )
+        loaded = judged.join(steps.where("is_loaded").select("response_id"), "response_id", "left_semi")
+        outputs = [
+            (warehouse.staging, records.accepted(loaded).withColumnRenamed("fetched_at", "ingested_at")),
+            (warehouse.rejected_records, records.rejected(loaded).hint("rebalance", "run_id")),
+            (warehouse.failed_pages, pages.failed_ranges(steps)),
+            (warehouse.ingest_metrics, pages.load_metrics(steps)),
+        ]
+        writes = [partial(table.put_all, rows, run_ids) for table, rows in outputs]
+        return Ingested(*side_by_side(warehouse.spark, *writes))
 
 
 def replace_staging(batch: DataFrame, staging: Table | JdbcTable, now: datetime) -> DataFrame:

@@ -49,7 +49,7 @@ class Warehouse:
 
     def new_model_path(self, name: str) -> str:
         """The next numbered folder for a model, so that saving one never destroys the last."""
-        (latest,) = max(Folder(self.spark, self.path(name)).numbered("version=*"), default=(0,))
+        latest = Folder(self.spark, self.path(name)).highest("version=*")
         return self.path(f"{name}/version={latest + 1}")
 
     def table(self, name: str, schema: StructType) -> Table:

@@ -15,7 +15,7 @@ from sluiceway.functions.numbers import or_zero
 from sluiceway.functions.text import standard_category, standard_currency
 from sluiceway.operators.keyed import first_per_key
 from sluiceway.operators.skew import lookup
-from sluiceway.runtime import side_by_side
+from sluiceway.runtime import materialize, side_by_side
 from sluiceway.schemas import DOUBLE, LONG, TEXT, columns
 from sluiceway.sources.tables import Table
 
@@ -36,20 +36,20 @@ class CategoryModel:
     def train(self, production: DataFrame) -> "CategoryModel":
         """Learn from the rows that have a category, and save the model."""
         known = _with_features(production).dropna(subset="category")
-        shares = self._shares.replace(known.groupBy("category").agg((F.count("*") / known.count()).alias("share")))
+        per_band = materialize(known.groupBy("band", "category").count())
+        total = per_band.agg(F.sum("count")).first()[0]
+        shares = self._shares.replace(per_band.groupBy("category").agg((F.sum("count") / total).alias("share")))
+        bands = lookup(per_band, shares, ["category"], "inner", ["band"])
+        bands = bands.withColumn("weight", F.col("count") + SMOOTHING * F.col("share"))
 
-        def counts_by(key: str) -> DataFrame:
-            counts = known.groupBy(key, "category").count()
-            return lookup(counts, shares, ["category"], "inner", spread_by=[key], sized_like=known)
-
-        bands = counts_by("band").withColumn("weight", F.expr(f"count + {SMOOTHING} * share"))
         surprise = F.struct(F.expr("count / sqrt(share)"), "category")
+        liking, liking_for_the_rest = F.expr("count / share"), F.expr("try_divide(rows - count, 1 - share)")
         users = (
-            counts_by("user_id")
+            lookup(known.groupBy("user_id", "category").count(), shares, ["category"], "inner", ["user_id"], known)
             .groupBy("user_id")
             .agg(F.sum("count").alias("rows"), F.max_by(F.struct("category", "count", "share"), surprise).alias("top"))
             .select("user_id", "rows", "top.*")
-            .withColumn("lift", F.expr(f"(count / share + {SMOOTHING}) / (try_divide(rows - count, 1 - share) + {SMOOTHING})"))
+            .withColumn("lift", (liking + SMOOTHING) / (liking_for_the_rest + SMOOTHING))
         )
         side_by_side(self.spark, partial(self._bands.replace, bands), partial(self._users.replace, users))
         return self

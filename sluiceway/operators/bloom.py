@@ -11,11 +11,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.runtime import estimated_bytes, materialize
 from sluiceway.schemas import LONG, columns
 
 WORDS = ("word_0", "word_1", "word_2", "word_3")
 IDS_PER_BLOCK = 16
 
+PREFILTER_MIN_BYTES = 2**30
+PREFILTER_MIN_RATIO = 10
+# The filter of this many ids takes about 150 MB.
+PREFILTER_MAX_IDS = 50_000_000
+_SIZE_UNKNOWN = 2**56
+
 FILTER_SCHEMA = columns(block_count=LONG, block=LONG, **dict.fromkeys(WORDS, LONG))
 
 
@@ -47,6 +54,20 @@ def probe_filter(rows: DataFrame, key: str, blocks: DataFrame, answer: str) -> D
     )
 
 
+def prefilter(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``many`` without most rows whose key isn't among ``few``, dropped where they are read.
+
+    This spares a join the shuffle of a huge table. It is done only where it pays, and where counting
+    shows that the filter of ``few`` is small enough to broadcast; otherwise ``many`` is returned whole.
+    """
+    if not PREFILTER_MIN_BYTES <= estimated_bytes(many) < _SIZE_UNKNOWN:
+        return many
+    if few.count() > min(PREFILTER_MAX_IDS, many.count() // PREFILTER_MIN_RATIO):
+        return many
+    blocks = F.broadcast(materialize(build_filter(few, key)))
+    return probe_filter(many, key, blocks, "_may_match").where("_may_match").drop("_may_match")
+
+
 def _hashed(rows: DataFrame, key: str, block_count: int) -> DataFrame:
     return rows.withColumns(
         {"block": F.pmod(F.xxhash64(key), F.lit(block_count)), "_bits": F.xxhash64(F.lit("bits"), key)}

@@ -1,9 +1,12 @@
 """Graph algorithms on a table of distinct edges (``source``, ``target``), of any depth.
 
-Every step is a join and a grouped minimum or maximum. No node's neighbours are ever gathered into
-one row, so a hub is pre-aggregated on the map side, and where it makes a join uneven both inputs
-come straight from files and Spark splits the heavy partition. The state is written to the shared
-folder after each pass, which keeps plans short and lets a pass survive lost executors.
+Every step is a join and a grouped minimum or maximum, and no node's neighbours are ever gathered
+into one row. The state is written to the shared folder after each pass, which keeps plans short and
+lets the work survive lost executors.
+
+Hubs are pre-aggregated on the map side. In the joins they change from step to step, so they are left
+to Spark's adaptive skew handling. That splits a heavy partition only if both sides are freshly
+shuffled, which joining with ``<=>`` ensures: its keys never match an aggregate's partitioning.
 """
 
 from collections.abc import Callable
@@ -12,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.operators.keyed import join_null_safe
 from sluiceway.operators.skew import lookup
 from sluiceway.runtime import materialize, side_by_side, union_all
 
@@ -32,26 +36,31 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     A breadth-first search from all origins at once. Each pass starts only from the pairs that the
     pass before found last, so the work follows the size of the answer.
     """
-    edges = _without_loops(edges)
-    frontier = materialize(origins.selectExpr("node AS origin", "node", "0 AS hops"))
+    # A pair may always stay where it is. That makes each hop an inner join, splittable on both sides.
+    stays = nodes_of(edges).selectExpr("node", "explode(array(true, false)) AS is_front", "node AS next", "0 AS cost")
+    hops = _without_loops(edges).selectExpr("source AS node", "true AS is_front", "target AS next", "1 AS cost")
+    moves, frontier = side_by_side(
+        edges.sparkSession,
+        partial(materialize, hops.unionByName(stays)),
+        partial(materialize, origins.selectExpr("node AS origin", "node", "0 AS hops")),
+    )
     found, depth = [frontier], 0
     while not frontier.isEmpty():
         reached = frontier
         for _ in range(HOPS_PER_PASS):
-            reached = _one_hop_further(reached, edges, depth)
+            reached = _one_hop_further(reached, moves, depth)
             depth += 1
         found.append(materialize(reached.join(union_all(found), ["origin", "node"], "left_anti")))
         frontier = found[-1].where(F.col("hops") == depth)
     return union_all(found)
 
 
-def _one_hop_further(reached: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
+def _one_hop_further(reached: DataFrame, moves: DataFrame, depth: int) -> DataFrame:
     return (
-        reached.join(edges, F.expr(f"node = source AND hops = {depth}"), "left")
-        .selectExpr("origin", "stack(2, node, hops, target, hops + 1) AS (node, hops)")
-        .where("node IS NOT NULL")
-        .groupBy("origin", "node")
-        .agg(F.expr("min(hops) AS hops"))
+        reached.withColumn("is_front", F.expr(f"hops = {depth}"))
+        .join(moves, ["node", "is_front"])
+        .groupBy("origin", F.expr("next AS node"))
+        .agg(F.expr("min(hops + cost) AS hops"))
     )
 
 
@@ -85,7 +94,7 @@ def _substitute_simple_nodes(bounds: DataFrame) -> DataFrame:
         .where("inputs <= 1")
     )
     # Joining rows without a source on their target spreads them; as null keys they would meet in one task.
-    on_source = F.expr("coalesce(source, target) = node AND source IS NOT NULL")
+    on_source = F.expr("coalesce(source, target) <=> node AND source IS NOT NULL")
     return (
         bounds.join(simple, on_source, "left")
         .selectExpr(
@@ -122,13 +131,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    handed = links.join(_lowest_neighbours(links), F.expr("low = node"), "left")
+    handed = links.join(_lowest_neighbours(links), F.expr("low <=> node"), "left")
     return handed.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's lower neighbours over to its lowest neighbour."""
-    handed = links.join(_lowest_neighbours(links), F.expr("high = node"))
+    handed = links.join(_lowest_neighbours(links), F.expr("high <=> node"))
     return handed.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -174,7 +183,7 @@ def _best_ancestors(edges: DataFrame) -> DataFrame:
         leaps = labels.selectExpr("node AS target", "stack(3, node, 'own', best.node, '', far, 'far') AS (source, via)")
         return (
             edges.unionByName(leaps, allowMissingColumns=True)
-            .join(labels.selectExpr("node AS source", "best", "far"), "source")
+            .join(labels.selectExpr("node AS input", "best", "far"), F.expr("source <=> input"))
             .groupBy(F.col("target").alias("node"))
             .agg(
                 F.expr("min(best) AS best"),
@@ -193,8 +202,8 @@ def _best_ancestors(edges: DataFrame) -> DataFrame:
 
 def _edges_within(edges: DataFrame, parts: DataFrame) -> DataFrame:
     """The edges with both ends in the same one of ``parts``, a table of (``node``, ``part``)."""
-    from_part = edges.join(parts.selectExpr("node AS source", "part"), "source")
-    inside = from_part.join(parts.selectExpr("node AS target", "part"), ["target", "part"], "left_semi")
+    from_part = join_null_safe(edges, parts.selectExpr("node AS source", "part"), ["source"], "inner")
+    inside = join_null_safe(from_part, parts.selectExpr("node AS target", "part"), ["target", "part"], "left_semi")
     return materialize(inside.select("source", "target"))
 
 

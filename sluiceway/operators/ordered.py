@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import or_zero
 from sluiceway.functions.times import duration, wall_clock
 from sluiceway.operators.keyed import join_null_safe
-from sluiceway.operators.skew import SAMPLES_PER_BLOCK, block_sample
+from sluiceway.operators.skew import SAMPLES_OF_A_HOT_KEY, SAMPLES_PER_BLOCK, block_sample
 from sluiceway.runtime import checkpoint, materialize
 
 BLOCK = "_block"
@@ -76,9 +76,11 @@ class OrderedRows:
         sample = block_sample(sized_like.select(*self._keys, self._position.alias("_position")))
         if sample is None:
             return rows
-        rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_position"))
+        of_key = Window.partitionBy(*self._keys)
+        is_hot = F.count("*").over(of_key) >= SAMPLES_OF_A_HOT_KEY
+        ends_block = F.row_number().over(of_key.orderBy("_position")) % SAMPLES_PER_BLOCK == 0
         cuts = checkpoint(
-            sample.withColumn("_is_cut", rank % SAMPLES_PER_BLOCK == 0)
+            sample.withColumn("_is_cut", is_hot & ends_block)
             .where("_is_cut")
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import or_zero, rounded_percent
+from sluiceway.operators.bloom import prefilter
 from sluiceway.operators.keyed import first_per_key, last_per_key
 from sluiceway.operators.masking import Masker
 from sluiceway.schemas import PRODUCTION, PROVENANCE
@@ -47,10 +48,12 @@ def new_rows(
 ) -> DataFrame:
     """The rows to append: for each id that production lacks, its first eligible row by ``order``.
 
-    Deduplication and the join share one shuffle, on the masked id.
+    Deduplication and the join share one shuffle, on the masked id. Where production dwarfs the batch,
+    only those of its ids that may be in the batch take part in it.
     """
-    firsts = first_per_key(_candidates(batch, masker, processed_at), [KEY], order)
-    return _as_production(unpublished(firsts, production))
+    candidates = _candidates(batch, masker, processed_at)
+    rivals = prefilter(production.select(KEY), candidates, KEY)
+    return _as_production(unpublished(first_per_key(candidates, [KEY], order), rivals))
 
 
 def merge_corrections(

@@ -115,7 +115,7 @@ def _typed(field: StructField) -> Column:
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Every element of every response, judged. A response without elements keeps a row with no index."""
-    return judge_records(explode_records(open_envelopes(responses), keep_empty=True))
+    return judge_records(explode_records(open_envelopes(responses).drop("record_count"), keep_empty=True))
 
 
 def accepted(judged: DataFrame) -> DataFrame:

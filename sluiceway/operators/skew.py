@@ -1,10 +1,10 @@
 """Finding keys that are too large for one task, and joining around them.
 
-A *block* is the number of rows that one task should get of one key. It grows with the input so
-that an input never has more than ``BLOCKS_PER_PARTITION`` blocks per shuffle partition. The sample
-and the list of hot keys are a fixed multiple of the number of blocks, so their size is bounded by
-the cluster's settings whatever the data, and they are safe to broadcast. The sample only decides
-where rows are processed; it never changes a result.
+A key is hot if it alone would fill a shuffle partition. Its rows are then dealt out in *blocks*, of
+which a partition holds ``BLOCKS_PER_PARTITION``. Blocks grow with the input, so their number is
+bounded by the session's settings whatever the data. The sample and the list of hot keys are a fixed
+multiple of that number, which makes them safe to broadcast. The sample only decides where rows are
+processed; it never changes a result.
 """
 
 from collections.abc import Sequence
@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.keyed import join_null_safe
-from sluiceway.runtime import checkpoint
+from sluiceway.runtime import checkpoint, estimated_bytes
 
 MIN_BLOCK_ROWS_SETTING = "spark.sluiceway.minBlockRows"
-MIN_BLOCK_ROWS = 100_000
-BLOCKS_PER_PARTITION = 4
-SAMPLES_PER_BLOCK = 32
+MIN_BLOCK_ROWS = 25_000
+BLOCKS_PER_PARTITION = 8
+SAMPLES_PER_BLOCK = 8
+SAMPLES_OF_A_HOT_KEY = BLOCKS_PER_PARTITION * SAMPLES_PER_BLOCK
 
 
 def max_blocks(spark: SparkSession) -> int:
@@ -27,23 +28,23 @@ def max_blocks(spark: SparkSession) -> int:
 
 
 def block_sample(rows: DataFrame) -> DataFrame | None:
-    """About ``SAMPLES_PER_BLOCK`` rows per block; None if all rows together are under two blocks."""
+    """About ``SAMPLES_PER_BLOCK`` rows per block; None if there are too few rows for any key to be hot."""
     spark = rows.sparkSession
     smallest = max(SAMPLES_PER_BLOCK, int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))))
     row_count = rows.count()
-    if row_count < 2 * smallest:
+    if row_count < BLOCKS_PER_PARTITION * smallest:
         return None
     block_rows = max(smallest, row_count / max_blocks(spark))
     return rows.sample(SAMPLES_PER_BLOCK / block_rows, seed=0)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that fill two blocks or more, with that number as ``_blocks``; None without any."""
+    """The hot keys, each with the number of ``_blocks`` that it fills; None if there are none."""
     sample = block_sample(rows.select(*keys))
     if sample is None:
         return None
-    blocks = F.floor(F.count("*") / SAMPLES_PER_BLOCK).alias("_blocks")
-    hot = checkpoint(sample.groupBy(*keys).agg(blocks).where("_blocks >= 2"))
+    counts = sample.groupBy(*keys).count().where(F.col("count") >= SAMPLES_OF_A_HOT_KEY)
+    hot = checkpoint(counts.select(*keys, F.floor(F.col("count") / SAMPLES_PER_BLOCK).alias("_blocks")))
     return None if hot.isEmpty() else hot
 
 
@@ -76,5 +77,4 @@ def lookup(
 
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own size check lets it broadcast the table, in which case no key can be hot."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

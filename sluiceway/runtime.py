@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 # Runs, suites and rule files are configuration. A table of them above this size is a mistake.
 MAX_CONFIGURATION_ROWS = 100_000
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
@@ -51,10 +55,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for large results: Parquet lets later steps prune and know the true size."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` made inside the block, and no others.
+
+    Use it around work whose results all end up in tables.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's idea of the size, from file sizes. It runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def collect_configuration(rows: DataFrame, what: str) -> list[Row]:
     """All rows of a configuration table. One that is too large is refused, never cut short."""
     found = rows.limit(MAX_CONFIGURATION_ROWS + 1).collect()
@@ -94,5 +121,5 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps at once and return their results. Any failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

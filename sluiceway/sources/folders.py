@@ -29,6 +29,10 @@ class Folder:
         matches = (numbers.search(status.getPath().toString()) for status in statuses)
         return sorted(tuple(map(int, match.groups())) for match in matches if match)
 
+    def highest(self, pattern: str) -> int:
+        """The highest number in place of the pattern's last star; 0 if nothing matches."""
+        return max((numbers[-1] for numbers in self.numbered(pattern)), default=0)
+
     def write_marker(self, name: str, note: str = "") -> None:
         """Create a small file. It fails if the file exists, which exposes a second writer."""
         with closing(self._files.create(self._hadoop_path(self / name), False)) as stream:

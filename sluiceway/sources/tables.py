@@ -2,11 +2,12 @@
 
 Spark's ``overwrite`` deletes the old files before the new ones exist. These tables instead write
 each replacement to a new numbered folder and mark it complete afterwards; readers take the latest
-complete one. Nothing is ever deleted. Each table expects one writer at a time.
+complete one. Nothing is ever deleted: ``superseded`` lists the folders that a retention job may
+remove once their readers are done. Each table expects one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from sluiceway.sources.folders import Folder
 
 _COMPLETE = "_COMPLETE"
 _ADOPTED = "_ADOPTED"
+_FIRST = "version=0"
 
 
 def _scan(spark: SparkSession, schema: StructType, paths: Sequence[str], **options: str) -> DataFrame:
@@ -88,21 +90,24 @@ class Table:
 
         This is a copy that costs nothing. A table that has been started is left as it is.
         """
-        if self._current() == "version=0" and not self._parts("version=0"):
+        if self._current() == _FIRST and not self._parts(_FIRST):
             version = self._next()
             self.folder.write_marker(f"{version}/{_ADOPTED}", path)
             self.folder.write_marker(f"{version}/{_COMPLETE}")
 
+    def superseded(self) -> list[str]:
+        """The folders of the versions before the current one."""
+        current = self.folder.highest(f"version=*/{_COMPLETE}")
+        return [self.folder / f"version={number}" for (number,) in self.folder.numbered("version=*") if number < current]
+
     def _parts(self, version: str) -> list[str]:
         return [part for part in ("base", "appends") if self.folder.has(f"{version}/{part}")]
 
     def _current(self) -> str:
-        (number,) = max(self.folder.numbered(f"version=*/{_COMPLETE}"), default=(0,))
-        return f"version={number}"
+        return f"version={self.folder.highest(f'version=*/{_COMPLETE}')}"
 
     def _next(self) -> str:
-        (number,) = max(self.folder.numbered("version=*"), default=(0,))
-        return f"version={number + 1}"
+        return f"version={self.folder.highest('version=*') + 1}"
 
 
 class BatchTable:
@@ -138,6 +143,15 @@ class BatchTable:
         stored.write.mode("append").partitionBy(self.batch_column, "load").parquet(self.folder.path)
         return self._complete(batches, load)
 
+    def superseded(self, also_batches: Collection[int] = ()) -> list[str]:
+        """The folders of loads that a later one replaced, and of all loads of ``also_batches``."""
+        latest = self._latest_loads()
+        return [
+            self.folder / self._load_folder(batch, load)
+            for batch, load in self.folder.numbered(f"{self.batch_column}=*/load=*")
+            if load < latest.get(batch, 0) or batch in also_batches
+        ]
+
     def _complete(self, batches: Sequence[int], load: int) -> DataFrame:
         folders = [self._load_folder(batch, load) for batch in batches]
         for folder in folders:
@@ -154,8 +168,7 @@ class BatchTable:
         return dict(self.folder.numbered(f"{self.batch_column}=*/load=*/{_COMPLETE}"))
 
     def _next_load(self, batch_pattern: str) -> int:
-        begun = self.folder.numbered(f"{self.batch_column}={batch_pattern}/load=*")
-        return 1 + max((numbers[-1] for numbers in begun), default=0)
+        return self.folder.highest(f"{self.batch_column}={batch_pattern}/load=*") + 1
 
 
 class KeyedTable:
@@ -196,11 +209,20 @@ class KeyedTable:
             rows = kept.unionByName(rows.select(kept.columns))
         self._revisions.put(rows, revision)
 
+    def superseded(self) -> list[str]:
+        """The folders of the revisions before the last full copy, and of redone upserts."""
+        revisions = self._revisions.batches()
+        return self._revisions.superseded(set(revisions) - set(self._live(revisions)))
+
+    def _live(self, revisions: Sequence[int]) -> list[int]:
+        """The last full copy and the revisions since."""
+        return [number for number in revisions if self._copy_of(number) == self._copy_of(revisions[-1])]
+
     def _copy_of(self, revision: int) -> int:
         return revision // self.REVISIONS_PER_COPY
 
     def _combine(self, revisions: Sequence[int]) -> DataFrame:
-        live = [number for number in revisions if self._copy_of(number) == self._copy_of(revisions[-1])]
+        live = self._live(revisions)
         rows = self._revisions.read(live[:1])
         if len(live) > 1:
             changes = self._revisions.read(live[1:])

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.times import wall_clock
-from sluiceway.runtime import scratch_folder
+from sluiceway.runtime import scratch_folder, scratch_scope
 
 # For state that outgrows the heap: it lives on the executors' disks and only changes are uploaded.
 LARGE_STATE = {
@@ -55,7 +55,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_tidy)
             .option("checkpointLocation", f"{self.path}/progress")
         )
         with _defaults(self.spark, self.settings):
@@ -82,6 +82,10 @@ class StreamJob(ABC):
                 self.catch_up(landing)
         return self.read()
 
+    def _write_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(rows, batch)
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -37,7 +37,7 @@ class PageStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         if batch <= self._chosen.last_revision():
             return
-        judged = materialize(records.judge_responses(rows).drop("record_count"))
+        judged = materialize(records.judge_responses(rows))
         rank = F.struct("attempt", "response_id")
         improved = materialize(
             choose_responses(judged.where("coalesce(record_index, 0) = 0"))

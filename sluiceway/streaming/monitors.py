@@ -11,6 +11,7 @@ from sluiceway.functions.numbers import money_sum
 from sluiceway.functions.text import standard_currency
 from sluiceway.functions.times import hour_start, wall_clock
 from sluiceway.operators.freshness import arrival_bursts, hourly_arrivals
+from sluiceway.operators.keyed import join_null_safe
 from sluiceway.operators.publish import KEY, eligible, is_eligible
 from sluiceway.operators.reconcile import SETTLEMENT_WINDOW, settle_pending, settlement_events
 from sluiceway.operators.skew import lookup
@@ -64,7 +65,11 @@ class AuditCounters(_RunningAggregate):
 
 
 class HourlyTotals(_RunningAggregate):
-    """Turnover per hour of transaction time and currency. Resends count once; late rows correct the past."""
+    """Turnover per hour of transaction time and currency. Resends count once; late rows correct the past.
+
+    ``dropDuplicates`` would send all copies of a payment to one task. An aggregate merges them before
+    the shuffle, and a payment is new as long as it has been seen in only one micro-batch.
+    """
 
     keys = ("hour_start", "currency")
     result_schema = columns(hour_start=TIME, currency=TEXT, txn_count=LONG, total_amount=TOTAL)
@@ -75,10 +80,22 @@ class HourlyTotals(_RunningAggregate):
             eligible(stream)
             .where(F.col("transaction_date").isNotNull())
             .select(KEY, "amount", standard_currency(), "transaction_date")
-            .dropDuplicates()
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(KEY, "amount", "currency", "transaction_date")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        )
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        # Spark saves the state only when the rows are read, so even a repeated batch is read first.
+        added = materialize(
+            rows.where("is_new")
             .groupBy(hour_start("transaction_date").alias("hour_start"), "currency")
             .agg(F.count("*").alias("txn_count"), money_sum("amount").alias("total_amount"))
         )
+        if batch > self._table.last_revision():
+            parts = added.unionByName(join_null_safe(self.read(), added, self.keys, "left_semi"))
+            sums = [F.sum(name).alias(name) for name in ("txn_count", "total_amount")]
+            self._table.upsert(parts.groupBy(*self.keys).agg(*sums), batch)
 
 
 class ArrivalBursts(_RunningAggregate):

@@ -37,7 +37,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
     """Makes small inputs take the paths of huge ones: hot keys are split and nothing is broadcast unasked."""
-    configure(MIN_BLOCK_ROWS_SETTING, 32)
+    configure(MIN_BLOCK_ROWS_SETTING, 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from sluiceway.operators import graph
 from sluiceway.runtime import materialize
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 
 def edge_frame(spark, edges):
@@ -98,3 +98,23 @@ def test_a_long_ring_is_found_in_few_passes(spark, long_path, passes):
     ring = edge_frame(spark, [*pairwise([*long_path, long_path[0]]), ("in", "0007"), ("0009", "out")])
     assert_rows(graph.cycle_groups(ring), [(node, "0000") for node in long_path])
     assert len(passes) < 40
+
+
+@pytest.mark.parametrize(
+    "algorithm", [graph.longest_paths, graph.connected_groups, lambda edges: graph.distances(edges, graph.nodes_of(edges))]
+)
+def test_spark_splits_the_joins_on_a_hub(spark, configure, monkeypatch, algorithm):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    plans = []
+
+    def run_and_keep_plan(rows):
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", run_and_keep_plan)
+    algorithm(materialize(spark.range(4000).selectExpr("'0' AS source", "md5(string(id)) AS target")))
+    assert any("skew=true" in plan for plan in plans)

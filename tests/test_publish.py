@@ -9,7 +9,9 @@ from sluiceway.functions.numbers import rounded_percent
 from sluiceway.jobs import maintenance
 from sluiceway.jobs.publish import audit_runs, backfill, publish_batch, publish_runs
 from sluiceway.jobs.warehouse import Warehouse
+from sluiceway.operators import bloom
 from sluiceway.operators.masking import Masker, MaskingError, MaskRule, mask_by_rule_sets
+from sluiceway.operators.publish import new_rows
 from sluiceway.plans import publish
 from tests.support import (
     NOON,
@@ -107,6 +109,17 @@ def test_publishing_pushes_its_filter_down_and_shuffles_each_side_once(spark, od
     assert plan.count("Exchange") == 2
 
 
+def test_a_small_batch_keeps_a_large_production_out_of_the_shuffle(spark, batch, monkeypatch):
+    monkeypatch.setattr(bloom, "PREFILTER_MIN_BYTES", 0)
+    names = spark.range(50_000).selectExpr("IF(id = 0, 'a', string(id)) AS transaction_id", "localtimestamp() AS transaction_date")
+    production = MASKER.apply(names)
+    assert bloom.prefilter(production, MASKER.apply(batch), "transaction_id").count() < 50
+    assert_rows(new_rows(batch, production, MASKER, F.lit(None)).select("transaction_id"), [(masked("A"),)])
+
+    monkeypatch.setattr(bloom, "PREFILTER_MAX_IDS", 2)
+    assert bloom.prefilter(production, MASKER.apply(batch), "transaction_id") is production
+
+
 @pytest.fixture
 def four_runs(spark):
     """Run 2 is blocked, so the id that it shares with run 3 goes to run 3."""

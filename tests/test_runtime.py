@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -37,3 +39,13 @@ def test_steps_side_by_side_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_a_scope_removes_its_own_scratch_results_and_no_others(spark):
+    outside = runtime.materialize(spark.range(3))
+    with runtime.scratch_scope(spark):
+        (inside,) = runtime.side_by_side(spark, lambda: runtime.materialize(outside))
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3

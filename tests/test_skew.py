@@ -63,6 +63,15 @@ def test_the_list_of_hot_keys_is_bounded_however_many_keys_are_large(spark):
     assert 2 <= blocks <= max_blocks(spark)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_thousands_of_blocks_keep_the_plan_small(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1000)
+    rows = spark.range(100_000).selectExpr("int(id < 0) AS key", "id AS place", "id DIV 7 AS state")
+    spells = stretches(rows, ["key"], ["place"], "state")
+    assert len(physical_plan(spells)) < 60_000
+    assert spells.where("stretch_no = state + 1 AND next_at = first_at + 7").count() == 100_000 // 7
+
+
 def test_without_hot_keys_the_plan_is_one_window(spark):
     rows = spark.range(300_000).selectExpr("id DIV 3 AS key", "id AS place")
     plan = physical_plan(OrderedRows(rows, ["key"], ["place"]).add(totals={"number": F.lit(1)}).rows)

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -67,7 +68,9 @@ def test_a_failed_or_unverified_replacement_leaves_the_old_rows(table, rows, cra
     with pytest.raises(ValueError, match="no"):
         table.replace(rows((2, "b")), verify=refuse)
     assert_rows(table.read(), [(1, "a")])
+    assert table.superseded() == []
     assert_rows(table.replace(rows((3, "c"))), table.read())
+    assert [Path(folder).name for folder in table.superseded()] == ["version=1", "version=2", "version=3"]
 
 
 def test_adopted_files_are_remembered_and_never_changed(spark, table, rows, tmp_path):
@@ -107,5 +110,7 @@ def test_upserts_equal_a_dictionary_across_full_copies(spark, tmp_path, rows):
         assert keyed.changes(revision).count() == len(names)
 
     assert {Path(name).parts[-3] for name in keyed.read().inputFiles()} == {"revision=32", "revision=33"}
+    superseded = [re.findall(r"=(\d+)", folder) for folder in keyed.superseded()]
+    assert superseded == [["3", "1"], ["4", "1"], ["4", "2"], ["9", "1"], ["32", "1"]]
     with pytest.raises(ValueError, match="older"):
         keyed.upsert(rows(), 9)
