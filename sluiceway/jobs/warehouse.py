@@ -32,7 +32,7 @@ class Warehouse:
         self.responses = self.table("landing/api_responses", schemas.RESPONSES)
         self.staging = self._per_run("audit/raw_transactions", schemas.LOADED_RECORDS)
         self.rejected_records = self._per_run("audit/rejected_records", schemas.REJECTED_RECORDS)
-        self.failed_pages = self._per_run("audit/failed_pages", columns(_RUN, feed_id=LONG, first_page=LONG, last_page=LONG))
+        self.failed_pages = self._per_run("audit/failed_pages", schemas.PAGE_RANGES)
         self.ingest_metrics = self._per_run("audit/ingest_metrics", schemas.INGEST_METRICS)
 
         self.production = production or self.table("prod/raw_transactions", schemas.PRODUCTION)

@@ -60,11 +60,12 @@ class CategoryModel:
         bands = self._bands.read()
         usual = first_per_key(bands, ["band"], [-F.col("weight"), "category"]).toDF("band", "usual", "usual_weight")
         favourites = self._users.read().withColumnRenamed("category", "favourite")
+        weights = bands.withColumnRenamed("category", "favourite")
 
         rows = features = _with_features(staged)
         rows = lookup(rows, favourites, ["user_id"], "left", ["src_seq"], features)
         rows = lookup(rows, usual, ["band"], "left", ["src_seq"], features)
-        rows = lookup(rows, bands.withColumnRenamed("category", "favourite"), ["band", "favourite"], "left", ["src_seq"])
+        rows = lookup(rows, weights, ["band", "favourite"], "left", ["src_seq"])
 
         favourite_weight = F.coalesce("weight", SMOOTHING * F.col("share")) * F.col("lift")
         predicted = F.coalesce(

@@ -40,7 +40,9 @@ def train(staged: DataFrame) -> PipelineModel:
     cells = _with_features(staged).groupBy(*_FEATURES, _failed()).count().dropna(subset="failed")
     # One imagined row of each outcome keeps the fit defined on a history with only one, or none.
     prior = staged.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS failed", "1L AS count")
-    hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_LABELS, numFeatures=HASHED_FEATURES, outputCol="features")
+    hasher = FeatureHasher(
+        inputCols=_FEATURES, categoricalCols=_LABELS, numFeatures=HASHED_FEATURES, outputCol="features"
+    )
     regression = LogisticRegression(labelCol="failed", weightCol="count", regParam=0.002, maxIter=40, tol=1e-5)
     return Pipeline(stages=[hasher, regression]).fit(materialize(cells.unionByName(prior, allowMissingColumns=True)))
 

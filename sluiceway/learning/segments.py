@@ -69,10 +69,13 @@ class Segments:
     def assign(self, users: DataFrame) -> DataFrame:
         """Add each user's nearest ``segment``. Segments are numbered from the least active."""
         point = self._scaled()
-        distances = F.array(
-            *[reduce(operator.add, [(x - c) ** 2 for x, c in zip(point, centre, strict=True)]) for centre in self.centres]
-        )
+
+        def squared_distance(centre: list[float]) -> Column:
+            return reduce(operator.add, [(x - c) ** 2 for x, c in zip(point, centre, strict=True)])
+
+        distances = F.array(*map(squared_distance, self.centres))
         return users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast(INT))
 
     def _scaled(self) -> list[Column]:
-        return [(F.col(name) - mean) * factor for name, mean, factor in zip(FEATURES, self.means, self.factors, strict=True)]
+        scales = zip(FEATURES, self.means, self.factors, strict=True)
+        return [(F.col(name) - mean) * factor for name, mean, factor in scales]

@@ -24,7 +24,7 @@ def distribution_drift(batches: DataFrame, baseline: DataFrame, labels: Sequence
     ``labels`` get the total variation distance, with null as a value of its own. ``number``, which
     must not be null, gets the Kolmogorov-Smirnov distance.
     """
-    both = batches.select("run_id", *labels, number).unionByName(baseline.select(*labels, number), allowMissingColumns=True)
+    both = batches.select("run_id", *labels, number).union(baseline.select(F.lit(None), *labels, number))
     label_counts, number_counts = side_by_side(
         batches.sparkSession,
         partial(materialize, both.groupBy("run_id", *labels).count()),

@@ -17,7 +17,7 @@ from sluiceway.operators.skew import lookup
 from sluiceway.runtime import materialize
 from sluiceway.schemas import LINEAGE_ENTRY
 
-_IS_EDGE = "lineage_type = 'edge' AND source_id IS NOT NULL AND target_id IS NOT NULL"
+_ENDS = ("source_name", "target_name")
 
 
 @dataclass(frozen=True)
@@ -77,13 +77,11 @@ def resolve_edges(lineage_log: DataFrame) -> DataFrame:
     names = declared.groupBy("dag_execution_id", "node_name").agg(
         F.expr("named_struct('node_id', IF(min(node_id) = max(node_id), min(node_id), NULL)) AS node")
     )
-    recorded = lineage_log.where(_IS_EDGE).selectExpr(
-        "dag_execution_id", "source_id AS source_name", "target_id AS target_name"
-    )
+    recorded = _recorded_edges(lineage_log, "dag_execution_id")
     edges = recorded.distinct()
     for end in ("source", "target"):
         keys = ["dag_execution_id", f"{end}_name"]
-        edges = lookup(edges, names.toDF(*keys, end), keys, "left", ["source_name", "target_name"], recorded)
+        edges = lookup(edges, names.toDF(*keys, end), keys, "left", _ENDS, sized_like=recorded)
     return edges.selectExpr(
         *recorded.columns,
         "source.node_id AS source_node_id",
@@ -100,18 +98,16 @@ def graph_changes(lineage_log: DataFrame) -> DataFrame:
     ordered = OrderedRows(lineage_log.select(snapshot).distinct(), ["dag_id"], ["recorded_at"], lineage_log)
     steps = ordered.add(previous={"before": F.col("recorded_at")}).rows.where("before IS NOT NULL")
     # Each snapshot is the later side of at most one comparison and the earlier side of at most one.
+    sides = "stack(2, recorded_at, recorded_at, NULL, before, NULL, recorded_at) AS (recorded_at, as_later, as_earlier)"
     comparisons = (
-        steps.selectExpr(
-            "dag_id",
-            "stack(2, recorded_at, recorded_at, NULL, before, NULL, recorded_at) AS (recorded_at, as_later, as_earlier)",
-        )
+        steps.selectExpr("dag_id", sides)
         .groupBy(snapshot)
         .agg(F.max("as_later").alias("as_later"), F.max("as_earlier").alias("as_earlier"))
     )
-    recorded = lineage_log.where(_IS_EDGE).selectExpr(*snapshot, "source_id AS source_name", "target_id AS target_name")
+    recorded = _recorded_edges(lineage_log, *snapshot)
     return (
-        lookup(recorded.distinct(), comparisons, snapshot, "inner", ["source_name", "target_name"], recorded)
-        .selectExpr("dag_id", "source_name", "target_name", "stack(2, as_later, 1, as_earlier, -1) AS (recorded_at, sign)")
+        lookup(recorded.distinct(), comparisons, snapshot, "inner", _ENDS, sized_like=recorded)
+        .selectExpr("dag_id", *_ENDS, "stack(2, as_later, 1, as_earlier, -1) AS (recorded_at, sign)")
         .where("recorded_at IS NOT NULL")
         .groupBy(recorded.columns)
         .agg(F.expr("CASE sum(sign) WHEN 1 THEN 'added' WHEN -1 THEN 'removed' END AS change_type"))
@@ -122,10 +118,15 @@ def graph_changes(lineage_log: DataFrame) -> DataFrame:
 def current_edges(lineage_log: DataFrame) -> DataFrame:
     """The warehouse's graph as it stands: the distinct edges of every load's latest recording."""
     latest = lineage_log.groupBy("dag_id").agg(F.max("recorded_at").alias("recorded_at"))
-    recorded = lineage_log.where(_IS_EDGE).selectExpr("dag_id", "recorded_at", "source_id AS source", "target_id AS target")
-    last_seen = recorded.groupBy("dag_id", "source", "target").agg(F.max("recorded_at").alias("recorded_at"))
-    current = lookup(last_seen, latest, latest.columns, "left_semi", ["source", "target"], recorded)
-    return materialize(current.select("source", "target").distinct())
+    recorded = _recorded_edges(lineage_log, *latest.columns)
+    last_seen = recorded.groupBy("dag_id", *_ENDS).agg(F.max("recorded_at").alias("recorded_at"))
+    current = lookup(last_seen, latest, latest.columns, "left_semi", _ENDS, sized_like=recorded)
+    return materialize(current.select(*_ENDS).distinct().toDF("source", "target"))
+
+
+def _recorded_edges(lineage_log: DataFrame, *keep: str) -> DataFrame:
+    edges = lineage_log.where("lineage_type = 'edge' AND source_id IS NOT NULL AND target_id IS NOT NULL")
+    return edges.select(*keep, "source_id", "target_id").toDF(*keep, *_ENDS)
 
 
 def downstream_impact(edges: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Finding and repairing production rows that were published unmasked."""
+"""What production gives away despite masking, and repairing rows that were published unmasked."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.masks import date_mask, hash_mask, looks_hashed
+from sluiceway.functions.masks import DATE_UNITS, date_mask, hash_mask, looks_hashed
+from sluiceway.functions.text import standard_category, standard_currency
 from sluiceway.functions.times import day_of
 from sluiceway.operators.keyed import first_per_key
 from sluiceway.operators.publish import KEY
 from sluiceway.runtime import materialize
 
+SAFE_CROWD = 5
+
 
 def leak_report(production: DataFrame) -> DataFrame:
     """Per day of publishing: rows, unmasked ids, uncut dates and the users exposed by either."""
@@ -26,6 +29,29 @@ def leak_report(production: DataFrame) -> DataFrame:
     )
 
 
+def reidentification_risk(production: DataFrame, crowd: int = SAFE_CROWD) -> DataFrame:
+    """For each unit that dates could be cut to, how many rows a receipt would give away.
+
+    Someone who knows a payment's date, amount, currency and category finds its row without the id,
+    if it is ``unique`` in those or ``exposed`` among fewer than ``crowd`` rows.
+    """
+    dates = [date_mask("transaction_date", unit).alias(unit) for unit in DATE_UNITS]
+    receipts = production.select("amount", standard_currency(), standard_category(), *dates).unpivot(
+        ["amount", "currency", "product_category"], list(DATE_UNITS), "date_unit", "date"
+    )
+    alike = F.col("count")
+    return (
+        receipts.groupBy(receipts.columns)
+        .count()
+        .groupBy("date_unit")
+        .agg(
+            F.sum(alike).alias("row_count"),
+            F.count_if(alike == 1).alias("unique_rows"),
+            F.sum(F.when(alike < crowd, alike).otherwise(0)).alias("exposed_rows"),
+        )
+    )
+
+
 def mask_leaks(production: DataFrame, salt: str) -> DataFrame:
     """Production with every id hashed and every date cut to midnight.
 
@@ -33,9 +59,9 @@ def mask_leaks(production: DataFrame, salt: str) -> DataFrame:
     the formerly unmasked one. Only rows with such an id are compared; the rest pass straight through.
     """
     rows = production.withColumn("transaction_date", date_mask("transaction_date"))
-    masked = rows.where(looks_hashed(F.col(KEY))).withColumn("_was_masked", F.lit(True))
-    leaked = rows.where(~looks_hashed(F.col(KEY)))
-    repaired = materialize(leaked.withColumns({KEY: hash_mask(KEY, salt), "_was_masked": F.lit(False)}))
-    rivals = masked.join(repaired, KEY, "left_semi")
+    rows = rows.withColumn("_was_masked", looks_hashed(F.col(KEY)))
+    repaired = materialize(rows.where("NOT _was_masked").withColumn(KEY, hash_mask(KEY, salt)))
+    rivals = rows.join(repaired, KEY, "left_semi")
     survivors = first_per_key(repaired.unionByName(rivals), [KEY], ["processed_at", "_was_masked"])
-    return masked.join(repaired, KEY, "left_anti").unionByName(survivors).select(production.columns)
+    untouched = rows.where("_was_masked").join(repaired, KEY, "left_anti")
+    return untouched.unionByName(survivors).select(production.columns)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import money_sum
 from sluiceway.functions.text import standard_currency
-from sluiceway.functions.times import day_of
+from sluiceway.functions.times import day_of, duration
+from sluiceway.operators.keyed import first_per_key
 from sluiceway.operators.masking import Masker
-from sluiceway.operators.ordered import as_of_join, stretches
-from sluiceway.operators.publish import KEY, PAYLOAD, eligible, is_eligible, refusal
+from sluiceway.operators.ordered import OrderedRows, as_of_join, stretches
+from sluiceway.operators.publish import KEY, PAYLOAD, eligible, is_eligible, refusal, unpublished
 from sluiceway.operators.skew import lookup
-from sluiceway.runtime import broadcast_runs
-from sluiceway.schemas import TOTAL
+from sluiceway.runtime import broadcast_runs, materialize
 
+DOUBLE_CHARGE_WINDOW = timedelta(minutes=30)
 SETTLEMENT_WINDOW = timedelta(hours=72)
 SETTLED_STATUSES = ("COMPLETED", "FAILED")
 
@@ -38,7 +39,7 @@ def duplicate_report(batch: DataFrame, masker: Masker) -> DataFrame:
 
 
 def row_outcomes(staged: DataFrame, verdicts: DataFrame, production: DataFrame, masker: Masker) -> DataFrame:
-    """For every staged row, ``published`` or the first reason why the gated publish leaves it out."""
+    """Each staged row's ``outcome``: ``published``, or the first reason why the gated publish leaves it out."""
     dropped_early = (
         refusal(F.col("audit_passed"))
         .when(~F.col("status").eqNullSafe("COMPLETED"), "not_completed")
@@ -65,6 +66,34 @@ def row_outcomes(staged: DataFrame, verdicts: DataFrame, production: DataFrame,
     return rows.where(F.col("outcome").isNotNull()).unionByName(decided.drop("winner"))
 
 
+def held_back(staged: DataFrame, verdicts: DataFrame, production: DataFrame, masker: Masker) -> DataFrame:
+    """Per blocked run and currency, the payments that neither production nor any passing run has.
+
+    A payment in several blocked runs counts for the first.
+    """
+    audited = eligible(staged).join(broadcast_runs(verdicts.select("run_id", "audit_passed")), "run_id")
+    is_blocked = ~F.col("audit_passed")
+    firsts = first_per_key(audited.withColumn(KEY, masker.masked_id(staged)), [KEY], [is_blocked, "run_id", "src_seq"])
+    return (
+        unpublished(firsts.where(is_blocked), production)
+        .groupBy("run_id", standard_currency())
+        .agg(F.count("*").alias("held_rows"), money_sum("amount").alias("held_amount"))
+    )
+
+
+def double_charges(staged: DataFrame, within: timedelta = DOUBLE_CHARGE_WINDOW) -> DataFrame:
+    """Payments that closely follow one of the same user, amount and currency under another id.
+
+    Deduplicating by id publishes both. Each is matched with the one just before it, not with all.
+    """
+    payments = first_per_key(eligible(staged), [KEY], ["src_seq"]).dropna(subset="transaction_date")
+    same_charge = ["user_id", "amount", "currency"]
+    payments = materialize(payments.select(KEY, "user_id", "amount", standard_currency(), "transaction_date"))
+    ordered = OrderedRows(payments, same_charge, ["transaction_date", KEY])
+    paired = ordered.add(previous={"earlier_id": F.col(KEY), "earlier_date": F.col("transaction_date")}).rows
+    return paired.where(F.col("transaction_date") - F.col("earlier_date") <= duration(within))
+
+
 def ignored_changes(staged: DataFrame, production: DataFrame, masker: Masker) -> DataFrame:
     """Staged rows that differ from their published transaction, which an insert-only publish ignores."""
     compared = (*PAYLOAD, "status")
@@ -91,8 +120,8 @@ def control_totals(staged: DataFrame, production: DataFrame, masker: Masker) ->
     """Per run and currency, the staged amount split into ineligible, known, repeated and new."""
     group = ["run_id", "currency"]
     rows = staged.withColumn("currency", standard_currency())
-    ineligible = rows.where(~is_eligible().eqNullSafe(True)).select(
-        *group, F.lit(1).alias("row_count"), F.col("amount").cast(TOTAL).alias("total"), F.lit("ineligible").alias("kind")
+    ineligible = rows.where(~is_eligible().eqNullSafe(True)).selectExpr(
+        *group, "1 AS row_count", "amount AS total", "'ineligible' AS kind"
     )
     # An id has at most one of these rows per line of the report, so the window over them is small.
     deliveries = (

@@ -88,7 +88,9 @@ def judge_records(elements: DataFrame) -> DataFrame:
     is_object = strict_json.has_members(F.col("_sent"))
     missing = first_field_where("_kind_{0} IS NULL")
     unfit = first_field_where("{0} IS NULL AND _kind_{0} != 'VOID'")
-    reason = F.when(~is_object, "not_object").when(missing.isNotNull(), "missing_key").when(unfit.isNotNull(), "bad_value")
+    reason = (
+        F.when(~is_object, "not_object").when(missing.isNotNull(), "missing_key").when(unfit.isNotNull(), "bad_value")
+    )
     fault = F.struct(reason.alias("reason"), F.when(is_object, F.coalesce(missing, unfit)).alias("field_name"))
     # As a generator's output, ``reason`` can be filtered on without Spark typing each record twice.
     return (

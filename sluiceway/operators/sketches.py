@@ -29,7 +29,9 @@ def distinct_profile(staged: DataFrame) -> DataFrame:
         _distinct_sketch("user_id").alias("users"),
     )
     overall = per_run.agg(
-        or_zero(F.sum("rows")).alias("rows"), F.hll_union_agg("ids").alias("ids"), F.hll_union_agg("users").alias("users")
+        or_zero(F.sum("rows")).alias("rows"),
+        F.hll_union_agg("ids").alias("ids"),
+        F.hll_union_agg("users").alias("users"),
     )
     return per_run.unionByName(overall, allowMissingColumns=True).select(
         "run_id",

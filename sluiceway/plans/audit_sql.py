@@ -122,7 +122,8 @@ summaries AS MATERIALIZED (
     LEFT JOIN (SELECT suite_name, count(*) AS check_count FROM checks GROUP BY ALL) USING (suite_name)
     LEFT JOIN (SELECT run_id, suite_role, count(*) FILTER (success) AS passed,
                       string_agg(CASE WHEN is_error THEN check_type || ' (error)'
-                                      ELSE format('[{{}}] {{}}: {{}} registros', severity, description, unexpected_count)
+                                      ELSE format('[{{}}] {{}}: {{}} registros',
+                                                  severity, description, unexpected_count)
                                  END, chr(10) ORDER BY check_index) FILTER (NOT success) AS messages
                FROM results GROUP BY ALL) USING (run_id, suite_role)
 ),

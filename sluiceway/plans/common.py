@@ -45,6 +45,21 @@ def read_suites(spark: SparkSession, source: str) -> Suites:
     return load_suites(read_input(spark, source, "check_suites"))
 
 
+def read_validation_log(spark: SparkSession, source: str) -> DataFrame:
+    """The audits of all the warehouse's loads."""
+    return read_input(spark, source, "validation_log")
+
+
+def read_freshness_log(spark: SparkSession, source: str) -> DataFrame:
+    """The freshness checks of all the warehouse's tables."""
+    return read_input(spark, source, "freshness_log")
+
+
+def read_lineage_log(spark: SparkSession, source: str) -> DataFrame:
+    """The recorded graphs of all the warehouse's loads."""
+    return read_input(spark, source, "lineage_log")
+
+
 def audit_inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, Suites]:
     """The staged rows, the runs and the suites."""
     return read_staged_for_audit(spark, source), read_runs(spark, source), read_suites(spark, source)

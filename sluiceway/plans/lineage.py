@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.jobs.monitor import record_lineage
 from sluiceway.operators import lineage
 from sluiceway.operators.validation import troubled_tables
-from sluiceway.plans.common import open_warehouse, read_runs
-from sluiceway.sources.inputs import read_input
+from sluiceway.plans.common import open_warehouse, read_freshness_log, read_lineage_log, read_runs, read_validation_log
 
 
 def lineage_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -16,12 +15,12 @@ def lineage_records(spark: SparkSession, source: str, target: str | None = None)
 
 def lineage_resolve_edges(spark: SparkSession, source: str) -> DataFrame:
     """The recorded edges with their ends resolved to node ids, flagging those that can't be."""
-    return lineage.resolve_edges(read_input(spark, source, "lineage_log"))
+    return lineage.resolve_edges(read_lineage_log(spark, source))
 
 
 def lineage_graph_changes(spark: SparkSession, source: str) -> DataFrame:
     """The dependencies that each load gained or lost from one execution to the next."""
-    return lineage.graph_changes(read_input(spark, source, "lineage_log"))
+    return lineage.graph_changes(read_lineage_log(spark, source))
 
 
 def lineage_downstream_impact(spark: SparkSession, source: str) -> DataFrame:
@@ -46,9 +45,9 @@ def lineage_independent_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def lineage_stale_propagation(spark: SparkSession, source: str) -> DataFrame:
     """Every table and model held up by a stale or blocked table upstream, with the nearest cause."""
-    troubled = troubled_tables(read_input(spark, source, "validation_log"), read_input(spark, source, "freshness_log"))
+    troubled = troubled_tables(read_validation_log(spark, source), read_freshness_log(spark, source))
     return lineage.held_up_by(_current_edges(spark, source), troubled)
 
 
 def _current_edges(spark: SparkSession, source: str) -> DataFrame:
-    return lineage.current_edges(read_input(spark, source, "lineage_log"))
+    return lineage.current_edges(read_lineage_log(spark, source))

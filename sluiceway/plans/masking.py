@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.functions.masks import DATE_UNITS, date_mask, hash_mask
 from sluiceway.jobs.maintenance import repair_masking
 from sluiceway.operators.masking import mask_by_rule_sets
-from sluiceway.operators.privacy import leak_report
+from sluiceway.operators.privacy import leak_report, reidentification_risk
 from sluiceway.plans.common import SAMPLE_SALT, read_production, read_staged, warehouse_with_production
 from sluiceway.runtime import collect_configuration
 from sluiceway.schemas import FIELDS, PUBLISHED
@@ -35,6 +35,11 @@ def mask_leak_scan(spark: SparkSession, source: str) -> DataFrame:
     return leak_report(read_production(spark, source))
 
 
+def mask_reidentification_risk(spark: SparkSession, source: str) -> DataFrame:
+    """How many production rows a receipt would single out, if dates were cut to the day, month or year."""
+    return reidentification_risk(read_production(spark, source))
+
+
 def mask_legacy_rows(spark: SparkSession, source: str, target: str | None = None, salt: str = SAMPLE_SALT) -> DataFrame:
     """Repair production by masking its unmasked rows, and return the repaired table."""
     production = warehouse_with_production(spark, source, target).production

@@ -1,6 +1,6 @@
 """The masking results in DuckDB SQL."""
 
-from sluiceway.plans.common_sql import IS_HASHED, MASKED_ID, MIDNIGHT
+from sluiceway.plans.common_sql import CATEGORY, CURRENCY, IS_HASHED, MASKED_ID, MIDNIGHT
 
 MASKED_IDS = f"SELECT src_seq, {MASKED_ID} AS masked_id FROM staged_transactions"
 
@@ -47,6 +47,18 @@ SELECT processed_at::DATE AS processed_day, count(*) AS row_count,
 FROM prod_transactions GROUP BY ALL
 """
 
+REIDENTIFICATION_RISK = " UNION ALL ".join(
+    f"""
+    SELECT '{unit}' AS date_unit, count(*) AS row_count, count(*) FILTER (alike = 1) AS unique_rows,
+           count(*) FILTER (alike < 5) AS exposed_rows
+    FROM (SELECT count(*) OVER (PARTITION BY date_trunc('{unit}', transaction_date), amount, {CURRENCY}, {CATEGORY})
+              AS alike
+          FROM prod_transactions)
+    HAVING row_count > 0
+    """
+    for unit in ("day", "month", "year")
+)
+
 REPAIRED_PRODUCTION = f"""
 SELECT * EXCLUDE (was_masked)
 FROM (SELECT * REPLACE (CASE WHEN was_masked THEN transaction_id ELSE {MASKED_ID} END AS transaction_id,

@@ -82,7 +82,9 @@ def user_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     return marts.cohort_retention(read_production(spark, source))
 
 
-def _build_then_merge(model: IncrementalUsers | IncrementalHistory, production: DataFrame, since: datetime) -> DataFrame:
+def _build_then_merge(
+    model: IncrementalUsers | IncrementalHistory, production: DataFrame, since: datetime
+) -> DataFrame:
     is_older = F.col("processed_at") < wall_clock(since)
     model.merge(production.where(is_older), 0)
     model.merge(production.where(~is_older), 1)

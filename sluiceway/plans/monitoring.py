@@ -8,8 +8,7 @@ from sluiceway.functions.text import standard_category, standard_currency
 from sluiceway.functions.times import wall_clock
 from sluiceway.jobs.monitor import monitor_freshness
 from sluiceway.operators import freshness, validation
-from sluiceway.plans.common import open_warehouse, read_runs, read_staged
-from sluiceway.sources.inputs import read_input
+from sluiceway.plans.common import open_warehouse, read_freshness_log, read_runs, read_staged, read_validation_log
 
 SAMPLE_CHECK_TIME = datetime(2026, 3, 30, 4)
 
@@ -28,24 +27,24 @@ def freshness_last_arrival(spark: SparkSession, source: str, now: datetime = SAM
 
 def freshness_incidents(spark: SparkSession, source: str) -> DataFrame:
     """The outages in the freshness log, each with its start, end and severity."""
-    return freshness.incidents(read_input(spark, source, "freshness_log"))
+    return freshness.incidents(read_freshness_log(spark, source))
 
 
 def freshness_weekly_report(spark: SparkSession, source: str) -> DataFrame:
     """Per table and week, how often data was on time and how long it lagged."""
-    return freshness.weekly_report(read_input(spark, source, "freshness_log"))
+    return freshness.weekly_report(read_freshness_log(spark, source))
 
 
 def validation_daily_trend(spark: SparkSession, source: str) -> DataFrame:
     """Each table's share of passed checks by day and over the trailing week."""
-    return validation.daily_trend(read_input(spark, source, "validation_log"))
+    return validation.daily_trend(read_validation_log(spark, source))
 
 
 def validation_failure_causes(spark: SparkSession, source: str) -> DataFrame:
     """Which checks fail most, in how many tables and on how many rows."""
-    return validation.failure_causes(read_input(spark, source, "validation_log"))
+    return validation.failure_causes(read_validation_log(spark, source))
 
 
 def validation_with_freshness(spark: SparkSession, source: str) -> DataFrame:
     """How fresh each table was when it was audited, to find audits that passed on stale data."""
-    return validation.with_freshness(read_input(spark, source, "validation_log"), read_input(spark, source, "freshness_log"))
+    return validation.with_freshness(read_validation_log(spark, source), read_freshness_log(spark, source))

@@ -65,4 +65,5 @@ def approx_known_id_screen(
     table = open_warehouse(spark, target).table("prod/id_filter", bloom.FILTER_SCHEMA)
     blocks = table.replace(bloom.build_filter(read_production(spark, source), KEY))
     ids = read_staged(spark, source).select(KEY).dropna().distinct()
-    return bloom.probe_filter(ids.select(hash_mask(KEY, salt).alias("masked_id")), "masked_id", blocks, "maybe_published")
+    masked = ids.select(hash_mask(KEY, salt).alias("masked_id"))
+    return bloom.probe_filter(masked, "masked_id", blocks, "maybe_published")

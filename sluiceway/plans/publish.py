@@ -143,6 +143,18 @@ def publish_row_outcomes(spark: SparkSession, source: str, salt: str = SAMPLE_SA
     return reconcile.row_outcomes(staged, verdicts, read_production(spark, source), Masker(salt))
 
 
+def publish_held_back(spark: SparkSession, source: str, salt: str = SAMPLE_SALT) -> DataFrame:
+    """The payments that each blocked run keeps out of production, to tell which batch to repair first."""
+    staged, runs, suites = audit_inputs(spark, source)
+    verdicts = passed_audits(staged, runs, suites)
+    return reconcile.held_back(staged, verdicts, read_production(spark, source), Masker(salt))
+
+
+def publish_double_charges(spark: SparkSession, source: str) -> DataFrame:
+    """Likely double charges: equal payments minutes apart, which get through because their ids differ."""
+    return reconcile.double_charges(read_staged(spark, source))
+
+
 def publish_ignored_changes(spark: SparkSession, source: str, salt: str = SAMPLE_SALT) -> DataFrame:
     """Corrections and reversals of published transactions, which the insert-only publish ignores."""
     return reconcile.ignored_changes(read_staged(spark, source), read_production(spark, source), Masker(salt))

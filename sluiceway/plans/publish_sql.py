@@ -75,6 +75,23 @@ FROM (SELECT run_id, blocked_by IS NULL AS passed, count(src_seq) AS records_sta
       FROM gate LEFT JOIN outcomes USING (run_id) GROUP BY ALL)
 """
 
+HELD_BACK = f"""
+WITH {OUTCOME_STEPS}
+SELECT run_id, {CURRENCY} AS currency, count(*) AS held_rows, sum(amount) AS held_amount
+FROM (FROM outcomes ANTI JOIN (FROM outcomes WHERE outcome = 'published') USING (transaction_id)
+      WHERE outcome = 'audit_failed' AND {IS_ELIGIBLE} AND NOT {_IS_KNOWN}
+      QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY run_id, src_seq) = 1)
+GROUP BY 1, 2
+"""
+
+DOUBLE_CHARGES = f"""
+SELECT transaction_id, user_id, amount, {CURRENCY} AS currency, transaction_date,
+       lag(transaction_id) OVER equal AS earlier_id, lag(transaction_date) OVER equal AS earlier_date
+FROM ({ELIGIBLE_ROWS} QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY src_seq) = 1)
+WINDOW equal AS (PARTITION BY user_id, amount, {CURRENCY} ORDER BY transaction_date, transaction_id)
+QUALIFY transaction_date <= earlier_date + INTERVAL 30 MINUTE
+"""
+
 PRODUCTION_AFTER_CORRECTIONS = f"""
 WITH incoming AS (
     SELECT {MASKED_ID} AS transaction_id, user_id, product_category, amount, currency, {MIDNIGHT} AS transaction_date

@@ -252,7 +252,8 @@ def _divergence(args: LongArguments) -> Rule:
         share = count / F.count(value)
         return F.when(count > 0, share * (F.log(share) - log_share)).otherwise(0.0)
 
-    divergence = F.aggregate(F.zip_with(F.array(*counts), log_shares, term), F.lit(0.0), lambda total, part: total + part)
+    terms = F.zip_with(F.array(*counts), log_shares, term)
+    divergence = F.aggregate(terms, F.lit(0.0), lambda total, part: total + part)
     limit = Bounds(None, F.lit(args.required("threshold", NUMBER)))
     return BatchRule(F.when(F.count(value) > 0, divergence), _bounded(limit))
 

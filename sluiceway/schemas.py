@@ -42,6 +42,7 @@ MASKING_RULES = columns(rule_set=TEXT, body=TEXT)
 
 PAGE = columns(run_id=LONG, feed_id=LONG, page=INT)
 RESPONSES = columns(columns(response_id=LONG), PAGE, attempt=INT, http_status=INT, fetched_at=TIME, body=TEXT)
+PAGE_RANGES = columns(run_id=LONG, feed_id=LONG, first_page=LONG, last_page=LONG)
 RECORD_PLACE = columns(PAGE, record_index=INT)
 LOADED_RECORDS = columns(RECORD_PLACE, TRANSACTION, ingested_at=TIME)
 REJECTED_RECORDS = columns(RECORD_PLACE, response_id=LONG, reason=TEXT, field_name=TEXT, record=TEXT)

@@ -12,13 +12,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from sluiceway.operators.pages import PAGE, SCAN, choose_responses, expand_ranges
 from sluiceway.operators.records import open_envelopes
 from sluiceway.runtime import checkpoint, materialize
-from sluiceway.schemas import RESPONSES
+from sluiceway.schemas import LONG, RESPONSES, TEXT, columns
 from sluiceway.sources import http
 from sluiceway.sources.tables import Table
 
 # The client travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(http)
 
+FEEDS = columns(run_id=LONG, feed_id=LONG, url=TEXT)
+
 
 class FeedScanner:
     """Fetches all pages of many feeds into a table of responses.
@@ -32,7 +34,7 @@ class FeedScanner:
         self.connections = connections
 
     def scan(self, feeds: DataFrame) -> DataFrame:
-        """Scan each (``run_id``, ``feed_id``, ``url``) and return all responses of those scans.
+        """Scan each row of a table of ``FEEDS``, and return all responses of those scans.
 
         Pages are fetched in waves: every first page, then all pages announced so far, until no page
         announces more. Each wave is stored before it is read, so nothing downstream calls the API

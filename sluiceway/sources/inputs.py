@@ -25,3 +25,9 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
 def read_as_stored(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table with the columns that its files really have, which is what an audit must see."""
     return spark.read.parquet(f"{source}/{name}.parquet")
+
+
+def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ``NAME.json`` under the folder, with its ``name`` and its text as ``body``."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.selectExpr(r"regexp_replace(_metadata.file_name, r'\.json$', '') AS name", "value AS body")

@@ -148,7 +148,8 @@ class JdbcTable:
             return []
         width = (high - low) // (_BUCKETS_PER_SLICE * self.database.connections) + 1
         keys = f"SELECT {key} AS k, FLOOR({key} / {width}) AS b FROM {self.name} WHERE {key} IS NOT NULL"
-        starts, counts = zip(*sorted(self._ask(f"SELECT MIN(k) AS k, COUNT(*) AS n FROM ({keys}) t GROUP BY b")), strict=True)
+        buckets = self._ask(f"SELECT MIN(k) AS k, COUNT(*) AS n FROM ({keys}) t GROUP BY b")
+        starts, counts = zip(*sorted(buckets), strict=True)
         *rows_before, total = accumulate(counts, initial=0)
         slice_of = [rows * self.database.connections // total for rows in rows_before]
         return [start for start, (before, own) in zip(starts[1:], pairwise(slice_of), strict=True) if own > before]

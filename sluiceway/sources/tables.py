@@ -98,7 +98,8 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders of the versions before the current one."""
         current = self.folder.highest(f"version=*/{_COMPLETE}")
-        return [self.folder / f"version={number}" for (number,) in self.folder.numbered("version=*") if number < current]
+        begun = self.folder.numbered("version=*")
+        return [self.folder / f"version={number}" for (number,) in begun if number < current]
 
     def _parts(self, version: str) -> list[str]:
         return [part for part in ("base", "appends") if self.folder.has(f"{version}/{part}")]

@@ -30,8 +30,9 @@ class PageStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         staged = columns(schemas.LOADED_RECORDS, response_id=LONG, batch=LONG)
+        rejected = columns(schemas.REJECTED_RECORDS, batch=LONG)
         self._staging = BatchTable(spark, f"{path}/staging", staged, "batch")
-        self._quarantine = BatchTable(spark, f"{path}/quarantine", columns(schemas.REJECTED_RECORDS, batch=LONG), "batch")
+        self._quarantine = BatchTable(spark, f"{path}/quarantine", rejected, "batch")
         self._chosen = KeyedTable(spark, f"{path}/pages", columns(schemas.PAGE, attempt=INT, response_id=LONG), PAGE)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:

@@ -49,6 +49,7 @@ RECORD_VALUES = {
 }
 NON_RECORDS = ["null", "0", "1.5e3", '"{}"', "[]", "[1e3, 2.5E-1]", "true", "{}"]
 BAD_BODIES = [None, "", "<html>", "[]", "null", "1e5", '{"data": [', '{"data": []} x', "{}{}", "{},{}", '{"a": 01e5}']
+BARE_BODIES = [" {}\n", '{"meta": 3, "data": {"a": 1}}']
 PAGE_TOTALS = ["3", "4", "6", "9", "9", "9", "0", "-2", "3.0", '"3"', "3e0", "null"]
 
 
@@ -205,18 +206,20 @@ def _responses(dice: random.Random) -> list[tuple]:
     odd_records += [*NON_RECORDS, record_text(status=None, Status='"COMPLETED"'), record_text(extra='{"amount": 1e40}')]
 
     def records() -> list[str]:
-        ids = [f'"TX-{dice.randrange(90)}"' for _ in range(dice.randrange(4))]
-        return [record_text(transaction_id=name, user_id=str(dice.randrange(500)), amount=str(dice.randrange(9))) for name in ids]
+        return [
+            record_text(transaction_id=f'"TX-{number}"', user_id=str(dice.randrange(500)), amount=dice.choice("0159"))
+            for number in dice.choices(range(90), k=dice.randrange(4))
+        ]
 
     tries = [
         (1, 0, 1, 1, 200, page_text(1, *odd_records)),
         (2, 0, 1, 1, 200, page_text(1, record_text(user_id="null"))),
         (9, 0, 1, 1, 500, None),
     ]
-    tries += [(10, 0, page, 1, 200, page_text(190, *records())) for page in range(1, 200) if page == 1 or dice.random() < 0.9]
+    tries += [(10, 0, page, 1, 200, page_text(190, *records())) for page in [1, *dice.sample(range(2, 200), 180)]]
     for _ in range(400):
         good = page_text(dice.choice(PAGE_TOTALS), *records())
-        body = dice.choice([good] * 6 + [dice.choice(BAD_BODIES), dice.choice([" {}\n", '{"meta": 3, "data": {"a": 1}}'])])
+        body = dice.choice([good] * 6 + [dice.choice(BAD_BODIES), dice.choice(BARE_BODIES)])
         place = (dice.choice([1, 2, 4, 7, 99]), dice.randrange(1, 4), dice.choice([0, 1, 1, 1, 2, 2, 3, 4, 5, 7, 10]))
         tries.append((*place, dice.randrange(7), dice.choice([200] * 12 + [401, 429, 500, 503, None]), body))
     dice.shuffle(tries)

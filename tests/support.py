@@ -71,7 +71,8 @@ def _is_close(a: object, b: object) -> bool:
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | dict]) -> DataFrame:
     """Rows given as tuples, or as dicts whose absent keys are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return literal_frame(spark, [[*map(row.get, schema.names)] if isinstance(row, dict) else row for row in rows], schema)
+    rows = [[*map(row.get, schema.names)] if isinstance(row, dict) else row for row in rows]
+    return literal_frame(spark, rows, schema)
 
 
 def payment(number: int, **changes: object) -> dict:

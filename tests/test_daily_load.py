@@ -72,10 +72,8 @@ def test_freshness_at_the_thresholds_warns_without_failing(spark, warehouse, cap
     lags = [timedelta(hours=hours) for hours in (-1, 0, 2, 6, 24)] + [timedelta(hours=24, microseconds=1)]
     staged = staged_rows(spark, *[{"run_id": run, "ingested_at": NOON - lag} for run, lag in enumerate(lags)])
     monitor_freshness(staged, run_rows(spark, *range(7)), warehouse)
-    assert_rows(
-        warehouse.freshness_log.read().select("lag_hours", "status"),
-        [(-1.0, "FRESH"), (0.0, "FRESH"), (2.0, "STALE"), (6.0, "MISSING"), (24.0, "MISSING"), *[(None, "MISSING")] * 2],
-    )
+    arrived = [(-1.0, "FRESH"), (0.0, "FRESH"), (2.0, "STALE"), (6.0, "MISSING"), (24.0, "MISSING")]
+    assert_rows(warehouse.freshness_log.read().select("lag_hours", "status"), arrived + [(None, "MISSING")] * 2)
     assert len([record for record in caplog.records if record.levelname == "WARNING"]) == 5
 
 
@@ -84,7 +82,8 @@ def test_the_declared_lineage(spark, odd_source):
     names = ["API Transacciones", "audit.raw_transactions", "prod.raw_transactions", "stg_raw_transactions"]
     names += ["int_transactions_enriched", "fct_transactions", "dim_users"]
     layers = ["staging", "intermediate", "analytics", "analytics"]
-    nodes = [(names[0], names[0], "source", None, None)] + [(name, name, "table", *name.split(".")) for name in names[1:3]]
+    nodes = [(names[0], names[0], "source", None, None)]
+    nodes += [(name, name, "table", *name.split(".")) for name in names[1:3]]
     nodes += [(f"{layer}.{name}", name, "model", layer, name) for layer, name in zip(layers, names[3:], strict=True)]
     edges = [*zip(names[:5], names[1:6], strict=True), (names[4], names[6])]
 

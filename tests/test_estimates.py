@@ -28,7 +28,7 @@ def test_distinct_profile(spark, source):
 
 
 def test_distinct_profile_of_many_values_and_of_none(spark, empty_source):
-    rows = spark.range(ROWS).selectExpr("id % 2 AS run_id", "string(id DIV 2) AS transaction_id", "bigint(NULL) AS user_id")
+    rows = spark.range(ROWS).selectExpr("id % 2 AS run_id", "string(id DIV 2) AS transaction_id", "NULL AS user_id")
     found = sketches.distinct_profile(rows).collect()
     assert [(is_near(row.approx_ids, ROWS / 2), row.approx_users) for row in found] == [(True, 0)] * 3
     assert_rows(profiles.approx_distinct_profile(spark, empty_source), [(None, 0, 0, 0)])
@@ -50,7 +50,8 @@ def test_quantiles_are_real_amounts_within_their_rank_bounds(spark, source):
 
 def test_quantiles_of_many_values(spark):
     rows = spark.range(ROWS).selectExpr("1 AS run_id", "'USD' AS currency", "CAST(id AS DECIMAL(18, 2)) AS amount")
-    assert all(abs(int(row.amount) / ROWS - row.percent_point / 100) < 0.005 for row in sketches.amount_quantiles(rows).collect())
+    errors = [int(row.amount) / ROWS - row.percent_point / 100 for row in sketches.amount_quantiles(rows).collect()]
+    assert errors == pytest.approx([0] * 5, abs=0.005)
 
 
 def test_heavy_users(spark, source):
@@ -77,12 +78,14 @@ def test_rolling_active_users(spark, source):
     assert_rows([row[:2] for row in found], [(day, len(rows)) for day, rows in users.items()])
     for day, _, *estimates in found:
         for estimate, span in zip(estimates, (7, 30), strict=True):
-            assert is_near(estimate, len({user for other in users if 0 <= (day - other).days < span for user in users[other]}))
+            active = {user for other in users if 0 <= (day - other).days < span for user in users[other]}
+            assert is_near(estimate, len(active))
 
 
 def test_the_id_screen_misses_no_published_id(spark, source):
     published = {row[0] for row in read_production(spark, source).select("transaction_id").collect()}
-    ids = {masked(row[0], SAMPLE_SALT) for row in read_staged(spark, source).select("transaction_id").dropna().collect()}
+    staged = read_staged(spark, source).select("transaction_id").dropna().collect()
+    ids = {masked(name, SAMPLE_SALT) for (name,) in staged}
     answers = profiles.approx_known_id_screen(spark, source).collect()
     maybe = {name for name, answer in answers if answer}
     assert sorted(name for name, answer in answers if answer is not None) == sorted(ids)

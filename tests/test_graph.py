@@ -101,7 +101,8 @@ def test_a_long_ring_is_found_in_few_passes(spark, long_path, passes):
 
 
 @pytest.mark.parametrize(
-    "algorithm", [graph.longest_paths, graph.connected_groups, lambda edges: graph.distances(edges, graph.nodes_of(edges))]
+    "algorithm",
+    [graph.longest_paths, graph.connected_groups, lambda edges: graph.distances(edges, graph.nodes_of(edges))],
 )
 def test_spark_splits_the_joins_on_a_hub(spark, configure, monkeypatch, algorithm):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -43,7 +43,8 @@ def test_failure_risk_is_a_probability_even_with_a_one_sided_history(spark, hist
 
 
 def test_predicted_categories_beat_the_commonest_by_far(spark, sample):
-    trained_on = Counter(row[0] for row in read_production(spark, sample).select(standard_category()).collect() if row[0])
+    categories = read_production(spark, sample).select(standard_category()).collect()
+    trained_on = Counter(category for (category,) in categories if category)
     rows = learning.learn_missing_category(spark, sample).collect()
     assert sorted(row.src_seq for row in rows) == sorted(row.src_seq for row in read_staged(spark, sample).collect())
     assert {row.predicted_category for row in rows} <= trained_on.keys()
@@ -66,7 +67,8 @@ def test_a_rows_own_category_never_sways_its_prediction(spark, odd_source, tmp_p
 @pytest.mark.parametrize(("history", "guess"), [([{"product_category": " "}], None), ([{}, {}], "books")])
 def test_categories_with_next_to_no_history(spark, tmp_path, history, guess):
     model = CategoryModel(spark, str(tmp_path)).train(production_rows(spark, *history))
-    rows = staged_rows(spark, dict.fromkeys(["user_id", "amount", "currency", "product_category"]), {"product_category": " Fuel"})
+    nulls = dict.fromkeys(["user_id", "amount", "currency", "product_category"])
+    rows = staged_rows(spark, nulls, {"product_category": " Fuel"})
     assert_rows(model.fill(rows), [(1, True, guess, guess), (2, False, guess, "fuel")])
 
 
@@ -98,7 +100,7 @@ def test_the_forecast_is_the_least_squares_fit(spark, odd_source):
     first, last = min(day for _, day in rows), max(day for _, day in rows)
     days = (last - first).days + 1
     series = [rows.count(("books", first + timedelta(days=number))) for number in range(days)]
-    design = np.array([[number % 7 == weekday for weekday in range(7)] + [number] for number in range(days + 14)], float)
+    design = np.array([[number % 7 == weekday for weekday in range(7)] + [number] for number in range(days + 14)])
     fitted = design @ np.linalg.lstsq(design[:days], series)[0]
     assert_rows(
         learning.learn_volume_forecast(spark, odd_source).where("product_category = 'books'"),

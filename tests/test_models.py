@@ -22,7 +22,9 @@ def test_a_failing_model_fails_the_build(warehouse, monkeypatch):
         rebuild_models(warehouse)
 
 
-@pytest.mark.parametrize(("kind", "rebuild"), [(IncrementalUsers, models.dim_users), (IncrementalHistory, models.with_user_history)])
+@pytest.mark.parametrize(
+    ("kind", "rebuild"), [(IncrementalUsers, models.dim_users), (IncrementalHistory, models.with_user_history)]
+)
 def test_increments_add_up_to_a_rebuild_and_repeats_change_nothing(spark, odd_source, tmp_path, kind, rebuild):
     production = read_production(spark, odd_source)
     for number, condition in enumerate(["amount < 1", "amount BETWEEN 1 AND 20", "amount > 20"]):

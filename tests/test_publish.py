@@ -95,8 +95,8 @@ def test_a_retry_fills_in_a_partial_append(warehouse, batch):
 
 
 def test_rates_are_rounded_half_even_on_the_exact_quotient(spark):
-    counts = frame(spark, "part long, whole long", [(1, 32), (3, 32), (107, 4000), (2, 3), (0, 0), (10**13, 32 * 10**13 - 1)])
-    rates = counts.select(rounded_percent(F.col("part"), F.col("whole")))
+    counts = [(1, 32), (3, 32), (107, 4000), (2, 3), (0, 0), (10**13, 32 * 10**13 - 1)]
+    rates = frame(spark, "part long, whole long", counts).select(rounded_percent(F.col("part"), F.col("whole")))
     assert [row[0] for row in rates.collect()] == [3.12, 9.38, 2.68, 66.67, 0.0, 3.13]
 
 
@@ -111,8 +111,8 @@ def test_publishing_pushes_its_filter_down_and_shuffles_each_side_once(spark, od
 
 def test_a_small_batch_keeps_a_large_production_out_of_the_shuffle(spark, batch, monkeypatch):
     monkeypatch.setattr(bloom, "PREFILTER_MIN_BYTES", 0)
-    names = spark.range(50_000).selectExpr("IF(id = 0, 'a', string(id)) AS transaction_id", "localtimestamp() AS transaction_date")
-    production = MASKER.apply(names)
+    names = spark.range(50_000).selectExpr("IF(id = 0, 'a', string(id)) AS transaction_id")
+    production = MASKER.apply(names.withColumn("transaction_date", F.localtimestamp()))
     assert bloom.prefilter(production, MASKER.apply(batch), "transaction_id").count() < 50
     assert_rows(new_rows(batch, production, MASKER, F.lit(None)).select("transaction_id"), [(masked("A"),)])
 

@@ -77,7 +77,8 @@ def test_each_id_is_published_once_despite_a_crash(spark, odd_source, tmp_path,
 
 def test_replaying_publishes_one_whole_eligible_row_per_unseen_id(spark, source):
     appended = streams.stream_publish_new_ids(spark, source)
-    assert_matches_sql(appended.select("transaction_id"), f"SELECT transaction_id FROM ({publish_sql.NEW_ROWS})", source)
+    new_ids = f"SELECT transaction_id FROM ({publish_sql.NEW_ROWS})"
+    assert_matches_sql(appended.select("transaction_id"), new_ids, source)
     candidates = {
         (masked(name, SAMPLE_SALT), number, *payload, date and date.replace(hour=0, minute=0, second=0, microsecond=0))
         for number, _, name, *payload, date, _, _ in open_duckdb(source).execute(publish_sql.ELIGIBLE_ROWS).fetchall()

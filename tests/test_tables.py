@@ -103,7 +103,8 @@ def test_a_batch_is_replaced_alone_and_only_when_complete(spark, tmp_path, rows,
 
 def test_upserts_equal_a_dictionary_across_full_copies(spark, tmp_path, rows):
     keyed, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"]), {}
-    for revision, names in [(3, "ab"), (4, ["b", None]), (4, ["b", None]), (9, [None]), (32, "c"), (32, "c"), (33, "a")]:
+    upserts = [(3, "ab"), (4, ["b", None]), (4, ["b", None]), (9, [None]), (32, "c"), (32, "c"), (33, "a")]
+    for revision, names in upserts:
         keyed.upsert(rows(*[(revision, name) for name in names]), revision)
         expected |= dict.fromkeys(names, revision)
         assert_rows(keyed.read(), [(number, name, number) for name, number in expected.items()])
