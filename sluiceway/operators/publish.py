@@ -62,18 +62,21 @@ def merge_corrections(
     """Production after an upsert in which each id's last eligible row wins.
 
     ``merge_action`` is ``inserted``, ``updated`` if the payload differs from the stored, or ``kept``.
+    An update leaves the row's status, arrival time and quality score as they were.
     """
     latest = _as_production(last_per_key(_candidates(batch, masker, processed_at), [KEY], ["src_seq"]))
-    others = PRODUCTION.names[1:]
+    others = [name for name in PRODUCTION.names if name != KEY]
     stored = _as_production(production).select(KEY, F.struct(*others).alias("old"))
     paired = stored.join(latest.select(KEY, F.struct(*others).alias("new")), KEY, "full")
     is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in PAYLOAD)
     action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR {is_same} THEN 'kept' ELSE 'updated' END"
-    return (
-        paired.withColumn("merge_action", F.expr(action))
-        .withColumn("merged", F.expr("IF(merge_action = 'kept', old, new)"))
-        .select(KEY, "merged.*", "merge_action")
-    )
+
+    def merged(name: str) -> str:
+        is_corrected = name in (*PAYLOAD, "processed_at", *PROVENANCE.names)
+        takes_new = "merge_action != 'kept'" if is_corrected else "merge_action = 'inserted'"
+        return f"IF({takes_new}, new.{name}, old.{name}) AS {name}"
+
+    return paired.withColumn("merge_action", F.expr(action)).selectExpr(KEY, *map(merged, others), "merge_action")
 
 
 def publish_counts(batch: DataFrame, appended: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.times import wall_clock
-from sluiceway.runtime import scratch_folder, scratch_scope
+from sluiceway.runtime import estimated_bytes, scratch_folder, scratch_scope
 
 # For state that outgrows the heap: it lives on the executors' disks and only changes are uploaded.
 LARGE_STATE = {
@@ -26,9 +26,16 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 64 * 2**20
+
 
 class StreamJob(ABC):
-    """A streaming job whose progress and tables all live under ``path``."""
+    """A streaming job whose progress and tables all live under ``path``.
+
+    ``settings`` apply where the session leaves them open. Spark fixes the number of partitions of state
+    on the first start; it is the session's number of shuffle partitions unless ``state_partitions`` is set.
+    """
 
     schema: ClassVar[StructType]
     arrival_column: ClassVar[str] = "ingested_at"
@@ -37,6 +44,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.state_partitions: int | None = None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The stateful part of the job. Only rows that it changes go on to ``write_batch``."""
@@ -58,7 +66,10 @@ class StreamJob(ABC):
             .foreachBatch(self._write_and_tidy)
             .option("checkpointLocation", f"{self.path}/progress")
         )
-        with _defaults(self.spark, self.settings):
+        settings = {name: value for name, value in self.settings.items() if not self.spark.conf.get(name, None)}
+        if self.state_partitions:
+            settings[_PARTITIONS] = str(self.state_partitions)
+        with _session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, landing: str, **options: Any) -> None:
@@ -72,6 +83,8 @@ class StreamJob(ABC):
         The table lands in two deliveries, split at the middle of its period. The job stops after the
         first and resumes from its saved progress for the second, as it would between two days.
         """
+        needed = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(table) // _BYTES_PER_PARTITION)
+        self.state_partitions = self.state_partitions or min(needed, int(self.spark.conf.get(_PARTITIONS)))
         arrival = F.col(self.arrival_column)
         first, last = table.agg(F.min(arrival), F.max(arrival)).first()
         if first is not None:
@@ -88,13 +101,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream keeps those that it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
