@@ -16,7 +16,7 @@ from sluiceway.operators.keyed import join_null_safe
 from sluiceway.runtime import checkpoint, estimated_bytes
 
 MIN_BLOCK_ROWS_SETTING = "spark.sluiceway.minBlockRows"
-MIN_BLOCK_ROWS = 25_000
+MIN_BLOCK_ROWS = 10_000
 BLOCKS_PER_PARTITION = 8
 SAMPLES_PER_BLOCK = 8
 SAMPLES_OF_A_HOT_KEY = BLOCKS_PER_PARTITION * SAMPLES_PER_BLOCK

@@ -67,12 +67,17 @@ WHERE message IS NOT NULL GROUP BY 1, 2
 """
 
 AUDITS_WITH_FRESHNESS = """
+WITH audits AS (
+    SELECT table_name, validated_at, coalesce(bool_or(blocking_triggered), false) AS blocked
+    FROM validation_log GROUP BY ALL
+),
+checks AS (SELECT table_name, checked_at, max(status) AS status FROM freshness_log GROUP BY ALL),
+recent AS (
+    SELECT a.table_name, validated_at, checked_at, status
+    FROM audits a ASOF JOIN checks c ON c.table_name = a.table_name AND validated_at >= checked_at
+    WHERE checked_at >= validated_at - INTERVAL 24 HOUR
+)
 SELECT table_name, validated_at, blocked, checked_at, status AS freshness,
        coalesce(NOT blocked AND status IN ('STALE', 'MISSING'), false) AS passed_on_stale
-FROM (SELECT a.*, f.checked_at, f.status
-      FROM (SELECT table_name, validated_at, coalesce(bool_or(blocking_triggered), false) AS blocked
-            FROM validation_log GROUP BY ALL) a
-      LEFT JOIN freshness_log f
-          ON f.table_name = a.table_name AND checked_at BETWEEN validated_at - INTERVAL 24 HOUR AND validated_at)
-QUALIFY row_number() OVER (PARTITION BY table_name, validated_at ORDER BY checked_at DESC, status DESC) = 1
+FROM audits LEFT JOIN recent USING (table_name, validated_at)
 """

@@ -32,11 +32,13 @@ GROUP BY run_id, burst
 """
 
 PENDING_SETTLEMENTS = """
-SELECT p.src_seq, p.transaction_id, p.ingested_at AS pending_at, coalesce(s.status, 'UNSETTLED') AS outcome,
-       s.ingested_at AS settled_at
-FROM staged_transactions p
-LEFT JOIN staged_transactions s ON s.transaction_id = p.transaction_id AND s.status IN ('COMPLETED', 'FAILED')
-    AND s.ingested_at BETWEEN p.ingested_at AND p.ingested_at + INTERVAL 72 HOUR
-WHERE p.status = 'PENDING' AND p.transaction_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY p.src_seq ORDER BY s.ingested_at, s.src_seq) = 1
+WITH settlements AS (
+    SELECT transaction_id, ingested_at, arg_min(status, src_seq) AS status
+    FROM staged_transactions WHERE status IN ('COMPLETED', 'FAILED') GROUP BY ALL
+)
+SELECT p.src_seq, p.transaction_id, p.ingested_at AS pending_at,
+       CASE WHEN s.ingested_at <= p.ingested_at + INTERVAL 72 HOUR THEN s.status ELSE 'UNSETTLED' END AS outcome,
+       CASE WHEN outcome != 'UNSETTLED' THEN s.ingested_at END AS settled_at
+FROM (FROM staged_transactions WHERE status = 'PENDING' AND transaction_id IS NOT NULL) p
+ASOF LEFT JOIN settlements s ON s.transaction_id = p.transaction_id AND p.ingested_at <= s.ingested_at
 """

@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sluiceway.jobs.warehouse import Warehouse
-from sluiceway.operators.skew import MIN_BLOCK_ROWS_SETTING
 from sluiceway.session import build_session
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import sample_folder
+from tests.support import AS_IF_LARGE, ODD_SETTINGS, sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -41,9 +40,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Makes small inputs take the paths of huge ones: hot keys are split and nothing is broadcast unasked."""
-    configure(MIN_BLOCK_ROWS_SETTING, 1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for setting in AS_IF_LARGE.items():
+        configure(*setting)
 
 
 @pytest.fixture
@@ -66,6 +64,6 @@ def source(request, configure) -> str:
     """The sample tables as they are, then the odd ones as if they were huge and in an awkward time zone."""
     if request.param == "sample":
         return sample_folder("sf0.001")
-    request.getfixturevalue("as_if_large")
-    configure("spark.sql.session.timeZone", "America/New_York")
+    for setting in ODD_SETTINGS.items():
+        configure(*setting)
     return request.getfixturevalue("odd_source")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sluiceway import schemas
+from sluiceway.operators.skew import MIN_BLOCK_ROWS_SETTING
 from sluiceway.runtime import literal_frame
 from sluiceway.sources.inputs import INPUT_SCHEMAS
 
@@ -20,6 +21,10 @@ from sluiceway.sources.inputs import INPUT_SCHEMAS
 SALT = "pinch-of-salt"
 NOON = datetime(2026, 3, 3, 12)
 
+# Small inputs take the paths of huge ones: hot keys are split and nothing is broadcast unasked.
+AS_IF_LARGE = {MIN_BLOCK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+ODD_SETTINGS = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}
+
 _DUCKDB_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
