@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import or_zero
+from sluiceway.functions.planning import computed_once
 from sluiceway.functions.times import duration, wall_clock
 from sluiceway.operators.keyed import join_null_safe
 from sluiceway.operators.skew import SAMPLES_OF_A_HOT_KEY, SAMPLES_PER_BLOCK, block_sample
@@ -91,12 +92,12 @@ class OrderedRows:
         rows = join_null_safe(rows, F.broadcast(cuts), self._keys, "left")
         rows = rows.withColumns({IS_HOT: F.isnotnull("_cuts"), BLOCK: F.lit(0)})
         # A binary search for the number of cuts at or before the row, one halving per projection.
-        # Never filter on the block: Spark would fold all the halvings into one enormous condition.
+        # Inlined into each other, the halvings would grow exponentially.
         for power in reversed(range(most_cuts.bit_length())):
             further = F.col(BLOCK) + 2**power
             is_past_cut = F.get("_cuts", further - 1) <= self._position
             rows = rows.withColumn(BLOCK, F.when(is_past_cut, further).otherwise(F.col(BLOCK)))
-        return rows.drop("_cuts")
+        return rows.drop("_cuts").withColumn(BLOCK, computed_once(F.col(BLOCK)))
 
     def _carried_into_blocks(self, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:
         """One row per block of a hot key: the running values as they stand where the block begins."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from sluiceway.functions import strict_json
+from sluiceway.functions.planning import computed_once
 from sluiceway.schemas import FIELDS, LONG, MONEY, TEXT, TIME, TRANSACTION
 
 # For each column type: the unquoted JSON values that it takes, by the start of their VARIANT type,
@@ -91,10 +92,9 @@ def judge_records(elements: DataFrame) -> DataFrame:
     reason = (
         F.when(~is_object, "not_object").when(missing.isNotNull(), "missing_key").when(unfit.isNotNull(), "bad_value")
     )
-    fault = F.struct(reason.alias("reason"), F.when(is_object, F.coalesce(missing, unfit)).alias("field_name"))
-    # As a generator's output, ``reason`` can be filtered on without Spark typing each record twice.
     return (
-        typed.select("*", F.inline_outer(F.array(fault)))
+        typed.withColumn("field_name", F.when(is_object, F.coalesce(missing, unfit)))
+        .withColumn("reason", computed_once(reason))
         .withColumn("record", F.when(F.isnotnull("reason"), strict_json.to_text(F.col("record"))))
         .drop("_sent", *kinds, *texts)
     )

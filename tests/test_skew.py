@@ -1,6 +1,7 @@
 """The operators that split hot keys must equal their plain forms, and must really split."""
 
 import random
+import time
 from datetime import timedelta
 from itertools import accumulate, groupby
 
@@ -64,11 +65,13 @@ def test_the_list_of_hot_keys_is_bounded_however_many_keys_are_large(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_thousands_of_blocks_keep_the_plan_small(spark, configure):
+def test_thousands_of_blocks_are_planned_quickly(spark, configure):
     configure("spark.sql.shuffle.partitions", 1000)
     rows = spark.range(100_000).selectExpr("int(id < 0) AS key", "id AS place", "id DIV 7 AS state")
     spells = stretches(rows, ["key"], ["place"], "state")
+    started = time.monotonic()
     assert len(physical_plan(spells)) < 60_000
+    assert time.monotonic() - started < 20
     assert spells.where("stretch_no = state + 1 AND next_at = first_at + 7").count() == 100_000 // 7
 
 
