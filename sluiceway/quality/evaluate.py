@@ -129,15 +129,12 @@ class _SuiteRun:
 
     def __init__(self, rows: DataFrame, batches: DataFrame, suites: Suites, counts: Mapping[str, Column]):
         assignments = dict(collect_configuration(batches.select("batch", "suites"), "batches"))
+        batches_of = {name: [batch for batch in assignments if name in assignments[batch]] for name in suites}
         self._rows = rows.where(_is_batch_in(assignments))
         self._batches = batches
         self._counts = {"row_count": F.count("*"), **counts}
-        self._uses = {
-            name: _is_batch_in(batches)
-            for name in suites
-            if (batches := [batch for batch, names in assignments.items() if name in names])
-        }
-        self.checks = [check for name in self._uses for check in suites[name]]
+        self._is_row_for = {name: _is_batch_in(numbers) for name, numbers in batches_of.items() if numbers}
+        self.checks = [check for name in self._is_row_for for check in suites[name]]
 
     def works_alone(self, check: Check, rule: Rule) -> bool:
         """Whether the rule gets through the rows without raising."""
@@ -151,7 +148,7 @@ class _SuiteRun:
     def measure(self, rules: Mapping[Check, Rule]) -> DataFrame:
         """The results, in which every check without a rule is broken."""
         slots = {check: slot for slot, check in enumerate(rules)}
-        declared = {name: [] for name in self._uses}
+        declared = {name: [] for name in self._is_row_for}
         for check in self.checks:
             declared[check.suite_name].append({**vars(check), "kwargs": None, "slot": slots.get(check)})
         all_declared = F.from_json(F.lit(json.dumps(declared)), _DECLARED)
@@ -167,7 +164,7 @@ class _SuiteRun:
     def _slot_values(self, rules: Mapping[Check, Rule]) -> DataFrame:
         aggregates, queries = dict(self._counts), []
         for slot, (check, rule) in enumerate(rules.items()):
-            is_own_row = self._uses[check.suite_name]
+            is_own_row = self._is_row_for[check.suite_name]
             if isinstance(rule, RowRule):
                 aggregates[_slot_column(slot)] = replace(rule, fails=F.when(is_own_row, rule.fails)).aggregate
             elif isinstance(rule, BatchRule):

@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute(self) -> str:
+        """The path in a form that means the same from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._files.exists(self._hadoop_path(self / name))

@@ -1,9 +1,11 @@
-"""Parquet tables that stay readable whenever a job stops.
+"""Parquet tables that stay right and readable whenever a job stops.
 
-Spark's ``overwrite`` deletes the old files before the new ones exist. These tables instead write
-each replacement to a new numbered folder and mark it complete afterwards; readers take the latest
-complete one. Nothing is ever deleted: ``superseded`` lists the folders that a retention job may
-remove once their readers are done. Each table expects one writer at a time.
+Spark's ``overwrite`` deletes the old files before the new ones exist, and its ``append`` adopts the
+files that a killed job left in the same folder. So here every write goes to a folder of its own. A
+replacement is marked complete afterwards, and readers take the latest complete one.
+
+Nothing is ever deleted: ``superseded`` lists the folders that a retention job may remove once their
+readers are done. Each table expects one writer at a time.
 """
 
 import uuid
@@ -52,11 +54,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and return them as read back. No rows means no data file."""
-        appends, append_id = f"{self._current()}/appends", str(uuid.uuid4())
-        tagged = conform(rows, self.schema).withColumn("append_id", F.lit(append_id))
-        tagged.write.mode("append").partitionBy("append_id").parquet(self.folder / appends)
-        added = f"{appends}/append_id={append_id}"
-        return _scan(self.spark, self.schema, [self.folder / added] if self.folder.has(added) else [])
+        path = self.folder / f"{self._current()}/appends/append_id={uuid.uuid4()}"
+        # Unlike a plain write, a partitioned one leaves no empty file.
+        conform(rows, self.schema).withColumn("part", F.lit(0)).write.partitionBy("part").parquet(path)
+        return _scan(self.spark, self.schema, [path])
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """``append`` for logs: rows that are already there, equal in every column, are left out."""
@@ -92,7 +93,7 @@ class Table:
         """
         if self._current() == _FIRST and not self._parts(_FIRST):
             version = self._next()
-            self.folder.write_marker(f"{version}/{_ADOPTED}", path)
+            self.folder.write_marker(f"{version}/{_ADOPTED}", Folder(self.spark, path).absolute())
             self.folder.write_marker(f"{version}/{_COMPLETE}")
 
     def superseded(self) -> list[str]:
@@ -132,16 +133,15 @@ class BatchTable:
 
     def put(self, rows: DataFrame, batch: int) -> DataFrame:
         """Load one batch and return it as read back."""
-        load = self._next_load(str(batch))
+        load = self._next_load()
         stored = conform(rows.withColumn(self.batch_column, F.lit(batch)), self.schema).drop(self.batch_column)
         stored.write.parquet(self.folder / self._load_folder(batch, load))
         return self._complete([batch], load)
 
     def put_all(self, rows: DataFrame, batches: Sequence[int]) -> DataFrame:
         """Load several batches in one pass. A listed batch without rows becomes empty."""
-        load = self._next_load("*")
-        stored = conform(rows, self.schema).withColumn("load", F.lit(load))
-        stored.write.mode("append").partitionBy(self.batch_column, "load").parquet(self.folder.path)
+        load = self._next_load()
+        conform(rows, self.schema).write.partitionBy(self.batch_column).parquet(self.folder / f"load={load}")
         return self._complete(batches, load)
 
     def superseded(self, also_batches: Collection[int] = ()) -> list[str]:
@@ -149,7 +149,7 @@ class BatchTable:
         latest = self._latest_loads()
         return [
             self.folder / self._load_folder(batch, load)
-            for batch, load in self.folder.numbered(f"{self.batch_column}=*/load=*")
+            for load, batch in self.folder.numbered(self._load_folder("*", "*"))
             if load < latest.get(batch, 0) or batch in also_batches
         ]
 
@@ -162,14 +162,15 @@ class BatchTable:
     def _read_loads(self, folders: Sequence[str]) -> DataFrame:
         return _scan(self.spark, self.schema, [self.folder / name for name in folders], basePath=self.folder.path)
 
-    def _load_folder(self, batch: int, load: int) -> str:
-        return f"{self.batch_column}={batch}/load={load}"
+    def _load_folder(self, batch: int | str, load: int | str) -> str:
+        return f"load={load}/{self.batch_column}={batch}"
 
     def _latest_loads(self) -> dict[int, int]:
-        return dict(self.folder.numbered(f"{self.batch_column}=*/load=*/{_COMPLETE}"))
+        complete = self.folder.numbered(f"{self._load_folder('*', '*')}/{_COMPLETE}")
+        return dict(sorted((batch, load) for load, batch in complete))
 
-    def _next_load(self, batch_pattern: str) -> int:
-        return self.folder.highest(f"{self.batch_column}={batch_pattern}/load=*") + 1
+    def _next_load(self) -> int:
+        return self.folder.highest("load=*") + 1
 
 
 class KeyedTable:

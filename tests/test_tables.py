@@ -1,8 +1,10 @@
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sluiceway.schemas import LONG, TEXT, columns
@@ -101,6 +103,25 @@ def test_a_batch_is_replaced_alone_and_only_when_complete(spark, tmp_path, rows,
     assert batches.batches() == [-1, 2, 3]
 
 
+@pytest.mark.parametrize("kind", [Table, BatchTable])
+def test_files_of_a_killed_write_never_surface_later(spark, tmp_path, rows, monkeypatch, kind):
+    table = Table(spark, str(tmp_path), SCHEMA) if kind is Table else BatchTable(spark, str(tmp_path), SCHEMA, "number")
+    write = table.append if kind is Table else partial(table.put_all, batches=[1])
+    parquet = DataFrameWriter.parquet
+
+    def die_after_the_task_commit(writer, path):
+        """Leaves what a killed job does: a finished task's files, which any later commit there would adopt."""
+        parquet(writer, f"{path}/_temporary/0/task_202603030000_0001_m_000000")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", die_after_the_task_commit)
+        write(rows((1, "a")))
+    assert table.read().isEmpty()
+    write(rows((1, "a")))
+    assert_rows(table.read(), [(1, "a")])
+
+
 def test_upserts_equal_a_dictionary_across_full_copies(spark, tmp_path, rows):
     keyed, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"]), {}
     upserts = [(3, "ab"), (4, ["b", None]), (4, ["b", None]), (9, [None]), (32, "c"), (32, "c"), (33, "a")]
@@ -110,8 +131,8 @@ def test_upserts_equal_a_dictionary_across_full_copies(spark, tmp_path, rows):
         assert_rows(keyed.read(), [(number, name, number) for name, number in expected.items()])
         assert keyed.changes(revision).count() == len(names)
 
-    assert {Path(name).parts[-3] for name in keyed.read().inputFiles()} == {"revision=32", "revision=33"}
+    assert {Path(name).parent.name for name in keyed.read().inputFiles()} == {"revision=32", "revision=33"}
     superseded = [re.findall(r"=(\d+)", folder) for folder in keyed.superseded()]
-    assert superseded == [["3", "1"], ["4", "1"], ["4", "2"], ["9", "1"], ["32", "1"]]
+    assert superseded == [["1", "3"], ["2", "4"], ["3", "4"], ["4", "9"], ["5", "32"]]
     with pytest.raises(ValueError, match="older"):
         keyed.upsert(rows(), 9)
