@@ -46,8 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
     if args.command is None:
-        for name, plan in PLANS.items():
-            print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}" for name, plan in PLANS.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sluiceway").setLevel(logging.INFO)

@@ -19,7 +19,10 @@ from sluiceway.operators.keyed import join_null_safe
 from sluiceway.operators.skew import lookup
 from sluiceway.runtime import materialize, side_by_side, union_all
 
-HOPS_PER_PASS = 5
+STRIDES_PER_PASS = 3
+# Widening the table of nearby pairs may cost at most this many rows per edge of the graph.
+MAX_NEARBY_GROWTH = 32
+_MAX_PARTS = 6
 
 # Path lengths around a cycle double on every step; any number above all real depths will do.
 _ENDLESS = 2**40
@@ -33,37 +36,57 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """(``origin``, ``node``, ``hops``) for every node that each origin reaches, itself at 0 hops.
 
-    A breadth-first search from all origins at once. Each pass starts only from the pairs that the
-    pass before found last, so the work follows the size of the answer.
+    A breadth-first search from all origins at once. It advances in strides, through a table of all
+    pairs within some radius. That radius doubles on every pass for as long as the table stays near
+    the size of the graph, so long chains go quickly while a hub never sets off all pairs around it.
     """
-    # A pair may always stay where it is. That makes each hop an inner join, splittable on both sides.
-    stays = nodes_of(edges).selectExpr("node", "explode(array(true, false)) AS is_front", "node AS next", "0 AS cost")
-    hops = _without_loops(edges).selectExpr("source AS node", "true AS is_front", "target AS next", "1 AS cost")
-    moves, frontier = side_by_side(
-        edges.sparkSession,
-        partial(materialize, hops.unionByName(stays)),
-        partial(materialize, origins.selectExpr("node AS origin", "node", "0 AS hops")),
+    spark, start = edges.sparkSession, ("node AS origin", "node", "0 AS hops")
+    links = _without_loops(edges).selectExpr("source AS origin", "target AS node", "1 AS hops")
+    nearby, frontier, edge_count = side_by_side(
+        spark,
+        partial(materialize, links.union(nodes_of(edges).selectExpr(*start))),
+        partial(materialize, origins.selectExpr(*start)),
+        edges.count,
     )
-    found, depth = [frontier], 0
+    found, depth, radius = [frontier], 0, 1
     while not frontier.isEmpty():
-        reached = frontier
-        for _ in range(HOPS_PER_PASS):
-            reached = _one_hop_further(reached, moves, depth)
-            depth += 1
-        found.append(materialize(reached.join(union_all(found), ["origin", "node"], "left_anti")))
-        frontier = found[-1].where(F.col("hops") == depth)
+        for _ in range(STRIDES_PER_PASS):
+            frontier = _one_stride_further(frontier, depth, nearby)
+            depth += radius
+        new, wider = side_by_side(
+            spark,
+            partial(materialize, frontier.join(union_all(found), ["origin", "node"], "left_anti")),
+            partial(_widened, nearby, radius, MAX_NEARBY_GROWTH * edge_count),
+        )
+        found = [*found, new] if len(found) < _MAX_PARTS else [materialize(union_all(found)), new]
+        frontier = new.where(F.col("hops") == depth)
+        if wider is not None:
+            nearby, radius = wider, 2 * radius
     return union_all(found)
 
 
-def _one_hop_further(reached: DataFrame, moves: DataFrame, depth: int) -> DataFrame:
+def _one_stride_further(pairs: DataFrame, depth: int, nearby: DataFrame) -> DataFrame:
+    """Extend the pairs at exactly ``depth`` by all that is nearby; the others stay where they are.
+
+    Staying is a move too. That makes this an inner join, which Spark can split on either side.
+    """
+    for_whom = "explode(IF(hops = 0, array(true, false), array(true))) AS is_front"
+    moves = nearby.selectExpr("origin AS node", for_whom, "node AS next", "hops AS cost")
     return (
-        reached.withColumn("is_front", F.expr(f"hops = {depth}"))
+        pairs.selectExpr("*", f"hops = {depth} AS is_front")
         .join(moves, ["node", "is_front"])
         .groupBy("origin", F.expr("next AS node"))
         .agg(F.expr("min(hops + cost) AS hops"))
     )
 
 
+def _widened(nearby: DataFrame, radius: int, max_rows: int) -> DataFrame | None:
+    """All pairs within twice the radius; None if that adds nothing or takes more than ``max_rows``."""
+    ends = nearby.selectExpr(f"stack(2, node, int(hops = {radius}), 0, origin, 0, int(hops > 0)) AS (via, ins, outs)")
+    (rows,) = ends.groupBy("via").agg(F.expr("double(sum(ins)) * sum(outs) AS rows")).agg(F.sum("rows")).first()
+    return materialize(_one_stride_further(nearby, radius, nearby)) if 0 < rows <= max_rows else None
+
+
 def longest_paths(edges: DataFrame) -> DataFrame:
     """(``node``, ``depth``): the length of the longest path into each node, ignoring self-edges.
 

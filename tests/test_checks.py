@@ -157,6 +157,12 @@ def test_all_row_and_batch_checks_share_one_scan(spark, rows):
     assert reads.value == 5
 
 
+def test_a_suite_of_hundreds_of_checks(rows):
+    checks = [("between", USER | {"max": limit}) for limit in range(300)]
+    assert [row.unexpected_count for row in run(rows, *checks)] == [5] * 7 + [2, 1] + [0] * 291
+    assert_rows(score_rows(rows, suite(*checks)).select("failed_checks"), rows.select("user_id"))
+
+
 def test_odd_suite_files(spark):
     odd_checks = [7, {"expectation_type": "not_null", "meta": None}, {"meta": {"description": "", "severity": 3}}]
     files = [("odd", json.dumps({"expectations": odd_checks})), ("list", "[]"), ("cut", '{"expectations": [')]

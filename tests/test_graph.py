@@ -42,9 +42,9 @@ def edges():
 
 @pytest.fixture
 def passes(monkeypatch):
-    """One entry for each time that an algorithm stores its state."""
+    """Every state that an algorithm stores."""
     stored = []
-    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(1) or materialize(rows))
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
     return stored
 
 
@@ -89,6 +89,18 @@ def test_a_deep_chain_with_a_shared_input_takes_few_passes(spark, long_path, pas
     assert len(passes) < 12
 
 
+def test_a_long_path_is_searched_in_few_passes(spark, long_path, passes):
+    reached = graph.distances(edge_frame(spark, pairwise(long_path)), frame(spark, "node string", [long_path[:1]]))
+    assert_rows(reached, [(long_path[0], node, hops) for hops, node in enumerate(long_path)])
+    assert len(passes) < 30
+
+
+def test_a_search_through_a_hub_never_forms_all_pairs_around_it(spark, passes):
+    edges = [edge for number in range(500) for edge in [(f"in{number}", "hub"), ("hub", f"out{number}")]]
+    assert graph.distances(edge_frame(spark, edges), frame(spark, "node string", [("in7",)])).count() == 502
+    assert max(state.count() for state in passes) < 3 * len(edges)
+
+
 def test_a_long_path_is_joined_in_few_passes(spark, long_path, passes):
     assert_rows(graph.connected_groups(edge_frame(spark, pairwise(long_path))), [(node, "0000") for node in long_path])
     assert len(passes) < 15
