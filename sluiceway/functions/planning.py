@@ -1,4 +1,4 @@
-"""Keeping a costly expression in one place."""
+"""Columns that the optimiser leaves alone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +10,8 @@ def computed_once(value: Column) -> Column:
     The optimiser inlines ordinary columns wherever they are tested, but stops at a generator.
     """
     return F.explode_outer(F.array(value))
+
+
+def single_key() -> Column:
+    """The key 0 for all rows. Spark would fold a plain literal away and turn joins on it into nested loops."""
+    return computed_once(F.lit(0))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import money_sum, or_zero
@@ -12,6 +12,7 @@ from sluiceway.jobs.monitor import monitor_freshness, record_lineage
 from sluiceway.jobs.publish import audit_runs, publish_runs
 from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.operators.masking import Masker
+from sluiceway.operators.ordered import OrderedRows
 from sluiceway.quality.suites import Suites
 from sluiceway.runtime import broadcast_runs, checkpoint, side_by_side
 
@@ -53,7 +54,7 @@ def daily_load(
 def production_growth(production: DataFrame, runs: DataFrame) -> DataFrame:
     """What each run added to production, and production's rows and users after it.
 
-    Rows without a run were there before all runs. The window sees a few rows per run.
+    Rows without a run were there before all runs.
     """
     added = production.groupBy("run_id").agg(F.count("*").alias("rows"), money_sum("amount").alias("amount"))
     first_run = F.when(F.count("run_id") == F.count("*"), F.min("run_id")).alias("run_id")
@@ -61,11 +62,10 @@ def production_growth(production: DataFrame, runs: DataFrame) -> DataFrame:
     changes = runs.select("run_id")
     for part in (added, new_users):
         changes = changes.unionByName(part, allowMissingColumns=True)
-    rows, users = or_zero(F.sum("rows")), or_zero(F.sum("users"))
-    so_far = Window.orderBy("run_id")
-    return changes.groupBy("run_id").agg(
-        rows.alias("records_published"),
+    per_run = changes.groupBy("run_id").agg(
+        or_zero(F.sum("rows")).alias("records_published"),
         money_sum("amount").alias("published_amount"),
-        F.sum(rows).over(so_far).alias("production_rows"),
-        F.sum(users).over(so_far).alias("production_users"),
+        or_zero(F.sum("users")).alias("new_users"),
     )
+    totals = {"production_rows": F.col("records_published"), "production_users": F.col("new_users")}
+    return OrderedRows(per_run, [], ["run_id"], sized_like=runs).add(totals).rows.drop("new_users")

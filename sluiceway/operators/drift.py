@@ -70,9 +70,8 @@ def _paired_labels(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def _paired_steps(counts: DataFrame, number: str) -> DataFrame:
     """Each run's distinct numbers, with the rows at and up to each, in the batch and in the baseline."""
-    on_one_axis = counts.withColumn("axis", F.lit(number))
-    axis = on_one_axis.groupBy("axis", number).agg(F.expr("sum(IF(run_id IS NULL, count, 0)) AS in_baseline"))
-    baseline = OrderedRows(axis, ["axis"], [number], on_one_axis).add(totals={"baseline_so_far": F.col("in_baseline")})
+    axis = counts.groupBy(number).agg(F.expr("sum(IF(run_id IS NULL, count, 0)) AS in_baseline"))
+    baseline = OrderedRows(axis, [], [number], counts).add(totals={"baseline_so_far": F.col("in_baseline")})
     in_batches = counts.where("run_id IS NOT NULL").withColumnRenamed("count", "in_batch")
     batches = OrderedRows(in_batches, ["run_id"], [number]).add(totals={"batch_so_far": F.col("in_batch")})
     return batches.rows.join(baseline.rows, number)

@@ -6,6 +6,7 @@ arrives as one small carried row. Without hot keys the plan is just the plain wi
 """
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import or_zero
-from sluiceway.functions.planning import computed_once
+from sluiceway.functions.planning import computed_once, single_key
 from sluiceway.functions.times import duration, wall_clock
 from sluiceway.operators.keyed import join_null_safe
 from sluiceway.operators.skew import SAMPLES_OF_A_HOT_KEY, SAMPLES_PER_BLOCK, block_sample
@@ -21,12 +22,14 @@ from sluiceway.runtime import checkpoint, materialize
 
 BLOCK = "_block"
 IS_HOT = "_is_hot"
+ALL_ROWS = "_all_rows"
 
 
 class OrderedRows:
     """Rows ordered within each key, ascending with nulls first. ``order`` should leave no ties.
 
-    Hot keys are looked for in ``sized_like`` if given, for when ``rows`` are costly to compute twice.
+    Without ``keys`` all rows form one sequence. Hot keys are looked for in ``sized_like`` if given, for
+    when ``rows`` are costly to compute twice.
     """
 
     def __init__(
@@ -36,20 +39,23 @@ class OrderedRows:
         order: Sequence[Column | str],
         sized_like: DataFrame | None = None,
     ):
-        self._keys = list(keys)
+        sized_like = rows if sized_like is None else sized_like
+        if not keys:
+            rows, sized_like = (frame.withColumn(ALL_ROWS, single_key()) for frame in (rows, sized_like))
+        self._keys = list(keys) or [ALL_ROWS]
         self._order = list(order)
         self._position = F.struct(*order)
-        self._rows = self._split_hot_keys(rows, rows if sized_like is None else sized_like)
+        self._rows = self._split_hot_keys(rows, sized_like)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self._rows.drop(BLOCK, IS_HOT)
+        return self._rows.drop(BLOCK, IS_HOT, ALL_ROWS)
 
     def add(
         self, totals: Mapping[str, Column] | None = None, previous: Mapping[str, Column] | None = None
     ) -> "OrderedRows":
-        """Add running columns by name.
+        """The same ordered rows with further running columns, given by name.
 
         ``totals`` sum a value that is never null, up to and including the row. ``previous`` hold a
         value from the nearest earlier row where it is not null.
@@ -69,8 +75,9 @@ class OrderedRows:
                 {name: F.col(name) + or_zero(f"_carried.{name}") for name in totals}
                 | {name: F.coalesce(name, f"_carried.{name}") for name in previous}
             )
-        self._rows = rows.drop("_carried")
-        return self
+        extended = copy(self)
+        extended._rows = rows.drop("_carried")
+        return extended
 
     def _split_hot_keys(self, rows: DataFrame, sized_like: DataFrame) -> DataFrame:
         """Number the blocks of hot keys from 0. Every other key is one block."""

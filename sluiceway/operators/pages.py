@@ -59,17 +59,14 @@ class PageScans:
         Before the row's page, the pages ``failed_from`` to ``failed_to`` were visited in vain under
         the limit ``limit_before``; usually that range is empty. ``is_loaded`` is false on the end row.
         """
-        is_past_limit = F.col("page") > F.col("limit_before")
-        return (
-            self._links()
-            .add(totals={"_stops": is_past_limit.cast(LONG)})
-            .rows.where(F.col("_stops") == is_past_limit.cast(LONG))
-            .selectExpr(
-                "* EXCEPT (_stops, page_before)",
-                "_stops = 0 AS is_loaded",
-                "page_before + 1 AS failed_from",
-                "greatest(page_before, least(page - 1, limit_before)) AS failed_to",
-            )
+        # The walk stops at the first page past its limit, so it reaches the rows with no stop before them.
+        stops_here = (F.col("page") > F.col("limit_before")).cast(LONG)
+        counted = self._links().add(totals={"_stops": stops_here}).rows
+        return counted.where(F.col("_stops") == stops_here).selectExpr(
+            "* EXCEPT (_stops, page_before)",
+            "_stops = 0 AS is_loaded",
+            "page_before + 1 AS failed_from",
+            "greatest(page_before, least(page - 1, limit_before)) AS failed_to",
         )
 
     def missing_ranges(self) -> DataFrame:

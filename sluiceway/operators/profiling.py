@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import or_zero
 from sluiceway.functions.times import day_of
 from sluiceway.operators.keyed import join_null_safe
+from sluiceway.operators.ordered import OrderedRows
 from sluiceway.schemas import FIELDS, LONG, TEXT
 
 BASELINE_RUNS = 7
@@ -41,12 +42,8 @@ def column_profile(staged: DataFrame, names: tuple[str, ...] = FIELDS) -> DataFr
 
 
 def volume_anomalies(staged: DataFrame, runs: DataFrame) -> DataFrame:
-    """Rate each run's size ``low``, ``usual`` or ``high`` against the median of the runs before it.
-
-    The window has no partitions because it sees one row per run.
-    """
-    earlier = F.sort_array(F.collect_list("row_count").over(Window.orderBy("run_id").rowsBetween(-BASELINE_RUNS, -1)))
-    median = F.expr("(get(earlier, int((size(earlier) - 1) / 2)) + get(earlier, int(size(earlier) / 2))) / 2")
+    """Rate each run's size ``low``, ``usual`` or ``high`` against the median of the runs before it."""
+    numbered = OrderedRows(batch_counts(staged, runs), [], ["run_id"], runs).add(totals={"number": F.lit(1)}).rows
     rows, baseline = F.col("row_count"), F.col("baseline")
     verdict = (
         F.when(rows < baseline * (1 - VOLUME_TOLERANCE), "low")
@@ -54,9 +51,14 @@ def volume_anomalies(staged: DataFrame, runs: DataFrame) -> DataFrame:
         .when(baseline.isNotNull(), "usual")
     )
     return (
-        batch_counts(staged, runs)
-        .withColumn("earlier", earlier)
-        .withColumn("baseline", median)
+        numbered.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_RUNS))))
+        .groupBy(F.col("number") + F.col("age"))
+        .agg(
+            F.expr("max(run_id) FILTER (WHERE age = 0) AS run_id"),
+            F.expr("max(row_count) FILTER (WHERE age = 0) AS row_count"),
+            F.expr("median(row_count) FILTER (WHERE age > 0) AS baseline"),
+        )
+        .where(F.col("run_id").isNotNull())
         .select("run_id", "row_count", "baseline", verdict.alias("verdict"))
     )
 

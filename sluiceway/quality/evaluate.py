@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from sluiceway.functions.planning import single_key
 from sluiceway.quality.basic_checks import BASIC_CHECKS, SCHEMA_CHECKS
 from sluiceway.quality.expectations import EXPECTATIONS
 from sluiceway.quality.rules import (
@@ -91,7 +92,7 @@ def run_suites(
     ``unexpected_count``, ``observed`` and ``is_error``. ``row_count`` and further ``counts`` come
     from the same scan. The rows are measured once, before this returns.
     """
-    run = _SuiteRun(rows.withColumn(BATCH, batch_of_row.cast(LONG)), batches, suites, counts or {})
+    run = _SuiteRun(rows.withColumn(BATCH, batch_of_row), batches, suites, counts or {})
     rules = compile_checks(run.checks, rows, vocabulary)
     try:
         return run.measure(rules)
@@ -108,7 +109,7 @@ def result_rows(measured: DataFrame) -> DataFrame:
 def check_table(rows: DataFrame, suites: Suites, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
     """Every check of every suite on the table as a whole, one row each."""
     whole = literal_frame(rows.sparkSession, [(0, list(suites))], columns(batch=LONG, suites=ArrayType(TEXT)))
-    return result_rows(run_suites(rows, F.lit(0), whole, suites, vocabulary)).drop("batch")
+    return result_rows(run_suites(rows, single_key(), whole, suites, vocabulary)).drop("batch")
 
 
 def schema_results(table: DataFrame, suites: Suites) -> DataFrame:

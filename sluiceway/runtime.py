@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 # Runs, suites and rule files are configuration. A table of them above this size is a mistake.
 MAX_CONFIGURATION_ROWS = 100_000
 
+_HALF_A_SPLIT_BYTES = 2 * 2**20
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -97,7 +98,7 @@ def collect_run_ids(rows: DataFrame) -> list[int]:
 
 def broadcast_runs(per_run: DataFrame) -> DataFrame:
     """Mark a table with one row per run for broadcast, if counting shows that it is that small."""
-    is_small = per_run.limit(MAX_CONFIGURATION_ROWS + 1).count() <= MAX_CONFIGURATION_ROWS
+    is_small = per_run.count() <= MAX_CONFIGURATION_ROWS
     return per_run.hint("broadcast") if is_small else per_run
 
 
@@ -113,9 +114,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a file scan with far fewer splits than cores. A large input is returned as it is."""
+    """Spread files too small for Spark to split among the cores. A large input is returned as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if estimated_bytes(scan) < cores * _HALF_A_SPLIT_BYTES else scan
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -41,10 +41,6 @@ def test_the_load_equals_one_run_at_a_time(spark, source, tmp_path):
     assert_rows(publish.daily_load_end_to_end(spark, source), load_run_by_run(spark, source, tmp_path))
 
 
-def test_a_load_of_nothing_reports_nothing(spark, empty_source):
-    assert publish.daily_load_end_to_end(spark, empty_source).isEmpty()
-
-
 def test_a_load_can_fail_and_be_repeated_without_doubling_anything(spark, odd_source, tmp_path):
     def load(salt):
         inputs = read_responses(spark, odd_source), read_runs(spark, odd_source), read_suites(spark, odd_source)

@@ -48,15 +48,13 @@ def test_every_other_record_is_quarantined_with_its_reason(spark, source):
 
 
 def test_a_load_equals_a_page_by_page_walk(spark, source, warehouse):
-    responses = read_responses(spark, source)
-    recorded, loaded = responses.collect(), ingest_responses(responses, warehouse)
-
-    assert_rows(loaded.staged, brute_force.staging(recorded))
-    assert_rows(loaded.metrics, brute_force.metrics(recorded))
+    recorded = read_responses(spark, source).collect()
+    assert_rows(ingest.ingest_to_staging(spark, source, warehouse.root), brute_force.staging(recorded))
+    assert_rows(warehouse.ingest_metrics.read(), brute_force.metrics(recorded))
     assert_rows(ingest.ingest_metrics(spark, source), brute_force.metrics(recorded))
     failed = [place for place, response in brute_force.walk(recorded) if not response]
-    assert_rows(pages.expand_ranges(loaded.failed_pages), failed)
-    assert loaded.rejected_records.count() == sum(row[-1] for row in brute_force.metrics(recorded))
+    assert_rows(pages.expand_ranges(warehouse.failed_pages.read()), failed)
+    assert warehouse.rejected_records.read().count() == sum(row[-1] for row in brute_force.metrics(recorded))
 
 
 def test_loading_a_run_again_replaces_only_that_run(spark, warehouse):
