@@ -178,12 +178,14 @@ def as_of_join(
     within: timedelta,
     forward: bool = False,
     tie_breaker: str | None = None,
+    sized_like: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Give each row, as the struct ``match``, its key's nearest event at or before it in time.
 
     With ``forward`` it is the nearest at or after. ``match`` is null if there is none ``within``
     reach. ``tie_breaker`` is a number on both sides that tells rows of one instant apart; the event
     with the lowest wins. Both sides are merged into one sequence, so no pairs are ever formed.
+    ``sized_like`` offers cheaper stand-ins for the two sides in which to look for hot keys.
     """
 
     def on_timeline(frame: DataFrame, time: str, is_row: bool, payload: str) -> DataFrame:
@@ -196,10 +198,12 @@ def as_of_join(
             F.struct(*[name for name in frame.columns if name not in keys]).alias(payload),
         )
 
-    timeline = on_timeline(rows, row_time, True, "_row").unionByName(
-        on_timeline(events, event_time, False, "_event"), allowMissingColumns=True
-    )
-    ordered = OrderedRows(timeline, keys, ["_time", "_is_row", "_tie"])
+    def merged(left: DataFrame, right: DataFrame) -> DataFrame:
+        left, right = on_timeline(left, row_time, True, "_row"), on_timeline(right, event_time, False, "_event")
+        return left.unionByName(right, allowMissingColumns=True)
+
+    stand_in = merged(*sized_like) if sized_like else None
+    ordered = OrderedRows(merged(rows, events), keys, ["_time", "_is_row", "_tie"], stand_in)
     matched = ordered.add(previous={"match": F.col("_event")}).rows.where("_is_row")
     in_reach = F.abs(F.col(f"match.{event_time}") - F.col(f"_row.{row_time}")) <= duration(within)
     return matched.select(*keys, "_row.*", F.when(in_reach, F.col("match")).alias("match"))

@@ -185,12 +185,23 @@ def settlement_events(staged: DataFrame) -> DataFrame:
     return staged.where(is_event).select("src_seq", KEY, "status", "ingested_at")
 
 
-def settle_pending(events: DataFrame, window: timedelta = SETTLEMENT_WINDOW) -> DataFrame:
+def settle_pending(
+    events: DataFrame, window: timedelta = SETTLEMENT_WINDOW, sized_like: DataFrame | None = None
+) -> DataFrame:
     """For each pending row, the first final status of its id within ``window``, else ``UNSETTLED``."""
-    pending = events.where(F.col("status") == "PENDING").drop("status")
-    final = events.where(F.col("status").isin(*SETTLED_STATUSES))
+
+    def pending_and_final(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.where("status = 'PENDING'").drop("status"), rows.where(F.col("status").isin(*SETTLED_STATUSES))
+
     matched = as_of_join(
-        pending, final, [KEY], "ingested_at", "ingested_at", window, forward=True, tie_breaker="src_seq"
+        *pending_and_final(events),
+        keys=[KEY],
+        row_time="ingested_at",
+        event_time="ingested_at",
+        within=window,
+        forward=True,
+        tie_breaker="src_seq",
+        sized_like=None if sized_like is None else pending_and_final(sized_like),
     )
     return matched.select(
         "src_seq",

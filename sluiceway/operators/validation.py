@@ -4,7 +4,6 @@ The log may hold a row twice; rows equal in all columns count once.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +11,9 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import percent
 from sluiceway.functions.times import day_of
 from sluiceway.operators.ordered import as_of_join
-from sluiceway.runtime import materialize, side_by_side
 
 TREND_DAYS = 7
-FRESHNESS_VALID_FOR = timedelta(hours=24)
+CHECK_VALID_FOR = timedelta(hours=24)
 
 # The gate's message for a failed check: severity, description and number of rows.
 _FAILED_CHECK = r"(?s)\A\[([^\]]*)\] (.*): ([0-9]{1,12}) registros\z"
@@ -73,8 +71,8 @@ def with_freshness(validation_log: DataFrame, freshness_log: DataFrame) -> DataF
         (F.count_if("blocking_triggered") > 0).alias("blocked")
     )
     checks = freshness_log.groupBy("table_name", "checked_at").agg(F.max("status").alias("freshness"))
-    audits, checks = side_by_side(audits.sparkSession, partial(materialize, audits), partial(materialize, checks))
-    matched = as_of_join(audits, checks, ["table_name"], "validated_at", "checked_at", FRESHNESS_VALID_FOR)
+    logs = (validation_log, freshness_log)
+    matched = as_of_join(audits, checks, ["table_name"], "validated_at", "checked_at", CHECK_VALID_FOR, sized_like=logs)
     was_stale = F.col("match.freshness").isin("STALE", "MISSING").eqNullSafe(True)
     return matched.select(
         "table_name", "validated_at", "blocked", "match.*", (was_stale & ~F.col("blocked")).alias("passed_on_stale")

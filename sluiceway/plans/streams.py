@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.operators.masking import Masker
-from sluiceway.plans.common import SAMPLE_SALT, read_production, read_responses, read_staged, warehouse_with_production
+from sluiceway.plans.common import SAMPLE_SALT, warehouse_with_production
 from sluiceway.runtime import scratch_folder
 from sluiceway.schemas import FIELDS
+from sluiceway.sources.inputs import input_path
 from sluiceway.streaming.load import PageStream, PublishStream, UserStream
 from sluiceway.streaming.monitors import ArrivalBursts, AuditCounters, HourlyTotals, PendingSettlements
 
@@ -13,37 +14,37 @@ from sluiceway.streaming.monitors import ArrivalBursts, AuditCounters, HourlyTot
 def stream_ingest_pages(spark: SparkSession, source: str) -> DataFrame:
     """Stage the records of API responses as they land, each page once."""
     job = PageStream(spark, scratch_folder(spark, "stream"))
-    return job.replay(read_responses(spark, source)).drop("ingested_at")
+    return job.replay(input_path(source, "api_responses")).drop("ingested_at")
 
 
 def stream_publish_new_ids(spark: SparkSession, source: str, salt: str = SAMPLE_SALT) -> DataFrame:
     """Append each eligible, unseen transaction to production as it arrives; return the appended rows."""
     warehouse = warehouse_with_production(spark, source, None)
     job = PublishStream(spark, warehouse.path("streams/publish"), warehouse.production, Masker(salt))
-    appended = job.replay(read_staged(spark, source)).where("src_seq IS NOT NULL")
+    appended = job.replay(input_path(source, "staged_transactions")).where("src_seq IS NOT NULL")
     return appended.select("transaction_id", "src_seq", *FIELDS[1:], "data_quality_score")
 
 
 def stream_dim_users(spark: SparkSession, source: str) -> DataFrame:
     """Keep the user dimension current from the stream of published rows."""
-    return UserStream(spark, scratch_folder(spark, "stream")).replay(read_production(spark, source))
+    return UserStream(spark, scratch_folder(spark, "stream")).replay(input_path(source, "prod_transactions"))
 
 
 def stream_audit_counters(spark: SparkSession, source: str) -> DataFrame:
     """Keep quality counters per run while its batch still loads."""
-    return AuditCounters(spark, scratch_folder(spark, "stream")).replay(read_staged(spark, source))
+    return AuditCounters(spark, scratch_folder(spark, "stream")).replay(input_path(source, "staged_transactions"))
 
 
 def stream_hourly_totals(spark: SparkSession, source: str) -> DataFrame:
     """Keep turnover per hour and currency, correcting past hours and ignoring resends."""
-    return HourlyTotals(spark, scratch_folder(spark, "stream")).replay(read_staged(spark, source))
+    return HourlyTotals(spark, scratch_folder(spark, "stream")).replay(input_path(source, "staged_transactions"))
 
 
 def stream_arrival_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Split each run's arrivals into bursts, to find loads that stalled for two hours or more."""
-    return ArrivalBursts(spark, scratch_folder(spark, "stream")).replay(read_staged(spark, source))
+    return ArrivalBursts(spark, scratch_folder(spark, "stream")).replay(input_path(source, "staged_transactions"))
 
 
 def stream_pending_settlement(spark: SparkSession, source: str) -> DataFrame:
     """Follow pending transactions and report whether each settles within three days."""
-    return PendingSettlements(spark, scratch_folder(spark, "stream")).replay(read_staged(spark, source))
+    return PendingSettlements(spark, scratch_folder(spark, "stream")).replay(input_path(source, "staged_transactions"))

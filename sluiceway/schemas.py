@@ -20,6 +20,11 @@ def columns(*parts: T.StructType, **types: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in types.items()])
 
 
+def part_of(schema: T.StructType, *names: str) -> T.StructType:
+    """Some of a schema's fields."""
+    return T.StructType([schema[name] for name in names])
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
     return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
@@ -66,17 +71,16 @@ HISTORY_VALUES = columns(
     user_txn_seq=LONG, user_running_amount=TOTAL, prev_amount=MONEY, days_since_prev=LONG
 )
 ENRICHED = columns(STANDARDISED, HISTORY_VALUES)
-FACT = columns(
-    columns(
-        transaction_id=TEXT,
-        user_id=LONG,
-        product_category=TEXT,
-        currency=TEXT,
-        transaction_day=DAY,
-        amount=MONEY,
-        data_quality_score=DOUBLE,
-    ),
-    HISTORY_VALUES,
+FACT = part_of(
+    ENRICHED,
+    "transaction_id",
+    "user_id",
+    "product_category",
+    "currency",
+    "transaction_day",
+    "amount",
+    "data_quality_score",
+    *HISTORY_VALUES.names,
 )
 USERS = columns(
     user_id=LONG,

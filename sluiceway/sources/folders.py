@@ -6,6 +6,11 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def escape_glob(text: str) -> str:
+    """A Hadoop glob that matches exactly this text."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
+
+
 class Folder:
     """A folder, addressed through Hadoop. It can list and add files but has no way to remove any."""
 
@@ -27,8 +32,7 @@ class Folder:
 
     def numbered(self, pattern: str) -> list[tuple[int, ...]]:
         """For each path that matches, the whole numbers in place of the pattern's stars, sorted."""
-        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        statuses = self._files.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")) or []
+        statuses = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
         numbers = re.compile(re.escape(pattern).replace(r"\*", r"(-?\d+)") + "$")
         matches = (numbers.search(status.getPath().toString()) for status in statuses)
         return sorted(tuple(map(int, match.groups())) for match in matches if match)

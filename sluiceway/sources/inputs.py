@@ -17,14 +17,19 @@ INPUT_SCHEMAS = {
 }
 
 
+def input_path(source: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{source}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table with its declared columns."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(source, name))
 
 
 def read_as_stored(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table with the columns that its files really have, which is what an audit must see."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
+    return spark.read.parquet(input_path(source, name))
 
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:

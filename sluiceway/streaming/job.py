@@ -11,12 +11,11 @@ from contextlib import contextmanager
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sluiceway.functions.times import wall_clock
 from sluiceway.runtime import estimated_bytes, scratch_folder, scratch_scope
+from sluiceway.sources.folders import escape_glob
 
 # For state that outgrows the heap: it lives on the executors' disks and only changes are uploaded.
 LARGE_STATE = {
@@ -28,6 +27,7 @@ LARGE_STATE = {
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 64 * 2**20
+_MAX_FILES_BEFORE_STOP = 1_000
 
 
 class StreamJob(ABC):
@@ -38,7 +38,6 @@ class StreamJob(ABC):
     """
 
     schema: ClassVar[StructType]
-    arrival_column: ClassVar[str] = "ingested_at"
     settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, path: str):
@@ -74,25 +73,29 @@ class StreamJob(ABC):
 
     def catch_up(self, landing: str, **options: Any) -> None:
         """Process the Parquet files that have landed in a folder since the last call, then stop."""
-        stream = self.spark.readStream.schema(self.schema).options(**options).parquet(landing)
-        self.start(stream, availableNow=True).awaitTermination()
+        # By default Spark skips files that are a week older than the newest one it has seen.
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d").options(**options)
+        self.start(reader.parquet(landing), availableNow=True).awaitTermination()
 
-    def replay(self, table: DataFrame) -> DataFrame:
-        """Stream a stored table through a new job and return the result.
+    def replay(self, path: str) -> DataFrame:
+        """Stream a stored Parquet table through a new job and return the result.
 
-        The table lands in two deliveries, split at the middle of its period. The job stops after the
-        first and resumes from its saved progress for the second, as it would between two days.
+        The job takes some of the files, stops, and resumes from its saved progress for the rest, so
+        a job that can't resume shows that early. Files are read where they are; only a table that is
+        one single file is first copied as two.
         """
+        table = self.spark.read.schema(self.schema).parquet(path)
         needed = max(self.spark.sparkContext.defaultParallelism, estimated_bytes(table) // _BYTES_PER_PARTITION)
         self.state_partitions = self.state_partitions or min(needed, int(self.spark.conf.get(_PARTITIONS)))
-        arrival = F.col(self.arrival_column)
-        first, last = table.agg(F.min(arrival), F.max(arrival)).first()
-        if first is not None:
-            landing = scratch_folder(self.spark, "landing")
-            is_early = arrival <= wall_clock(first + (last - first) / 2)
-            for delivery in (is_early, ~is_early):
-                table.where(delivery).write.mode("append").parquet(landing)
-                self.catch_up(landing)
+        if len(table.inputFiles()) == 1:
+            path = scratch_folder(self.spark, "landing")
+            table.write.option("maxRecordsPerFile", (table.count() + 1) // 2).parquet(path)
+            table = self.spark.read.schema(self.schema).parquet(path)
+
+        names = sorted(escape_glob(file.rpartition("/")[2]) for file in table.inputFiles())
+        first_files = names[: min(len(names) // 2, _MAX_FILES_BEFORE_STOP)]
+        self.catch_up(path, pathGlobFilter="{" + ",".join(first_files) + "}")
+        self.catch_up(path)
         return self.read()
 
     def _write_and_tidy(self, rows: DataFrame, batch: int) -> None:

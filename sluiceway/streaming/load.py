@@ -11,8 +11,8 @@ from sluiceway.operators import records
 from sluiceway.operators.masking import Masker
 from sluiceway.operators.pages import PAGE, choose_responses
 from sluiceway.operators.publish import new_rows
-from sluiceway.runtime import materialize, side_by_side
-from sluiceway.schemas import INT, LONG, columns
+from sluiceway.runtime import materialize, side_by_side, use_all_cores
+from sluiceway.schemas import INT, LONG, columns, part_of
 from sluiceway.sources.jdbc import JdbcTable
 from sluiceway.sources.tables import BatchTable, KeyedTable, Table
 from sluiceway.streaming.job import StreamJob
@@ -25,7 +25,6 @@ class PageStream(StreamJob):
     """
 
     schema = schemas.RESPONSES
-    arrival_column = "fetched_at"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -38,7 +37,7 @@ class PageStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         if batch <= self._chosen.last_revision():
             return
-        judged = materialize(records.judge_responses(rows))
+        judged = materialize(records.judge_responses(use_all_cores(rows, "response_id")))
         rank = F.struct("attempt", "response_id")
         improved = materialize(
             choose_responses(judged.where("coalesce(record_index, 0) = 0"))
@@ -88,8 +87,7 @@ class PublishStream(StreamJob):
 class UserStream(StreamJob):
     """Keeps the user dimension current from the stream of published rows."""
 
-    schema = schemas.PUBLISHED
-    arrival_column = "processed_at"
+    schema = part_of(schemas.PUBLISHED, "user_id", "product_category", "amount", "transaction_date")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

@@ -17,7 +17,7 @@ from sluiceway.operators.reconcile import SETTLEMENT_WINDOW, settle_pending, set
 from sluiceway.operators.skew import lookup
 from sluiceway.quality.gate import null_key_block, null_key_counts
 from sluiceway.runtime import materialize
-from sluiceway.schemas import LONG, STAGED, TEXT, TIME, TOTAL, columns
+from sluiceway.schemas import LONG, STAGED, TEXT, TIME, TOTAL, columns, part_of
 from sluiceway.sources.tables import BatchTable, KeyedTable
 from sluiceway.streaming.job import LARGE_STATE, StreamJob
 
@@ -25,7 +25,6 @@ from sluiceway.streaming.job import LARGE_STATE, StreamJob
 class _RunningAggregate(StreamJob):
     """A streaming aggregate whose changed groups are upserted into a table."""
 
-    schema = STAGED
     result_schema: ClassVar[StructType]
     keys: ClassVar[Sequence[str]]
 
@@ -43,6 +42,7 @@ class _RunningAggregate(StreamJob):
 class AuditCounters(_RunningAggregate):
     """Quality counters per run, so that a null-key block is known while the batch still loads."""
 
+    schema = part_of(STAGED, "run_id", KEY, "user_id", "amount", "status", "ingested_at")
     keys = ("run_id",)
     result_schema = columns(
         run_id=LONG,
@@ -71,6 +71,7 @@ class HourlyTotals(_RunningAggregate):
     the shuffle, and a payment is new as long as it has been seen in only one micro-batch.
     """
 
+    schema = part_of(STAGED, KEY, "user_id", "amount", "currency", "transaction_date", "status")
     keys = ("hour_start", "currency")
     result_schema = columns(hour_start=TIME, currency=TEXT, txn_count=LONG, total_amount=TOTAL)
     settings = LARGE_STATE
@@ -104,6 +105,7 @@ class ArrivalBursts(_RunningAggregate):
     The state is one row per run and hour, so a late row can still close a gap between two bursts.
     """
 
+    schema = part_of(STAGED, "run_id", "ingested_at")
     keys = ("run_id", "hour")
     result_schema = columns(run_id=LONG, hour=TIME, first_arrival=TIME, last_arrival=TIME, row_count=LONG)
 
@@ -122,14 +124,12 @@ class PendingSettlements(StreamJob):
     within the period that it can affect.
     """
 
-    schema = STAGED
+    schema = part_of(STAGED, "src_seq", KEY, "status", "ingested_at")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        row = columns(src_seq=LONG, transaction_id=TEXT)
-        events = columns(row, status=TEXT, ingested_at=TIME, batch=LONG)
-        outcomes = columns(row, pending_at=TIME, outcome=TEXT, settled_at=TIME)
-        self._events = BatchTable(spark, f"{path}/events", events, "batch")
+        outcomes = columns(src_seq=LONG, transaction_id=TEXT, pending_at=TIME, outcome=TEXT, settled_at=TIME)
+        self._events = BatchTable(spark, f"{path}/events", columns(self.schema, batch=LONG), "batch")
         self._outcomes = KeyedTable(spark, f"{path}/outcomes", outcomes, ["src_seq"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ class PendingSettlements(StreamJob):
         nearby = self._events.read().where(can_matter & ~is_unaffected)
         touched = nearby.where("status = 'PENDING'").select(KEY).distinct().join(arrived.select(KEY).distinct(), KEY)
         related = lookup(nearby, touched, [KEY], "left_semi", spread_by=["src_seq"])
-        self._outcomes.upsert(settle_pending(materialize(related)), batch)
+        self._outcomes.upsert(settle_pending(related, sized_like=nearby), batch)
 
     def read(self) -> DataFrame:
         return self._outcomes.read().drop("changed_in")

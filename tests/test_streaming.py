@@ -1,5 +1,7 @@
 """Streams must end like their batch forms, whatever the order of arrival and wherever they die."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 from sluiceway.operators.masking import Masker
 from sluiceway.plans import models_sql, publish_sql, streams, streams_sql
 from sluiceway.plans.common import SAMPLE_SALT, read_production, read_responses, read_staged
+from sluiceway.sources.inputs import input_path
 from sluiceway.streaming.job import LARGE_STATE
 from sluiceway.streaming.load import PageStream, PublishStream, UserStream
 from sluiceway.streaming.monitors import ArrivalBursts, AuditCounters, HourlyTotals, PendingSettlements
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, masked, open_duckdb
+from tests.support import assert_matches_sql, assert_rows, data_files, masked, open_duckdb
 
 
 def stream_with_a_crash(new_job, rows, landing):
@@ -49,6 +52,19 @@ def test_a_crash_and_scrambled_arrival_change_nothing(spark, odd_source, tmp_pat
     assert not any(spark.conf.get(name, None) for name in LARGE_STATE)
 
 
+@pytest.mark.parametrize("is_folder", [False, True])
+def test_a_replay_stops_midway_and_skips_no_old_file(spark, odd_source, tmp_path, is_folder):
+    table = input_path(odd_source, "staged_transactions")
+    if is_folder:
+        table = str(tmp_path / "staged")
+        read_staged(spark, odd_source).repartition(2).write.partitionBy("run_id").parquet(table)
+        for file in data_files(table):
+            if file.name.startswith("part-00001"):
+                os.utime(file, (1e9, 1e9))
+    assert_matches_sql(AuditCounters(spark, str(tmp_path)).replay(table), streams_sql.AUDIT_COUNTERS, odd_source)
+    assert sorted(batch.name for batch in tmp_path.glob("progress/commits/[0-9]")) == ["0", "1"]
+
+
 def records_of_chosen_responses(responses):
     chosen = brute_force.chosen_responses(responses.collect())
     return [(*page, *record) for page, response in chosen.items() for record in brute_force.accepted(response)]
