@@ -48,22 +48,23 @@ def row_outcomes(staged: DataFrame, verdicts: DataFrame, production: DataFrame,
     rows = staged.join(broadcast_runs(verdicts.select("run_id", "audit_passed")), "run_id", "left").select(
         "src_seq", "run_id", KEY, dropped_early.alias("outcome")
     )
-    contenders = rows.where(F.col("outcome").isNull())
-    winners = (
-        contenders.groupBy(KEY)
-        .agg(F.min(F.struct("run_id", "src_seq")).alias("winner"))
-        .withColumn("masked_id", masker.masked_id(staged))
-        .join(production.select(F.col(KEY).alias("masked_id")), "masked_id", "left_anti")
-        .drop("masked_id")
+    # Most ids are new and come once. Looking up only the others usually spares the rows a shuffle.
+    contested = materialize(
+        rows.where(F.col("outcome").isNull())
+        .groupBy(masker.masked_id(staged).alias("masked_id"))
+        .agg(F.min(F.struct("run_id", "src_seq", KEY)).alias("winner"), F.count("*").alias("contenders"))
+        .join(production.selectExpr(f"{KEY} AS masked_id", "true AS is_known"), "masked_id", "left")
+        .where("is_known OR contenders > 1")
+        .selectExpr(f"winner.{KEY}", "is_known", "winner.run_id AS first_run", "winner.src_seq AS first_seq")
     )
-    decided = lookup(contenders, winners, [KEY], "left", spread_by=["src_seq"], sized_like=staged).withColumn(
-        "outcome",
-        F.when(F.col("winner").isNull(), "in_production")
-        .when(F.col("winner.run_id") != F.col("run_id"), "published_earlier")
-        .when(F.col("winner.src_seq") != F.col("src_seq"), "repeat_in_batch")
-        .otherwise("published"),
+    contest = (
+        F.when(F.col("is_known"), "in_production")
+        .when(F.col("first_run") != F.col("run_id"), "published_earlier")
+        .when(F.col("first_seq") != F.col("src_seq"), "repeat_in_batch")
+        .otherwise("published")
     )
-    return rows.where(F.col("outcome").isNotNull()).unionByName(decided.drop("winner"))
+    decided = lookup(rows, contested, [KEY], "left", spread_by=["src_seq"], sized_like=staged)
+    return decided.withColumn("outcome", F.coalesce("outcome", contest)).select(rows.columns)
 
 
 def held_back(staged: DataFrame, verdicts: DataFrame, production: DataFrame, masker: Masker) -> DataFrame:
