@@ -5,9 +5,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from sluiceway.schemas import STAGED
+from sluiceway.jobs.publish import backfill
+from sluiceway.jobs.warehouse import Warehouse
+from sluiceway.operators.masking import Masker
+from sluiceway.schemas import PRODUCTION, STAGED
 from sluiceway.sources.jdbc import Database, JdbcTable, embedded_database
-from tests.support import assert_rows, physical_plan, staged_rows
+from tests.support import SALT, assert_rows, masked, physical_plan, run_rows, staged_rows
 
 
 @pytest.fixture
@@ -51,6 +54,14 @@ def test_replace_and_append(spark, table):
     assert table_names(table) == ["STAGED"]
 
 
+def test_a_warehouse_can_publish_into_a_database(spark, table, tmp_path):
+    production = JdbcTable(spark, table.database, "app.payments", PRODUCTION, "transaction_id")
+    staged = staged_rows(spark, {}, {"run_id": 2, "transaction_id": "TX-1"}, {"run_id": 2})
+    warehouse, suites = Warehouse(spark, str(tmp_path), production), {"critical": []}
+    backfill(staged, run_rows(spark, 1, 2), suites, warehouse, Masker(SALT), runs_per_step=1)
+    assert_rows(production.read().select("transaction_id", "run_id"), [(masked("TX-1"), 1), (masked("TX-3"), 2)])
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     rows = table.replace(staged_rows(spark, {}, {}))
     with pytest.raises(SparkRuntimeException):
