@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.keyed import join_null_safe
 from sluiceway.operators.skew import lookup
-from sluiceway.runtime import materialize, side_by_side, union_all
+from sluiceway.runtime import materialize, release, side_by_side, union_all
 
 STRIDES_PER_PASS = 3
 # Widening the table of nearby pairs may cost at most this many rows per edge of the graph.
@@ -140,10 +140,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     and need a polylogarithmic number of passes.
     """
     links = _without_loops(edges).selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _is_star_forest(links):
-            break
+    while not _is_star_forest(links):
+        previous, links = links, materialize(_small_star(_large_star(links)))
+        release(previous)
     roots = links.selectExpr("high AS node", "low")
     return nodes_of(edges).join(roots, "node", "left").selectExpr("node", "coalesce(low, node) AS `group`")
 

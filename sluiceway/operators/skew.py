@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.keyed import join_null_safe
-from sluiceway.runtime import checkpoint, estimated_bytes
+from sluiceway.runtime import checkpoint, estimated_bytes, shuffle_partitions
 
 MIN_BLOCK_ROWS_SETTING = "spark.sluiceway.minBlockRows"
 MIN_BLOCK_ROWS = 10_000
@@ -24,7 +24,7 @@ SAMPLES_OF_A_HOT_KEY = BLOCKS_PER_PARTITION * SAMPLES_PER_BLOCK
 
 def max_blocks(spark: SparkSession) -> int:
     """The most blocks that any input is divided into."""
-    return BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return BLOCKS_PER_PARTITION * shuffle_partitions(spark)
 
 
 def block_sample(rows: DataFrame) -> DataFrame | None:

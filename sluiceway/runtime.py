@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +21,7 @@ MAX_CONFIGURATION_ROWS = 100_000
 
 _HALF_A_SPLIT_BYTES = 2 * 2**20
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -59,7 +61,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored
+
+
+def release(*finished: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Any other frame is left alone."""
+    for rows in finished:
+        if (path := _folder_of.pop(rows, None)) is not None:
+            _remove_step(rows.sparkSession, path)
 
 
 @contextmanager
@@ -74,8 +85,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for path in made:
+            _remove_step(spark, path)
+
+
+def _remove_step(spark: SparkSession, folder: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
