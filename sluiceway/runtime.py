@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 MAX_CONFIGURATION_ROWS = 100_000
 
 _HALF_A_SPLIT_BYTES = 2 * 2**20
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -94,6 +95,17 @@ def _remove_step(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a step's shuffle files when the step ends, not at some later clean-up."""
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
