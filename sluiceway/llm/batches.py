@@ -10,17 +10,24 @@ PORTION_BYTES = 2**20
 PORTION_ROWS = 512
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows with about ``PORTION_BYTES`` of text each. A longer text stays whole."""
+def portions(texts: pa.Array, scale: int = 1) -> Iterator[slice]:
+    """Consecutive ranges of rows with about ``scale`` times ``PORTION_BYTES`` each. A longer text stays whole."""
     bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(bounds, bounds[start] + PORTION_BYTES, side="right")) - 1
-        stop = min(max(fitting, start + 1), start + PORTION_ROWS)
+        fitting = int(np.searchsorted(bounds, bounds[start] + scale * PORTION_BYTES, side="right")) - 1
+        stop = min(max(fitting, start + 1), start + scale * PORTION_ROWS)
         yield slice(start, stop)
         start = stop
 
 
+def joined_bytes(texts: pa.Array) -> pa.Buffer:
+    """The bytes of all texts, end to end. None may be null."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    return data.slice(np.frombuffer(offsets, np.int64)[texts.offset], texts.total_values_length)
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """Each text as bytes; null is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -1,62 +1,30 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary.
 
 A text is split into words, each word starts as its bytes, and the adjacent pair of lowest rank is merged,
-the leftmost among equals, until no pair has a rank. A segment tree over the pairs keeps that pair at its
-root, so a word of n bytes costs O(n log n) however long it is. The vocabulary, whose size is fixed by its
-file, is broadcast; texts are encoded where they are read, without a shuffle.
+the leftmost among equals, until no pair has a rank (see ``merges``). The vocabulary, whose size is fixed by
+its file, is broadcast; texts are encoded where they are read, without a shuffle.
 """
 
 import json
 import os
-import sys
-import unicodedata
-from array import array
-from collections.abc import Callable
-from itertools import accumulate, pairwise
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
-from sluiceway.llm.batches import as_lists, bounds_of, list_lengths
+from sluiceway.llm.batches import as_lists, bounds_of, joined_bytes, list_lengths, list_values, portions
+from sluiceway.llm.merges import Merges
 from sluiceway.llm.shipping import broadcast_model
+from sluiceway.llm.word_splitting import WordSplitter
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# How byte-level vocabularies split a text before merging.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 2**18
-MAX_CACHED_LENGTH = 64
-NO_RANK = 2**20
-
-
-class RankTree:
-    """A segment tree that finds the lowest rank of a list, and the leftmost place that has it."""
-
-    __slots__ = ("_nodes", "_size")
-
-    def __init__(self, ranks: list[int]):
-        self._size = size = len(ranks)
-        self._nodes = nodes = ranks + [rank * size + place for place, rank in enumerate(ranks)]
-        for node in range(size - 1, 0, -1):
-            left, right = nodes[2 * node], nodes[2 * node + 1]
-            nodes[node] = left if left < right else right
-
-    def lowest(self) -> tuple[int, int]:
-        """The lowest rank and its place."""
-        return divmod(self._nodes[1], self._size)
-
-    def update(self, place: int, rank: int) -> None:
-        """Change one rank, and the nodes above it as far as they are affected."""
-        nodes, node, best = self._nodes, self._size + place, rank * self._size + place
-        while node and nodes[node] != best:
-            nodes[node] = best
-            if (sibling := nodes[node ^ 1]) < best:
-                best = sibling
-            node >>= 1
+# Each distinct word is merged once per portion of texts, so larger portions than usual pay.
+_PORTION_SCALE = 4
 
 
 class Vocabulary:
@@ -73,19 +41,17 @@ class Vocabulary:
         letters = _letters_of_bytes()
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
 
-        self._byte_ids = [ids[letter] for letter in letters]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
-        self._merged_ids = [ids[left + right] for left, right in pairs]
+        merged_ids = {(ids[left], ids[right]): ids[left + right] for left, right in pairs}
+        self._merges = Merges([ids[letter] for letter in letters], merged_ids)
         self._added_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._spellings = {
+        spellings = {
             token_id: token.encode() if token in self._added_ids else bytes(map(byte_of.__getitem__, token))
             for token, token_id in (ids | self._added_ids).items()
         }
-        self._words = regex.compile(WORD_PATTERN)
-        self._too_new = _letters_too_new()
+        self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 1)], pa.large_binary())
+        self._splitter = WordSplitter()
         longest_first = sorted(self._added_ids, key=len, reverse=True)
-        self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._known_words = None
+        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "Vocabulary":
@@ -94,46 +60,28 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. The spelling of an added token, such as an end-of-text mark, becomes that token."""
-        if self._known_words is None:
-            self._known_words = _WordCache(self._merge)
-        packed = []
-        for number, part in enumerate(self._added.split(text)):
-            if number % 2:
-                packed.append(array("i", [self._added_ids[part]]))
-            else:
-                packed.append(b"".join(map(self._known_words.__getitem__, self._split(part))))
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def decode(self, ids: list[int]) -> str:
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """``encode`` for many texts, which is far faster than one by one."""
+        # The added tokens go first, so that they are the first distinct words.
+        parts, bounds = list(self._added_ids), [len(self._added_ids)]
+        for text in texts:
+            parts += self._added.split(text)
+            bounds.append(len(parts))
+        words, first_words = self._splitter.split(parts, np.array([part in self._added_ids for part in parts], bool))
+        numbered = words.dictionary_encode()
+        added = pa.array([[token_id] for token_id in self._added_ids.values()], pa.list_(pa.int32()))
+        merged = self._merges.apply(numbered.dictionary[len(added) :])
+        by_word = pa.concat_arrays([added, merged]).take(numbered.indices)
+        ids, first_ids = list_values(by_word), bounds_of(list_lengths(by_word))
+        return [ids[start:end] for start, end in pairwise(first_ids[first_words[bounds]])]
+
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text of the ids. Unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(filter(None, map(self._spellings.get, ids))).decode(errors="replace")
-
-    def _split(self, text: str) -> list[str]:
-        if text.isascii() or self._too_new.isdisjoint(text):
-            return self._words.findall(text)
-        as_signs = "".join("?" if character in self._too_new else character for character in text)
-        bounds = accumulate(map(len, self._words.findall(as_signs)), initial=0)
-        return [text[start:end] for start, end in pairwise(bounds)]
-
-    def _merge(self, word: str) -> bytes:
-        """The word's ids, packed. A merged token takes the place of its left part."""
-        rank_of, merged_ids = self._ranks.get, self._merged_ids
-        # The last entry stands for what lies beyond either end of the word.
-        ids = [*map(self._byte_ids.__getitem__, word.encode()), None]
-        following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
-        tree = RankTree([rank_of(pair, NO_RANK) for pair in pairwise(ids)])
-        rank, left = tree.lowest()
-        while rank != NO_RANK:
-            before, right = preceding[left], following[left]
-            after = following[left] = following[right]
-            preceding[after] = left
-            ids[left], ids[right] = merged_ids[rank], None
-            tree.update(right, NO_RANK)
-            if before >= 0:
-                tree.update(before, rank_of((ids[before], ids[left]), NO_RANK))
-            tree.update(left, rank_of((ids[left], ids[after]), NO_RANK))
-            rank, left = tree.lowest()
-        return array("i", [token_id for token_id in ids if token_id is not None]).tobytes()
+        ids = np.asarray(ids, np.int64)
+        spelled = self._spellings.take(ids[(ids >= 0) & (ids < len(self._spellings))])
+        return str(joined_bytes(spelled), "utf-8", errors="replace")
 
 
 class Tokenizer:
@@ -144,14 +92,22 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The list of token ids of a text; empty for null."""
-        vocabulary = self._vocabulary
+        return self._from_ids(text, "array<int>", lambda _, encoded: _id_lists(encoded))
 
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            encoded = [vocabulary.value.encode(text.as_py() or "") for text in texts]
-            return as_lists(np.concatenate(encoded), [len(ids) for ids in encoded])
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A text's ``token_ids`` and the text ``decoded`` from them, both empty for null.
 
-        return encode(text)
+        Spark would encode twice for ``encode`` beside ``decode(encode)``; this encodes once. ``packed`` gives
+        the ids as training files hold them, as the bytes of little-endian unsigned 32-bit numbers.
+        """
+
+        def with_decoded(vocabulary: Vocabulary, encoded: list[np.ndarray]) -> pa.Array:
+            ids = _packed_ids(encoded) if packed else _id_lists(encoded)
+            decoded = pa.array(map(vocabulary.decode, encoded), pa.string())
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        id_type = "binary" if packed else "array<int>"
+        return self._from_ids(text, f"struct<token_ids: {id_type}, decoded: string>", with_decoded)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of a list of token ids; empty for null."""
@@ -160,7 +116,7 @@ class Tokenizer:
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
             ids, bounds = lists.flatten().fill_null(-1).to_numpy(), bounds_of(list_lengths(lists))
-            texts = (vocabulary.value.decode(ids[start:end].tolist()) for start, end in pairwise(bounds))
+            texts = (vocabulary.value.decode(ids[start:end]) for start, end in pairwise(bounds))
             return pa.array(texts, pa.string(), size=len(lists))
 
         return decode(token_ids)
@@ -170,21 +126,28 @@ class Tokenizer:
         encoded = docs.withColumn("token_ids", self.encode("text"))
         return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
+    def _from_ids(
+        self, text: Column | str, data_type: str, result: Callable[[Vocabulary, list[np.ndarray]], pa.Array]
+    ) -> Column:
+        """Encode a portion of texts at a time, so that a task never holds the ids of a whole batch."""
+        shared = self._vocabulary
+
+        @F.arrow_udf(data_type)
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = shared.value
+            for texts in batches:
+                for rows in portions(texts, _PORTION_SCALE):
+                    yield result(vocabulary, vocabulary.encode_all(texts[rows].fill_null("").to_pylist()))
+
+        return encode(text)
+
 
-class _WordCache(dict):
-    """The ids of recent short words. When it is full, it forgets those not seen since it last was."""
+def _id_lists(encoded: list[np.ndarray]) -> pa.Array:
+    return as_lists(np.concatenate(encoded), [len(ids) for ids in encoded])
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute, self._older = compute, {}
 
-    def __missing__(self, word: str) -> bytes:
-        packed = self._older.get(word) or self._compute(word)
-        if len(self) == CACHED_WORDS:
-            self._older = dict(self)
-            self.clear()
-        if len(word) <= MAX_CACHED_LENGTH:
-            self[word] = packed
-        return packed
+def _packed_ids(encoded: list[np.ndarray]) -> pa.Array:
+    return pa.array([ids.astype("<u4").tobytes() for ids in encoded], pa.binary())
 
 
 def _letters_of_bytes() -> list[str]:
@@ -193,13 +156,6 @@ def _letters_of_bytes() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != 32 else next(stand_ins) for byte in range(256)]
 
 
-def _letters_too_new() -> frozenset[str]:
-    """Letters and digits of a later Unicode version than the ``tokenizers`` library knows. It takes them for signs."""
-    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
-    return frozenset(one for one in letters if unicodedata.category(one) == "Cn" and len(split(f"?{one}")) == 1)
-
-
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = [
@@ -211,5 +167,3 @@ def _require_plain_byte_level(definition: dict) -> None:
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("only plain byte-level BPE vocabularies are supported")
-    if len(model["merges"]) >= NO_RANK:
-        raise ValueError(f"a vocabulary may have at most {NO_RANK - 1} merges")

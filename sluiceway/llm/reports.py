@@ -1,13 +1,8 @@
 """Each operator on a whole source folder, as ``(spark, source)``, with long outputs reduced to digests."""
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.llm.batches import bounds_of, list_lengths, list_values
 from sluiceway.llm.bpe import Tokenizer, Vocabulary
 from sluiceway.llm.curriculum import in_rotation, plan_mix
 from sluiceway.llm.examples import is_held_out
@@ -32,11 +27,12 @@ SCHEDULES = ((1.5, 0.5), (1.5, 2.5), (1.5, 4.5))
 def token_round_trip(spark: SparkSession, source: str, vocabulary_file: str | None = None) -> DataFrame:
     """Encode and decode every text: the number of tokens, and digests of the ids and of the decoded text."""
     tokenizer = Tokenizer(spark, Vocabulary.from_file(vocabulary_file))
-    return tokenizer.tokenize(read_documents(spark, source)).select(
+    trips = read_documents(spark, source).select("doc_id", tokenizer.round_trip("text", packed=True).alias("trip"))
+    return trips.selectExpr(
         "doc_id",
-        "n_tokens",
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        "length(trip.token_ids) DIV 4 AS n_tokens",
+        "sha2(trip.token_ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
@@ -122,8 +118,3 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Every text's SimHash fingerprint, and the lowest id that it is linked to by steps of at most two bits."""
     groups = near_duplicate_groups(read_documents(spark, source))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ids, bounds = list_values(lists).astype("<u4"), bounds_of(list_lengths(lists))
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())

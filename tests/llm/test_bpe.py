@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sluiceway.llm import reports
-from sluiceway.llm.bpe import DEFAULT_FILE, RankTree, Tokenizer, Vocabulary
+from sluiceway.llm.bpe import DEFAULT_FILE, Tokenizer, Vocabulary
+from sluiceway.llm.merges import RankTree
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts, sha256
 from tests.support import frame, physical_plan, sample_folder
 
@@ -61,6 +62,14 @@ def test_characters_of_all_planes_are_classed_as_the_library_does(vocabulary, li
     assert vocabulary.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_do_not_touch_each_other(vocabulary, library):
+    rng = random.Random(0)
+    bits = [*"'''   \n\t\xa0\x1c\0aaastmdé1!", "re", "ve", "ll", "<|endoftext|>", "an" * 20]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(20_000)]
+    expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in vocabulary.encode_all(texts)] == expected
+
+
 def test_ids_that_split_characters_or_are_unknown_decode_as_in_the_library(vocabulary, library):
     rng = random.Random(0)
     for _ in range(500):
@@ -77,6 +86,15 @@ def test_odd_and_very_long_words_survive_the_round_trip_without_a_shuffle(spark,
     assert "Exchange" not in physical_plan(result)
 
 
+def test_a_round_trip_encodes_each_text_once(spark, library):
+    texts = [*ODD_TEXTS, "a  b \n c \xa0d \x1ce 's  "]
+    trip = Tokenizer(spark, Vocabulary.from_file()).round_trip("text")
+    result = documents(spark, texts).select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
+    expected = [(library.encode(text or "", add_special_tokens=False).ids, text or "") for text in texts]
+    assert by_id(result, "token_ids", "decoded") == expected
+    assert physical_plan(result).count("encode(") == 1
+
+
 def test_null_lists_and_null_ids_decode_to_nothing(spark):
     lists = frame(spark, "doc_id long, ids array<int>", [(0, None), (1, []), (2, [64, None, 65])])
     decoded = lists.withColumn("text", Tokenizer(spark, Vocabulary.from_file()).decode("ids"))
