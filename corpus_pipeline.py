@@ -47,9 +47,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row its ``token_ids`` and ``n_tokens``, and whether decoding them ``round_trips`` to the text."""
     tokenizer = Tokenizer(spark, Vocabulary.from_file())
-    round_trips = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    encoded = tokenizer.tokenize(docs).withColumn("round_trips", round_trips)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "round_trips")
+    return docs.withColumn("trip", tokenizer.round_trip("text")).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "bigint(size(trip.token_ids)) AS n_tokens",
+        "trip.token_ids",
+        "trip.decoded = coalesce(text, '') AS round_trips",
+    )
 
 
 STAGES = [
