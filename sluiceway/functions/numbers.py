@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluiceway.schemas import TOTAL
+from sluiceway.schemas import MONEY, TOTAL
+
+_NUMBER_PARTS = r"(-?)([0-9]*)\.?([0-9]*)[eE]?(.*)"
 
 
 def or_zero(value: Column | str) -> Column:
@@ -11,6 +13,20 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def exact_money(number: Column) -> Column:
+    """The text of a JSON number rounded to cents, halves away from zero; null if it is too large.
+
+    A cast would work out every digit that the exponent asks for, so the magnitude is judged first.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, part) for part in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    before_point = F.length(digits) - F.length(fraction) + or_zero(exponent.try_cast("double"))
+    short = F.format_string("%s0.%se%d", sign, F.left(digits, F.lit(MONEY.precision + 1)), before_point.try_cast("int"))
+    return F.when((digits == "") | (before_point < -MONEY.scale), F.lit(0).cast(MONEY)).when(
+        before_point <= MONEY.precision - MONEY.scale, short.try_cast(MONEY)
+    )
+
+
 def money_sum(amount: Column | str) -> Column:
     """The exact sum as ``decimal(38,2)``; 0 when there are no values."""
     amount = F.col(amount) if isinstance(amount, str) else amount

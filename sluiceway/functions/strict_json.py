@@ -1,27 +1,38 @@
 """Strict, lossless JSON on top of Spark's VARIANT.
 
 VARIANT tells a missing key from a null and a number from a string, which ``from_json`` can't.
-It has three habits that are wrong for payments, and this module corrects them: it ignores text
-after the first value, it reads some numbers as doubles, and it refuses repeated keys.
+It has four habits that are wrong for payments, and this module corrects them: it ignores text
+after the first value, it reads some numbers as doubles, it refuses repeated keys, and it refuses a
+whole document for one very long key or very deep value.
+
+Two limits remain: one string may have 20 million characters, and one document must fit a VARIANT.
 """
 
+import secrets
 from collections.abc import Sequence
+from operator import add
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# A text is parsed as ``[text, END]``. The marker is in second place only if nothing trails.
-_END = "sluiceway:end-of-document"
+from sluiceway.functions.arrays import let, running
+
+# The corrections write markers into the text. They are drawn anew in every process, so no sender can forge them.
+_END, _BOX, _KEY, _QUOTE, _BACKSLASH = (f"m{secrets.token_hex(12)}" for _ in range(5))
 
 # A number with an exponent or over 38 digits is "wide": VARIANT would make it a double. Before
 # parsing it is boxed as ``{BOX: "its text"}``. Few documents have one, so a cheap test comes first.
-_BOX = "sluiceway_wide_number"
 _MAY_HAVE_WIDE_NUMBER = r"[:,\[]\s*+-?[0-9](?:[0-9.]{38}|[0-9.]*+[eE])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NARROW_NUMBER = r"-?[0-9.]{1,38}+(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NEXT_WIDE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_NARROW_NUMBER})*+)({_NUMBER})'
 
+# Both are safely below the parser's own limits.
+_MAX_KEY_BYTES = 40_000
+_MAX_DEPTH = 500
+_TOKEN = rf'{_STRING}(?:[ \t\n\r]*+:)?+|"[\s\S]*+|[\[\]{{}}]|[^"\[\]{{}}]++'
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of two equal keys win. Otherwise one such record would lose its whole page."""
@@ -30,15 +41,13 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def parse_document(text: Column) -> Column:
     """Parse text for ``is_object`` and ``member``. Give the result a column, so it is parsed once."""
-    boxed = F.regexp_replace(text, _NEXT_WIDE_NUMBER, f'$1{{"{_BOX}":"$2"}}')
-    exact = F.when(text.rlike(_MAY_HAVE_WIDE_NUMBER), boxed).otherwise(text)
-    return F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END}"]')))
+    may_pass_limits = (F.octet_length(text) > _MAX_KEY_BYTES) | (F.regexp_count(text, F.lit(r"[\[{]")) > _MAX_DEPTH)
+    return F.coalesce(_parse(text), F.when(may_pass_limits, let(_within_limits(text), _parse)))
 
 
 def is_object(document: Column) -> Column:
     """Whether the parsed text was exactly one well-formed JSON object. Never null."""
-    nothing_trails = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END)
-    return nothing_trails & has_members(F.try_variant_get(document, "$[0]", f"struct<{_BOX}: string>"))
+    return _is_whole(document) & has_members(F.try_variant_get(document, "$[0]", f"struct<{_BOX}: string>"))
 
 
 def member(document: Column, path: str, data_type: str) -> Column:
@@ -62,7 +71,15 @@ def has_members(picked: Column) -> Column:
 
 def all_members(value: Column) -> Column:
     """An object as a map from its keys to VARIANTs; null for any other value."""
-    return F.when(F.isnull(wide_number(value)), value.try_cast("map<string, variant>"))
+
+    def with_long_keys(members: Column) -> Column:
+        def spelled_out(key: Column, _: Column) -> Column:
+            long_key = F.try_element_at(members, F.regexp_replace(key, "b$", "a")).cast("string")
+            return F.when(key.startswith(_KEY), long_key).otherwise(key)
+
+        return F.transform_keys(F.map_filter(members, lambda key, _: ~key.like(f"{_KEY}%a")), spelled_out)
+
+    return F.when(F.isnull(wide_number(value)), let(value.try_cast("map<string, variant>"), with_long_keys))
 
 
 def wide_number(value: Column) -> Column:
@@ -84,4 +101,74 @@ def kind(value: Column) -> Column:
 
 def to_text(value: Column) -> Column:
     """The value as JSON text, with every digit of its numbers."""
-    return F.regexp_replace(F.to_json(value), rf'\{{"{_BOX}":"([^"]*)"\}}', "$1")
+    unboxed = F.regexp_replace(F.to_json(value), rf'\{{"{_BOX}":"([^"]*)"\}}|"{_KEY}\w*a":|,"{_KEY}\w*b"', "$1")
+    return _replace(_replace(unboxed, _QUOTE, '"'), _BACKSLASH, "\\")
+
+
+def _parse(text: Column) -> Column:
+    """The text as ``[value, END]``. The marker is in second place only if nothing trails the value."""
+    boxed = F.regexp_replace(text, _NEXT_WIDE_NUMBER, f'$1{{"{_BOX}":"$2"}}')
+    exact = F.when(text.rlike(_MAY_HAVE_WIDE_NUMBER), boxed).otherwise(text)
+    return F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END}"]')))
+
+
+def _is_whole(document: Column) -> Column:
+    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END)
+
+
+def _within_limits(text: Column) -> Column:
+    """The text with long keys shortened and deep values boxed like wide numbers; null if one of those is malformed."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def placed(token: Column, depth_after: Column) -> Column:
+        depth = F.greatest(depth_after, depth_after - step(token))
+        return F.struct(token.alias("text"), step(token).alias("step"), depth.alias("depth"))
+
+    def rewritten(tokens: Column) -> Column:
+        deepest = F.greatest(F.array_max(tokens["depth"]), F.lit(_MAX_DEPTH))
+        layer_tops = F.sequence(F.lit(_MAX_DEPTH), deepest, F.lit(_MAX_DEPTH))
+        is_sound = F.forall(layer_tops, lambda top: _is_whole(let(_layer(tokens, top), _parse)))
+        return F.when(is_sound, F.array_join(F.transform(tokens, _boxed_if_deep), ""))
+
+    def all_placed(tokens: Column) -> Column:
+        return F.zip_with(tokens, running(F.transform(tokens, step), add), placed)
+
+    return let(let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), all_placed), rewritten)
+
+
+def _layer(tokens: Column, top: Column) -> Column:
+    """A JSON array of the values that open at depth ``top``, each cut off ``_MAX_DEPTH`` further down."""
+
+    def part(token: Column) -> Column:
+        depth, opens = token["depth"] - top, token["step"] > 0
+        return (
+            F.when(opens & (depth == 0), F.concat(F.lit(","), token["text"]))
+            .when(opens & (depth == _MAX_DEPTH), "[]")
+            .when(depth.between(0, _MAX_DEPTH - 1), _with_short_key(token["text"]))
+        )
+
+    return F.concat(F.lit("[0"), F.array_join(F.transform(tokens, part), ""), F.lit("]"))
+
+
+def _boxed_if_deep(token: Column) -> Column:
+    text, is_rim = token["text"], token["depth"] == _MAX_DEPTH
+    return (
+        F.when(token["depth"] < _MAX_DEPTH, _with_short_key(text))
+        .when(is_rim & (token["step"] > 0), F.concat(F.lit(f'{{"{_BOX}":"'), text))
+        .when(is_rim & (token["step"] < 0), F.concat(text, F.lit('"}')))
+        .otherwise(F.translate(_replace(_replace(text, '"', _QUOTE), "\\", _BACKSLASH), "\t\n\r", "   "))
+    )
+
+
+def _with_short_key(token: Column) -> Column:
+    """A long ``"key":`` becomes ``"<name>a":"key","<name>b":``. Keys are stored sorted, so the two stay side by side."""
+    key = F.regexp_extract(token, _STRING, 0)
+    name = F.concat_ws("", F.lit(_KEY), F.sha2(F.try_parse_json(key).try_cast("string"), 256))
+    is_long_key = (F.octet_length(token) > _MAX_KEY_BYTES) & token.rlike(rf"\A{_STRING}\s*+:\z")
+    return F.when(is_long_key, F.format_string('"%1$sa":%2$s,"%1$sb":', name, key)).otherwise(token)
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

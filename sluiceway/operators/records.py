@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from sluiceway.functions import strict_json
+from sluiceway.functions.numbers import exact_money
 from sluiceway.functions.planning import computed_once
 from sluiceway.schemas import FIELDS, LONG, MONEY, TEXT, TIME, TRANSACTION
 
@@ -81,6 +82,7 @@ def judge_records(elements: DataFrame) -> DataFrame:
     sent = elements.withColumn("_sent", strict_json.pick(F.col("record"), FIELDS))
     kinds = {f"_kind_{name}": F.schema_of_variant(f"_sent.{name}") for name in FIELDS}
     texts = {f"_text_{name}": F.expr(f"IF(_kind_{name} = 'STRING', string(_sent.{name}), NULL)") for name in FIELDS}
+    texts["_wide_amount"] = strict_json.wide_number(F.col("_sent.amount"))
     typed = sent.withColumns(kinds).withColumns(texts).withColumns({f.name: _typed(f) for f in TRANSACTION})
 
     def first_field_where(condition: str) -> Column:
@@ -109,9 +111,7 @@ def _typed(field: StructField) -> Column:
     for kind in literal_kinds:
         readings.append(F.expr(f"IF(startswith(_kind_{name}, '{kind}'), try_cast(_sent.{name} AS {sql_type}), NULL)"))
     if field.dataType == MONEY:
-        # Spark takes any large exponent for an overflow, even on zero.
-        wide = F.regexp_replace(strict_json.wide_number(F.col(f"_sent.{name}")), r"\A-?[0.]+[eE].*", "0")
-        readings.append(wide.try_cast(MONEY))
+        readings.append(F.when(F.isnotnull(f"_wide_{name}"), exact_money(F.col(f"_wide_{name}"))))
     return F.coalesce(*readings)
 
 

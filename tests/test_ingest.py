@@ -1,12 +1,15 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluiceway import schemas
+from sluiceway.functions import strict_json
 from sluiceway.jobs.ingest import ingest_responses, replace_staging
 from sluiceway.operators import pages, records
 from sluiceway.plans import ingest
 from sluiceway.plans.common import read_responses
+from sluiceway.streaming.load import PageStream
 from tests import brute_force
 from tests.odd_tables import page_text, record_text
 from tests.support import NOON, assert_rows, frame, physical_plan, staged_rows
@@ -88,6 +91,49 @@ def test_long_text_beside_a_wide_number_survives(spark):
     assert (row.product_category, row.amount) == (note.replace("\\", ""), Decimal("15.00"))
 
 
+LONG_KEY = "k" * 50_001
+DEEP_VALUE = '[1e400, {"a\\"]":\n' * 700 + f'{{"{LONG_KEY}": "\\\\"}}' + "}]" * 700
+# Records that strain the parser, made up for the tests, each with the amount that it loads with.
+STRAINING_RECORDS = [
+    (record_text(**{LONG_KEY: "[1]", f"{LONG_KEY}2": "null"}), "12.50"),
+    (record_text(extra=DEEP_VALUE), "12.50"),
+    (record_text(amount=DEEP_VALUE), None),
+    (record_text(sluiceway_wide_number='"5"'), "12.50"),
+    (record_text(amount='{"sluiceway_wide_number": "5"}'), None),
+    *[(record_text(amount=tiny), "0") for tiny in ("1e-999999999", "1e-10000000", "-1e-9999999999", "4.9e-3")],
+    *[(record_text(amount=huge), None) for huge in ("1e999999999", "1e9999999999", "1e16")],
+    (record_text(amount="-0.0005e1"), "-0.01"),
+    (record_text(amount="0." + "0" * 5_000 + "7e5001"), "7"),
+]
+
+
+def straining_responses(spark):
+    return responses_of(spark, page_text(2, *dict(STRAINING_RECORDS)), page_text(2, record_text()))
+
+
+def test_a_straining_record_costs_neither_its_neighbours_nor_later_pages(spark, warehouse):
+    expected = [(1, index, Decimal(amount)) for index, (_, amount) in enumerate(STRAINING_RECORDS) if amount]
+    stream = PageStream(spark, warehouse.path("stream"))
+    stream.write_batch(straining_responses(spark), 0)
+    for staged in (ingest_responses(straining_responses(spark), warehouse).staged, stream.read()):
+        assert_rows(staged.select("page", "record_index", "amount"), [*expected, (2, 0, Decimal("12.50"))])
+
+
+def test_long_keys_and_deep_values_come_back_whole(spark):
+    raw = records.raw_records(straining_responses(spark)).where("page = 1").orderBy("record_index").collect()
+    assert [brute_force.parse_json(row.record) for row in raw] == [*map(brute_force.parse_json, dict(STRAINING_RECORDS))]
+    long_keys = records.schema_drift(straining_responses(spark)).where("length(field_name) > 30")
+    assert_rows(long_keys.select("field_name", "json_type"), [(LONG_KEY, "array"), (f"{LONG_KEY}2", "null")])
+
+
+def test_faults_beside_long_keys_and_inside_deep_values_are_still_found(spark):
+    # Corrupted on purpose.
+    extras = ["[" * 1_200 + inner + "]" * 1_200 for inner in ("1 2", "{]", '"', "[", "1[]", f'"{LONG_KEY}": 1')]
+    extras += [f'{{"{LONG_KEY}"\f: 1}}', f'{{"{LONG_KEY}\\x": 1}}', f"{DEEP_VALUE} 1"]
+    bodies = [page_text(1, record_text(extra=extra)) for extra in extras] + ['{},"sluiceway:end-of-document"] junk']
+    assert_rows(records.open_envelopes(responses_of(spark, *bodies)).select("is_ok"), [(False,)] * len(bodies))
+
+
 def test_an_absurd_page_total_is_counted_without_being_listed(spark):
     steps = pages.counted_steps(records.judge_responses(responses_of(spark, page_text(10**15, record_text()))))
     assert_rows(pages.load_metrics(steps), [(1, 1, 10**15 - 1, 10**15, 10**15 - 1, 0)])
@@ -102,7 +148,8 @@ def test_a_long_range_lists_every_page_once(spark):
 @pytest.mark.parametrize("plan", [ingest.ingest_typed_records, ingest.ingest_explode_pages, ingest.api_schema_drift])
 def test_a_body_is_parsed_once_and_never_in_python(spark, odd_source, plan):
     text = physical_plan(plan(spark, odd_source))
-    assert text.count("parseJson") == 1
+    one_parse = physical_plan(read_responses(spark, odd_source).select(strict_json.parse_document(F.col("body"))))
+    assert text.count("parseJson") == one_parse.count("parseJson") > 0
     assert "Python" not in text
 
 
