@@ -15,7 +15,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.expressions import let, running, whole_text, word_count
+from sluiceway.functions.arrays import let, running
+from sluiceway.llm.expressions import whole_text, word_count
 from sluiceway.llm.offsets import ShuffledRows
 from sluiceway.llm.rows import CarriedColumns
 from sluiceway.operators.ordered import OrderedRows

@@ -9,10 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.arrays import let
 from sluiceway.functions.planning import computed_once
 from sluiceway.llm.decision_list import FOLDS, DecisionList, learn_decision_list
 from sluiceway.llm.examples import labelled_sample
-from sluiceway.llm.expressions import WORD, let, whole_text, words
+from sluiceway.llm.expressions import WORD, whole_text, words
 from sluiceway.llm.rows import CarriedColumns
 from sluiceway.runtime import materialize
 

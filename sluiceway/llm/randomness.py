@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluiceway.llm.expressions import let
+from sluiceway.functions.arrays import let
 
 _UPPER, _LOWER, _DIGITS = string.ascii_uppercase, string.ascii_lowercase, string.digits
 _RUN_OF_ONE_CLASS = "[A-Z]+|[a-z]+|[0-9]+|[^A-Za-z0-9]+"

@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.functions.arrays import let
 from sluiceway.llm.anchors import Bytes
 from sluiceway.llm.batches import bounds_of, owners_of, ranges
-from sluiceway.llm.expressions import covered_length, document_key, gaps_between, let, whole_text
+from sluiceway.llm.expressions import covered_length, document_key, gaps_between, whole_text
 from sluiceway.llm.lcp_intervals import EnhancedSuffixArray
 from sluiceway.llm.passage_shards import MAX_PIECES_PER_ANCHOR, Found, ShardedSearch, with_runs
 from sluiceway.llm.rows import CarriedColumns

@@ -16,8 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.functions.arrays import let, running
 from sluiceway.functions.planning import computed_once
-from sluiceway.llm.expressions import gaps_between, let, merge_spans, running, whole_text
+from sluiceway.llm.expressions import gaps_between, merge_spans, whole_text
 from sluiceway.llm.randomness import randomness
 
 KINDS = ("assign", "access", "hex", "random")

@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.arrays import let
 from sluiceway.llm.anchors import Words
 from sluiceway.llm.batches import owners_of, ranges
-from sluiceway.llm.expressions import covered_length, document_key, gaps_between, let, whole_text, words
+from sluiceway.llm.expressions import covered_length, document_key, gaps_between, whole_text, words
 from sluiceway.llm.fm_index import FmIndex
 from sluiceway.llm.passage_shards import MAX_PIECES_PER_ANCHOR, Found, ShardedSearch, with_runs
 from sluiceway.llm.rows import CarriedColumns
