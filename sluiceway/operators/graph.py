@@ -2,22 +2,25 @@
 
 Every step is a join and a grouped minimum or maximum, and no node's neighbours are ever gathered
 into one row. The state is written to the shared folder after each pass, which keeps plans short and
-lets the work survive lost executors.
+lets the work survive lost executors. A finished pass frees the state before it.
 
-Hubs are pre-aggregated on the map side. In the joins they change from step to step, so they are left
-to Spark's adaptive skew handling. That splits a heavy partition only if both sides are freshly
-shuffled, which joining with ``<=>`` ensures: its keys never match an aggregate's partitioning.
+Hubs are pre-aggregated on the map side and salted in the joins. They change from step to step, so a
+large state is stored and searched for hubs before every step. One that is small enough to broadcast
+needs neither, and takes several steps at once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.keyed import join_null_safe
-from sluiceway.operators.skew import lookup
-from sluiceway.runtime import materialize, release, side_by_side, union_all
+from sluiceway.operators.skew import lookup, pair_up
+from sluiceway.runtime import is_small, materialize, release, side_by_side, union_all
+
+# Joins rows to a table with one row per node; takes the arguments of ``lookup``.
+_Join = Callable[[DataFrame, DataFrame, Sequence[str], str, Sequence[str]], DataFrame]
+_Step = Callable[[DataFrame, _Join], DataFrame]
 
 STRIDES_PER_PASS = 3
 # Widening the table of nearby pairs may cost at most this many rows per edge of the graph.
@@ -50,34 +53,38 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     )
     found, depth, radius = [frontier], 0, 1
     while not frontier.isEmpty():
+        spent = []
         for _ in range(STRIDES_PER_PASS):
             frontier = _one_stride_further(frontier, depth, nearby)
+            if not is_small(nearby):
+                spent.append(frontier := materialize(frontier))
             depth += radius
         new, wider = side_by_side(
             spark,
             partial(materialize, frontier.join(union_all(found), ["origin", "node"], "left_anti")),
             partial(_widened, nearby, radius, MAX_NEARBY_GROWTH * edge_count),
         )
-        found = [*found, new] if len(found) < _MAX_PARTS else [materialize(union_all(found)), new]
+        if len(found) == _MAX_PARTS:
+            spent, found = spent + found, [materialize(union_all(found))]
+        found.append(new)
         frontier = new.where(F.col("hops") == depth)
         if wider is not None:
+            spent.append(nearby)
             nearby, radius = wider, 2 * radius
+        release(*spent)
     return union_all(found)
 
 
 def _one_stride_further(pairs: DataFrame, depth: int, nearby: DataFrame) -> DataFrame:
     """Extend the pairs at exactly ``depth`` by all that is nearby; the others stay where they are.
 
-    Staying is a move too. That makes this an inner join, which Spark can split on either side.
+    Staying is a move too. That makes this an inner join, which can be salted on either side.
     """
     for_whom = "explode(IF(hops = 0, array(true, false), array(true))) AS is_front"
     moves = nearby.selectExpr("origin AS node", for_whom, "node AS next", "hops AS cost")
-    return (
-        pairs.selectExpr("*", f"hops = {depth} AS is_front")
-        .join(moves, ["node", "is_front"])
-        .groupBy("origin", F.expr("next AS node"))
-        .agg(F.expr("min(hops + cost) AS hops"))
-    )
+    ends, keys = pairs.selectExpr("*", f"hops = {depth} AS is_front"), ["node", "is_front"]
+    moved = ends.join(moves, keys) if is_small(nearby) else pair_up(ends, moves, keys, ["origin"], ["next"])
+    return moved.groupBy("origin", F.expr("next AS node")).agg(F.expr("min(hops + cost) AS hops"))
 
 
 def _widened(nearby: DataFrame, radius: int, max_rows: int) -> DataFrame | None:
@@ -104,7 +111,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     return bounds.groupBy(F.col("target").alias("node")).agg(depth.alias("depth"))
 
 
-def _substitute_simple_nodes(bounds: DataFrame) -> DataFrame:
+def _substitute_simple_nodes(bounds: DataFrame, join: _Join) -> DataFrame:
     """Once no finished node has consumers left, every open node has an open input: a cycle feeds it."""
     simple = (
         bounds.groupBy(F.col("target").alias("node"))
@@ -117,13 +124,13 @@ def _substitute_simple_nodes(bounds: DataFrame) -> DataFrame:
         .where("inputs <= 1")
     )
     # Joining rows without a source on their target spreads them; as null keys they would meet in one task.
-    on_source = F.expr("coalesce(source, target) <=> node AND source IS NOT NULL")
+    keyed = bounds.selectExpr("*", "coalesce(source, target) AS node", "source IS NOT NULL AS has_source")
     return (
-        bounds.join(simple, on_source, "left")
+        join(keyed, simple.withColumn("has_source", F.lit(True)), ["node", "has_source"], "left", ["target"])
         .selectExpr(
             "target",
             "inputs",
-            """stack(3, source, IF(node IS NULL, gap, NULL),
+            """stack(3, source, IF(inputs IS NULL, gap, NULL),
                         parent, gap + parent_gap,
                         NULL, gap + floor) AS (source, gap)""",
         )
@@ -141,25 +148,24 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     links = _without_loops(edges).selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
     while not _is_star_forest(links):
-        previous, links = links, materialize(_small_star(_large_star(links)))
-        release(previous)
+        links = _one_pass(links, _large_star, _small_star)
     roots = links.selectExpr("high AS node", "low")
     return nodes_of(edges).join(roots, "node", "left").selectExpr("node", "coalesce(low, node) AS `group`")
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.expr("min(low) AS lowest"))
+def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
+    return links.groupBy(F.col("high").alias(name)).agg(F.expr("min(low) AS lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: _Join) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    handed = links.join(_lowest_neighbours(links), F.expr("low <=> node"), "left")
+    handed = join(links, _lowest_neighbours(links, "low"), ["low"], "left", ["high"])
     return handed.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: _Join) -> DataFrame:
     """Hand each node's lower neighbours over to its lowest neighbour."""
-    handed = links.join(_lowest_neighbours(links), F.expr("high <=> node"))
+    handed = join(links, _lowest_neighbours(links, "high"), ["high"], "inner", ["low"])
     return handed.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -190,7 +196,9 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
         found = labels.where("up = down")
         names = found.groupBy("up").agg(F.expr("min(node) AS `group`"), F.expr("count(*) AS size"))
         members.append(lookup(found, names.where("size > 1"), ["up"], "inner", ["node"]).select("node", "group"))
-        remaining = _edges_within(remaining, labels.where("up != down").withColumn("part", F.struct("up", "down")))
+        open_parts = labels.where("up != down").withColumn("part", F.struct("up", "down"))
+        previous, remaining = remaining, _edges_within(remaining, open_parts)
+        release(previous)
     return union_all(members).groupBy("node").agg(F.min("group").alias("group"))
 
 
@@ -201,11 +209,11 @@ def _best_ancestors(edges: DataFrame) -> DataFrame:
     on every step, so long paths are crossed in leaps.
     """
 
-    def spread(labels: DataFrame) -> DataFrame:
+    def spread(labels: DataFrame, join: _Join) -> DataFrame:
         leaps = labels.selectExpr("node AS target", "stack(3, node, 'own', best.node, '', far, 'far') AS (source, via)")
+        inputs = edges.unionByName(leaps, allowMissingColumns=True)
         return (
-            edges.unionByName(leaps, allowMissingColumns=True)
-            .join(labels.selectExpr("node AS input", "best", "far"), F.expr("source <=> input"))
+            join(inputs, labels.selectExpr("node AS source", "best", "far"), ["source"], "inner", ["target"])
             .groupBy(F.col("target").alias("node"))
             .agg(
                 F.expr("min(best) AS best"),
@@ -224,9 +232,10 @@ def _best_ancestors(edges: DataFrame) -> DataFrame:
 
 def _edges_within(edges: DataFrame, parts: DataFrame) -> DataFrame:
     """The edges with both ends in the same one of ``parts``, a table of (``node``, ``part``)."""
-    from_part = join_null_safe(edges, parts.selectExpr("node AS source", "part"), ["source"], "inner")
-    inside = join_null_safe(from_part, parts.selectExpr("node AS target", "part"), ["target", "part"], "left_semi")
-    return materialize(inside.select("source", "target"))
+    from_part = lookup(edges, parts.selectExpr("node AS source", "part"), ["source"], "inner", ["target"])
+    to_part = parts.selectExpr("node AS target", "part AS target_part")
+    both = lookup(from_part, to_part, ["target"], "inner", ["source"], sized_like=edges)
+    return materialize(both.where("part = target_part").select("source", "target"))
 
 
 def with_group_sizes(groups: DataFrame) -> DataFrame:
@@ -235,14 +244,29 @@ def with_group_sizes(groups: DataFrame) -> DataFrame:
     return lookup(groups, sizes, ["group"], "inner", spread_by=["node"]).select("node", "group", "group_size")
 
 
-def _until_still(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _until_still(state: DataFrame, step: _Step) -> DataFrame:
     """Repeat a step, twice per pass, until it marks no row as ``moved``."""
     while True:
-        state = materialize(step(step(state)))
+        state = _one_pass(state, step, step)
         if state.where("moved").isEmpty():
             return state
 
 
+def _one_pass(state: DataFrame, first: _Step, second: _Step) -> DataFrame:
+    """Take two steps, store the result and free the state."""
+    if is_small(state):
+        halfway, join = first(state, _unsalted), _unsalted
+    else:
+        halfway, join = materialize(first(state, lookup)), lookup
+    result = materialize(second(halfway, join))
+    release(state, halfway)
+    return result
+
+
+def _unsalted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, _: Sequence[str]) -> DataFrame:
+    return rows.join(table, list(keys), how)
+
+
 def _without_loops(edges: DataFrame) -> DataFrame:
     return edges.where("source != target")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.keyed import join_null_safe
-from sluiceway.runtime import checkpoint, estimated_bytes, shuffle_partitions
+from sluiceway.runtime import checkpoint, is_small, shuffle_partitions
 
 MIN_BLOCK_ROWS_SETTING = "spark.sluiceway.minBlockRows"
 MIN_BLOCK_ROWS = 10_000
@@ -62,19 +62,35 @@ def lookup(
     apart; hashing them sends a retried task's rows to the same place again. Hot keys are looked for
     in ``sized_like`` if given, for when ``rows`` are costly to compute twice.
     """
-    hot = None if _will_be_broadcast(table) else hot_keys(rows if sized_like is None else sized_like, keys)
+    hot = None if is_small(table) else hot_keys(rows if sized_like is None else sized_like, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
+    spread, copied = _salted(rows, table, hot, keys, spread_by, "_salt")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(frame, F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_blocks")
 
-    blocks = F.coalesce("_blocks", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), blocks))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+def pair_up(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_left: Sequence[str], spread_right: Sequence[str]
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both. See ``lookup``."""
+    hot_left, hot_right, salts = hot_keys(left, keys), hot_keys(right, keys), []
+    if hot_left is not None:
+        salts.append("_left_salt")
+        left, right = _salted(left, right, hot_left, keys, spread_left, salts[-1])
+    if hot_right is not None:
+        salts.append("_right_salt")
+        right, left = _salted(right, left, hot_right, keys, spread_right, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size check lets it broadcast the table, in which case no key can be hot."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _salted(
+    many: DataFrame, partners: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the hot keys of ``many`` out to their blocks, and give every block a copy of their ``partners``."""
+
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(frame, F.broadcast(hot), keys, "left").withColumn(name, salt).drop("_blocks")
+
+    blocks = F.coalesce("_blocks", F.lit(1))
+    one_block, every_block = F.pmod(F.xxhash64(*spread_by), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    return with_salt(many, one_block), with_salt(partners, every_block)

@@ -116,6 +116,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast the rows. It runs no job."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def collect_configuration(rows: DataFrame, what: str) -> list[Row]:
     """All rows of a configuration table. One that is too large is refused, never cut short."""
     found = rows.limit(MAX_CONFIGURATION_ROWS + 1).collect()
@@ -131,8 +136,7 @@ def collect_run_ids(rows: DataFrame) -> list[int]:
 
 def broadcast_runs(per_run: DataFrame) -> DataFrame:
     """Mark a table with one row per run for broadcast, if counting shows that it is that small."""
-    is_small = per_run.count() <= MAX_CONFIGURATION_ROWS
-    return per_run.hint("broadcast") if is_small else per_run
+    return per_run.hint("broadcast") if per_run.count() <= MAX_CONFIGURATION_ROWS else per_run
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,13 +1,15 @@
 import random
 from collections import defaultdict
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from sluiceway import runtime
 from sluiceway.operators import graph
 from sluiceway.runtime import materialize
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, frame
 
 
 def edge_frame(spark, edges):
@@ -95,12 +97,19 @@ def test_a_long_path_is_searched_in_few_passes(spark, long_path, passes):
     assert len(passes) < 30
 
 
-def test_a_search_through_a_hub_never_forms_all_pairs_around_it(spark, passes):
+def test_a_search_through_a_hub_never_forms_all_pairs_around_it(spark, passes, monkeypatch):
+    monkeypatch.setattr(graph, "release", lambda *finished: None)
     edges = [edge for number in range(500) for edge in [(f"in{number}", "hub"), ("hub", f"out{number}")]]
     assert graph.distances(edge_frame(spark, edges), frame(spark, "node string", [("in7",)])).count() == 502
     assert max(state.count() for state in passes) < 3 * len(edges)
 
 
+def test_only_the_last_pass_stays_on_disk(spark, long_path, monkeypatch, tmp_path):
+    monkeypatch.setattr(runtime, "shared_folder", lambda session: str(tmp_path))
+    graph.longest_paths(edge_frame(spark, pairwise(long_path[:20])))
+    assert len(list(tmp_path.glob("sluiceway/step-*"))) == 1
+
+
 def test_a_long_path_is_joined_in_few_passes(spark, long_path, passes):
     assert_rows(graph.connected_groups(edge_frame(spark, pairwise(long_path))), [(node, "0000") for node in long_path])
     assert len(passes) < 15
@@ -116,18 +125,19 @@ def test_a_long_ring_is_found_in_few_passes(spark, long_path, passes):
     "algorithm",
     [graph.longest_paths, graph.connected_groups, lambda edges: graph.distances(edges, graph.nodes_of(edges))],
 )
-def test_spark_splits_the_joins_on_a_hub(spark, configure, monkeypatch, algorithm):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    plans = []
-
-    def run_and_keep_plan(rows):
-        rows.collect()
-        plans.append(physical_plan(rows))
-        return materialize(rows)
-
-    monkeypatch.setattr(graph, "materialize", run_and_keep_plan)
-    algorithm(materialize(spark.range(4000).selectExpr("'0' AS source", "md5(string(id)) AS target")))
-    assert any("skew=true" in plan for plan in plans)
+def test_no_task_of_a_join_gets_a_whole_hub(spark, as_if_large, configure, monkeypatch, algorithm):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    largest_shares = []
+
+    def measured(join, *arguments):
+        joined = join(*arguments)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        largest_shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    monkeypatch.setattr(graph, "lookup", partial(measured, graph.lookup))
+    monkeypatch.setattr(graph, "pair_up", partial(measured, graph.pair_up))
+    source = "IF(id % 3 = 0, '8', concat('from ', id)) AS source"
+    algorithm(materialize(spark.range(6000).selectExpr(source, "md5(string(id)) AS target")))
+    # Of eight partitions, the one with a whole hub would hold over 40%.
+    assert max(largest_shares) < 0.25

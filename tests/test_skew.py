@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.operators.ordered import OrderedRows, as_of_join, exact_percentiles, stretches
-from sluiceway.operators.skew import hot_keys, lookup, max_blocks
+from sluiceway.operators.skew import hot_keys, lookup, max_blocks, pair_up
 from tests.support import NOON, assert_rows, frame, physical_plan
 
 SCHEMA = "key string, place long, value long"
@@ -89,6 +89,13 @@ def test_lookup_equals_the_plain_join(spark, skewed, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
+def test_pairing_equals_the_plain_join_when_a_key_is_hot_on_both_sides(spark, skewed):
+    left, right = frame(spark, SCHEMA, skewed[:400]), frame(spark, SCHEMA, skewed[-400:]).toDF("key", "at", "other")
+    paired = pair_up(left, right, ["key"], ["place"], ["at"])
+    assert "_left_salt" in physical_plan(paired) and "_right_salt" in physical_plan(paired)
+    assert_rows(paired, left.join(right, "key"))
+
+
 def test_stretches_equal_grouping_neighbours(spark, skewed):
     states = [(key, place, int(place < 900 or value == 1)) for key, place, value in skewed]
     expected = []
