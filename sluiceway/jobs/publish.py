@@ -35,7 +35,7 @@ def audit_runs(
     staged: DataFrame, runs: DataFrame, suites: Suites, warehouse: Warehouse, vocabulary: Vocabulary = VOCABULARY
 ) -> Audit:
     """Audit each run's batch and log the outcome. The same outcome of a run is logged only once."""
-    audit = Audit(staged, runs, suites, vocabulary)
+    audit = Audit(staged, runs, suites, vocabulary, gate_only=True)
     warehouse.validation_log.append_missing(audit.log_rows())
     return audit
 

@@ -42,8 +42,7 @@ def in_set(args: Arguments) -> RowRule:
 
 def matches(args: Arguments) -> RowRule:
     """``regex`` is found somewhere in the text of ``column``."""
-    text = args.column(T.StringType)
-    return RowRule(~text.rlike(args.pattern()), F.isnotnull(text))
+    return RowRule(~args.finds(args.required("regex", str)), F.isnotnull(args.column()))
 
 
 def length_between(args: Arguments) -> RowRule:
@@ -69,7 +68,10 @@ def unique_key(key: Sequence[Column], mostly: Decimal | int | None = None) -> Qu
         counts = F.expr("array(sum(IF(count > 1, count, 0)), sum(count), count_if(count > 1))")
         return keyed.groupBy(BATCH, *parts).count().groupBy(BATCH).agg(counts.alias(MEASURED))
 
-    return QueryRule(query, lambda counts: tolerate(counts, mostly)._replace(observed=or_zero(counts[2])))
+    def judge(counts: Column) -> Outcome:
+        return tolerate(counts, mostly)._replace(observed=or_zero(counts[2]))
+
+    return QueryRule(query, judge, measures=f"repeats of {key}")
 
 
 def row_count_between(args: Arguments) -> BatchRule:
@@ -93,16 +95,13 @@ def statistic(args: Arguments, stat: str) -> BatchRule:
         mean = F.try_divide(parts["total"].cast("double"), parts["count"])
         return Outcome(bounds.times(parts["count"]).contain(parts["total"]), observed=mean)
 
-    def judge(observed: Column) -> Outcome:
-        return Outcome(bounds.contain(observed), observed=observed)
-
     match stat:
         case "min":
-            return BatchRule(F.min(value), judge)
+            return BatchRule(F.min(value), bounds.judge)
         case "max":
-            return BatchRule(F.max(value), judge)
+            return BatchRule(F.max(value), bounds.judge)
         case "sum":
-            return BatchRule(total, judge)
+            return BatchRule(total, bounds.judge)
         case "mean":
             return BatchRule(F.struct(total.alias("total"), F.count(value).alias("count")), judge_mean)
     raise BrokenCheck(f"unknown statistic {stat!r}")

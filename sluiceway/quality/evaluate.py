@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from sluiceway.functions import strict_json
 from sluiceway.functions.planning import single_key
 from sluiceway.quality.basic_checks import BASIC_CHECKS, SCHEMA_CHECKS
 from sluiceway.quality.expectations import EXPECTATIONS
@@ -26,9 +28,9 @@ from sluiceway.quality.rules import (
     SchemaRule,
     Vocabulary,
 )
-from sluiceway.quality.suites import Check, Suites, only_types
-from sluiceway.runtime import checkpoint, collect_configuration, literal_frame
-from sluiceway.schemas import FLAG, INT, LONG, TEXT, columns
+from sluiceway.quality.suites import Check, Suites
+from sluiceway.runtime import checkpoint, collect_configuration, is_small, literal_frame
+from sluiceway.schemas import LONG, TEXT, columns
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +49,6 @@ _CHECK_FAULTS = (
     errors.SparkRuntimeException,
 )
 
-_SCHEMA_RESULTS = columns(
-    suite_name=TEXT, check_index=INT, column_name=TEXT, actual_type=TEXT, success=FLAG, is_error=FLAG
-)
 _OUTCOMES = "array<struct<success: boolean, unexpected_count: bigint, observed: double>>"
 _DECLARED = "map<string, array<struct<index: int, type: string, severity: string, description: string, slot: int>>>"
 _RESULTS = """
@@ -84,6 +83,7 @@ def run_suites(
     suites: Suites,
     vocabulary: Vocabulary = VOCABULARY,
     counts: Mapping[str, Column] | None = None,
+    still_wanted: Column | None = None,
 ) -> DataFrame:
     """Add ``results`` to ``batches``, a table with a ``batch`` number and an array of ``suites`` to run.
 
@@ -91,8 +91,13 @@ def run_suites(
     its ``check_index``, ``check_type``, ``severity``, ``description``, ``success``,
     ``unexpected_count``, ``observed`` and ``is_error``. ``row_count`` and further ``counts`` come
     from the same scan. The rows are measured once, before this returns.
+
+    ``still_wanted`` can save shuffles. It sees the results of the shared scan, in which checks that need
+    a query of their own count as passed, and lists the suites for which those queries are worth running.
+    For a batch's other suites such checks then have no meaningful result.
     """
-    run = _SuiteRun(rows.withColumn(BATCH, batch_of_row), batches, suites, counts or {})
+    still_wanted = None if is_small(rows) else still_wanted
+    run = _SuiteRun(rows.withColumn(BATCH, batch_of_row), batches, suites, counts or {}, still_wanted)
     rules = compile_checks(run.checks, rows, vocabulary)
     try:
         return run.measure(rules)
@@ -112,28 +117,46 @@ def check_table(rows: DataFrame, suites: Suites, vocabulary: Vocabulary = VOCABU
     return result_rows(run_suites(rows, single_key(), whole, suites, vocabulary)).drop("batch")
 
 
-def schema_results(table: DataFrame, suites: Suites) -> DataFrame:
-    """The schema checks of all suites, each with the type that its column really has."""
-    checks = [check for suite in only_types(suites, SCHEMA_CHECKS).values() for check in suite]
-    rules, types = compile_checks(checks, table), dict(table.dtypes)
-
-    def result(check: Check) -> tuple:
-        name = None if check.kwargs.get("column") is None else str(check.kwargs["column"])
-        is_error = check not in rules
-        return check.suite_name, check.index, name, types.get(name), not is_error and rules[check].success, is_error
-
-    return literal_frame(table.sparkSession, map(result, checks), _SCHEMA_RESULTS)
+def schema_results(table: DataFrame, suite_files: DataFrame) -> DataFrame:
+    """The schema checks in a table of (``suite_name``, ``body``), each with the type that its column really has."""
+    strict_json.allow_repeated_keys(table.sparkSession)
+    suite = F.col("suite")
+    declared = F.when(strict_json.is_object(suite), strict_json.member(suite, "expectations", "array<variant>"))
+    parsed = suite_files.withColumn("suite", strict_json.parse_document(F.col("body")))
+    checks = parsed.select("suite_name", F.posexplode_outer(declared).alias("check_index", "check"))
+
+    kind, name, wanted = (
+        F.try_variant_get("check", f"$.{path}", "string") for path in ("expectation_type", "kwargs.column", "kwargs.type")
+    )
+    actual = F.try_element_at(F.create_map(*[F.lit(part) for column in table.dtypes for part in column]), name)
+    is_error = F.isnull(name) | ((kind == "column_type") & F.isnull(wanted))
+    return checks.where(kind.isin(*SCHEMA_CHECKS)).select(
+        "suite_name",
+        "check_index",
+        name.alias("column_name"),
+        actual.alias("actual_type"),
+        (F.isnotnull(actual) & ((kind == "column_exists") | actual.eqNullSafe(wanted))).alias("success"),
+        is_error.alias("is_error"),
+    )
 
 
 class _SuiteRun:
     """Reduces rows to one row of results per batch. Each rule's values travel in a numbered slot."""
 
-    def __init__(self, rows: DataFrame, batches: DataFrame, suites: Suites, counts: Mapping[str, Column]):
-        assignments = dict(collect_configuration(batches.select("batch", "suites"), "batches"))
-        batches_of = {name: [batch for batch in assignments if name in assignments[batch]] for name in suites}
-        self._rows = rows.where(_is_batch_in(assignments))
+    def __init__(
+        self,
+        rows: DataFrame,
+        batches: DataFrame,
+        suites: Suites,
+        counts: Mapping[str, Column],
+        still_wanted: Column | None,
+    ):
+        self._assignments = dict(collect_configuration(batches.select("batch", "suites"), "batches"))
+        batches_of = {name: _batches_with({name}, self._assignments) for name in suites}
+        self._rows = rows.where(_is_batch_in(self._assignments))
         self._batches = batches
         self._counts = {"row_count": F.count("*"), **counts}
+        self._still_wanted = still_wanted
         self._is_row_for = {name: _is_batch_in(numbers) for name, numbers in batches_of.items() if numbers}
         self.checks = [check for name in self._is_row_for for check in suites[name]]
 
@@ -148,39 +171,63 @@ class _SuiteRun:
 
     def measure(self, rules: Mapping[Check, Rule]) -> DataFrame:
         """The results, in which every check without a rule is broken."""
+        values, assignments = self._scan_values(rules), self._assignments
+        postponed = {check: SchemaRule(True) for check, rule in rules.items() if isinstance(rule, QueryRule)}
+        if postponed and self._still_wanted is not None:
+            values = checkpoint(values)
+            so_far = self._results(values, {**rules, **postponed})
+            assignments = dict(collect_configuration(so_far.select("batch", self._still_wanted), "batches"))
+        return checkpoint(self._results(self._add_query_values(values, rules, assignments), rules))
+
+    def _results(self, values: DataFrame, rules: Mapping[Check, Rule]) -> DataFrame:
         slots = {check: slot for slot, check in enumerate(rules)}
         declared = {name: [] for name in self._is_row_for}
         for check in self.checks:
             declared[check.suite_name].append({**vars(check), "kwargs": None, "slot": slots.get(check)})
         all_declared = F.from_json(F.lit(json.dumps(declared)), _DECLARED)
-        judged = self._slot_values(rules).withColumns(
+        judged = values.withColumns(
             {
                 "_declared": F.map_filter(all_declared, lambda name, _: F.array_contains("suites", name)),
                 "_outcomes": F.array(*map(_outcome, rules.values(), slots.values())).cast(_OUTCOMES),
             }
         )
         counts = [f"coalesce({name}, 0) AS {name}" for name in self._counts]
-        return checkpoint(judged.selectExpr(*self._batches.columns, *counts, f"{_RESULTS} AS results"))
+        return judged.selectExpr(*self._batches.columns, *counts, f"{_RESULTS} AS results")
 
-    def _slot_values(self, rules: Mapping[Check, Rule]) -> DataFrame:
-        aggregates, queries = dict(self._counts), []
+    def _scan_values(self, rules: Mapping[Check, Rule]) -> DataFrame:
+        aggregates = dict(self._counts)
         for slot, (check, rule) in enumerate(rules.items()):
-            is_own_row = self._is_row_for[check.suite_name]
             if isinstance(rule, RowRule):
-                aggregates[_slot_column(slot)] = replace(rule, fails=F.when(is_own_row, rule.fails)).aggregate
+                fails = F.when(self._is_row_for[check.suite_name], rule.fails)
+                aggregates[_slot_column(slot)] = replace(rule, fails=fails).aggregate
             elif isinstance(rule, BatchRule):
                 aggregates[_slot_column(slot)] = rule.aggregate
-            elif isinstance(rule, QueryRule):
-                queries.append(rule.query(self._rows.where(is_own_row)).withColumnRenamed(MEASURED, _slot_column(slot)))
         shared_scan = self._rows.groupBy(BATCH).agg(*aggregates.values()).toDF(BATCH, *aggregates)
+        return _with_values(self._batches.withColumn(BATCH, F.col("batch")), shared_scan)
 
-        values = self._batches.withColumn(BATCH, F.col("batch"))
-        # Each part has at most one row per batch, and the batches have been counted: it is safe to broadcast.
-        for part in (shared_scan, *queries):
-            values = values.join(F.broadcast(part), BATCH, "left")
+    def _add_query_values(
+        self, values: DataFrame, rules: Mapping[Check, Rule], assignments: Mapping[int, Collection[str]]
+    ) -> DataFrame:
+        alike = defaultdict(dict)
+        for slot, (check, rule) in enumerate(rules.items()):
+            if isinstance(rule, QueryRule):
+                alike[rule.measures or slot][check] = F.col(MEASURED).alias(_slot_column(slot))
+        for slots in alike.values():
+            wanted = _batches_with({check.suite_name for check in slots}, assignments)
+            measured = rules[next(iter(slots))].query(self._rows.where(_is_batch_in(wanted)))
+            values = _with_values(values, measured.select(BATCH, *slots.values()))
         return values
 
 
+def _with_values(values: DataFrame, more: DataFrame) -> DataFrame:
+    """``more`` has at most one row per batch, and the batches have been counted: it is safe to broadcast."""
+    return values.join(F.broadcast(more), BATCH, "left")
+
+
+def _batches_with(suite_names: set[str], assignments: Mapping[int, Collection[str]]) -> list[int]:
+    return [batch for batch, assigned in assignments.items() if suite_names.intersection(assigned)]
+
+
 def _is_batch_in(batches: Collection[int]) -> Column:
     return F.expr(f"{BATCH} IN ({', '.join(map(str, batches))})" if batches else "false")
 

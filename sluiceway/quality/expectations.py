@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.functions.numbers import or_zero
-from sluiceway.operators.ordered import OrderedRows, exact_percentiles
+from sluiceway.operators.ordered import OrderedRows
 from sluiceway.quality import basic_checks as basic
+from sluiceway.quality.extended_checks import on_percentiles, satisfies
 from sluiceway.quality.rules import (
     BATCH,
     MEASURED,
@@ -51,12 +52,6 @@ class LongArguments(Arguments):
         low, high = self.bound("min_value", data_type), self.bound("max_value", data_type)
         return Bounds(low, high, bool(self.kwargs.get("strict_min")), bool(self.kwargs.get("strict_max")))
 
-    def mostly(self) -> Decimal | int | None:
-        """The share of rows that must be fine, if not all."""
-        if self.kwargs.get("mostly") is not None and not 0 <= self.required("mostly", NUMBER) <= 1:
-            raise BrokenCheck("mostly must be from 0 to 1")
-        return self.kwargs.get("mostly")
-
     def pair(self) -> tuple[Column, Column]:
         """``column_A`` and ``column_B``."""
         return self.named(self.required("column_A")), self.named(self.required("column_B"))
@@ -85,7 +80,7 @@ def _not_in_set(args: LongArguments) -> Rule:
 
 def _pattern_hits(args: LongArguments) -> list[Column]:
     regexes = args.required("regex_list", list) if "regex_list" in args.kwargs else [args.required("regex")]
-    return [args.column(T.StringType).rlike(args.pattern(regex)) for regex in regexes]
+    return [args.finds(regex) for regex in regexes]
 
 
 def _matches_list(args: LongArguments) -> Rule:
@@ -97,13 +92,6 @@ def _matches_none(args: LongArguments) -> Rule:
     return RowRule(reduce(operator.or_, _pattern_hits(args)), F.isnotnull(args.column()))
 
 
-def _satisfies(args: LongArguments) -> Rule:
-    """The SQL ``condition`` is not false. As in a database constraint, null passes."""
-    condition = F.expr(args.required("condition", str))
-    args.table.where(condition)
-    return RowRule(~condition, F.isnotnull(condition))
-
-
 def _pair_rule(args: LongArguments, holds: Column) -> Rule:
     """Rows where both columns are null are skipped; a single null fails a comparison."""
     either_present = reduce(operator.or_, map(F.isnotnull, args.pair()))
@@ -158,25 +146,13 @@ def _monotonic(goes_wrong_way: Callable[[Column, Column], Column], args: LongArg
     return QueryRule(query, partial(tolerate, mostly=args.mostly()))
 
 
-def _bounded(bounds: Bounds) -> Callable[[Column], Outcome]:
-    return lambda observed: Outcome(bounds.contain(observed), observed=observed)
-
-
 def _deviation(args: LongArguments) -> Rule:
-    return BatchRule(F.stddev_samp(args.column(T.NumericType)), _bounded(args.bounds()))
-
-
-def _on_percentiles(value: Column, percents: dict, measure: Column) -> Callable[[DataFrame], DataFrame]:
-    def query(rows: DataFrame) -> DataFrame:
-        found = exact_percentiles(rows.select(BATCH, value.alias("value")), [BATCH], "value", percents)
-        return found.select(BATCH, measure.alias(MEASURED))
-
-    return query
+    return BatchRule(F.stddev_samp(args.column(T.NumericType)), args.bounds().judge)
 
 
 def _median(args: LongArguments) -> Rule:
-    query = _on_percentiles(args.column(T.NumericType), _MIDDLE_PERCENTS, F.expr("lower / 2 + upper / 2"))
-    return QueryRule(query, _bounded(args.bounds()))
+    query = on_percentiles(args.column(T.NumericType), _MIDDLE_PERCENTS, F.expr("lower / 2 + upper / 2"))
+    return QueryRule(query, args.bounds().judge)
 
 
 def _quantiles(args: LongArguments) -> Rule:
@@ -187,7 +163,7 @@ def _quantiles(args: LongArguments) -> Rule:
         name = f"quantile_{len(percents)}"
         percents[name] = 100 * Decimal(quantile)
         within &= Arguments({"min": low, "max": high}, args.table).bounds().contain(F.col(name))
-    return QueryRule(_on_percentiles(args.column(T.NumericType), percents, within), Outcome)
+    return QueryRule(on_percentiles(args.column(T.NumericType), percents, within), Outcome)
 
 
 def _on_frequencies(args: LongArguments, measure: Column, judge: Callable[[Column], Outcome]) -> Rule:
@@ -202,12 +178,12 @@ def _on_frequencies(args: LongArguments, measure: Column, judge: Callable[[Colum
 
 
 def _distinct_count(args: LongArguments) -> Rule:
-    judge = _bounded(args.bounds())
+    judge = args.bounds().judge
     return _on_frequencies(args, F.count("*"), lambda distinct: judge(or_zero(distinct)))
 
 
 def _distinct_share(args: LongArguments) -> Rule:
-    return _on_frequencies(args, F.count("*") / F.sum("count"), _bounded(args.bounds()))
+    return _on_frequencies(args, F.count("*") / F.sum("count"), args.bounds().judge)
 
 
 def _distinct_values(args: LongArguments, only_listed: bool, all_listed: bool) -> Rule:
@@ -255,7 +231,7 @@ def _divergence(args: LongArguments) -> Rule:
     terms = F.zip_with(F.array(*counts), log_shares, term)
     divergence = F.aggregate(terms, F.lit(0.0), lambda total, part: total + part)
     limit = Bounds(None, F.lit(args.required("threshold", NUMBER)))
-    return BatchRule(F.when(F.count(value) > 0, divergence), _bounded(limit))
+    return BatchRule(F.when(F.count(value) > 0, divergence), limit.judge)
 
 
 def _has_type(args: LongArguments) -> Rule:
@@ -274,7 +250,7 @@ def _column_set(args: LongArguments) -> Rule:
 
 
 def _column_count(args: Arguments) -> Rule:
-    count, judge = F.lit(len(args.table.columns)), _bounded(args.bounds())
+    count, judge = F.lit(len(args.table.columns)), args.bounds().judge
     return BatchRule(F.max(count), lambda _: judge(count))
 
 
@@ -296,7 +272,7 @@ _BUILDERS = {
     "expect_column_values_to_not_match_regex_list": _matches_none,
     "expect_column_value_lengths_to_be_between": basic.length_between,
     "expect_column_value_lengths_to_equal": partial(_equal_to, basic.length_between),
-    "expect_rows_to_satisfy": _satisfies,
+    "expect_rows_to_satisfy": satisfies,
     "expect_column_pair_values_to_be_equal": _pair_equal,
     "expect_column_pair_values_A_to_be_greater_than_B": _pair_greater,
     "expect_column_pair_values_to_be_in_set": _pair_in_set,

@@ -39,12 +39,22 @@ class Audit:
     """The audit of each run's batch, which is the rows with its ``run_id``.
 
     The rows are measured once, for all runs together, into one row per run; every view below is a
-    projection of that.
+    projection of that. With ``gate_only``, a batch that the shared scan already blocks is spared the
+    shuffles of suites that no longer count, so ``results`` and ``summaries`` are not available.
     """
 
-    def __init__(self, rows: DataFrame, runs: DataFrame, suites: Suites, vocabulary: Vocabulary = VOCABULARY):
+    def __init__(
+        self,
+        rows: DataFrame,
+        runs: DataFrame,
+        suites: Suites,
+        vocabulary: Vocabulary = VOCABULARY,
+        gate_only: bool = False,
+    ):
         batches = runs.selectExpr("*", "run_id AS batch", "array(critical_suite, warning_suite) AS suites")
-        self._measured = run_suites(rows, F.col("run_id"), batches, suites, vocabulary, null_key_counts())
+        wanted = _suites_that_count() if gate_only else None
+        self._measured = run_suites(rows, F.col("run_id"), batches, suites, vocabulary, null_key_counts(), wanted)
+        self._gate_only = gate_only
 
     def results(self) -> DataFrame:
         """One row per run with rows, suite role and check, regardless of the gate."""
@@ -107,6 +117,8 @@ class Audit:
         )
 
     def _by_role(self) -> DataFrame:
+        if self._gate_only:
+            raise ValueError("this audit has run only the checks that count for the gate")
         roles = "stack(2, 'critical', critical_suite, 'warning', warning_suite) AS (suite_role, suite_name)"
         return self._measured.selectExpr("*", roles)
 
@@ -114,7 +126,13 @@ class Audit:
 def passed_audits(rows: DataFrame, runs: DataFrame, suites: Suites) -> DataFrame:
     """Just each run's ``audit_passed``. This is cheaper than an ``Audit``: no warning suite is run."""
     without_warnings = runs.withColumn("warning_suite", F.lit(None).cast("string"))
-    return Audit(rows, without_warnings, suites).decisions.select("run_id", "audit_passed")
+    return Audit(rows, without_warnings, suites, gate_only=True).decisions.select("run_id", "audit_passed")
+
+
+def _suites_that_count() -> Column:
+    reaches_critical = F.isnull(null_key_block())
+    reaches_warning = reaches_critical & _summary("critical_suite")["success"]
+    return F.array(F.when(reaches_critical, F.col("critical_suite")), F.when(reaches_warning, F.col("warning_suite")))
 
 
 def _summary(suite_name: str) -> Column:

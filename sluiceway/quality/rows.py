@@ -1,4 +1,7 @@
-"""Row checks applied to single rows: which rows fail, and how good each row is. Neither shuffles."""
+"""Row checks applied to single rows: which rows fail, and how good each row is. Neither shuffles.
+
+Unless a wider vocabulary is passed, only the five basic row checks count; all other types are skipped.
+"""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -8,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.models import MIN_QUALITY
-from sluiceway.quality.evaluate import VOCABULARY, compile_checks
+from sluiceway.quality.basic_checks import ROW_CHECKS
+from sluiceway.quality.evaluate import compile_checks
 from sluiceway.quality.gate import ROLES
 from sluiceway.quality.rules import RowRule, Vocabulary
 from sluiceway.quality.suites import Check, Suites
@@ -16,13 +20,15 @@ from sluiceway.runtime import collect_configuration
 from sluiceway.schemas import LONG
 
 
-def failing_rows(
-    rows: DataFrame, runs: DataFrame, suites: Suites, vocabulary: Vocabulary = VOCABULARY
-) -> DataFrame:
-    """The rows that fail a row check of their run's suites, whole.
+def failing_rows(rows: DataFrame, runs: DataFrame, suites: Suites, vocabulary: Vocabulary = ROW_CHECKS) -> DataFrame:
+    """The rows that fail a row check of their run's suites, whole and ``with_failed_checks``."""
+    return with_failed_checks(rows, runs, suites, vocabulary).where("critical_checks != '' OR warning_checks != ''")
 
-    ``critical_checks`` and ``warning_checks`` list the places of the failed checks, such as ``0,3``.
-    """
+
+def with_failed_checks(
+    rows: DataFrame, runs: DataFrame, suites: Suites, vocabulary: Vocabulary = ROW_CHECKS
+) -> DataFrame:
+    """Add ``critical_checks`` and ``warning_checks``: the places of the row checks failed, such as ``0,3``."""
     runs_of = defaultdict(list)
     for run in collect_configuration(runs, "runs"):
         for role in ROLES:
@@ -34,15 +40,14 @@ def failing_rows(
         places = F.concat_ws(",", *[F.when(fails, str(index)) for index, fails in tests.items()])
         lists[role].append(F.when(F.col("run_id").isin(run_ids), places))
 
-    marked = rows.withColumns({f"{role}_checks": F.coalesce(*lists[role], F.lit("")) for role in ROLES})
-    return marked.where("critical_checks != '' OR warning_checks != ''")
+    return rows.withColumns({f"{role}_checks": F.coalesce(*lists[role], F.lit("")) for role in ROLES})
 
 
 def score_rows(
     rows: DataFrame,
     checks: Sequence[Check],
     threshold: float = MIN_QUALITY,
-    vocabulary: Vocabulary = VOCABULARY,
+    vocabulary: Vocabulary = ROW_CHECKS,
 ) -> DataFrame:
     """Add ``failed_checks``, the share of row checks passed as ``data_quality_score``, and
     ``meets_threshold``. Without row checks every row scores 1.
@@ -60,7 +65,7 @@ def score_rows(
 
 
 def _row_tests(checks: Sequence[Check], rows: DataFrame, vocabulary: Vocabulary) -> dict[int, Column]:
-    rules = compile_checks(checks, rows, vocabulary)
+    rules = compile_checks([check for check in checks if check.type in vocabulary], rows, vocabulary)
     return {check.index: rule.fails for check, rule in rules.items() if isinstance(rule, RowRule)}
 
 

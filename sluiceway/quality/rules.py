@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.functions.numbers import or_zero
+from sluiceway.functions.patterns import has_match
 from sluiceway.functions.times import wall_clock
 
 BATCH = "_batch"
@@ -79,11 +80,13 @@ class QueryRule:
     """A test that needs its own query.
 
     ``query`` maps rows with a ``BATCH`` column to at most one (``BATCH``, ``MEASURED``) row per
-    batch. ``judge`` gets that value, or null where there is no row.
+    batch. ``judge`` gets that value, or null where there is no row. Rules that name the same thing
+    in ``measures`` share one query.
     """
 
     query: Callable[[DataFrame], DataFrame]
     judge: Callable[[Column], Outcome]
+    measures: str | None = None
 
 
 @dataclass(frozen=True)
@@ -118,6 +121,10 @@ class Bounds:
         """Whether the value is present and outside the range."""
         return F.isnotnull(value) & ~self.contain(value)
 
+    def judge(self, observed: Column) -> Outcome:
+        """The outcome of a check that wants one statistic within the range."""
+        return Outcome(self.contain(observed), observed=observed)
+
     def times(self, factor: Column) -> "Bounds":
         """The range scaled by a positive factor, to test a quotient without dividing."""
         low, high = (None if end is None else end * factor for end in (self.low, self.high))
@@ -171,12 +178,22 @@ class Arguments:
         literals = (literal_for(entry, self.column_type()) for entry in self.values())
         return value.isin([literal for literal in literals if literal is not None])
 
-    def pattern(self, regex: str | None = None) -> str:
-        """A valid pattern, by default the ``regex`` kwarg, in which only a line feed ends a line."""
-        pattern = "(?d)" + (self.required("regex", str) if regex is None else regex)
+    def finds(self, regex: str) -> Column:
+        """Whether a valid pattern, in which only a line feed ends a line, is found in the check's text column."""
+        found = has_match(self.column(T.StringType), regex)
         # A bad pattern raises here, for this check alone, rather than inside the shared scan.
-        self.table.sparkSession.sql("SELECT text RLIKE ? FROM VALUES ('') AS probe(text)", [pattern]).collect()
-        return pattern
+        self.table.sparkSession.sql("SELECT text RLIKE ? FROM VALUES ('') AS probe(text)", [regex]).collect()
+        return found
+
+    def mostly(self) -> Decimal | int | None:
+        """The share of rows that must be fine, if not all."""
+        return None if self.kwargs.get("mostly") is None else self.share("mostly")
+
+    def share(self, name: str) -> Decimal | int:
+        """A kwarg that must be a number from 0 to 1."""
+        if isinstance(value := self.required(name, NUMBER), bool) or not 0 <= value <= 1:
+            raise BrokenCheck(f"{name} must be from 0 to 1")
+        return value
 
     def bound(self, name: str, data_type: T.DataType) -> Column | None:
         """An optional kwarg as a literal that compares with ``data_type``."""

@@ -8,8 +8,10 @@ INPUT_SCHEMAS = {
     "load_runs": schemas.RUNS,
     "api_responses": schemas.RESPONSES,
     "staged_transactions": schemas.STAGED,
+    "staged_checkouts": schemas.STAGED,
     "prod_transactions": schemas.PUBLISHED,
     "check_suites": schemas.SUITES,
+    "extended_suites": schemas.SUITES,
     "masking_rules": schemas.MASKING_RULES,
     "validation_log": schemas.VALIDATION_LOG,
     "freshness_log": schemas.FRESHNESS_LOG,

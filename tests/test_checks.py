@@ -1,5 +1,6 @@
 import json
 import math
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from sluiceway import schemas
 from sluiceway.quality.evaluate import VOCABULARY, check_table
 from sluiceway.quality.expectations import EXPECTATIONS
+from sluiceway.quality.extended_checks import EXTENDED_CHECKS
 from sluiceway.quality.gate import Audit
-from sluiceway.quality.rows import score_rows
-from sluiceway.quality.rules import RowRule
+from sluiceway.quality.rows import failing_rows, score_rows
+from sluiceway.quality.rules import BATCH, RowRule
 from sluiceway.quality.suites import load_suites, parse_suite
 from tests.odd_tables import suite_text
 from tests.support import NOON, assert_rows, frame, run_rows, staged_rows
@@ -215,3 +217,72 @@ def test_seven_of_ten_checks_meet_the_threshold_exactly(rows):
     checks = suite(*[("between", AMOUNT | {"max": limit}) for limit in range(1, 11)])
     scores = score_rows(rows, checks).select("failed_checks", "data_quality_score", "meets_threshold")
     assert_rows(scores, [(1, 0.9, True), (2, 0.8, True), (3, 0.7, True), (9, 0.1, False), (0, 1.0, True)])
+
+
+def test_quarantine_and_scores_skip_all_but_the_basic_row_checks(spark, rows):
+    checks = suite(
+        ("expect_column_values_to_not_be_null", AMOUNT | {"mostly": 0.5}),
+        ("expect_rows_to_satisfy", {"condition": "1 / (user_id - 8) > 0"}),
+        ("between", USER | {"max": 8}),
+    )
+    failing = failing_rows(rows, run_rows(spark, 1), {"critical": checks})
+    assert_rows(failing.select("src_seq", "critical_checks"), [(5, "2")])
+    assert_rows(score_rows(rows, checks).select("data_quality_score"), [(1.0,)] * 4 + [(0.0,)])
+
+
+def test_a_repeated_group_is_matched_in_text_of_any_length(spark):
+    texts = ["ab " * 3_000, "ab " * 300_000 + "\n", "ab " * 3_000 + "!", "ab", "!", "", None]
+    rows = staged_rows(spark, *[{"currency": text} for text in texts])
+    found = run(rows, *[("matches", CURRENCY | {"regex": regex}) for regex in ("^([a-z]| )+$", "^(?!x)([a-z]| )+$")])
+    assert [(row.unexpected_count, row.is_error) for row in found] == [(3, False)] * 2
+
+
+def test_the_gate_shuffles_once_per_column_and_only_for_suites_that_count(spark, as_if_large):
+    queried = []
+
+    def watched_unique(args):
+        def query(rows):
+            queried.append(sorted({row[BATCH] for row in rows.collect()}))
+            return rule.query(rows)
+
+        rule = VOCABULARY["unique"](args)
+        return replace(rule, query=query)
+
+    suites = {
+        "critical": parse_suite("critical", suite_text(("not_null", AMOUNT), ("unique", {"column": "src_seq"}))),
+        "warning": parse_suite("warning", suite_text(("unique", {"column": "src_seq"}), ("unique", USER))),
+    }
+    staged = staged_rows(spark, {}, {}, {"run_id": 2, "user_id": None}, {"run_id": 3, "amount": None})
+    runs = run_rows(spark, 1, 2, 3)
+    gate = Audit(staged, runs, suites, {**VOCABULARY, "unique": watched_unique}, gate_only=True)
+    assert queried == [[1, 3], [1]]
+    assert_rows(gate.log_rows(), Audit(staged, runs, suites).log_rows())
+
+
+def test_the_extended_checks(rows):
+    times = {"column_a": "ingested_at", "column_b": "transaction_date"}
+    pairs = {"column_a": "status", "column_b": "currency", "pairs": [["COMPLETED", "USD"]]}
+    cases = [
+        ("not_null", AMOUNT | {"mostly": 0.8}, (True, 1)),
+        ("not_null", AMOUNT | {"mostly": 95}, BROKEN),
+        ("unique", USER | {"mostly": 0.4}, (True, 3)),
+        ("unique", USER | {"mostly": 0.41}, (False, 3)),
+        ("pair_greater", times, (False, 4)),
+        ("pair_greater", times | {"or_equal": True, "mostly": 0.8}, (True, 1)),
+        ("pair_greater", times | {"column_b": "amount"}, BROKEN),
+        ("pair_in_set", pairs, (False, 2)),
+        ("pair_in_set", pairs | {"pairs": []}, (False, 5)),
+        ("pair_in_set", pairs | {"pairs": [["USD"]]}, BROKEN),
+        ("compound_unique", {"columns": ["user_id", "currency"]}, (False, 2)),
+        ("compound_unique", {"columns": []}, BROKEN),
+        ("satisfies", {"condition": "amount < 3 OR user_id = 8"}, (False, 1)),
+        ("satisfies", {"condition": "(amount > 0 AND"}, BROKEN),
+        ("satisfies", {"condition": "amount"}, BROKEN),
+        ("quantile_between", AMOUNT | {"quantile": 0.5, "min": 2.2, "max": 2.2}, (True, 0)),
+        ("quantile_between", AMOUNT | {"quantile": 50}, BROKEN),
+        ("share_distance", CURRENCY | {"shares": {"USD": 0.7, "PEN": 0.3}, "min": 0.3, "max": 0.3}, (True, 0)),
+        ("share_distance", CURRENCY | {"shares": {"USD": 1}, "max": 0.24}, (False, 0)),
+        ("share_distance", CURRENCY | {"shares": {"USD": 0.5}}, BROKEN),
+    ]
+    found = run(rows, *[case[:2] for case in cases], vocabulary=EXTENDED_CHECKS)
+    assert [(row.success, row.unexpected_count) for row in found] == [case[2] for case in cases]
