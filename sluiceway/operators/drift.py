@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import or_zero
 from sluiceway.operators.keyed import join_null_safe
 from sluiceway.operators.ordered import OrderedRows
-from sluiceway.runtime import collect_configuration, literal_frame, materialize, side_by_side
-from sluiceway.schemas import LONG, columns
+from sluiceway.operators.skew import lookup
+from sluiceway.runtime import materialize, side_by_side
 
 
 def distribution_drift(batches: DataFrame, baseline: DataFrame, labels: Sequence[str], number: str) -> DataFrame:
@@ -30,9 +30,8 @@ def distribution_drift(batches: DataFrame, baseline: DataFrame, labels: Sequence
         partial(materialize, both.groupBy("run_id", *labels).count()),
         partial(materialize, both.groupBy("run_id", number).count()),
     )
-    rows_of = dict(collect_configuration(label_counts.groupBy("run_id").sum("count"), "runs"))
-    baseline_rows = rows_of.pop(None, 0)
-    sizes = F.broadcast(literal_frame(batches.sparkSession, rows_of.items(), columns(run_id=LONG, batch_rows=LONG)))
+    (baseline_rows,) = label_counts.where("run_id IS NULL").agg(or_zero(F.sum("count"))).first()
+    sizes = materialize(label_counts.groupBy("run_id").agg(F.sum("count").alias("batch_rows")))
 
     def lead(in_batch: Column, in_baseline: Column) -> Column:
         return in_batch / F.col("batch_rows") - F.try_divide(in_baseline, F.lit(baseline_rows))
@@ -41,8 +40,7 @@ def distribution_drift(batches: DataFrame, baseline: DataFrame, labels: Sequence
     excess = lead(F.col("in_batch"), or_zero("in_baseline"))
     variation = F.sum((excess + F.abs(excess)) / 2)
     label_distances = (
-        _paired_labels(label_counts, labels)
-        .join(sizes, "run_id")
+        lookup(_paired_labels(label_counts, labels), sizes, ["run_id"], "inner", ["value"], label_counts)
         .groupBy("run_id", "column_name", "batch_rows")
         .agg(F.when(variation > 1, 1.0).otherwise(variation).alias("distance"))
     )
@@ -51,8 +49,7 @@ def distribution_drift(batches: DataFrame, baseline: DataFrame, labels: Sequence
     at_step = lead(F.col("batch_so_far"), F.col("baseline_so_far"))
     before_step = lead(F.expr("batch_so_far - in_batch"), F.expr("baseline_so_far - in_baseline"))
     number_distances = (
-        _paired_steps(number_counts, number)
-        .join(sizes, "run_id")
+        lookup(_paired_steps(number_counts, number), sizes, ["run_id"], "inner", [number], number_counts)
         .groupBy("run_id", F.lit(number).alias("column_name"), "batch_rows")
         .agg(F.max(F.greatest(F.abs(at_step), F.abs(before_step))).alias("distance"))
     )

@@ -80,7 +80,7 @@ class Masker:
                 raise MaskingError("hashing needs a salt")
             return hash_mask(value, self.salt)
         if rule.method == "truncate" and data_type in (TIME, DAY):
-            unit = rule.options.get("unit") if isinstance(rule.options, Mapping) else rule.options
+            unit = rule.options.get("unit") if isinstance(rule.options, Mapping) else None
             if unit is not None and unit not in DATE_UNITS:
                 raise MaskingError(f"unknown unit {unit!r}")
             return date_mask(value, unit or "day").cast(data_type)
