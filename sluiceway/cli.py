@@ -9,20 +9,35 @@ import argparse
 import inspect
 import logging
 import os
-import uuid
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway import schemas
-from sluiceway.jobs.daily import daily_load
+from sluiceway.functions.times import utc_now
+from sluiceway.jobs.execution import INGEST_FAILED, PASSED, Run, execute_run
 from sluiceway.jobs.maintenance import compact_by_month
+from sluiceway.jobs.monitor import watch_freshness
 from sluiceway.jobs.publish import backfill
-from sluiceway.jobs.warehouse import Warehouse
+from sluiceway.jobs.warehouse import DatabaseWarehouse, Warehouse
+from sluiceway.operators.freshness import Schedule
 from sluiceway.operators.masking import Masker, parse_rules
 from sluiceway.operators.publish import KEY
-from sluiceway.plans import audit, ingest, learning, lineage, masking, models, monitoring, profiles, publish, streams
+from sluiceway.plans import (
+    audit,
+    ingest,
+    learning,
+    lineage,
+    masking,
+    models,
+    monitoring,
+    operations,
+    profiles,
+    publish,
+    streams,
+)
 from sluiceway.plans.common import audit_inputs, warehouse_with_production
 from sluiceway.quality.suites import load_suites
 from sluiceway.runtime import literal_frame, scratch_scope
@@ -32,14 +47,16 @@ from sluiceway.sources.http import ApiClient
 from sluiceway.sources.inputs import read_json_files
 from sluiceway.sources.jdbc import Database, JdbcTable
 
+_PLAN_MODULES = (ingest, audit, masking, publish, operations, models, profiles, monitoring, lineage, streams, learning)
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan
-    for module in (ingest, audit, masking, publish, models, profiles, monitoring, lineage, streams, learning)
+    for module in _PLAN_MODULES
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }
 
 EXIT_BLOCKED = 3
+EXIT_INGEST_FAILED = 4
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -56,19 +73,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Fetch today's pages from the API and run the daily load on them. Exits with 3 if the audit blocks."""
-    masker = _masker(spark, args)
-    table = args.production_table and JdbcTable(spark, _database(), args.production_table, schemas.PRODUCTION, KEY)
-    warehouse = Warehouse(spark, args.target, table)
+    """Fetch today's pages and load them. Exits with 3 if the audit blocks, and with 4 if the ingest fails."""
+    masker, warehouse = _masker(spark, args), _warehouse(spark, args)
     suites = load_suites(read_json_files(spark, args.suites).toDF("suite_name", "body"))
-
     feeds = literal_frame(spark, [(args.run_id, number, url) for number, url in enumerate(args.feed, 1)], FEEDS)
-    responses = FeedScanner(ApiClient(_secret("API_KEY")), warehouse.responses, args.connections).scan(feeds)
-    run = (args.run_id, uuid.uuid4().hex[:8], _utc_now(), args.critical_suite, args.warning_suite)
-    report = daily_load(responses, literal_frame(spark, [run], schemas.RUNS), suites, warehouse, masker).first()
-    for name, value in report.asDict().items():
+    scanner = FeedScanner(ApiClient(_secret("API_KEY")), warehouse.responses, args.connections)
+
+    run = Run(args.run_id, args.critical_suite, args.warning_suite)
+    report = execute_run(run, partial(scanner.scan, feeds, afresh=not args.resume), suites, warehouse, masker)
+    for name, value in report._asdict().items():
         print(f"{name}: {value}")
-    return EXIT_BLOCKED if report.blocked_by else 0
+    return {PASSED: 0, INGEST_FAILED: EXIT_INGEST_FAILED}.get(report.outcome, EXIT_BLOCKED)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rate and log how fresh the warehouse's staging is. Schedule it apart from the load."""
+    warehouse, now = _warehouse(spark, args), args.now or utc_now()
+    print(watch_freshness(warehouse.staged(), Schedule(now, now), warehouse).first().status)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,12 +106,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a plan on a source folder."""
     plan = PLANS[args.plan]
-    given = {name: value for name in ("target", "now", "since") if (value := getattr(args, name))}
+    given = {name: value for name in ("target", "now", "since", "run_id") if (value := getattr(args, name))}
     taken = inspect.signature(plan).parameters
     if unknown := given.keys() - taken.keys():
-        raise SystemExit(f"{args.plan} takes no --{unknown.pop()}")
+        raise SystemExit(f"{args.plan} takes no --{unknown.pop().replace('_', '-')}")
     if "now" in taken:
-        given.setdefault("now", _utc_now())
+        given.setdefault("now", utc_now())
     if "salt" in taken:
         given["salt"] = _secret("SALT")
     if "database" in taken and "SLUICEWAY_JDBC_URL" in os.environ:
@@ -114,7 +135,12 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--target", required=function is not _run, help="the warehouse folder")
         return added
 
-    load, fill, run, _ = map(command, (_load, _backfill, _run, _compact))
+    load, watch, fill, run, _ = map(command, (_load, _watch, _backfill, _run, _compact))
+    for operates in (load, watch):
+        operates.add_argument("--production-table", help="the database table that is production")
+        operates.add_argument("--in-database", action="store_true", help="staging and the logs are in the database too")
+    for has_clock in (watch, run):
+        has_clock.add_argument("--now", type=datetime.fromisoformat, help="the job's clock; by default the time in UTC")
     for reads_tables in (fill, run):
         reads_tables.add_argument("--source", required=True, help="the folder of input tables")
     for publishes in (load, fill):
@@ -124,18 +150,25 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--suites", required=True, help="a folder of suite files, NAME.json")
     load.add_argument("--critical-suite", default="transactions_critical_suite")
     load.add_argument("--warning-suite", default="transactions_warning_suite")
-    load.add_argument("--run-id", type=int, default=f"{_utc_now():%Y%m%d}", help="by default today's date")
+    load.add_argument("--run-id", type=int, default=f"{utc_now():%Y%m%d}", help="by default today's date")
     load.add_argument("--connections", type=int, default=8, help="the most API calls at once")
-    load.add_argument("--production-table", help="publish into this database table instead of the warehouse folder")
+    load.add_argument("--resume", action="store_true", help="keep the pages that this run has fetched before")
 
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
-    run.add_argument("--now", type=datetime.fromisoformat, help="the job's clock; by default the time in UTC")
+    run.add_argument("--run-id", type=int, help="the run to withdraw")
     run.add_argument("--since", type=datetime.fromisoformat, help="where history ends and new rows begin")
     run.add_argument("--output", help="a new folder for the whole result as Parquet")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show when there is no --output")
     return parser
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    if args.in_database:
+        return DatabaseWarehouse(spark, args.target, _database(), args.production_table or "prod_transactions")
+    table = args.production_table and JdbcTable(spark, _database(), args.production_table, schemas.PUBLISHED, KEY)
+    return Warehouse(spark, args.target, table)
+
+
 def _masker(spark: SparkSession, args: argparse.Namespace) -> Masker:
     if not args.masking_rules:
         return Masker(_secret("SALT"))
@@ -150,7 +183,3 @@ def _secret(name: str) -> str:
     if not (value := os.environ.get(f"SLUICEWAY_{name}")):
         raise SystemExit(f"set the environment variable SLUICEWAY_{name}")
     return value
-
-
-def _utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)

@@ -4,7 +4,7 @@
 into a daylight-saving gap. Nothing here does.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ from sluiceway.schemas import DAY, TIME
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def utc_now() -> datetime:
+    """The time in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def wall_clock(moment: datetime) -> Column:
     """A time without a zone, as a literal."""
     return F.lit(moment.isoformat(sep=" ")).cast(TIME)

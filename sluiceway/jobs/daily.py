@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import money_sum, or_zero
@@ -25,10 +25,15 @@ def daily_load(
     """Stage, audit, publish and model every listed run that has responses; one report row per run.
 
     A blocked run changes nothing in production and doesn't hold up later runs. Freshness and lineage
-    are recorded even if a later phase raises. Every phase can be repeated, so after a stop simply
-    call this again.
+    are recorded even if a phase raises; if the ingest does, for all listed runs. Every phase can be
+    repeated, so after a stop simply call this again.
     """
-    loaded = ingest_responses(responses.join(broadcast_runs(runs), "run_id", "left_semi"), warehouse)
+    try:
+        loaded = ingest_responses(responses.join(broadcast_runs(runs), "run_id", "left_semi"), warehouse)
+    except Exception:
+        monitor_freshness(warehouse.staged(), runs, warehouse)
+        record_lineage(runs, warehouse)
+        raise
     runs = checkpoint(runs.join(loaded.metrics, "run_id"))
 
     def audit_publish_and_model() -> DataFrame:
@@ -56,12 +61,11 @@ def production_growth(production: DataFrame, runs: DataFrame) -> DataFrame:
 
     Rows without a run were there before all runs.
     """
-    added = production.groupBy("run_id").agg(F.count("*").alias("rows"), money_sum("amount").alias("amount"))
-    first_run = F.when(F.count("run_id") == F.count("*"), F.min("run_id")).alias("run_id")
-    new_users = production.groupBy("user_id").agg(first_run).groupBy("run_id").agg(F.count("*").alias("users"))
-    changes = runs.select("run_id")
-    for part in (added, new_users):
-        changes = changes.unionByName(part, allowMissingColumns=True)
+    # A user has one row per run here, however many they have in production.
+    added = production.groupBy("user_id", "run_id").agg(F.count("*").alias("rows"), money_sum("amount").alias("amount"))
+    is_first_run = F.row_number().over(Window.partitionBy("user_id").orderBy("run_id")) == 1
+    added = added.withColumn("users", is_first_run.cast("long"))
+    changes = runs.select("run_id").unionByName(added, allowMissingColumns=True)
     per_run = changes.groupBy("run_id").agg(
         or_zero(F.sum("rows")).alias("records_published"),
         money_sum("amount").alias("published_amount"),

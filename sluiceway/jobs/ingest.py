@@ -1,7 +1,6 @@
 """The write phase: load staging. A failed page or a bad record is reported and never fails the load."""
 
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from sluiceway.functions.times import wall_clock
 from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.operators import pages, records
-from sluiceway.runtime import collect_run_ids, materialize, scratch_scope, side_by_side
+from sluiceway.runtime import is_small, materialize, scratch_scope
 from sluiceway.sources.jdbc import JdbcTable
 from sluiceway.sources.tables import Table
 
@@ -26,22 +25,22 @@ class Ingested(NamedTuple):
 def ingest_responses(responses: DataFrame, warehouse: Warehouse) -> Ingested:
     """Stage the records of every run in ``responses``, replacing any earlier load of those runs.
 
-    Each body is parsed once, where it is read; only typed columns go on from there.
+    Each body is parsed once, where it is read; only typed columns go on from there. The responses that
+    don't count are few, so leaving them out needs no shuffle of the records.
     """
     with scratch_scope(warehouse.spark):
         judged = materialize(records.judge_responses(responses))
-        steps, run_ids = side_by_side(
-            warehouse.spark, lambda: materialize(pages.counted_steps(judged)), lambda: collect_run_ids(judged)
+        steps = materialize(pages.counted_steps(judged))
+        with_records = judged.where("record_index = 0").select("response_id")
+        passed_over = with_records.join(steps.where("is_loaded"), "response_id", "left_anti")
+        loaded = judged.join(passed_over if is_small(passed_over) else materialize(passed_over), "response_id", "anti")
+        written = warehouse.loads.put(
+            staged=records.accepted(loaded).withColumnRenamed("fetched_at", "ingested_at"),
+            rejected_records=records.rejected(loaded).hint("rebalance"),
+            failed_pages=pages.failed_ranges(steps),
+            metrics=pages.load_metrics(steps),
         )
-        loaded = judged.join(steps.where("is_loaded").select("response_id"), "response_id", "left_semi")
-        outputs = [
-            (warehouse.staging, records.accepted(loaded).withColumnRenamed("fetched_at", "ingested_at")),
-            (warehouse.rejected_records, records.rejected(loaded).hint("rebalance", "run_id")),
-            (warehouse.failed_pages, pages.failed_ranges(steps)),
-            (warehouse.ingest_metrics, pages.load_metrics(steps)),
-        ]
-        writes = [partial(table.put_all, rows, run_ids) for table, rows in outputs]
-        return Ingested(*side_by_side(warehouse.spark, *writes))
+        return Ingested(**written)
 
 
 def replace_staging(batch: DataFrame, staging: Table | JdbcTable, now: datetime) -> DataFrame:

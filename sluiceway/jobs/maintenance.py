@@ -1,4 +1,4 @@
-"""Jobs that rewrite production. Readers keep the old table until the new one is complete."""
+"""Jobs that change stored rows of production. Readers keep the old table until the change is complete."""
 
 from datetime import datetime
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import money_sum
 from sluiceway.functions.times import month_of, wall_clock
+from sluiceway.jobs.publish import check_id_mask
 from sluiceway.operators.masking import Masker
 from sluiceway.operators.privacy import mask_leaks
-from sluiceway.operators.publish import merge_corrections
+from sluiceway.operators.publish import KEY, corrections, eligible_ids
 from sluiceway.runtime import side_by_side
 from sluiceway.schemas import PRODUCTION
 from sluiceway.sources.tables import Table
@@ -37,16 +38,20 @@ def compact_by_month(production: Table) -> DataFrame:
 
 def repair_masking(production: Table, salt: str) -> DataFrame:
     """Mask what was published unmasked, drop the duplicates this reveals, and read the result back."""
+    check_id_mask(production, Masker(salt))
     return production.replace(mask_leaks(production.read(), salt))
 
 
 def apply_corrections(batch: DataFrame, production: Table, masker: Masker, now: datetime) -> DataFrame:
     """Upsert a batch so that each transaction's latest version wins.
 
-    Returns production as read back, with the ``merge_action`` that this merge took on each row.
+    Only the files that hold the batch's ids are read, and only the changed rows are written. Returns
+    production as read back, with the ``merge_action`` that this merge took on each row.
     """
-    merged = merge_corrections(batch, production.read(), masker, wall_clock(now))
-    return production.replace(merged, notes=["merge_action"])
+    seal = check_id_mask(production, masker)
+    changes = corrections(batch, production.read_near(eligible_ids(batch, masker)), masker, wall_clock(now))
+    actions = production.patch(changes, before_commit=seal).select(KEY, "merge_action")
+    return production.read().join(actions, KEY, "left").fillna({"merge_action": "kept"})
 
 
 def _fingerprint(rows: DataFrame) -> Row:

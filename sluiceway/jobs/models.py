@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from sluiceway import schemas
 from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.operators import models
-from sluiceway.operators.keyed import join_null_safe
+from sluiceway.operators.keyed import join_null_safe, last_per_key
 from sluiceway.operators.skew import lookup
 from sluiceway.runtime import materialize, side_by_side
 from sluiceway.schemas import DAY, LONG, MONEY, TEXT, TIME, TOTAL, columns
 from sluiceway.sources.tables import KeyedTable
 
 _CATEGORY_TOTALS = columns(
-    user_id=LONG, product_category=TEXT, txn_count=LONG, total_amount=TOTAL, first_day=DAY, last_day=DAY
+    user_id=LONG, product_category=TEXT, txn_count=LONG, total_amount=TOTAL, first_day=DAY, last_day=DAY, since=LONG
 )
 _HISTORY_INPUT = columns(transaction_id=TEXT, user_id=LONG, transaction_date=TIME, amount=MONEY)
 
@@ -40,6 +40,7 @@ class IncrementalUsers:
     """The user dimension, kept equal to a full rebuild without reading production again.
 
     Distinct categories can't be added up, so totals per user and category are stored beside it.
+    An increment reads only its users' buckets of those, and never the dimension itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -49,16 +50,15 @@ class IncrementalUsers:
     def merge(self, increment: DataFrame, number: int) -> None:
         """Add newly published rows. Increments have ascending numbers; one seen before is skipped."""
         if number > self._totals.last_revision():
-            added = models.user_category_totals(increment)
-            stored = join_null_safe(self._totals.read(), added, self._totals.keys, "left_semi")
-            merged = models.merge_category_totals(added.unionByName(stored.select(added.columns)))
-            self._totals.upsert(merged, number)
+            added = models.user_category_totals(increment).withColumn("since", F.lit(number).cast(LONG))
+            stored = join_null_safe(self._totals.read_near(increment), added, self._totals.keys, "left_semi")
+            both = added.unionByName(stored.select(added.columns))
+            self._totals.upsert(models.merge_category_totals(both, F.min("since").alias("since")), number)
         if number > self._users.last_revision():
             changed = self._totals.changes(number).select("user_id").distinct()
-            totals = lookup(self._totals.read(), changed, ["user_id"], "left_semi", ["product_category"])
-            known = self._users.read().select("user_id", F.lit("updated").alias("merge_action"))
-            users = models.users_from_totals(totals).join(known, "user_id", "left")
-            self._users.upsert(users.fillna({"merge_action": "inserted"}), number)
+            totals = lookup(self._totals.read_near(changed), changed, ["user_id"], "left_semi", ["product_category"])
+            action = F.when(F.min("since") < number, "updated").otherwise("inserted")
+            self._users.upsert(models.users_from_totals(totals, merge_action=action), number)
 
     def read(self) -> DataFrame:
         """The dimension. ``merge_action`` tells what the latest increment did to each user."""
@@ -66,11 +66,11 @@ class IncrementalUsers:
 
 
 class IncrementalHistory:
-    """The user history, where an increment restates only the users that it has rows for."""
+    """The user history, where an increment restates its users from their earliest new row on."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = columns(_HISTORY_INPUT, schemas.HISTORY_VALUES, merge_action=TEXT)
-        self._history = KeyedTable(spark, path, schema, ["transaction_id"])
+        self._history = KeyedTable(spark, path, schema, ["transaction_id"], clustered_by="user_id")
 
     def merge(self, increment: DataFrame, number: int) -> None:
         """Add newly published rows of any date, and rewrite the older rows that they displace.
@@ -81,19 +81,29 @@ class IncrementalHistory:
         if number <= last:
             return
         values = F.struct(*schemas.HISTORY_VALUES.names)
-        rows = increment.select(*_HISTORY_INPUT.names, F.lit(None).cast(schemas.HISTORY_VALUES).alias("stored"))
+        nothing = F.lit(None).cast(schemas.HISTORY_VALUES)
+        rows = increment.select(_HISTORY_INPUT.names).withColumns({"stored": nothing, "seed": nothing})
         if last >= 0:
-            users = increment.select("user_id").distinct()
-            stored = self._history.read().select(*_HISTORY_INPUT.names, values.alias("stored"))
-            rows = materialize(rows.unionByName(lookup(stored, users, ["user_id"], "left_semi", ["transaction_id"])))
-        action = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != values, "updated")
-        restated = models.with_user_history(rows).withColumn("merge_action", action)
+            rows = materialize(rows.unionByName(self._displaced_by(increment)))
+        action = F.when(F.isnull("stored"), "inserted").when(F.isnull("seed") & (F.col("stored") != values), "updated")
+        restated = models.with_user_history(rows, seed="seed").withColumn("merge_action", action)
         self._history.upsert(restated.where(F.col("merge_action").isNotNull()), number)
 
     def read(self) -> DataFrame:
         """The history. ``merge_action`` tells what the latest increment did to each row."""
         return _with_latest_action(self._history)
 
+    def _displaced_by(self, increment: DataFrame) -> DataFrame:
+        """The ``stored`` rows after each user's earliest new one, and as a ``seed`` the last one before it."""
+        place = F.struct(*models.history_order())
+        earliest = increment.groupBy("user_id").agg(F.min(place).alias("earliest"))
+        touched = lookup(self._history.read_near(increment), earliest, ["user_id"], "inner", ["transaction_id"])
+        touched = touched.withColumn("stored", F.struct(*schemas.HISTORY_VALUES.names))
+        seeds = last_per_key(touched.where(place < F.col("earliest")), ["user_id"], ["user_txn_seq"])
+        later = touched.where(place >= F.col("earliest")).withColumn("seed", F.lit(None).cast(schemas.HISTORY_VALUES))
+        both = later.unionByName(seeds.withColumn("seed", F.col("stored")))
+        return both.select(*_HISTORY_INPUT.names, "stored", "seed")
+
 
 def _with_latest_action(table: KeyedTable) -> DataFrame:
     action = F.when(F.col("changed_in") == table.last_revision(), F.col("merge_action")).otherwise("kept")

@@ -3,9 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sluiceway.jobs.warehouse import Warehouse
-from sluiceway.operators.freshness import FreshnessPolicy, run_freshness
+from sluiceway.operators.freshness import FreshnessPolicy, Schedule, run_freshness, scheduled_freshness
 from sluiceway.operators.lineage import Edge, Node, declared_lineage
 from sluiceway.quality.gate import STAGING_TABLE
 from sluiceway.runtime import checkpoint, collect_configuration
@@ -44,6 +45,21 @@ def monitor_freshness(
     return ratings
 
 
+def watch_freshness(
+    staged: DataFrame, schedule: Schedule, warehouse: Warehouse, policy: FreshnessPolicy = FreshnessPolicy()
+) -> DataFrame:
+    """Rate and log staging on a schedule of its own, so that a load that never ran is noticed too.
+
+    Late data draws one warning per status and never fails the job.
+    """
+    ratings = checkpoint(scheduled_freshness(staged, schedule, STAGING_TABLE, policy))
+    warehouse.freshness_log.append_missing(ratings)
+    late = ratings.where("status != 'FRESH'").groupBy("status").agg(F.count("*"), F.max("checked_at"))
+    for status, checks, latest in late.collect():
+        log.warning("%s is %s at %d checks, last at %s", STAGING_TABLE, status, checks, latest)
+    return ratings
+
+
 def record_lineage(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the load's graph for each run that lacks it, and return the new rows.
 

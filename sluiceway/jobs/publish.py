@@ -1,8 +1,9 @@
 """The audit and publish phases: nothing reaches production without a passed audit."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.times import wall_clock
 from sluiceway.jobs.warehouse import Warehouse
-from sluiceway.operators.masking import Masker
+from sluiceway.operators.masking import Masker, MaskingError
 from sluiceway.operators.publish import new_rows, publish_counts, publish_metrics, refusal
 from sluiceway.quality.evaluate import VOCABULARY
 from sluiceway.quality.gate import Audit
 from sluiceway.quality.rules import Vocabulary
 from sluiceway.quality.suites import Suites
 from sluiceway.runtime import collect_configuration, collect_run_ids, literal_frame
-from sluiceway.schemas import FLAG
+from sluiceway.schemas import FLAG, RUNS, part_of
 from sluiceway.sources.jdbc import JdbcTable
 from sluiceway.sources.tables import Table
 
@@ -40,6 +41,18 @@ def audit_runs(
     return audit
 
 
+def check_id_mask(production: Table | JdbcTable, masker: Masker) -> Callable[[], None] | None:
+    """Raise unless production's ids were masked as this masker does it: otherwise all known ids would look new.
+
+    If production doesn't tell yet, this gives the step that makes it tell, to be taken ``before_commit``.
+    """
+    if (seal := production.read_seal()) is None:
+        return partial(production.write_seal, masker.id_fingerprint())
+    if seal != masker.id_fingerprint():
+        raise MaskingError("production's ids were masked with another salt or other rules")
+    return None
+
+
 def publish_batch(
     batch: DataFrame, audit_passed: bool | None, production: Table | JdbcTable, masker: Masker, now: datetime
 ) -> Published:
@@ -49,7 +62,8 @@ def publish_batch(
     exactly the rows that are still missing. A fault in the masking rules is raised before any write.
     """
     if audit_passed:
-        appended = production.append(new_rows(batch, production.read(), masker, wall_clock(now)))
+        rows = new_rows(batch, production.read(), masker, wall_clock(now))
+        appended = production.append(rows, check_id_mask(production, masker))
     else:
         appended = literal_frame(production.spark, [], production.schema)
     reason = refusal(F.lit(audit_passed).cast(FLAG))
@@ -68,22 +82,26 @@ def publish_runs(
     Publishing run after run gives each id to the first passing run that has it. Taking the first row
     by run and source order does the same, with one pass over production instead of one per run.
     """
-    verdicts = audit.decisions.select("run_id", "as_of", "audit_passed", "blocked_by")
-    passed = []
-    for verdict in collect_configuration(verdicts, "runs"):
-        if verdict.audit_passed:
-            passed.append(verdict.run_id)
-        else:
-            log.warning("run %d is blocked by %s", verdict.run_id, verdict.blocked_by)
-
-    clocks = F.broadcast(verdicts.select("run_id", "as_of"))
-    approved = staged.where(F.col("run_id").isin(passed)).join(clocks, "run_id")
+    approved = approved_rows(staged, audit)
     rows = new_rows(approved, production.read(), masker, F.col("as_of"), ["run_id", *source_order])
-    appended = production.append(rows)
-    counts = verdicts.join(publish_counts(staged, appended, ["run_id"]), "run_id", "left")
+    appended = production.append(rows, check_id_mask(production, masker))
+    verdicts = audit.decisions.selectExpr("run_id", "audit_passed", "row_count AS records_staged")
+    counts = verdicts.join(publish_counts(approved, appended, ["run_id"]).drop("records_staged"), "run_id", "left")
     return Published(appended, publish_metrics(counts, refusal(F.col("audit_passed")), ["run_id"]))
 
 
+def approved_rows(staged: DataFrame, audit: Audit) -> DataFrame:
+    """The batches of the runs that passed, each row with its run's ``as_of``."""
+    clocks = {}
+    for run_id, as_of, blocked_by in collect_configuration(audit.decisions["run_id", "as_of", "blocked_by"], "runs"):
+        if blocked_by:
+            log.warning("run %d is blocked by %s", run_id, blocked_by)
+        else:
+            clocks[run_id] = as_of
+    passed = literal_frame(staged.sparkSession, clocks.items(), part_of(RUNS, "run_id", "as_of"))
+    return staged.where(F.col("run_id").isin(list(clocks))).join(F.broadcast(passed), "run_id")
+
+
 def backfill(
     staged: DataFrame, runs: DataFrame, suites: Suites, warehouse: Warehouse, masker: Masker, runs_per_step: int = 31
 ) -> None:

@@ -1,14 +1,22 @@
-"""The tables that the load keeps, all under one folder."""
+"""The tables that the load keeps: all under one folder, or the main ones in a SQL database."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sluiceway import schemas
+from sluiceway.operators.publish import KEY
+from sluiceway.runtime import literal_frame, materialize
 from sluiceway.schemas import LONG, columns
 from sluiceway.sources.folders import Folder
-from sluiceway.sources.jdbc import JdbcTable
-from sluiceway.sources.tables import BatchTable, Table
+from sluiceway.sources.jdbc import Database, JdbcTable
+from sluiceway.sources.tables import RunLoads, Table
 
+LOAD_SCHEMAS = {
+    "staged": schemas.LOADED_RECORDS,
+    "rejected_records": schemas.REJECTED_RECORDS,
+    "failed_pages": schemas.PAGE_RANGES,
+    "metrics": schemas.INGEST_METRICS,
+}
 MODEL_SCHEMAS = {
     "stg_raw_transactions": schemas.STANDARDISED,
     "int_transactions_enriched": schemas.ENRICHED,
@@ -30,12 +38,9 @@ class Warehouse:
         self.root = root.rstrip("/")
 
         self.responses = self.table("landing/api_responses", schemas.RESPONSES)
-        self.staging = self._per_run("audit/raw_transactions", schemas.LOADED_RECORDS)
-        self.rejected_records = self._per_run("audit/rejected_records", schemas.REJECTED_RECORDS)
-        self.failed_pages = self._per_run("audit/failed_pages", schemas.PAGE_RANGES)
-        self.ingest_metrics = self._per_run("audit/ingest_metrics", schemas.INGEST_METRICS)
+        self.loads = RunLoads(spark, self.path("staging"), LOAD_SCHEMAS, listing="metrics")
 
-        self.production = production or self.table("prod/raw_transactions", schemas.PRODUCTION)
+        self.production = production or Table(spark, self.path("prod/raw_transactions"), schemas.PRODUCTION, KEY)
         self.models = {name: self.table(f"models/{name}", schema) for name, schema in MODEL_SCHEMAS.items()}
 
         self.validation_log = self.table("logs/validation", columns(_RUN, schemas.VALIDATION_LOG))
@@ -43,6 +48,18 @@ class Warehouse:
         self.lineage_log = self.table("logs/lineage", columns(_RUN, schemas.LINEAGE_LOG))
         self.finished_runs = self.table("logs/finished_runs", _RUN)
 
+    def staged(self) -> DataFrame:
+        """The rows in staging: here the batch of every run that has been loaded."""
+        return self.loads.read("staged")
+
+    def empty_staging(self, run_id: int) -> None:
+        """Make room for a run's batch."""
+        self.loads.put(metrics=literal_frame(self.spark, [(run_id, 0, 0, 0, 0, 0)], schemas.INGEST_METRICS))
+
+    def stage(self, loaded: DataFrame) -> DataFrame:
+        """A batch that has just been loaded, as staging holds it."""
+        return loaded
+
     def path(self, name: str) -> str:
         """The folder of a table or model in this warehouse."""
         return f"{self.root}/{name}"
@@ -56,5 +73,26 @@ class Warehouse:
         """A further table in this warehouse."""
         return Table(self.spark, self.path(name), schema)
 
-    def _per_run(self, name: str, schema: StructType) -> BatchTable:
-        return BatchTable(self.spark, self.path(name), schema, "run_id")
+
+class DatabaseWarehouse(Warehouse):
+    """Keeps staging, production and the three logs in a SQL database, and the rest under ``root``.
+
+    Staging holds only the current batch. Production needs just its ten published columns, and gains none.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: Database, production_table: str = "prod_transactions"):
+        super().__init__(spark, root, JdbcTable(spark, database, production_table, schemas.PUBLISHED, KEY))
+        self.staging = JdbcTable(spark, database, "staged_transactions", schemas.LOADED_RECORDS, "record_index")
+        self.validation_log = JdbcTable(spark, database, "validation_log", self.validation_log.schema)
+        self.freshness_log = JdbcTable(spark, database, "freshness_log", self.freshness_log.schema)
+        self.lineage_log = JdbcTable(spark, database, "lineage_log", self.lineage_log.schema)
+
+    def staged(self) -> DataFrame:
+        # Each step that read the database itself would fetch the whole batch again.
+        return materialize(self.staging.read())
+
+    def empty_staging(self, run_id: int) -> None:
+        self.staging.clear()
+
+    def stage(self, loaded: DataFrame) -> DataFrame:
+        return materialize(self.staging.replace(loaded))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.runtime import estimated_bytes, materialize
+from sluiceway.runtime import SIZE_UNKNOWN, estimated_bytes, materialize
 from sluiceway.schemas import LONG, columns
 
 WORDS = ("word_0", "word_1", "word_2", "word_3")
@@ -21,7 +21,6 @@ PREFILTER_MIN_BYTES = 2**30
 PREFILTER_MIN_RATIO = 10
 # The filter of this many ids takes about 150 MB.
 PREFILTER_MAX_IDS = 50_000_000
-_SIZE_UNKNOWN = 2**56
 
 FILTER_SCHEMA = columns(block_count=LONG, block=LONG, **dict.fromkeys(WORDS, LONG))
 
@@ -60,7 +59,7 @@ def prefilter(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     This spares a join the shuffle of a huge table. It is done only where it pays, and where counting
     shows that the filter of ``few`` is small enough to broadcast; otherwise ``many`` is returned whole.
     """
-    if not PREFILTER_MIN_BYTES <= estimated_bytes(many) < _SIZE_UNKNOWN:
+    if not PREFILTER_MIN_BYTES <= estimated_bytes(many) < SIZE_UNKNOWN:
         return many
     if few.count() > min(PREFILTER_MAX_IDS, many.count() // PREFILTER_MIN_RATIO):
         return many

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import percent
-from sluiceway.functions.times import day_of, duration, hour_start, hours_between
+from sluiceway.functions.times import day_of, duration, hour_start, hours_between, micros_between, wall_clock
 from sluiceway.operators.ordered import exact_percentiles, stretches
 from sluiceway.runtime import materialize
 
@@ -34,6 +34,15 @@ class FreshnessPolicy:
         )
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """Evenly spaced checks from ``first`` up to and including ``last``."""
+
+    first: datetime
+    last: datetime
+    every: timedelta = timedelta(hours=1)
+
+
 def slice_freshness(
     rows: DataFrame, by: Sequence[Column | str], now: Column, policy: FreshnessPolicy = FreshnessPolicy()
 ) -> DataFrame:
@@ -45,7 +54,34 @@ def run_freshness(
     staged: DataFrame, runs: DataFrame, table_name: str, policy: FreshnessPolicy = FreshnessPolicy()
 ) -> DataFrame:
     """The freshness log's row for each run, judging its batch at its ``as_of``."""
-    latest = runs.join(_last_arrivals(staged, ["run_id"]), "run_id", "left")
+    return _log_rows(runs.join(_last_arrivals(staged, ["run_id"]), "run_id", "left"), table_name, policy)
+
+
+def scheduled_freshness(
+    staged: DataFrame, schedule: Schedule, table_name: str, policy: FreshnessPolicy = FreshnessPolicy()
+) -> DataFrame:
+    """The freshness log's row for each scheduled check, which sees whatever had arrived by then. It has no run.
+
+    The rows shrink to one arrival per check before any shuffle, and each of those is offered to the checks
+    that can still look back to it.
+    """
+    first, step = wall_clock(schedule.first), schedule.every // timedelta(microseconds=1)
+    at, reach = F.col("ingested_at"), policy.lookback // schedule.every
+    seen = staged.where(at.between(first - duration(policy.lookback), wall_clock(schedule.last)))
+    next_check = F.expr(f"(elapsed + pmod(-elapsed, {step})) DIV {step} AS next_check")
+    latest = (
+        _last_arrivals(seen.withColumn("elapsed", micros_between(first, at)), [next_check])
+        .selectExpr(f"explode(sequence(next_check, next_check + {reach})) AS id", "last_arrival")
+        .groupBy("id")
+        .agg(F.max("last_arrival").alias("last_arrival"))
+    )
+    checks = staged.sparkSession.range((schedule.last - schedule.first) // schedule.every + 1).withColumns(
+        {"run_id": F.lit(None).cast("long"), "as_of": first + duration(schedule.every) * F.col("id")}
+    )
+    return _log_rows(checks.join(latest, "id", "left"), table_name, policy)
+
+
+def _log_rows(latest: DataFrame, table_name: str, policy: FreshnessPolicy) -> DataFrame:
     return policy.rate(latest, F.col("as_of")).select(
         "run_id",
         F.lit(table_name).alias("table_name"),

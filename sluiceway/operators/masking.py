@@ -3,6 +3,7 @@
 A rule set is taken whole or not at all, because a rule that is skipped leaks its column.
 """
 
+import hashlib
 import json
 import logging
 from collections.abc import Mapping, Sequence
@@ -74,6 +75,11 @@ class Masker:
             raise MaskingError("the rules leave transaction_id unmasked")
         return masks["transaction_id"]
 
+    def id_fingerprint(self) -> str:
+        """The same for two maskers exactly if they mask ids alike. It tells no more of the salt than a masked id."""
+        methods = [rule.method for rule in self.rules if rule.column == "transaction_id"]
+        return hashlib.sha256(json.dumps([self.salt, methods]).encode()).hexdigest()
+
     def _mask(self, rule: MaskRule, value: Column, data_type: DataType) -> Column:
         if rule.method == "hash" and data_type == TEXT:
             if not self.salt:

@@ -27,18 +27,23 @@ def standardize(production: DataFrame) -> DataFrame:
     )
 
 
-def with_user_history(rows: DataFrame) -> DataFrame:
+def history_order() -> list[Column]:
+    """The order of a user's rows."""
+    return [F.isnull("transaction_date").alias("is_undated"), F.col("transaction_date"), F.col("transaction_id")]
+
+
+def with_user_history(rows: DataFrame, seed: str | None = None) -> DataFrame:
     """Add each row's number, running amount, previous amount and days of pause within its user.
 
     A user's rows are ordered by date, undated ones last, then by id. A shared account with a large
-    part of all rows is spread over many tasks.
+    part of all rows is spread over many tasks. To continue a history, pass the last row that stays
+    as it is, with its stored values in the struct that ``seed`` names; for other rows that is null.
     """
-    order = [F.col("transaction_date").isNull(), "transaction_date", "transaction_id"]
-    day = day_of("transaction_date")
-    history = OrderedRows(rows, ["user_id"], order).add(
-        totals={"user_txn_seq": F.lit(1), "user_running_amount": F.col("amount").cast(TOTAL)},
-        previous={"_before": F.struct("amount", day.alias("day"))},
-    )
+    day = day_of("transaction_date").alias("day")
+    totals = {"user_txn_seq": F.lit(1), "user_running_amount": F.col("amount").cast(TOTAL)}
+    if seed:
+        totals = {name: F.coalesce(f"{seed}.{name}", own) for name, own in totals.items()}
+    history = OrderedRows(rows, ["user_id"], history_order()).add(totals, {"_before": F.struct("amount", day)})
     return history.rows.withColumns(
         {"prev_amount": F.col("_before.amount"), "days_since_prev": F.datediff(day, "_before.day").cast("long")}
     ).drop("_before")
@@ -66,18 +71,19 @@ def user_category_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_category_totals(totals: DataFrame) -> DataFrame:
-    """Combine several rows of ``user_category_totals`` for the same user and category."""
-    return totals.groupBy("user_id", "product_category").agg(*_combined_totals())
+def merge_category_totals(totals: DataFrame, *also: Column) -> DataFrame:
+    """Combine several rows of ``user_category_totals`` for the same user and category, with further aggregates."""
+    return totals.groupBy("user_id", "product_category").agg(*_combined_totals(), *also)
 
 
-def users_from_totals(totals: DataFrame) -> DataFrame:
-    """The user dimension, from one row of totals per user and category."""
+def users_from_totals(totals: DataFrame, **also: Column) -> DataFrame:
+    """The user dimension, from one row of totals per user and category, with further aggregates by name."""
+    further = [value.alias(name) for name, value in also.items()]
     return (
         totals.groupBy("user_id")
-        .agg(*_combined_totals(), F.count("product_category").alias("n_categories"))
+        .agg(*_combined_totals(), F.count("product_category").alias("n_categories"), *further)
         .withColumn("avg_amount", F.col("total_amount").cast("double") / F.col("txn_count"))
-        .select(USERS.names)
+        .select(*USERS.names, *also)
     )
 
 

@@ -56,27 +56,37 @@ def new_rows(
     return _as_production(unpublished(first_per_key(candidates, [KEY], order), rivals))
 
 
-def merge_corrections(
-    batch: DataFrame, production: DataFrame, masker: Masker, processed_at: Column
-) -> DataFrame:
-    """Production after an upsert in which each id's last eligible row wins.
+def first_rows(batch: DataFrame, masker: Masker, processed_at: Column, order: Sequence[str]) -> DataFrame:
+    """Each id's first eligible row by ``order``, as production would store it."""
+    return _as_production(first_per_key(_candidates(batch, masker, processed_at), [KEY], order))
+
+
+def eligible_ids(batch: DataFrame, masker: Masker) -> DataFrame:
+    """The masked id of every eligible row."""
+    return eligible(batch).select(masker.masked_id(batch).alias(KEY))
 
-    ``merge_action`` is ``inserted``, ``updated`` if the payload differs from the stored, or ``kept``.
+
+def corrections(batch: DataFrame, production: DataFrame, masker: Masker, processed_at: Column) -> DataFrame:
+    """The rows that change when each id's last eligible row wins.
+
+    ``merge_action`` is ``inserted``, or ``updated`` if the payload differs from the stored.
     An update leaves the row's status, arrival time and quality score as they were.
     """
-    latest = _as_production(last_per_key(_candidates(batch, masker, processed_at), [KEY], ["src_seq"]))
+    candidates = _candidates(batch, masker, processed_at)
+    latest = _as_production(last_per_key(candidates, [KEY], ["src_seq"]))
     others = [name for name in PRODUCTION.names if name != KEY]
-    stored = _as_production(production).select(KEY, F.struct(*others).alias("old"))
-    paired = stored.join(latest.select(KEY, F.struct(*others).alias("new")), KEY, "full")
+    stored = prefilter(_as_production(production), candidates, KEY).select(KEY, F.struct(*others).alias("old"))
+    paired = latest.select(KEY, F.struct(*others).alias("new")).join(stored, KEY, "left")
     is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in PAYLOAD)
-    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR {is_same} THEN 'kept' ELSE 'updated' END"
+    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN NOT ({is_same}) THEN 'updated' END"
 
     def merged(name: str) -> str:
-        is_corrected = name in (*PAYLOAD, "processed_at", *PROVENANCE.names)
-        takes_new = "merge_action != 'kept'" if is_corrected else "merge_action = 'inserted'"
-        return f"IF({takes_new}, new.{name}, old.{name}) AS {name}"
+        if name in (*PAYLOAD, "processed_at", *PROVENANCE.names):
+            return f"new.{name}"
+        return f"IF(old IS NULL, new.{name}, old.{name}) AS {name}"
 
-    return paired.withColumn("merge_action", F.expr(action)).selectExpr(KEY, *map(merged, others), "merge_action")
+    changed = paired.withColumn("merge_action", F.expr(action)).where("merge_action IS NOT NULL")
+    return changed.selectExpr(KEY, *map(merged, others), "merge_action")
 
 
 def publish_counts(batch: DataFrame, appended: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,19 +1,30 @@
-"""What the plans share: their defaults, their inputs and their warehouse."""
+"""What the plans share: their defaults, their inputs and their warehouse.
 
+A source is a folder of input tables. It may also be a warehouse, whose own tables then stand in for those it lacks.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluiceway.jobs.daily import SOURCE_ORDER
 from sluiceway.jobs.warehouse import Warehouse
+from sluiceway.operators.masking import Masker, MaskingError
+from sluiceway.operators.ordered import OrderedRows
 from sluiceway.quality.suites import Suites, load_suites
 from sluiceway.runtime import scratch_folder, use_all_cores
+from sluiceway.schemas import conform
 from sluiceway.sources.folders import Folder
-from sluiceway.sources.inputs import read_as_stored, read_input
+from sluiceway.sources.inputs import INPUT_SCHEMAS, read_as_stored, read_input
 
 # The salt and the clock that go with the sample tables. A real load passes its own.
 SAMPLE_SALT = "fixture-salt"
 SAMPLE_NOW = datetime(2026, 4, 7)
 
+_IN_WAREHOUSE = {"api_responses": "responses", "prod_transactions": "production"}
+
 
 def read_runs(spark: SparkSession, source: str) -> DataFrame:
     """The daily runs."""
@@ -22,22 +33,22 @@ def read_runs(spark: SparkSession, source: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, source: str) -> DataFrame:
     """The recorded API responses. They compress so well that a small file is a lot of parsing."""
-    return use_all_cores(read_input(spark, source, "api_responses"), "response_id")
+    return use_all_cores(_read(spark, source, "api_responses"), "response_id")
 
 
 def read_staged(spark: SparkSession, source: str) -> DataFrame:
     """All staged batches."""
-    return read_input(spark, source, "staged_transactions")
+    return _read(spark, source, "staged_transactions")
 
 
 def read_staged_for_audit(spark: SparkSession, source: str) -> DataFrame:
     """All staged batches, with whatever columns and types they were stored with."""
-    return read_as_stored(spark, source, "staged_transactions")
+    return _read(spark, source, "staged_transactions", read_as_stored)
 
 
 def read_production(spark: SparkSession, source: str) -> DataFrame:
     """Production as the source has it."""
-    return read_input(spark, source, "prod_transactions")
+    return _read(spark, source, "prod_transactions")
 
 
 def read_suites(spark: SparkSession, source: str) -> Suites:
@@ -47,17 +58,17 @@ def read_suites(spark: SparkSession, source: str) -> Suites:
 
 def read_validation_log(spark: SparkSession, source: str) -> DataFrame:
     """The audits of all the warehouse's loads."""
-    return read_input(spark, source, "validation_log")
+    return _read(spark, source, "validation_log")
 
 
 def read_freshness_log(spark: SparkSession, source: str) -> DataFrame:
     """The freshness checks of all the warehouse's tables."""
-    return read_input(spark, source, "freshness_log")
+    return _read(spark, source, "freshness_log")
 
 
 def read_lineage_log(spark: SparkSession, source: str) -> DataFrame:
     """The recorded graphs of all the warehouse's loads."""
-    return read_input(spark, source, "lineage_log")
+    return _read(spark, source, "lineage_log")
 
 
 def audit_inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, Suites]:
@@ -65,6 +76,13 @@ def audit_inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame
     return read_staged_for_audit(spark, source), read_runs(spark, source), read_suites(spark, source)
 
 
+def masker_for(destination: object, salt: str | None) -> Masker:
+    """The default rules with a salt. Only a trial, which names no destination, may fall back on the sample salt."""
+    if salt is None and destination is not None:
+        raise MaskingError("publishing into a real warehouse needs its salt")
+    return Masker(SAMPLE_SALT if salt is None else salt)
+
+
 def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     """The warehouse in ``target``, or a new one in scratch space."""
     return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
@@ -76,3 +94,15 @@ def warehouse_with_production(spark: SparkSession, source: str, target: str | No
     if folder.has(name):
         warehouse.production.adopt(folder / name)
     return warehouse
+
+
+def _read(spark: SparkSession, source: str, name: str, read_files: Callable[..., DataFrame] = read_input) -> DataFrame:
+    folder = Folder(spark, source)
+    if folder.has(f"{name}.parquet") or not any(map(folder.has, ("staging", "prod", "logs"))):
+        return read_files(spark, source, name)
+    warehouse = Warehouse(spark, source)
+    if name == "staged_transactions":
+        rows = OrderedRows(warehouse.staged(), [], ["run_id", *SOURCE_ORDER]).add(totals={"src_seq": F.lit(1)}).rows
+    else:
+        rows = getattr(warehouse, _IN_WAREHOUSE.get(name, name)).read()
+    return conform(rows, INPUT_SCHEMAS[name])

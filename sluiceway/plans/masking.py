@@ -6,7 +6,7 @@ from sluiceway.functions.masks import DATE_UNITS, date_mask, hash_mask
 from sluiceway.jobs.maintenance import repair_masking
 from sluiceway.operators.masking import mask_by_rule_sets
 from sluiceway.operators.privacy import leak_report, reidentification_risk
-from sluiceway.plans.common import SAMPLE_SALT, read_production, read_staged, warehouse_with_production
+from sluiceway.plans.common import SAMPLE_SALT, masker_for, read_production, read_staged, warehouse_with_production
 from sluiceway.runtime import collect_configuration
 from sluiceway.schemas import FIELDS, PUBLISHED
 from sluiceway.sources.inputs import read_input
@@ -40,7 +40,8 @@ def mask_reidentification_risk(spark: SparkSession, source: str) -> DataFrame:
     return reidentification_risk(read_production(spark, source))
 
 
-def mask_legacy_rows(spark: SparkSession, source: str, target: str | None = None, salt: str = SAMPLE_SALT) -> DataFrame:
+def mask_legacy_rows(spark: SparkSession, source: str, target: str | None = None, salt: str | None = None) -> DataFrame:
     """Repair production by masking its unmasked rows, and return the repaired table."""
+    salt = masker_for(target, salt).salt
     production = warehouse_with_production(spark, source, target).production
     return repair_masking(production, salt).select(PUBLISHED.names)

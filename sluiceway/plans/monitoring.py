@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.text import standard_category, standard_currency
 from sluiceway.functions.times import wall_clock
-from sluiceway.jobs.monitor import monitor_freshness
+from sluiceway.jobs.monitor import monitor_freshness, watch_freshness
 from sluiceway.operators import freshness, validation
-from sluiceway.plans.common import open_warehouse, read_freshness_log, read_runs, read_staged, read_validation_log
+from sluiceway.plans.common import (
+    SAMPLE_NOW,
+    open_warehouse,
+    read_freshness_log,
+    read_runs,
+    read_staged,
+    read_validation_log,
+)
 
 SAMPLE_CHECK_TIME = datetime(2026, 3, 30, 4)
+SAMPLE_WATCH_START = datetime(2026, 3, 3)
 
 
 def freshness_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -19,6 +27,18 @@ def freshness_status(spark: SparkSession, source: str, target: str | None = None
     return ratings.drop("checked_at")
 
 
+def freshness_watchdog(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    since: datetime = SAMPLE_WATCH_START,
+    now: datetime = SAMPLE_NOW,
+) -> DataFrame:
+    """Rate staging every hour from ``since`` to ``now``, whether or not any load ran, and log it."""
+    ratings = watch_freshness(read_staged(spark, source), freshness.Schedule(since, now), open_warehouse(spark, target))
+    return ratings.selectExpr("checked_at", "* EXCEPT (run_id, checked_at)")
+
+
 def freshness_last_arrival(spark: SparkSession, source: str, now: datetime = SAMPLE_CHECK_TIME) -> DataFrame:
     """Freshness per category and currency, to find slices that went quiet in a table that looks fresh."""
     by = [standard_category(), standard_currency()]

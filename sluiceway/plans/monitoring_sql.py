@@ -13,6 +13,15 @@ FROM (SELECT run_id, as_of, max(ingested_at) FILTER (ingested_at >= as_of - INTE
       FROM load_runs LEFT JOIN staged_transactions USING (run_id) GROUP BY ALL)
 """
 
+HOURLY_FRESHNESS = f"""
+SELECT checked_at, 'audit.raw_transactions' AS table_name, checked_at - INTERVAL 2 HOUR AS expected_arrival_time,
+       CASE WHEN ingested_at >= checked_at - INTERVAL 24 HOUR THEN ingested_at END AS actual_arrival_time,
+       date_diff('microsecond', actual_arrival_time, checked_at) / 3600000000 AS lag_hours,
+       {_STATUS}, 120 AS threshold_minutes
+FROM generate_series(TIMESTAMP '2026-03-03', TIMESTAMP '2026-04-07', INTERVAL 1 HOUR) AS hours(checked_at)
+ASOF LEFT JOIN staged_transactions ON checked_at >= ingested_at
+"""
+
 SLICE_FRESHNESS = f"""
 SELECT *, date_diff('microsecond', last_arrival, {_CHECK_TIME}) / 3600000000 AS lag_hours, {_STATUS}
 FROM (SELECT {CATEGORY} AS product_category, {CURRENCY} AS currency,

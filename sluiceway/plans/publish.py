@@ -17,6 +17,7 @@ from sluiceway.plans.common import (
     SAMPLE_NOW,
     SAMPLE_SALT,
     audit_inputs,
+    masker_for,
     read_production,
     read_responses,
     read_runs,
@@ -27,46 +28,51 @@ from sluiceway.plans.common import (
 from sluiceway.quality.gate import passed_audits
 from sluiceway.runtime import union_all
 from sluiceway.schemas import LONG, PUBLISHED, TOTAL
+from sluiceway.sources.inputs import read_input
 from sluiceway.sources.jdbc import Database, JdbcTable, embedded_database
 
 log = logging.getLogger(__name__)
 
 
 def daily_load_end_to_end(
-    spark: SparkSession, source: str, target: str | None = None, salt: str = SAMPLE_SALT
+    spark: SparkSession, source: str, target: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """The whole daily job for every run with recorded responses, with one report row per run."""
+    masker = masker_for(target, salt)
     warehouse = warehouse_with_production(spark, source, target)
     responses, runs = read_responses(spark, source), read_runs(spark, source)
-    return daily_load(responses, runs, read_suites(spark, source), warehouse, Masker(salt))
+    return daily_load(responses, runs, read_suites(spark, source), warehouse, masker)
 
 
 def write_audit_publish(
-    spark: SparkSession, source: str, target: str | None = None, salt: str = SAMPLE_SALT
+    spark: SparkSession, source: str, target: str | None = None, salt: str | None = None
 ) -> DataFrame:
     """Audit every staged batch, publish those that pass in run order, and report on each run."""
+    masker = masker_for(target, salt)
     warehouse = warehouse_with_production(spark, source, target)
     staged, runs, suites = audit_inputs(spark, source)
     audit = audit_runs(staged, runs, suites, warehouse)
-    return publish_runs(staged, audit, warehouse.production, Masker(salt)).metrics
+    return publish_runs(staged, audit, warehouse.production, masker).metrics
 
 
 def publish_to_production(
-    spark: SparkSession, source: str, target: str | None = None, salt: str = SAMPLE_SALT, now: datetime = SAMPLE_NOW
+    spark: SparkSession, source: str, target: str | None = None, salt: str | None = None, now: datetime = SAMPLE_NOW
 ) -> DataFrame:
     """Publish all staged rows as one approved batch, log the metrics, and return the appended rows."""
+    masker = masker_for(target, salt)
     production = warehouse_with_production(spark, source, target).production
-    published = publish_batch(read_staged(spark, source), True, production, Masker(salt), now)
+    published = publish_batch(read_staged(spark, source), True, production, masker, now)
     log.info("published: %s", published.metrics.first().asDict())
     return published.appended.select(PUBLISHED.names)
 
 
 def publish_append(
-    spark: SparkSession, source: str, target: str | None = None, salt: str = SAMPLE_SALT, now: datetime = SAMPLE_NOW
+    spark: SparkSession, source: str, target: str | None = None, salt: str | None = None, now: datetime = SAMPLE_NOW
 ) -> DataFrame:
     """Publish all staged rows as one approved batch, and return the whole of production afterwards."""
+    masker = masker_for(target, salt)
     production = warehouse_with_production(spark, source, target).production
-    publish_batch(read_staged(spark, source), True, production, Masker(salt), now)
+    publish_batch(read_staged(spark, source), True, production, masker, now)
     return production.read().select(PUBLISHED.names)
 
 
@@ -74,18 +80,19 @@ def publish_append_jdbc(
     spark: SparkSession,
     source: str,
     database: Database | None = None,
-    salt: str = SAMPLE_SALT,
+    salt: str | None = None,
     now: datetime = SAMPLE_NOW,
 ) -> DataFrame:
     """Move production into a SQL database and publish the staged rows there twice.
 
     The second publish proves that a retry appends nothing. Returns one report row per publish.
     """
+    masker = masker_for(database, salt)
     production = JdbcTable(spark, database or embedded_database(spark), "prod_transactions", PUBLISHED, publish.KEY)
     production.append(publish.unpublished(read_production(spark, source), production.read()))
 
     def publish_and_report(number: int) -> DataFrame:
-        metrics = publish_batch(read_staged(spark, source), True, production, Masker(salt), now).metrics
+        metrics = publish_batch(read_staged(spark, source), True, production, masker, now).metrics
         rows, amount = production.read().agg(F.count("*"), money_sum("amount")).first()
         return metrics.select(
             F.lit(number).alias("publish_no"),
@@ -100,11 +107,12 @@ def publish_append_jdbc(
 
 
 def publish_upsert_corrections(
-    spark: SparkSession, source: str, target: str | None = None, salt: str = SAMPLE_SALT, now: datetime = SAMPLE_NOW
+    spark: SparkSession, source: str, target: str | None = None, salt: str | None = None, now: datetime = SAMPLE_NOW
 ) -> DataFrame:
     """Merge the staged rows into production so that each transaction's latest version wins."""
+    masker = masker_for(target, salt)
     production = warehouse_with_production(spark, source, target).production
-    merged = apply_corrections(read_staged(spark, source), production, Masker(salt), now)
+    merged = apply_corrections(read_staged(spark, source), production, masker, now)
     return merged.select(publish.KEY, *publish.PAYLOAD, "processed_at", "merge_action")
 
 
@@ -155,6 +163,11 @@ def publish_double_charges(spark: SparkSession, source: str) -> DataFrame:
     return reconcile.double_charges(read_staged(spark, source))
 
 
+def checkout_double_charges(spark: SparkSession, source: str) -> DataFrame:
+    """Likely double charges among the shop's checkouts, each with the charge just before it."""
+    return reconcile.double_charges(read_input(spark, source, "staged_checkouts"))
+
+
 def publish_ignored_changes(spark: SparkSession, source: str, salt: str = SAMPLE_SALT) -> DataFrame:
     """Corrections and reversals of published transactions, which the insert-only publish ignores."""
     return reconcile.ignored_changes(read_staged(spark, source), read_production(spark, source), Masker(salt))

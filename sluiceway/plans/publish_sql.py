@@ -92,6 +92,8 @@ WINDOW equal AS (PARTITION BY user_id, amount, {CURRENCY} ORDER BY transaction_d
 QUALIFY transaction_date <= earlier_date + INTERVAL 30 MINUTE
 """
 
+CHECKOUT_DOUBLE_CHARGES = DOUBLE_CHARGES.replace("staged_transactions", "staged_checkouts")
+
 PRODUCTION_AFTER_CORRECTIONS = f"""
 WITH incoming AS (
     SELECT {MASKED_ID} AS transaction_id, user_id, product_category, amount, currency, {MIDNIGHT} AS transaction_date

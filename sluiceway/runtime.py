@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 # Runs, suites and rule files are configuration. A table of them above this size is a mistake.
 MAX_CONFIGURATION_ROWS = 100_000
+# The optimiser gives at least this for a source whose size it can't tell.
+SIZE_UNKNOWN = 2**56
 
 _HALF_A_SPLIT_BYTES = 2 * 2**20
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -116,6 +118,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that the rows are computed from, as far as sizes are known. It runs no job."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size())]
+    return max((size for size in sizes if size < SIZE_UNKNOWN), default=0)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size check lets it broadcast the rows. It runs no job."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -33,20 +33,22 @@ class FeedScanner:
         self.responses = responses
         self.connections = connections
 
-    def scan(self, feeds: DataFrame) -> DataFrame:
+    def scan(self, feeds: DataFrame, afresh: bool = False) -> DataFrame:
         """Scan each row of a table of ``FEEDS``, and return all responses of those scans.
 
         Pages are fetched in waves: every first page, then all pages announced so far, until no page
         announces more. Each wave is stored before it is read, so nothing downstream calls the API
-        again, and a repeated scan asks only for the pages that it still lacks.
+        again. A repeated scan asks only for the pages that it still lacks, unless it starts ``afresh``:
+        then the responses of earlier scans stay on record but are neither used nor returned.
         """
-        held = materialize(_usable_pages(self._responses_of(feeds)))
+        counts = F.col("response_id") > self._last_id() if afresh else F.lit(True)
+        held = materialize(_usable_pages(self._responses_of(feeds).where(counts)))
         wave = checkpoint(_next_wave(feeds.withColumn("last_page", F.lit(0)), held))
         while not wave.isEmpty():
             requests = expand_ranges(wave).join(held, list(PAGE), "left_anti")
             landed = self.responses.append(self.fetch(requests))
             wave = checkpoint(_next_wave(wave, _usable_pages(landed)))
-        return self._responses_of(feeds)
+        return self._responses_of(feeds).where(counts)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One response row per try at each requested page. Times are UTC."""
@@ -61,13 +63,15 @@ class FeedScanner:
                 ]
                 yield pa.RecordBatch.from_pylist(tries, arrow_schema)
 
-        last_id = self.responses.read().agg(F.max("response_id")).first()[0] or 0
         return (
             requests.repartition(self.connections, *PAGE)
             .mapInArrow(call_api, schema)
-            .withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
+            .withColumn("response_id", F.monotonically_increasing_id() + (self._last_id() + 1))
         )
 
+    def _last_id(self) -> int:
+        return self.responses.read().agg(F.max("response_id")).first()[0] or 0
+
     def _responses_of(self, feeds: DataFrame) -> DataFrame:
         return self.responses.read().join(feeds, list(SCAN), "left_semi").select(RESPONSES.names)
 

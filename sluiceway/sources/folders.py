@@ -1,7 +1,9 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +14,7 @@ def escape_glob(text: str) -> str:
 
 
 class Folder:
-    """A folder, addressed through Hadoop. It can list and add files but has no way to remove any."""
+    """A folder, addressed through Hadoop. It can list and add files; all that it ever removes is a ``draft``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -41,6 +43,22 @@ class Folder:
         """The highest number in place of the pattern's last star; 0 if nothing matches."""
         return max((numbers[-1] for numbers in self.numbered(pattern)), default=0)
 
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The name of a new, hidden subfolder, which is removed at the end unless it has been renamed."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._hadoop_path(self / name), True)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a subfolder. It fails if the new name is taken, which exposes a second writer."""
+        new_path = self._hadoop_path(self / new_name)
+        self._files.mkdirs(new_path.getParent())
+        if self.has(new_name) or not self._files.rename(self._hadoop_path(self / name), new_path):
+            raise FileExistsError(self / new_name)
+
     def write_marker(self, name: str, note: str = "") -> None:
         """Create a small file. It fails if the file exists, which exposes a second writer."""
         with closing(self._files.create(self._hadoop_path(self / name), False)) as stream:

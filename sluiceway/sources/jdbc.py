@@ -1,17 +1,20 @@
 """Tables in a SQL database, with the same ``read``, ``append`` and ``replace`` as a Parquet table."""
 
 import logging
+import math
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from sluiceway.operators.keyed import without_keys
 from sluiceway.runtime import is_local, literal_frame, materialize, scratch_folder
 from sluiceway.schemas import DOUBLE, TEXT, conform
 from sluiceway.sources.folders import Folder
@@ -20,7 +23,9 @@ log = logging.getLogger(__name__)
 
 # The SQL states with which Derby, PostgreSQL and MySQL say that a table doesn't exist.
 _NO_SUCH_TABLE = {"42X05", "42P01", "42S02"}
-_MAX_KEY_LENGTH = 4_000
+_DERBY_MAX_VARCHAR = 32_672
+# What a database that has only finite numbers stores for the others. They sort as Spark sorts the originals.
+_STAND_INS = {-math.inf: -1.78e308, math.inf: 1.78e308, math.nan: 1.79e308}
 _ROWS_PER_CALL = 5_000
 _BUCKETS_PER_SLICE = 128
 _LOAD_TRIES = 3
@@ -31,13 +36,20 @@ class Database:
     """How to reach a database. ``properties`` holds the user, password and other JDBC options.
 
     Neither they nor the URL appear in ``repr`` or in this library's log lines. Where ``stores_nan``
-    is false, a NaN is written as null.
+    is false, NaN and the infinities are stored as three reserved, huge numbers and read back as themselves.
+    A text key of a new table may have ``max_key_length`` characters.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     stores_nan: bool = True
+    max_key_length: int = 4_000
+
+    @property
+    def stores_lists(self) -> bool:
+        """Whether columns can hold lists. Elsewhere a list is stored as JSON text."""
+        return self.url.startswith("jdbc:postgresql:")
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -48,7 +60,7 @@ def embedded_database(spark: SparkSession) -> Database:
     folder.write_marker("derby.log")
     path = folder.path.removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    return Database(f"jdbc:derby:{path}/data;create=true", stores_nan=False)
+    return Database(f"jdbc:derby:{path}/data;create=true", stores_nan=False, max_key_length=_DERBY_MAX_VARCHAR)
 
 
 class JdbcTable:
@@ -57,9 +69,12 @@ class JdbcTable:
     Spark's JDBC tasks commit one by one, and a task whose executor is lost just after its commit is
     run again. So tasks never write to the table itself. They fill a new side table, and only when
     that holds exactly the expected number of rows does one transaction move them over.
+
+    An existing table may spell its columns in any case and have further, nullable ones. Rows that the
+    database would change are refused. A table without a key, such as a log, is read through one connection.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType, key: str):
+    def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType, key: str | None = None):
         self.spark = spark
         self.database = database
         self.name = name
@@ -72,35 +87,86 @@ class JdbcTable:
             **database.properties,
         }
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
+        self._has_text_key = key is not None and schema[key].dataType == TEXT
+        self._made_finite = [] if database.stores_nan else [f.name for f in schema if f.dataType == DOUBLE]
+        self._made_text = [] if database.stores_lists else [f for f in schema if isinstance(f.dataType, ArrayType)]
 
     def read(self) -> DataFrame:
         """All rows, in one slice per connection. A table that doesn't exist yet is empty."""
-        if not self._exists(self.name):
+        if not (spelled := self._columns(self.name)):
             return literal_frame(self.spark, [], self.schema)
-        rows = self.spark.read.jdbc(self.database.url, self.name, predicates=self._slices(), properties=self._options)
-        return conform(rows, self.schema)
+        slices = self._slices(spelled[self.key]) if self.key else None
+        rows = self.spark.read.jdbc(self.database.url, self.name, predicates=slices, properties=self._options)
+        originals = {stand_in: number for number, stand_in in _STAND_INS.items()}
+        restored = {name: _swapped(name, originals) for name in self._made_finite}
+        restored |= {f.name: F.from_json(f.name, f.dataType) for f in self._made_text}
+        return conform(rows.withColumns(restored), self.schema)
+
+    def read_near(self, probes: DataFrame) -> DataFrame:
+        """At least the rows whose key is among the probes; here all rows."""
+        return self.read()
+
+    def count(self) -> int:
+        """The number of rows, as the database counts them."""
+        return self._count(self.name) if self._columns(self.name) else 0
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add all the rows or none, and return them. Without rows the database is not touched."""
-        rows = materialize(conform(rows, self.schema))
-        if row_count := rows.count():
+    def append(self, rows: DataFrame, before_commit: Callable[[], None] | None = None) -> DataFrame:
+        """Add all the rows or none, and return them with all their columns. Without rows nothing is written."""
+        given = materialize(rows)
+        rows = conform(given, self.schema)
+        if row_count := self._count_storable(rows):
+            if before_commit:
+                before_commit()
             self._move_in(self._load_side_table(rows, row_count))
-        return rows
+        return given
+
+    def append_missing(self, rows: DataFrame) -> DataFrame:
+        """``append`` for logs: rows that are already there, equal in every column, are left out."""
+        return self.append(without_keys(conform(rows, self.schema), materialize(self.read()), self.schema.names))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, keeping its definition and grants, and read them back."""
-        side_table = self._load_side_table(conform(rows, self.schema), rows.count())
-        self._move_in(side_table, f"DELETE FROM {self.name}")
+        rows = conform(rows, self.schema)
+        self._move_in(self._load_side_table(rows, self._count_storable(rows)), f"DELETE FROM {self.name}")
         return self.read()
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        if self._columns(self.name):
+            self._execute(f"DELETE FROM {self.name}")
+
+    def read_seal(self) -> str | None:
+        """The note left by ``write_seal``, if there is one."""
+        notes = self._ask(f"SELECT note FROM {self.name}_seal") if self._columns(f"{self.name}_seal") else []
+        return notes[0][0] if notes else None
+
+    def write_seal(self, note: str) -> None:
+        """Keep a short note of letters and digits for good, in a table of one row beside this one."""
+        self._execute(
+            f"CREATE TABLE {self.name}_seal (note VARCHAR(200))", f"INSERT INTO {self.name}_seal VALUES ('{note}')"
+        )
+
+    def _count_storable(self, rows: DataFrame) -> int:
+        """The number of rows. Raises if any would come back changed."""
+        faults = {f"a reserved number in {name}": F.col(name).isin(*_STAND_INS.values()) for name in self._made_finite}
+        if self._has_text_key:
+            limit = self.database.max_key_length
+            faults[f"a key of over {limit} characters"] = F.length(self.key) > limit
+        row_count, *counts = rows.agg(F.count("*"), *map(F.count_if, faults.values())).first()
+        for fault, count in zip(faults, counts, strict=True):
+            if count:
+                raise ValueError(f"{count} rows for {self.name} have {fault}")
+        return row_count
+
     def _load_side_table(self, rows: DataFrame, row_count: int) -> str:
+        calls = row_count // _ROWS_PER_CALL + 1
         for _ in range(_LOAD_TRIES):
             side_table, is_whole = f"{self.name}_{uuid.uuid4().hex[:12]}", False
             try:
-                self._write(rows, side_table)
-                is_whole = self._ask(f"SELECT COUNT(*) AS n FROM {side_table}")[0][0] == row_count
+                self._write(rows.repartition(min(self.database.connections, calls)), side_table)
+                is_whole = self._count(side_table) == row_count
             finally:
-                if not is_whole and self._exists(side_table):
+                if not is_whole and self._columns(side_table):
                     self._execute(f"DROP TABLE {side_table}")
             if is_whole:
                 return side_table
@@ -108,30 +174,29 @@ class JdbcTable:
         raise RuntimeError(f"no load of {self.name} had the expected {row_count} rows")
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        if not self.database.stores_nan:
-            rows = rows.withColumns({f.name: F.nanvl(f.name, F.lit(None)) for f in self.schema if f.dataType == DOUBLE})
-        writer = rows.repartition(self.database.connections).write
-        if self.schema[self.key].dataType == TEXT:
-            writer = writer.option("createTableColumnTypes", f"{self.key} VARCHAR({_MAX_KEY_LENGTH})")
+        stored = {name: _swapped(name, _STAND_INS) for name in self._made_finite}
+        writer = rows.withColumns(stored | {f.name: F.to_json(f.name) for f in self._made_text}).write
+        if self._has_text_key:
+            writer = writer.option("createTableColumnTypes", f"{self.key} VARCHAR({self.database.max_key_length})")
         writer.jdbc(self.database.url, table, "append", self._options)
 
     def _move_in(self, side_table: str, *first: str) -> None:
-        if not self._exists(self.name):
+        if not (spelled := self._columns(self.name)):
             is_derby = self.database.url.startswith("jdbc:derby:")
             rename = f"RENAME TABLE {side_table} TO" if is_derby else f"ALTER TABLE {side_table} RENAME TO"
             self._execute(f"{rename} {self.name.rpartition('.')[2]}")
             return
         names = ", ".join(map(self._dialect.quoteIdentifier, self.schema.names))
-        insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {side_table}"
+        targets = ", ".join(spelled[name] for name in self.schema.names)
+        insert = f"INSERT INTO {self.name} ({targets}) SELECT {names} FROM {side_table}"
         try:
             self._execute(*first, insert)
         finally:
             self._execute(f"DROP TABLE {side_table}")
 
-    def _slices(self) -> list[str]:
+    def _slices(self, key: str) -> list[str]:
         """Conditions that together match every row exactly once, whatever its key."""
-        key = self._dialect.quoteIdentifier(self.key)
-        cuts = self._hash_cuts() if self.schema[self.key].dataType == TEXT else self._number_cuts(key)
+        cuts = self._hash_cuts() if self._has_text_key else self._number_cuts(key)
         if not cuts:
             return ["1 = 1"]
         middle = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
@@ -146,42 +211,63 @@ class JdbcTable:
         ((low, high),) = self._ask(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.name}")
         if low is None:
             return []
-        width = (high - low) // (_BUCKETS_PER_SLICE * self.database.connections) + 1
+        width = (int(high) - int(low)) // (_BUCKETS_PER_SLICE * self.database.connections) + 1
         keys = f"SELECT {key} AS k, FLOOR({key} / {width}) AS b FROM {self.name} WHERE {key} IS NOT NULL"
         buckets = self._ask(f"SELECT MIN(k) AS k, COUNT(*) AS n FROM ({keys}) t GROUP BY b")
-        starts, counts = zip(*sorted(buckets), strict=True)
+        starts, counts = zip(*sorted((int(start), int(count)) for start, count in buckets), strict=True)
         *rows_before, total = accumulate(counts, initial=0)
         slice_of = [rows * self.database.connections // total for rows in rows_before]
         return [start for start, (before, own) in zip(starts[1:], pairwise(slice_of), strict=True) if own > before]
 
-    def _exists(self, table: str) -> bool:
-        """Only "no such table" means no. Any other trouble is raised, lest production seem empty."""
+    def _columns(self, table: str) -> dict[str, str]:
+        """The table's quoted column names by their lower-case form; empty if it doesn't exist.
+
+        Only "no such table" means that. Any other trouble is raised, lest production seem empty.
+        """
         try:
-            self.spark.read.jdbc(self.database.url, table, properties=self._options)
+            with self._transaction() as connection:
+                found = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+                names = [found.getColumnName(number + 1) for number in range(found.getColumnCount())]
         except Py4JJavaError as error:
             if _sql_state(error) in _NO_SUCH_TABLE:
-                return False
+                return {}
             raise
-        return True
+        return {name.lower(): self._dialect.quoteIdentifier(name) for name in names}
+
+    def _count(self, table: str) -> int:
+        return int(self._ask(f"SELECT COUNT(*) FROM {table}")[0][0])
 
-    def _ask(self, summary_query: str) -> list[Row]:
-        return self.spark.read.jdbc(self.database.url, f"({summary_query}) q", properties=self._options).collect()
+    def _ask(self, summary_query: str) -> list[list[str | None]]:
+        with self._transaction() as connection:
+            answer, rows = connection.createStatement().executeQuery(summary_query), []
+            width = answer.getMetaData().getColumnCount()
+            while answer.next():
+                rows.append([answer.getString(number + 1) for number in range(width)])
+        return rows
 
     def _execute(self, *statements: str) -> None:
-        """Run statements in one transaction."""
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.database.properties.items():
             properties.setProperty(name, value)
         with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.database.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().execute(statement)
+                yield connection
                 connection.commit()
             finally:
                 connection.rollback()
 
 
+def _swapped(name: str, numbers: Mapping[float, float]) -> Column:
+    return F.coalesce(*[F.when(F.col(name) == old, new) for old, new in numbers.items()], F.col(name))
+
+
 def _sql_state(error: Py4JJavaError) -> str | None:
     cause = error.java_exception
     while cause is not None and "getSQLState" not in dir(cause):

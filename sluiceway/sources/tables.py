@@ -4,24 +4,32 @@ Spark's ``overwrite`` deletes the old files before the new ones exist, and its `
 files that a killed job left in the same folder. So here every write goes to a folder of its own. A
 replacement is marked complete afterwards, and readers take the latest complete one.
 
-Nothing is ever deleted: ``superseded`` lists the folders that a retention job may remove once their
+No stored row is ever deleted: ``superseded`` lists the folders that a retention job may remove once their
 readers are done. Each table expects one writer at a time.
 """
 
-import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.operators.keyed import last_per_key, without_keys
-from sluiceway.runtime import literal_frame, materialize, union_all
-from sluiceway.schemas import LONG, columns, conform
+from sluiceway.operators.skew import lookup
+from sluiceway.runtime import estimated_bytes, input_bytes, literal_frame, materialize, side_by_side, union_all
+from sluiceway.schemas import FLAG, LONG, TEXT, columns, conform, part_of
+from sluiceway.sources.buckets import BUCKET, bucket_count, buckets_of, fits_one_bucket, in_buckets
 from sluiceway.sources.folders import Folder
 
+# The index of keys is built anew once the rows that it lacks are this share of the table.
+MAX_UNINDEXED_SHARE = 1 / 16
+# A lookup that hits more files than this reads the whole table.
+MAX_LISTED_FILES = 2_000
+
 _COMPLETE = "_COMPLETE"
 _ADOPTED = "_ADOPTED"
+_SEAL = "_SEAL"
 _FIRST = "version=0"
 
 
@@ -32,52 +40,71 @@ def _scan(spark: SparkSession, schema: StructType, paths: Sequence[str], **optio
 
 
 class Table:
-    """A table that is appended to or replaced as a whole.
+    """A table that is appended to or replaced as a whole and, if it has a ``key``, patched and searched by key.
 
-    ``version=N/base`` holds the rows of a replacement and ``version=N/appends`` those added since.
+    ``version=N/base`` holds the rows of a replacement, and ``appends`` and ``patches`` the numbered changes
+    since. A patch hides all earlier rows of its keys. ``index`` tells in which file each key is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self.key = key
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't show. A table never written is empty."""
         version = self._current()
-        paths = [self.folder / f"{version}/{part}" for part in self._parts(version)]
-        if self.folder.has(f"{version}/{_ADOPTED}"):
-            paths.append(self.folder.read_marker(f"{version}/{_ADOPTED}"))
-        if not paths:
-            return literal_frame(self.spark, [], self.schema)
-        return union_all(_scan(self.spark, self.schema, [path]) for path in paths)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as read back. No rows means no data file."""
-        path = self.folder / f"{self._current()}/appends/append_id={uuid.uuid4()}"
-        # Unlike a plain write, a partitioned one leaves no empty file.
-        conform(rows, self.schema).withColumn("part", F.lit(0)).write.partitionBy("part").parquet(path)
-        return _scan(self.spark, self.schema, [path])
+        return self._patched(self._stored(version), version)
+
+    def read_near(self, probes: DataFrame) -> DataFrame:
+        """The rows whose key is in the probes' only column, and some others. Of a large table few files are read.
+
+        This keeps the index up to date, so call it only as the table's writer.
+        """
+        version = self._current()
+        stored = self._stored(version)
+        if bucket_count(self.spark, input_bytes(stored)) > 1:
+            index, last_indexed = self._index(stored, version)
+            hits = index.where(buckets_of(probes)).join(probes.toDF(self.key).distinct(), self.key, "left_semi")
+            files = [row[0] for row in hits.select("_file").distinct().limit(MAX_LISTED_FILES + 1).collect()]
+            if len(files) <= MAX_LISTED_FILES:
+                is_newer = F.col("append_id") > last_indexed
+                stored = stored.where(is_newer).union(stored.where(~is_newer & F.col("_file").isin(files)))
+        return self._patched(stored, version)
+
+    def append(self, rows: DataFrame, before_commit: Callable[[], None] | None = None) -> DataFrame:
+        """Add rows and return them as read back. Without rows nothing is committed."""
+        written = self._commit(conform(rows, self.schema), "appends", before_commit)
+        return _scan(self.spark, self.schema, [self.folder / written] if written else [])
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
         """``append`` for logs: rows that are already there, equal in every column, are left out."""
         return self.append(without_keys(conform(rows, self.schema), self.read(), self.schema.names))
 
+    def patch(
+        self, rows: DataFrame, is_removal: Column | bool = False, before_commit: Callable[[], None] | None = None
+    ) -> DataFrame:
+        """Insert, replace or remove the rows of some keys, all at once, without rewriting any other row.
+
+        ``rows`` has at most one row per key. They are returned as read back, with any further columns.
+        """
+        rows = rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in self.schema})
+        written = self._commit(rows.withColumn("_is_removal", F.lit(is_removal)), "patches", before_commit)
+        if written:
+            self.folder.write_marker(f"{written}/{_COMPLETE}")
+        return _scan(self.spark, rows.schema, [self.folder / written] if written else [])
+
     def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        verify: Callable[[DataFrame], None] | None = None,
-        notes: Sequence[str] = (),
+        self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back.
 
-        ``partition_by`` and ``notes`` may name columns outside the schema, which are stored and
-        returned but not part of later reads. ``verify`` sees the written rows before anyone else
-        does, and stops the switch by raising.
+        ``partition_by`` may name columns outside the schema, which are stored and returned but not part
+        of later reads. ``verify`` sees the written rows before anyone else does, and stops the switch by raising.
         """
         version = self._next()
-        extras = [rows.schema[name] for name in (*notes, *partition_by) if name not in self.schema.names]
+        extras = [rows.schema[name] for name in partition_by if name not in self.schema.names]
         base, stored = self.folder / f"{version}/base", columns(self.schema, StructType(extras))
         conform(rows, stored).write.parquet(base, partitionBy=list(partition_by))
         written = _scan(self.spark, stored, [base])
@@ -86,12 +113,20 @@ class Table:
         self.folder.write_marker(f"{version}/{_COMPLETE}")
         return written
 
+    def read_seal(self) -> str | None:
+        """The note left by ``write_seal``, if there is one."""
+        return self.folder.read_marker(_SEAL) if self.folder.has(_SEAL) else None
+
+    def write_seal(self, note: str) -> None:
+        """Keep a short note with the table for good."""
+        self.folder.write_marker(_SEAL, note)
+
     def adopt(self, path: str) -> None:
         """Start a new table with the rows of existing Parquet files, which are only ever read.
 
         This is a copy that costs nothing. A table that has been started is left as it is.
         """
-        if self._current() == _FIRST and not self._parts(_FIRST):
+        if self._current() == _FIRST and not self.folder.has(_FIRST):
             version = self._next()
             self.folder.write_marker(f"{version}/{_ADOPTED}", Folder(self.spark, path).absolute())
             self.folder.write_marker(f"{version}/{_COMPLETE}")
@@ -102,8 +137,61 @@ class Table:
         begun = self.folder.numbered("version=*")
         return [self.folder / f"version={number}" for (number,) in begun if number < current]
 
-    def _parts(self, version: str) -> list[str]:
-        return [part for part in ("base", "appends") if self.folder.has(f"{version}/{part}")]
+    def _stored(self, version: str) -> DataFrame:
+        """The rows before any patch, each with its ``_file`` and its ``append_id``, which is 0 in the base."""
+        numbered = columns(self.schema, append_id=LONG)
+        parts = {f"{version}/base": "0L", f"{version}/appends": "append_id"}
+        numbers = {self.folder / part: number for part, number in parts.items() if self.folder.has(part)}
+        if self.folder.has(f"{version}/{_ADOPTED}"):
+            numbers[self.folder.read_marker(f"{version}/{_ADOPTED}")] = "0L"
+        scans = [
+            self.spark.read.schema(numbered)
+            .parquet(path)
+            .select(*self.schema.names, F.expr(f"{number} AS append_id"), F.expr("_metadata.file_name AS _file"))
+            for path, number in numbers.items()
+        ]
+        return union_all(scans) if scans else literal_frame(self.spark, [], columns(numbered, _file=TEXT))
+
+    def _patched(self, stored: DataFrame, version: str) -> DataFrame:
+        complete = self.folder.numbered(f"{version}/patches/append_id=*/{_COMPLETE}") if self.key else []
+        if complete:
+            folder, schema = self.folder / f"{version}/patches", columns(self.schema, append_id=LONG, _is_removal=FLAG)
+            patches = _scan(self.spark, schema, [f"{folder}/append_id={n}" for (n,) in complete], basePath=folder)
+            rows = stored.drop("_file").union(patches.where("NOT _is_removal").drop("_is_removal"))
+            hides = (F.col(self.key) == F.col("_key")) & (F.col("append_id") < F.col("_patch"))
+            stored = rows.join(patches.select(self.key, "append_id").toDF("_key", "_patch"), hides, "left_anti")
+        return stored.select(self.schema.names)
+
+    def _index(self, stored: DataFrame, version: str) -> tuple[DataFrame, int]:
+        """The file of every key, in buckets, and the last append that this covers."""
+        built, last_indexed = max(self.folder.numbered(f"{version}/index=*/last=*/{_COMPLETE}"), default=(0, -1))
+        unindexed = stored.where(F.col("append_id") > last_indexed).count()
+        name = f"{version}/index={built}/last={last_indexed}"
+        if not built or unindexed > MAX_UNINDEXED_SHARE * int(self.folder.read_marker(f"{name}/{_COMPLETE}") or 0):
+            last_indexed, keys = self._last_change(version), stored.select(self.key, "_file")
+            name = f"{version}/index={self.folder.highest(f'{version}/index=*') + 1}/last={last_indexed}"
+            count = bucket_count(self.spark, estimated_bytes(keys))
+            in_buckets(keys, self.key, count).write.partitionBy(BUCKET).parquet(self.folder / name)
+            self.folder.write_marker(f"{name}/{_COMPLETE}", str(stored.count()))
+        schema = columns(part_of(self.schema, self.key), _file=TEXT, **{BUCKET: LONG})
+        return _scan(self.spark, schema, [self.folder / name]), last_indexed
+
+    def _commit(self, rows: DataFrame, kind: str, before_commit: Callable[[], None] | None) -> str | None:
+        """Write rows aside and, if there are any, make them the next numbered change. Gives its folder."""
+        with self.folder.draft() as draft:
+            # Unlike a plain write, a partitioned one leaves no empty file.
+            rows.withColumn("part", F.lit(0)).write.partitionBy("part").parquet(self.folder / draft)
+            if not self.folder.has(f"{draft}/part=0"):
+                return None
+            if before_commit:
+                before_commit()
+            version = self._current()
+            name = f"{version}/{kind}/append_id={self._last_change(version) + 1}"
+            self.folder.rename(draft, name)
+            return name
+
+    def _last_change(self, version: str) -> int:
+        return max(self.folder.highest(f"{version}/{kind}/append_id=*") for kind in ("appends", "patches"))
 
     def _current(self) -> str:
         return f"version={self.folder.highest(f'version=*/{_COMPLETE}')}"
@@ -131,18 +219,13 @@ class BatchTable:
         wanted = loads if batches is None else [batch for batch in batches if batch in loads]
         return self._read_loads([self._load_folder(batch, loads[batch]) for batch in wanted])
 
-    def put(self, rows: DataFrame, batch: int) -> DataFrame:
+    def put(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> DataFrame:
         """Load one batch and return it as read back."""
-        load = self._next_load()
+        name = self._load_folder(batch, self.folder.highest("load=*") + 1)
         stored = conform(rows.withColumn(self.batch_column, F.lit(batch)), self.schema).drop(self.batch_column)
-        stored.write.parquet(self.folder / self._load_folder(batch, load))
-        return self._complete([batch], load)
-
-    def put_all(self, rows: DataFrame, batches: Sequence[int]) -> DataFrame:
-        """Load several batches in one pass. A listed batch without rows becomes empty."""
-        load = self._next_load()
-        conform(rows, self.schema).write.partitionBy(self.batch_column).parquet(self.folder / f"load={load}")
-        return self._complete(batches, load)
+        stored.write.partitionBy(list(partition_by)).parquet(self.folder / name)
+        self.folder.write_marker(f"{name}/{_COMPLETE}")
+        return self._read_loads([name])
 
     def superseded(self, also_batches: Collection[int] = ()) -> list[str]:
         """The folders of loads that a later one replaced, and of all loads of ``also_batches``."""
@@ -153,12 +236,6 @@ class BatchTable:
             if load < latest.get(batch, 0) or batch in also_batches
         ]
 
-    def _complete(self, batches: Sequence[int], load: int) -> DataFrame:
-        folders = [self._load_folder(batch, load) for batch in batches]
-        for folder in folders:
-            self.folder.write_marker(f"{folder}/{_COMPLETE}")
-        return self._read_loads(folders)
-
     def _read_loads(self, folders: Sequence[str]) -> DataFrame:
         return _scan(self.spark, self.schema, [self.folder / name for name in folders], basePath=self.folder.path)
 
@@ -169,8 +246,56 @@ class BatchTable:
         complete = self.folder.numbered(f"{self._load_folder('*', '*')}/{_COMPLETE}")
         return dict(sorted((batch, load) for load, batch in complete))
 
-    def _next_load(self) -> int:
-        return self.folder.highest("load=*") + 1
+
+class RunLoads:
+    """Tables that are loaded together, any number of runs at a time, and committed by one marker.
+
+    The table ``listing`` has one row per ``run_id`` of a load. Those runs lose what earlier loads gave them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, StructType], listing: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schemas = schemas
+        self.listing = listing
+
+    def put(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write one load and return its tables as read back. A table that is left out has no rows in it."""
+        begun = max(self.folder.highest(f"{name}/load=*") for name in self.schemas)
+        load = f"load={begun + 1}"
+
+        def write(name: str) -> DataFrame:
+            conform(tables[name], self.schemas[name]).write.parquet(self.folder / f"{name}/{load}")
+            return _scan(self.spark, self.schemas[name], [self.folder / f"{name}/{load}"])
+
+        written = side_by_side(self.spark, *[partial(write, name) for name in tables])
+        self.folder.write_marker(f"{self.listing}/{load}/{_COMPLETE}")
+        return dict(zip(tables, written, strict=True))
+
+    def read(self, name: str) -> DataFrame:
+        """One table, with each run as its latest load left it."""
+        rows = self._all_loads(name)
+        if len(self._complete()) > 1:
+            rows = lookup(rows, self._latest_loads(), ["run_id", "load"], "left_semi", self.schemas[name].names)
+        return rows.select(self.schemas[name].names)
+
+    def superseded(self) -> list[str]:
+        """The folders of the loads whose runs have all been loaded again."""
+        live = {row.load for row in self._latest_loads().select("load").distinct().collect()}
+        return [path for name in self.schemas for path in self._paths(name, self._complete() - live)]
+
+    def _latest_loads(self) -> DataFrame:
+        return self._all_loads(self.listing).groupBy("run_id").agg(F.max("load").alias("load"))
+
+    def _all_loads(self, name: str) -> DataFrame:
+        schema = columns(self.schemas[name], load=LONG)
+        return _scan(self.spark, schema, self._paths(name, self._complete()), basePath=self.folder / name)
+
+    def _paths(self, name: str, loads: Collection[int]) -> list[str]:
+        return [self.folder / f"{name}/load={n}" for (n,) in self.folder.numbered(f"{name}/load=*") if n in loads]
+
+    def _complete(self) -> set[int]:
+        return {load for (load,) in self.folder.numbered(f"{self.listing}/load=*/{_COMPLETE}")}
 
 
 class KeyedTable:
@@ -178,13 +303,19 @@ class KeyedTable:
 
     An upsert writes only the changed rows and readers lay them over the last full copy. The first
     upsert in every ``REVISIONS_PER_COPY`` writes a new full copy, so reads don't slow down with age.
+    Full copies are laid out in buckets of ``clustered_by``, by default the first key, which must never
+    change for a key.
     """
 
     REVISIONS_PER_COPY = 32
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], clustered_by: str | None = None
+    ):
         self.keys = list(keys)
-        self._revisions = BatchTable(spark, path, columns(schema, changed_in=LONG, revision=LONG), "revision")
+        self._clustered_by = clustered_by or keys[0]
+        stored = columns(schema, changed_in=LONG, revision=LONG, **{BUCKET: LONG})
+        self._revisions = BatchTable(spark, path, stored, "revision")
 
     def last_revision(self) -> int:
         """The number of the last complete upsert; -1 if there is none."""
@@ -194,9 +325,16 @@ class KeyedTable:
         """The current rows. ``changed_in`` is the revision that last changed each."""
         return self._combine(self._revisions.batches())
 
+    def read_near(self, probes: DataFrame) -> DataFrame:
+        """The current rows of the probes' ``clustered_by`` values and of their buckets. No other bucket is read."""
+        revisions = self._revisions.batches()
+        if fits_one_bucket(self._revisions.read(self._live(revisions)[:1])):
+            return self._combine(revisions)
+        return self._combine(revisions, buckets_of(probes.select(self._clustered_by)))
+
     def changes(self, revision: int) -> DataFrame:
         """The rows that one upsert changed."""
-        return self._revisions.read([revision]).where(F.col("changed_in") == revision).drop("revision")
+        return self._revisions.read([revision]).where(F.col("changed_in") == revision).drop("revision", BUCKET)
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Insert or replace rows, at most one per key. Repeating the last revision redoes it."""
@@ -205,11 +343,13 @@ class KeyedTable:
             raise ValueError(f"revision {revision} is older than the table")
         earlier = [number for number in revisions if number < revision]
         rows = rows.withColumn("changed_in", F.lit(revision))
-        if earlier and self._copy_of(earlier[-1]) != self._copy_of(revision):
+        is_full_copy = not earlier or self._copy_of(earlier[-1]) != self._copy_of(revision)
+        if earlier and is_full_copy:
             rows = materialize(rows)
             kept = without_keys(self._combine(earlier), rows, self.keys)
             rows = kept.unionByName(rows.select(kept.columns))
-        self._revisions.put(rows, revision)
+        count = bucket_count(rows.sparkSession, input_bytes(rows)) if is_full_copy else 1
+        self._revisions.put(in_buckets(rows, self._clustered_by, count), revision, [BUCKET])
 
     def superseded(self) -> list[str]:
         """The folders of the revisions before the last full copy, and of redone upserts."""
@@ -223,11 +363,11 @@ class KeyedTable:
     def _copy_of(self, revision: int) -> int:
         return revision // self.REVISIONS_PER_COPY
 
-    def _combine(self, revisions: Sequence[int]) -> DataFrame:
+    def _combine(self, revisions: Sequence[int], is_wanted: Column | str = "true") -> DataFrame:
         live = self._live(revisions)
-        rows = self._revisions.read(live[:1])
+        rows = self._revisions.read(live[:1]).where(is_wanted)
         if len(live) > 1:
             changes = self._revisions.read(live[1:])
             latest = changes if len(live) == 2 else last_per_key(changes, self.keys, ["revision"])
             rows = without_keys(rows, changes, self.keys).unionByName(latest)
-        return rows.drop("revision")
+        return rows.drop("revision", BUCKET)

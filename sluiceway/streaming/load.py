@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sluiceway import schemas
 from sluiceway.jobs.models import IncrementalUsers
+from sluiceway.jobs.publish import check_id_mask
 from sluiceway.operators import records
 from sluiceway.operators.masking import Masker
 from sluiceway.operators.pages import PAGE, choose_responses
-from sluiceway.operators.publish import new_rows
+from sluiceway.operators.publish import eligible_ids, new_rows
 from sluiceway.runtime import materialize, side_by_side, use_all_cores
 from sluiceway.schemas import INT, LONG, columns, part_of
 from sluiceway.sources.jdbc import JdbcTable
@@ -68,6 +69,7 @@ class PublishStream(StreamJob):
     """Appends each eligible, unseen transaction to production exactly once, without an audit.
 
     Production is the only memory of which ids were seen, so repeats are caught however late they come.
+    Of a large production a micro-batch reads only the files that hold one of its ids, and the newest.
     """
 
     schema = schemas.STAGED
@@ -78,7 +80,9 @@ class PublishStream(StreamJob):
         self._masker = masker
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._production.append(new_rows(rows, self._production.read(), self._masker, F.localtimestamp()))
+        seal = check_id_mask(self._production, self._masker)
+        known = self._production.read_near(eligible_ids(rows, self._masker))
+        self._production.append(new_rows(rows, known, self._masker, F.localtimestamp()), seal)
 
     def read(self) -> DataFrame:
         return self._production.read()

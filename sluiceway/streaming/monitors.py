@@ -1,15 +1,17 @@
 """Live views of the staged rows. Their results don't depend on the order in which rows arrive."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.numbers import money_sum
 from sluiceway.functions.text import standard_currency
-from sluiceway.functions.times import hour_start, wall_clock
+from sluiceway.functions.times import day_of, duration, hour_start, wall_clock
 from sluiceway.operators.freshness import arrival_bursts, hourly_arrivals
 from sluiceway.operators.keyed import join_null_safe
 from sluiceway.operators.publish import KEY, eligible, is_eligible
@@ -21,6 +23,9 @@ from sluiceway.schemas import LONG, STAGED, TEXT, TIME, TOTAL, columns, part_of
 from sluiceway.sources.tables import BatchTable, KeyedTable
 from sluiceway.streaming.job import LARGE_STATE, StreamJob
 
+# A micro-batch with arrivals on more days than this reads the events of all days between them.
+_MAX_PERIODS = 32
+
 
 class _RunningAggregate(StreamJob):
     """A streaming aggregate whose changed groups are upserted into a table."""
@@ -121,7 +126,7 @@ class PendingSettlements(StreamJob):
 
     A stream-to-stream join would pair every pending row of an id with every settlement, in one task.
     Instead the events are stored, and each micro-batch judges again only the ids that it touches,
-    within the period that it can affect.
+    each within the period that its new events can affect. Only the days around those events are read.
     """
 
     schema = part_of(STAGED, "src_seq", KEY, "status", "ingested_at")
@@ -137,16 +142,24 @@ class PendingSettlements(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         arrived = self._events.put(rows, batch)
-        at = F.col("ingested_at")
-        first, last = arrived.agg(F.min(at), F.max(at)).first()
-        if first is None:
+        ends = [F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last")]
+        periods = arrived.groupBy(day_of("ingested_at")).agg(*ends).limit(_MAX_PERIODS + 1).collect()
+        if not periods:
             return
-        can_matter = at.between(wall_clock(first - SETTLEMENT_WINDOW), wall_clock(last + SETTLEMENT_WINDOW))
-        is_unaffected = (F.col("status") == "PENDING") & (at > wall_clock(last))
-        nearby = self._events.read().where(can_matter & ~is_unaffected)
-        touched = nearby.where("status = 'PENDING'").select(KEY).distinct().join(arrived.select(KEY).distinct(), KEY)
-        related = lookup(nearby, touched, [KEY], "left_semi", spread_by=["src_seq"])
+        if len(periods) > _MAX_PERIODS:
+            periods = arrived.agg(*ends).collect()
+        in_periods = [_can_matter(wall_clock(period["first"]), wall_clock(period["last"])) for period in periods]
+        nearby = self._events.read().where(reduce(operator.or_, in_periods))
+        touched = nearby.where("status = 'PENDING'").select(KEY).distinct().join(arrived.groupBy(KEY).agg(*ends), KEY)
+        related = lookup(nearby, touched, [KEY], "inner", spread_by=["src_seq"])
+        related = related.where(_can_matter(F.col("first"), F.col("last"))).select(nearby.columns)
         self._outcomes.upsert(settle_pending(related, sized_like=nearby), batch)
 
     def read(self) -> DataFrame:
         return self._outcomes.read().drop("changed_in")
+
+
+def _can_matter(first: Column, last: Column) -> Column:
+    """Whether an event is a pending row that arrivals from ``first`` to ``last`` affect, or may settle one."""
+    at, window = F.col("ingested_at"), duration(SETTLEMENT_WINDOW)
+    return at.between(first - window, last + window) & ((F.col("status") != "PENDING") | (at <= last))

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sluiceway.plans.common import SAMPLE_SALT
 from sluiceway.sources.inputs import INPUT_SCHEMAS
-from tests.support import masked
+from tests.support import NOON, masked, payment
 
 START = datetime(2026, 3, 8)
 HOUR, DAY, TICK = timedelta(hours=1), timedelta(days=1), timedelta(microseconds=1)
@@ -80,16 +80,32 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     return {
         "load_runs": _runs(dice),
         "api_responses": _responses(dice),
-        "staged_transactions": _staged(dice),
+        "staged_transactions": _staged(dice) + _double_charges(),
         "prod_transactions": _production(dice),
         "check_suites": list(_SUITES.items()),
         "masking_rules": list(_RULE_FILES.items()),
         "validation_log": _validation_log(dice),
         "freshness_log": _freshness_log(dice),
         "lineage_log": _lineage_log(dice),
+        "staged_checkouts": _staged(dice) + _double_charges(),
     }
 
 
+def three_days(folder: Path) -> str:
+    """Three runs of the API: one with a known, a new and a resent id, one with a null user, and one without rows."""
+    good = [record_text(), *[record_text(transaction_id='"TX-2"', amount=amount) for amount in ("3", "null")]]
+    bodies = [page_text(1, *good), page_text(1, record_text(user_id="null")), page_text(1)]
+    known = payment(1, transaction_id=masked("TX-1", SAMPLE_SALT))
+    warnings = suite_text(("not_null", {"column": "amount"}), ("unique", {"column": "transaction_id"}))
+    tables = {
+        "load_runs": [(run, f"{run:08}", NOON, "critical", "warning") for run in range(3)],
+        "api_responses": [(run, run, 1, 1, 1, 200, NOON - 3 * run * HOUR, body) for run, body in enumerate(bodies)],
+        "prod_transactions": [tuple(map(known.get, INPUT_SCHEMAS["prod_transactions"].names))],
+        "check_suites": [("critical", "{}"), ("warning", warnings)],
+    }
+    return write_tables(folder, tables)
+
+
 _SUITES = {
     "lenient": suite_text(("not_null", {"column": "user_id"}), ("row_count_between", {"min": 1})),
     "transactions_warning_suite": suite_text(
@@ -137,6 +153,7 @@ _RULE_FILES = {
             {"column": "transaction_date", "method": "truncate", "options": {"unit": "month"}},
             {"column": "ingested_at", "method": "truncate", "options": None},
         ],
+        "bare_unit": [{"column": "transaction_date", "method": "truncate", "options": "year"}],
         "wrong_type": [{"column": "user_id", "method": "hash"}],
         "wrong_case": [{"column": "Status", "method": "hash"}],
         "not_rules": ["hash"],
@@ -190,6 +207,12 @@ def _staged(dice: random.Random) -> list[tuple]:
     return rows
 
 
+def _double_charges() -> list[tuple]:
+    dates = [START + 1.75 * HOUR, START + 2.25 * HOUR, START + 2.25 * HOUR, START + 2.75 * HOUR + TICK]
+    rows = [payment(2 * 10**6 + n, transaction_date=date, ingested_at=START) for n, date in enumerate(dates)]
+    return [tuple(map(row.get, INPUT_SCHEMAS["staged_transactions"].names)) for row in rows]
+
+
 def _production(dice: random.Random) -> list[tuple]:
     names = [masked(f"TX-{number}", SAMPLE_SALT) for number in range(1, 2000, 3)]
     names += [f"TX-{number}" for number in range(30)] + [names[0].upper(), names[0] + "\n", ""]

@@ -49,18 +49,25 @@ def test_an_option_that_the_plan_would_ignore_is_refused(odd_source):
         cli.main(["run", "model_fact", "--source", odd_source, "--target", "somewhere"])
 
 
-def test_a_load_is_blocked_until_its_suite_exists(warehouse, tmp_path, monkeypatch):
+def test_a_blocked_load_is_fetched_afresh_and_can_be_reported_on(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "ApiClient", EchoClient)
     (tmp_path / "rules").write_text('[{"column": "transaction_id", "method": "hash"}]')
     command = ["load", "--target", warehouse.root, "--suites", str(tmp_path), "--critical-suite", "strict"]
-    command += ["--masking-rules", f"{tmp_path}/rules", "--run-id", "5", "--feed", page_text(1, record_text())]
-    assert cli.main(command) == cli.EXIT_BLOCKED
+    command += ["--masking-rules", f"{tmp_path}/rules", "--run-id", "5", "--feed"]
+    assert cli.main([*command, page_text(1, record_text(amount="null"))]) == cli.EXIT_BLOCKED
     assert warehouse.production.read().isEmpty()
 
     (tmp_path / "strict.json").write_text(suite_text(("not_null", {"column": "amount"})))
-    assert cli.main(command) == 0
+    assert cli.main([*command, page_text(1, record_text())]) == 0
     published = warehouse.production.read().selectExpr("transaction_id", "hour(transaction_date)", "run_id")
     assert_rows(published, [(masked("TX-1", SAMPLE_SALT), 2, 5)])
+    assert_rows(cli.PLANS["mask_identifier"](spark, warehouse.root), [(1, masked("TX-1", SAMPLE_SALT))])
+    assert cli.PLANS["lineage_resolve_edges"](spark, warehouse.root).count() == 2 * 6
+
+
+def test_a_load_that_never_ran_is_noticed(warehouse, capsys):
+    assert cli.main(["watch", "--target", warehouse.root]) == 0
+    assert capsys.readouterr().out == "MISSING\n"
 
 
 def test_backfill_then_compact(odd_source, warehouse):

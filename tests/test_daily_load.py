@@ -1,16 +1,21 @@
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from sluiceway.jobs.daily import daily_load
-from sluiceway.jobs.monitor import monitor_freshness, record_lineage
+from sluiceway.jobs.execution import Run, execute_run
+from sluiceway.jobs.ingest import ingest_responses
+from sluiceway.jobs.monitor import monitor_freshness, record_lineage, watch_freshness
 from sluiceway.jobs.warehouse import Warehouse
+from sluiceway.operators.freshness import Schedule
 from sluiceway.operators.masking import Masker, MaskingError
-from sluiceway.plans import audit_sql, lineage, monitoring_sql, publish
+from sluiceway.plans import audit_sql, lineage, monitoring_sql, operations, publish
 from sluiceway.plans.common import SAMPLE_SALT, read_responses, read_runs, read_suites
 from sluiceway.sources.inputs import read_input
 from tests import brute_force
-from tests.odd_tables import write_tables
+from tests.odd_tables import three_days, write_tables
 from tests.support import NOON, assert_rows, masked, open_duckdb, run_rows, staged_rows
 
 
@@ -91,3 +96,31 @@ def test_the_declared_lineage(spark, odd_source):
 def test_a_runs_lineage_rows_share_one_file(spark, warehouse):
     recorded = record_lineage(run_rows(spark, *range(20)), warehouse)
     assert recorded.selectExpr("run_id", "input_file_name()").distinct().count() == 20
+
+
+def test_freshness_and_lineage_are_logged_when_the_ingest_fails(spark, warehouse):
+    runs = run_rows(spark, 1)
+    with pytest.raises(AnalysisException):
+        daily_load(runs.select("run_id"), runs, {}, warehouse, Masker(SAMPLE_SALT))
+    failed = execute_run(Run(1, "critical", "warning", NOON), lambda: 1 / 0, {}, warehouse, Masker(SAMPLE_SALT))
+    assert failed == ("ingest_failed", 0, "MISSING")
+    assert_rows(warehouse.lineage_log.read().groupBy("dag_execution_id").count().select("count"), [(13,), (13,)])
+    assert (warehouse.freshness_log.read().count(), warehouse.validation_log.read().count()) == (2, 0)
+
+
+def test_a_warehouse_goes_stale_with_no_load_running(spark, warehouse, tmp_path):
+    ingest_responses(read_responses(spark, three_days(tmp_path)), warehouse)
+    watch_freshness(warehouse.staged(), Schedule(NOON, NOON + timedelta(hours=7), timedelta(hours=3)), warehouse)
+    assert_rows(warehouse.freshness_log.read()["lag_hours", "status"], [(0.0, "FRESH"), (3.0, "STALE"), (6.0, "MISSING")])
+
+
+def test_the_load_in_a_database(spark, tmp_path):
+    warnings = "[?] not_null: 1 registros\n[?] unique: 2 registros"
+    assert_rows(
+        operations.daily_load_in_database(spark, three_days(tmp_path)),
+        [
+            (0, 3, Decimal("15.50"), 2, 13, 1, 1, 13, "COMBINED_SUITES", warnings, "FRESH"),
+            (1, 1, Decimal("12.50"), 2, 13, 1, 2, 26, None, None, "STALE"),
+            (2, 0, 0, 2, 13, 2, 3, 39, "critical", "Sin datos", "MISSING"),
+        ],
+    )

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sluiceway import schemas
+from sluiceway import runtime, schemas
 from sluiceway.functions import strict_json
 from sluiceway.jobs.ingest import ingest_responses, replace_staging
 from sluiceway.operators import pages, records
@@ -53,23 +53,25 @@ def test_every_other_record_is_quarantined_with_its_reason(spark, source):
 def test_a_load_equals_a_page_by_page_walk(spark, source, warehouse):
     recorded = read_responses(spark, source).collect()
     assert_rows(ingest.ingest_to_staging(spark, source, warehouse.root), brute_force.staging(recorded))
-    assert_rows(warehouse.ingest_metrics.read(), brute_force.metrics(recorded))
+    assert_rows(warehouse.loads.read("metrics"), brute_force.metrics(recorded))
     assert_rows(ingest.ingest_metrics(spark, source), brute_force.metrics(recorded))
     failed = [place for place, response in brute_force.walk(recorded) if not response]
-    assert_rows(pages.expand_ranges(warehouse.failed_pages.read()), failed)
-    assert warehouse.rejected_records.read().count() == sum(row[-1] for row in brute_force.metrics(recorded))
+    assert_rows(pages.expand_ranges(warehouse.loads.read("failed_pages")), failed)
+    assert warehouse.loads.read("rejected_records").count() == sum(row[-1] for row in brute_force.metrics(recorded))
 
 
-def test_loading_a_run_again_replaces_only_that_run(spark, warehouse):
+def test_loading_a_run_again_replaces_only_that_run_however_many_there_are(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_CONFIGURATION_ROWS", 1)
     one, two = page_text(1, record_text()), page_text(1, record_text(), record_text())
     ingest_responses(responses_of(spark, two).union(responses_of(spark, two, run_id=2)), warehouse)
 
     ingest_responses(responses_of(spark, one), warehouse)
-    assert_rows(warehouse.staging.read().groupBy("run_id").count(), [(1, 1), (2, 2)])
+    assert_rows(warehouse.staged().groupBy("run_id").count(), [(1, 1), (2, 2)])
 
     ingest_responses(responses_of(spark, None, run_id=2), warehouse)
-    assert_rows(warehouse.staging.read().groupBy("run_id").count(), [(1, 1)])
-    assert_rows(warehouse.ingest_metrics.read(), [(1, 1, 0, 1, 0, 0), (2, 0, 1, 1, 1, 0)])
+    assert_rows(warehouse.staged().groupBy("run_id").count(), [(1, 1)])
+    assert_rows(warehouse.loads.read("metrics"), [(1, 1, 0, 1, 0, 0), (2, 0, 1, 1, 1, 0)])
+    assert {folder.rpartition("/")[2] for folder in warehouse.loads.superseded()} == {"load=1"}
 
 
 def test_the_last_of_two_equal_keys_wins(spark):

@@ -1,3 +1,5 @@
+import math
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -5,12 +7,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from sluiceway.jobs.publish import backfill
+from sluiceway.jobs.publish import backfill, publish_batch
 from sluiceway.jobs.warehouse import Warehouse
-from sluiceway.operators.masking import Masker
-from sluiceway.schemas import PRODUCTION, STAGED
+from sluiceway.operators.masking import Masker, MaskingError
+from sluiceway.schemas import PRODUCTION, PUBLISHED, STAGED
 from sluiceway.sources.jdbc import Database, JdbcTable, embedded_database
-from tests.support import SALT, assert_rows, masked, physical_plan, run_rows, staged_rows
+from tests.support import NOON, SALT, assert_rows, masked, physical_plan, production_rows, run_rows, staged_rows
 
 
 @pytest.fixture
@@ -34,6 +36,26 @@ def test_odd_values_survive_the_trip_in_any_time_zone(spark, table, configure):
     assert_rows(table.replace(rows), rows)
 
 
+def test_no_value_is_changed_silently(spark, table):
+    production = JdbcTable(spark, replace(table.database, max_key_length=5), "prod", PRODUCTION, "transaction_id")
+    rows = production_rows(spark, *[{"data_quality_score": one} for one in (math.nan, math.inf, -math.inf, None, 0.5)])
+    assert_rows(production.replace(rows), rows)
+    for change, fault in [({"transaction_id": "TX-1  "}, "over 5"), ({"data_quality_score": 1.79e308}, "reserved")]:
+        with pytest.raises(ValueError, match=f"2 rows .* {fault}"):
+            production.append(production_rows(spark, change, change, {}))
+
+
+def test_an_existing_table_of_ten_columns_takes_rows_under_one_salt_only(spark, table):
+    production = JdbcTable(spark, table.database, "payments", PUBLISHED, "transaction_id")
+    types = {"string": "VARCHAR(64)", "timestamp_ntz": "TIMESTAMP"}
+    declared = [f"{name.upper()} {types.get(kind, kind)}" for name, kind in production.read().dtypes]
+    production._execute(f"CREATE TABLE payments ({', '.join(reversed(declared))})")
+    publish_batch(staged_rows(spark, {}), True, production, Masker(SALT), NOON)
+    with pytest.raises(MaskingError, match="another salt"):
+        publish_batch(staged_rows(spark, {}), True, production, Masker("pepper"), NOON)
+    assert_rows(production.read().select("transaction_id", "processed_at"), [(masked("TX-1"), NOON)])
+
+
 def test_slices_are_even_despite_gaps_in_the_key(spark, table):
     numbers = [*range(0, 40_000, 100), *range(900_000, 940_000, 100)]
     read = table.replace(staged_rows(spark, *[{"src_seq": number} for number in numbers]))

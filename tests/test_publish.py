@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -12,6 +12,7 @@ from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.operators import bloom
 from sluiceway.operators.masking import Masker, MaskingError, MaskRule, mask_by_rule_sets
 from sluiceway.operators.publish import new_rows
+from sluiceway.operators.reconcile import double_charges
 from sluiceway.plans import publish
 from tests.support import (
     NOON,
@@ -80,6 +81,43 @@ def test_a_masking_fault_stops_the_publish_before_any_write(warehouse, batch, tm
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("other", [Masker("pepper"), Masker(SALT, [MaskRule("transaction_id", "hash")] * 2)])
+def test_another_id_mask_is_refused_before_any_write(warehouse, batch, tmp_path, other):
+    publish_batch(batch, True, warehouse.production, MASKER, EVENING)
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(MaskingError, match="another salt"):
+        publish_batch(batch, True, warehouse.production, other, EVENING)
+    with pytest.raises(MaskingError, match="another salt"):
+        maintenance.apply_corrections(batch, warehouse.production, other, EVENING)
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_real_target_needs_its_salt(spark, odd_source, tmp_path):
+    with pytest.raises(MaskingError, match="needs its salt"):
+        publish.write_audit_publish(spark, odd_source, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_double_charges_are_equal_payments_at_most_half_an_hour_apart(spark):
+    def charge(name, user, minutes=0, microseconds=0, **changes):
+        date = NOON + timedelta(minutes=minutes, microseconds=microseconds)
+        return {"transaction_id": name, "user_id": user, "transaction_date": date, **changes}
+
+    staged = staged_rows(
+        spark,
+        *[charge("exact 1", 1), charge("exact 2", 1, 30)],
+        *[charge("late 1", 2), charge("late 2", 2, 30, 1)],
+        *[charge("resent", 3), charge("resent", 3, 1)],
+        *[charge(f"chain {number}", 4, 20 * number) for number in (3, 1, 2)],
+        *[charge("bare 1", 5, currency=None), charge("bare 2", 5, currency=None), charge("in dollars", 5)],
+        *[charge("cent 1", 6), charge("cent 2", 6, amount="10.01"), charge("failed", 6, status="FAILED")],
+    )
+    assert_rows(
+        double_charges(staged).select("earlier_id", "transaction_id"),
+        [("exact 1", "exact 2"), ("chain 1", "chain 2"), ("chain 2", "chain 3"), ("bare 1", "bare 2")],
+    )
+
+
 def test_refused_rule_sets_are_reported(batch):
     rows, refused = mask_by_rule_sets(batch, {"cut": "[", "odd": '[{"column": "status", "method": "blur"}]'}, SALT)
     assert (rows.count(), rows.columns) == (0, ["rule_set", *batch.columns])

@@ -5,7 +5,8 @@ from urllib.parse import urlparse
 import pytest
 
 from sluiceway import runtime
-from tests.support import physical_plan
+from sluiceway.plans import profiles, profiles_sql
+from tests.support import assert_matches_sql, physical_plan
 
 
 def session_on(master, checkpoint_dir=None):
@@ -34,6 +35,12 @@ def test_oversized_configuration_is_refused_and_not_broadcast(spark, monkeypatch
         assert ("Broadcast" in physical_plan(joined)) == is_broadcast
 
 
+def test_drift_takes_more_runs_than_configuration_may_have(spark, odd_source, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_CONFIGURATION_ROWS", 3)
+    drift = profiles.audit_distribution_drift(spark, odd_source)
+    assert_matches_sql(drift, profiles_sql.DISTRIBUTION_DRIFT, odd_source)
+
+
 def test_steps_side_by_side_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

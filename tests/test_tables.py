@@ -21,7 +21,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), SCHEMA)
+    return Table(spark, str(tmp_path / "a table"), SCHEMA, "number")
 
 
 @pytest.fixture
@@ -41,9 +41,22 @@ def test_append_returns_just_the_new_rows(table, rows):
     assert_rows(before, [(1, "a")])
 
 
-def test_appending_no_rows_writes_no_file(table, rows, tmp_path):
-    assert table.append(rows()).isEmpty()
-    assert not data_files(tmp_path)
+def test_appending_or_patching_no_rows_leaves_no_trace(table, rows, tmp_path):
+    table.append(rows((1, "a")))
+    before = set(tmp_path.rglob("*"))
+    assert table.append(rows()).isEmpty() and table.patch(rows()).isEmpty()
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_patch_hides_earlier_rows_of_its_keys_but_no_later_ones(table, rows, crashing_rows):
+    table.append(rows((1, "a"), (2, "b"), (3, "c")))
+    table.patch(rows((1, "A"), (2, None), (4, "d")), is_removal=F.isnull("name"))
+    with pytest.raises(SparkRuntimeException):
+        table.patch(crashing_rows)
+    assert_rows(table.read(), [(1, "A"), (3, "c"), (4, "d")])
+    table.append(rows((2, "back")))
+    table.patch(rows((4, "D")))
+    assert_rows(table.read(), [(1, "A"), (2, "back"), (3, "c"), (4, "D")])
 
 
 def test_append_missing_skips_equal_rows_even_with_nulls(table, rows):
@@ -94,8 +107,8 @@ def test_lost_adopted_files_are_an_error_and_not_an_empty_table(table, tmp_path)
 
 def test_a_batch_is_replaced_alone_and_only_when_complete(spark, tmp_path, rows, crashing_rows):
     batches = BatchTable(spark, str(tmp_path), SCHEMA, "number")
-    batches.put_all(rows((-1, "a"), (2, "b"), (3, "c")), [-1, 2, 3])
-    batches.put_all(rows((2, "B")), [2, 3])
+    for number, names in [(-1, "a"), (2, "b"), (3, "c"), (2, "B"), (3, "")]:
+        batches.put(rows(*[(number, name) for name in names]), number)
     with pytest.raises(SparkRuntimeException):
         batches.put(crashing_rows, -1)
     assert_rows(batches.read(), [(-1, "a"), (2, "B")])
@@ -106,7 +119,7 @@ def test_a_batch_is_replaced_alone_and_only_when_complete(spark, tmp_path, rows,
 @pytest.mark.parametrize("kind", [Table, BatchTable])
 def test_files_of_a_killed_write_never_surface_later(spark, tmp_path, rows, monkeypatch, kind):
     table = Table(spark, str(tmp_path), SCHEMA) if kind is Table else BatchTable(spark, str(tmp_path), SCHEMA, "number")
-    write = table.append if kind is Table else partial(table.put_all, batches=[1])
+    write = table.append if kind is Table else partial(table.put, batch=1)
     parquet = DataFrameWriter.parquet
 
     def die_after_the_task_commit(writer, path):
@@ -131,7 +144,7 @@ def test_upserts_equal_a_dictionary_across_full_copies(spark, tmp_path, rows):
         assert_rows(keyed.read(), [(number, name, number) for name, number in expected.items()])
         assert keyed.changes(revision).count() == len(names)
 
-    assert {Path(name).parent.name for name in keyed.read().inputFiles()} == {"revision=32", "revision=33"}
+    assert {Path(name).parents[1].name for name in keyed.read().inputFiles()} == {"revision=32", "revision=33"}
     superseded = [re.findall(r"=(\d+)", folder) for folder in keyed.superseded()]
     assert superseded == [["1", "3"], ["2", "4"], ["3", "4"], ["4", "9"], ["5", "32"]]
     with pytest.raises(ValueError, match="older"):
