@@ -15,7 +15,8 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A join key that sorts like ``doc_id``, is never null, and tells apart different texts under one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant"))
+    # With nullable fields, as Parquet gives them back. A join would otherwise cast the key and lose its partitioning.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id: long, variant: long>")
 
 
 def words(text: Column) -> Column:

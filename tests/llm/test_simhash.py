@@ -9,7 +9,7 @@ from sluiceway.llm import reports, simhash
 from sluiceway.llm.bk_tree import Forest
 from sluiceway.operators.graph import connected_groups
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts, split
-from tests.support import frame, physical_plan, sample_folder
+from tests.support import frame, physical_plan, physical_plan, sample_folder
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -80,6 +80,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(5, a), (5, b), (None, c), (7, " ")], key=str)
 
 
+def test_dropping_shuffles_the_texts_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = physical_plan(simhash.drop_near_duplicates(documents(spark, ["a", "a", "b"])))
+    assert "Exchange" not in plan[: plan.index("LeftSemi")]
+
+
 def test_report_matches_brute_force(spark):
     texts = sample_texts()
     fingerprints, ids = list(map(plain_fingerprint, texts.values())), list(texts)
