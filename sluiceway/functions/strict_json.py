@@ -163,7 +163,7 @@ def _boxed_if_deep(token: Column) -> Column:
 
 
 def _with_short_key(token: Column) -> Column:
-    """A long ``"key":`` becomes ``"<name>a":"key","<name>b":``. Keys are stored sorted, so the two stay side by side."""
+    """A long ``"key":`` becomes ``"<name>a":"key","<name>b":``. Keys are stored sorted, so the two stay together."""
     key = F.regexp_extract(token, _STRING, 0)
     name = F.concat_ws("", F.lit(_KEY), F.sha2(F.try_parse_json(key).try_cast("string"), 256))
     is_long_key = (F.octet_length(token) > _MAX_KEY_BYTES) & token.rlike(rf"\A{_STRING}\s*+:\z")

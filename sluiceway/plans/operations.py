@@ -93,7 +93,7 @@ def publish_rollback_run(
 
     actions = withdraw_run(SAMPLE_BAD_RUN if run_id is None else run_id, staged, audit, warehouse, masker)
     remaining = warehouse.production.read().join(actions, KEY, "left").fillna({"rollback_action": "kept"})
-    report = remaining.select(KEY, "rollback_action", "user_id", "amount", "currency", "transaction_date", "processed_at")
+    report = remaining[KEY, "rollback_action", "user_id", "amount", "currency", "transaction_date", "processed_at"]
     return report.unionByName(actions.where("rollback_action = 'removed'"), allowMissingColumns=True)
 
 

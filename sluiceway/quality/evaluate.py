@@ -125,9 +125,8 @@ def schema_results(table: DataFrame, suite_files: DataFrame) -> DataFrame:
     parsed = suite_files.withColumn("suite", strict_json.parse_document(F.col("body")))
     checks = parsed.select("suite_name", F.posexplode_outer(declared).alias("check_index", "check"))
 
-    kind, name, wanted = (
-        F.try_variant_get("check", f"$.{path}", "string") for path in ("expectation_type", "kwargs.column", "kwargs.type")
-    )
+    paths = ("$.expectation_type", "$.kwargs.column", "$.kwargs.type")
+    kind, name, wanted = (F.try_variant_get("check", path, "string") for path in paths)
     actual = F.try_element_at(F.create_map(*[F.lit(part) for column in table.dtypes for part in column]), name)
     is_error = F.isnull(name) | ((kind == "column_type") & F.isnull(wanted))
     return checks.where(kind.isin(*SCHEMA_CHECKS)).select(

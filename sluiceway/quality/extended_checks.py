@@ -41,8 +41,9 @@ def pair_greater(args: Arguments) -> RowRule:
 def pair_in_set(args: Arguments) -> RowRule:
     """The texts of ``column_a`` and ``column_b`` are one of the ``pairs``."""
     pairs = args.required("pairs", list)
-    if not all(isinstance(pair, list) and [isinstance(one, str | None) for one in pair] == [True] * 2 for pair in pairs):
-        raise BrokenCheck("pairs must hold two texts each")
+    for pair in pairs:
+        if not (isinstance(pair, list) and len(pair) == 2 and all(isinstance(one, str | None) for one in pair)):
+            raise BrokenCheck("pairs must hold two texts each")
     listed = F.array(*[F.lit(pair).cast("array<string>") for pair in pairs]).cast("array<array<string>>")
     return RowRule(~F.array_contains(listed, F.array(*_pair(args, T.StringType))))
 

@@ -111,7 +111,8 @@ def test_freshness_and_lineage_are_logged_when_the_ingest_fails(spark, warehouse
 def test_a_warehouse_goes_stale_with_no_load_running(spark, warehouse, tmp_path):
     ingest_responses(read_responses(spark, three_days(tmp_path)), warehouse)
     watch_freshness(warehouse.staged(), Schedule(NOON, NOON + timedelta(hours=7), timedelta(hours=3)), warehouse)
-    assert_rows(warehouse.freshness_log.read()["lag_hours", "status"], [(0.0, "FRESH"), (3.0, "STALE"), (6.0, "MISSING")])
+    logged = warehouse.freshness_log.read().select("lag_hours", "status")
+    assert_rows(logged, [(0.0, "FRESH"), (3.0, "STALE"), (6.0, "MISSING")])
 
 
 def test_the_load_in_a_database(spark, tmp_path):

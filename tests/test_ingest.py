@@ -123,7 +123,8 @@ def test_a_straining_record_costs_neither_its_neighbours_nor_later_pages(spark,
 
 def test_long_keys_and_deep_values_come_back_whole(spark):
     raw = records.raw_records(straining_responses(spark)).where("page = 1").orderBy("record_index").collect()
-    assert [brute_force.parse_json(row.record) for row in raw] == [*map(brute_force.parse_json, dict(STRAINING_RECORDS))]
+    sent = [brute_force.parse_json(record) for record, _ in STRAINING_RECORDS]
+    assert [brute_force.parse_json(row.record) for row in raw] == sent
     long_keys = records.schema_drift(straining_responses(spark)).where("length(field_name) > 30")
     assert_rows(long_keys.select("field_name", "json_type"), [(LONG_KEY, "array"), (f"{LONG_KEY}2", "null")])
 

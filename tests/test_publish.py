@@ -183,7 +183,7 @@ def test_auditing_and_publishing_again_adds_nothing(spark, warehouse, four_runs,
 def test_a_backfill_ends_the_same_wherever_it_stops(spark, warehouse, four_runs, monkeypatch, dying_table):
     runs, table = run_rows(spark, 1, 2, 3, 4), getattr(warehouse, dying_table)
     appends = iter([table.append])
-    monkeypatch.setattr(table, "append", lambda rows: next(appends)(rows))
+    monkeypatch.setattr(table, "append", lambda *arguments: next(appends)(*arguments))
     with pytest.raises(StopIteration):
         backfill(four_runs, runs, NO_CHECKS, warehouse, MASKER, runs_per_step=2)
 
