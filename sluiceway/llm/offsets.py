@@ -15,18 +15,21 @@ class ShuffledRows:
 
     Every key is cut into as many ranges of the hash as the session has shuffle partitions. No window is
     larger than one such block or than a key's list of blocks, and the result doesn't depend on the cuts.
-    Keys must not be null; wrap a nullable one in a struct.
+    Keys must not be null; wrap a nullable one in a struct. Columns in ``summed`` are added up in the same scan.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], amount: Column, ties: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], amount: Column, ties: Sequence[str], summed: Sequence[str] = ()
+    ):
         self._keys, self._ties = list(keys), list(ties)
         block = F.floor(F.col("draw") / _HASH_RANGE * shuffle_partitions(rows.sparkSession))
         self._rows = rows.withColumns({"_block": block, "_amount": amount})
-        self._blocks = materialize(self._rows.groupBy(*keys, "_block").agg(F.sum("_amount").alias("_amount")))
+        self._sums = [F.sum(name).alias(name) for name in ("_amount", *summed)]
+        self._blocks = materialize(self._rows.groupBy(*keys, "_block").agg(*self._sums))
 
     def totals(self, name: str) -> DataFrame:
-        """One row per key, with the sum of its amounts."""
-        return self._blocks.groupBy(*self._keys).agg(F.sum("_amount").alias(name))
+        """One row per key, with the sum of its amounts and those of the ``summed`` columns."""
+        return self._blocks.groupBy(*self._keys).agg(*self._sums).withColumnRenamed("_amount", name)
 
     def with_offset(self, name: str) -> DataFrame:
         """The rows, each with the sum of the amounts before it in its key."""

@@ -45,8 +45,8 @@ def assign_shards(docs: DataFrame, shards: int, together: Column | None = None)
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.xxhash64("doc_id").alias("draw"),
     )
-    members = ShuffledRows(rows, ["group"], F.lit(1), ties=["doc_id", "size"])
-    groups = rows.groupBy("group").agg(F.sum("size").alias("group_bytes"), F.count("*").alias("group_rows"))
+    members = ShuffledRows(rows, ["group"], F.lit(1), ties=["doc_id", "size"], summed=["size"])
+    groups = members.totals("group_rows").withColumnRenamed("size", "group_bytes")
     peers = ShuffledRows(groups.withColumn("draw", F.xxhash64("group")), _SHAPE, F.lit(1), ties=["group"])
     quotas = (
         peers.totals("groups")
