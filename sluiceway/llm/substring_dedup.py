@@ -8,14 +8,16 @@ Earlier means a smaller ``doc_id``, null first, or an earlier start in the same
 under one id are ordered by their hash. A repeated row is the same document again and gets the same result.
 """
 
+from itertools import chain
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.arrays import let
 from sluiceway.llm.anchors import Words
-from sluiceway.llm.batches import owners_of, ranges
-from sluiceway.llm.expressions import covered_length, document_key, gaps_between, whole_text, words
+from sluiceway.llm.batches import owners_of, portions, ranges, utf8
+from sluiceway.llm.expressions import covered_length, document_key
 from sluiceway.llm.fm_index import FmIndex
 from sluiceway.llm.passage_shards import MAX_PIECES_PER_ANCHOR, Found, ShardedSearch, with_runs
 from sluiceway.llm.rows import CarriedColumns
@@ -44,21 +46,30 @@ def remove_seen_passages(
     carried = CarriedColumns(docs)
     rows = docs.select(*carried.hidden(), document_key().alias("doc"), "text")
     intervals = _intervals(docs, min_words, max_pieces_per_anchor)
-    marked = with_runs(rows, intervals).withColumn("words", words(whole_text()))
-
-    def kept_words(all_words: Column) -> Column:
-        gaps = gaps_between(F.col("runs"), F.size(all_words))
-        return F.flatten(F.transform(gaps, lambda gap: F.slice(all_words, gap["start"] + 1, gap["end"] - gap["start"])))
-
+    without_runs = F.arrow_udf(_without_runs, "struct<n_words: long, kept: binary>")
+    marked = with_runs(rows, intervals).withColumn("cut", without_runs("text", "runs.start", "runs.end"))
     results = {
-        "n_words": F.size("words").cast("long"),
+        "n_words": F.col("cut.n_words"),
         "n_removed": covered_length(F.col("runs")),
         "removed": F.col("runs"),
-        "kept_text": F.array_join(let(F.col("words"), kept_words), " "),
+        "kept_text": F.col("cut.kept").cast("string"),
     }
     return carried.restore(marked, results)
 
 
+def _without_runs(texts: pa.Array, run_starts: pa.Array, run_ends: pa.Array) -> pa.Array:
+    """For each text its number of words, and the words outside its runs."""
+    counts, kept = [], []
+    for rows in portions(texts):
+        columns = utf8(texts[rows]), run_starts[rows].to_pylist(), run_ends[rows].to_pylist()
+        for text, starts, ends in zip(*columns, strict=True):
+            words = text.split()
+            gaps = zip([0, *ends], [*starts, len(words)], strict=True)
+            counts.append(len(words))
+            kept.append(b" ".join(chain.from_iterable(words[start:end] for start, end in gaps)))
+    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(kept, pa.binary())], ["n_words", "kept"])
+
+
 def _intervals(docs: DataFrame, min_words: int, max_pieces_per_anchor: int) -> DataFrame:
     matches = ShardedSearch(Words, min_words, _match_earlier_text, max_pieces_per_anchor).run(docs)
     return matches.where(F.col("source") < F.struct("doc", "start"))
