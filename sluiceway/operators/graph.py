@@ -12,7 +12,7 @@ needs neither, and takes several steps at once.
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.skew import lookup, pair_up
@@ -25,7 +25,10 @@ _Step = Callable[[DataFrame, _Join], DataFrame]
 STRIDES_PER_PASS = 3
 # Widening the table of nearby pairs may cost at most this many rows per edge of the graph.
 MAX_NEARBY_GROWTH = 32
+# So many pairs of origin and node cost less than the passes that would avoid them.
+FEW_PAIRS = 1_000_000
 _MAX_PARTS = 6
+_EACH_PAIR, _EACH_NODE = ["origin", "node"], ["node"]
 
 # Path lengths around a cycle double on every step; any number above all real depths will do.
 _ENDLESS = 2**40
@@ -37,11 +40,38 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 
 def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """(``origin``, ``node``, ``hops``) for every node that each origin reaches, itself at 0 hops.
+    """(``origin``, ``node``, ``hops``) for every node that each origin reaches, itself at 0 hops."""
+    return _search(edges, origins, _EACH_PAIR)
 
-    A breadth-first search from all origins at once. It advances in strides, through a table of all
-    pairs within some radius. That radius doubles on every pass for as long as the table stays near
-    the size of the graph, so long chains go quickly while a hub never sets off all pairs around it.
+
+def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """For every ``node`` that is reached: the nearest ``origin``, its ``hops``, and the ``origin_count`` of all.
+
+    An origin reaches itself, and a tie goes to the lowest. Origins are paired with all that they reach only if
+    those pairs are certain to be few. Otherwise the search keeps one row per node, and counting is done apart.
+    """
+    if is_small(edges) and origins.count() * edges.count() <= FEW_PAIRS:
+        return _nearest(distances(edges, origins), origin_count=F.count("*"))
+    nearest = _search(edges, origins, _EACH_NODE)
+    # Without the inputs that nothing reaches, most nodes have a single one left and need no count of their own.
+    travelled = materialize(lookup(edges, nearest.selectExpr("node AS source"), ["source"], "left_semi", ["target"]))
+    counts = _origin_counts(travelled, origins)
+    release(travelled)
+    return nearest.join(counts, "node")
+
+
+def _nearest(ways: DataFrame, **totals: Column) -> DataFrame:
+    named = [total.alias(name) for name, total in totals.items()]
+    best = ways.groupBy("node").agg(F.expr("min(struct(hops, origin)) AS best"), *named)
+    return best.select("best.origin", "node", "best.hops", *totals)
+
+
+def _search(edges: DataFrame, origins: DataFrame, each: list[str]) -> DataFrame:
+    """A breadth-first search from all origins at once, which keeps the shortest way for ``each`` pair or node.
+
+    It advances in strides, through a table of all pairs within some radius. That radius doubles on every
+    pass for as long as the table stays near the size of the graph, so long chains go quickly while a hub
+    never sets off all pairs around it.
     """
     spark, start = edges.sparkSession, ("node AS origin", "node", "0 AS hops")
     links = _without_loops(edges).selectExpr("source AS origin", "target AS node", "1 AS hops")
@@ -55,13 +85,13 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         spent = []
         for _ in range(STRIDES_PER_PASS):
-            frontier = _one_stride_further(frontier, depth, nearby)
+            frontier = _one_stride_further(frontier, depth, nearby, each)
             if not is_small(nearby):
                 spent.append(frontier := materialize(frontier))
             depth += radius
         new, wider = side_by_side(
             spark,
-            partial(materialize, frontier.join(union_all(found), ["origin", "node"], "left_anti")),
+            partial(materialize, frontier.join(union_all(found), each, "left_anti")),
             partial(_widened, nearby, radius, MAX_NEARBY_GROWTH * edge_count),
         )
         if len(found) == _MAX_PARTS:
@@ -75,7 +105,7 @@ def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return union_all(found)
 
 
-def _one_stride_further(pairs: DataFrame, depth: int, nearby: DataFrame) -> DataFrame:
+def _one_stride_further(pairs: DataFrame, depth: int, nearby: DataFrame, each: list[str]) -> DataFrame:
     """Extend the pairs at exactly ``depth`` by all that is nearby; the others stay where they are.
 
     Staying is a move too. That makes this an inner join, which can be salted on either side.
@@ -84,14 +114,48 @@ def _one_stride_further(pairs: DataFrame, depth: int, nearby: DataFrame) -> Data
     moves = nearby.selectExpr("origin AS node", for_whom, "node AS next", "hops AS cost")
     ends, keys = pairs.selectExpr("*", f"hops = {depth} AS is_front"), ["node", "is_front"]
     moved = ends.join(moves, keys) if is_small(nearby) else pair_up(ends, moves, keys, ["origin"], ["next"])
-    return moved.groupBy("origin", F.expr("next AS node")).agg(F.expr("min(hops + cost) AS hops"))
+    ways = moved.selectExpr("origin", "next AS node", "hops + cost AS hops")
+    return ways.groupBy(each).agg(F.expr("min(hops) AS hops")) if each == _EACH_PAIR else _nearest(ways)
 
 
 def _widened(nearby: DataFrame, radius: int, max_rows: int) -> DataFrame | None:
     """All pairs within twice the radius; None if that adds nothing or takes more than ``max_rows``."""
     ends = nearby.selectExpr(f"stack(2, node, int(hops = {radius}), 0, origin, 0, int(hops > 0)) AS (via, ins, outs)")
     (rows,) = ends.groupBy("via").agg(F.expr("double(sum(ins)) * sum(outs) AS rows")).agg(F.sum("rows")).first()
-    return materialize(_one_stride_further(nearby, radius, nearby)) if 0 < rows <= max_rows else None
+    return materialize(_one_stride_further(nearby, radius, nearby, _EACH_PAIR)) if rows and rows <= max_rows else None
+
+
+def _origin_counts(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """(``node``, ``origin_count``): how many origins reach each node that any reaches, itself included.
+
+    An exact count has to tell origins apart wherever paths meet, but only there. So the graph is contracted
+    to its *junctions*, the origins and the nodes with several inputs. Any other node hangs below just one of
+    them, its ``head``, and takes over that count.
+    """
+    links = _without_loops(edges)
+    meeting_points = links.groupBy(F.expr("target AS node")).count().where("count > 1")
+    junctions = materialize(meeting_points.select("node").union(origins.select("node")).distinct())
+    flags = junctions.selectExpr("node AS target", "true AS into_junction")
+    marked = materialize(lookup(links, flags, ["target"], "left", ["source"]))
+    heads = distances(marked.where("into_junction IS NULL"), junctions).selectExpr("node", "origin AS head")
+    inputs = marked.where("into_junction").selectExpr("source AS node", "target")
+    shortcuts = lookup(inputs, heads, ["node"], "inner", ["target"]).selectExpr("head AS source", "target")
+    contracted = materialize(shortcuts.distinct())
+    release(junctions, marked)
+    counts = _count_by_search(contracted, origins).withColumnRenamed("node", "head")
+    return lookup(heads, counts, ["head"], "inner", ["node"]).select("node", "origin_count")
+
+
+def _count_by_search(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Origins whose only edge leads to the same node set out from there together, as one with their ``weight``."""
+    ends = edges.selectExpr("stack(2, source, target, target, NULL) AS (node, consumer)")
+    lone = ends.groupBy("node").agg(F.expr("IF(count(*) = 1, max(consumer), NULL) AS consumer"))
+    starts = materialize(origins.select("node").join(lone, "node", "left"))
+    parties = starts.groupBy(F.expr("coalesce(consumer, node) AS origin")).agg(F.expr("count(*) AS weight"))
+    reached = lookup(distances(edges, parties.selectExpr("origin AS node")), parties, ["origin"], "inner", ["node"])
+    left_behind = starts.where("consumer IS NOT NULL").selectExpr("node", "1L AS weight")
+    weights = reached.select("node", "weight").union(left_behind)
+    return weights.groupBy("node").agg(F.expr("sum(weight) AS origin_count"))
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:

@@ -155,10 +155,7 @@ def independent_groups(edges: DataFrame) -> DataFrame:
 
 def held_up_by(edges: DataFrame, troubled: DataFrame) -> DataFrame:
     """Every node at or below one of the ``troubled`` tables, with the nearest and how many there are."""
-    causes = graph.nodes_of(edges).join(troubled.selectExpr("table_name AS node"), "node", "left_semi")
-    return (
-        graph.distances(edges, causes)
-        .groupBy("node")
-        .agg(F.min(F.struct("hops", "origin")).alias("nearest"), F.count("*").alias("cause_count"))
-        .selectExpr("node AS node_name", "nearest.origin AS nearest_cause", "nearest.hops", "cause_count")
+    causes = materialize(graph.nodes_of(edges).join(troubled.selectExpr("table_name AS node"), "node", "left_semi"))
+    return graph.nearest_origins(edges, causes).selectExpr(
+        "node AS node_name", "origin AS nearest_cause", "hops", "origin_count AS cause_count"
     )

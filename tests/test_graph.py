@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluiceway import runtime
-from sluiceway.operators import graph
+from sluiceway.operators import graph, lineage
 from sluiceway.runtime import materialize
 from tests.support import assert_rows, frame
 
@@ -56,6 +56,42 @@ def test_distances(spark, edges):
     assert_rows(graph.distances(table, graph.nodes_of(table)), expected)
 
 
+def held_up(edges, causes):
+    ways = defaultdict(list)
+    for cause, nodes in reach(edges).items():
+        for node, hops in nodes.items() if cause in causes else ():
+            ways[node].append((hops, cause))
+    return [(node, *min(found)[::-1], len(found)) for node, found in ways.items()]
+
+
+def assert_held_up(spark, edges, causes):
+    troubled = frame(spark, "table_name string", [(cause,) for cause in causes])
+    assert_rows(lineage.held_up_by(edge_frame(spark, edges), troubled), held_up(edges, set(causes)))
+
+
+@pytest.mark.parametrize("few_pairs", [0, graph.FEW_PAIRS])
+def test_nearest_causes_and_their_counts(spark, edges, monkeypatch, few_pairs):
+    monkeypatch.setattr(graph, "FEW_PAIRS", few_pairs)
+    nodes = sorted(reach(edges))
+    assert_held_up(spark, edges, random.Random(5).sample(nodes, len(nodes) // 3))
+
+
+def test_causes_that_hold_up_only_themselves(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FEW_PAIRS", 0)
+    assert_held_up(spark, [("a", "b"), ("c", "c")], ["b", "c", "unknown"])
+
+
+def test_many_causes_of_a_hub_are_not_paired_with_its_consumers(spark, passes, monkeypatch):
+    monkeypatch.setattr(graph, "release", lambda *finished: None)
+    edges, causes = [], []
+    for number in range(400):
+        edges += [(f"feed{number}", "hub"), ("hub", f"mart{number}"), (f"healthy{number}", f"mart{number}")]
+        edges += [("hub", f"report{number}"), (f"stale{number}", f"report{number}")]
+        causes += [f"feed{number}", f"stale{number}"]
+    assert_held_up(spark, edges, causes)
+    assert max(state.count() for state in passes) < 3 * len(edges)
+
+
 def test_longest_paths(spark, edges):
     reached = reach(edges)
     tainted = {node for a in reached for b in reached[a] if a != b and a in reached[b] for node in reached[a]}
