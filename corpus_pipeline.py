@@ -14,6 +14,7 @@ from sluiceway.llm.quality_vote import fit_quality_model, score_quality
 from sluiceway.llm.reports import MIN_QUALITY_SCORE, SCHEDULES
 from sluiceway.llm.secret_scan import find_secrets, redact
 from sluiceway.llm.simhash import drop_near_duplicates
+from sluiceway.llm.stored_order import with_sequence
 from sluiceway.llm.tables import DOCUMENT_COLUMNS, read_documents, read_quality_labels
 from sluiceway.runtime import dropping_shuffles, materialize, release
 
@@ -45,15 +46,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row its ``token_ids`` and ``n_tokens``, and whether decoding them ``round_trips`` to the text."""
+    """For every row its ``token_ids`` and ``n_tokens``, and whether decoding them ``round_trips`` to the text.
+
+    ``sequence`` is the row's place in the stored input, which after mixing is the training order.
+    """
     tokenizer = Tokenizer(spark, Vocabulary.from_file())
-    return docs.withColumn("trip", tokenizer.round_trip("text")).selectExpr(
+    return with_sequence(docs).withColumn("trip", tokenizer.round_trip("text")).selectExpr(
         "doc_id",
         "lang",
         "source",
         "bigint(size(trip.token_ids)) AS n_tokens",
         "trip.token_ids",
         "trip.decoded = coalesce(text, '') AS round_trips",
+        "sequence",
     )
 
 
