@@ -2,10 +2,11 @@ from collections import Counter
 
 import corpus_pipeline
 from sluiceway.llm.bpe import Vocabulary
+from sluiceway.runtime import materialize
 from tests.llm.corpus import by_id, documents, sample_rows, sample_texts
 from tests.llm.test_secret_scan import base_spans
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
-from tests.support import sample_folder
+from tests.support import physical_plan, sample_folder
 
 
 def test_every_stage_leaves_its_mark_on_the_tokens(spark):
@@ -22,6 +23,16 @@ def test_every_stage_leaves_its_mark_on_the_tokens(spark):
         assert "[REDACTED]" in decoded if base_spans(texts[row.doc_id]) else decoded == texts[row.doc_id]
 
 
+def test_the_training_order_reaches_the_tokens_without_another_shuffle(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    source = sample_folder("sf0.001")
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{source}/documents.parquet"), source)
+    tokens = corpus_pipeline.encode(spark, materialize(mixed), source)
+    assert "hashpartitioning" not in physical_plan(tokens)
+    in_order = list(enumerate(row.doc_id for row in mixed.collect()))
+    assert sorted((row.sequence, row.doc_id) for row in tokens.collect()) == in_order
+
+
 def test_the_quality_stage_keeps_all_good_documents(spark):
     source = sample_folder("sf0.01")
     kept = corpus_pipeline.keep_good_documents(spark, spark.read.parquet(f"{source}/documents.parquet"), source)
