@@ -45,13 +45,16 @@ def repair_masking(production: Table, salt: str) -> DataFrame:
 def apply_corrections(batch: DataFrame, production: Table, masker: Masker, now: datetime) -> DataFrame:
     """Upsert a batch so that each transaction's latest version wins.
 
-    Only the files that hold the batch's ids are read, and only the changed rows are written. Returns
+    A small batch reads only the files that hold its ids, and only the changed rows are written. Returns
     production as read back, with the ``merge_action`` that this merge took on each row.
     """
     seal = check_id_mask(production, masker)
     changes = corrections(batch, production.read_near(eligible_ids(batch, masker)), masker, wall_clock(now))
-    actions = production.patch(changes, before_commit=seal).select(KEY, "merge_action")
-    return production.read().join(actions, KEY, "left").fillna({"merge_action": "kept"})
+    before = production.read()
+    changed = production.patch(changes, before_commit=seal)
+    # Only an update hides an earlier row, so the inserted rows take part in no join.
+    kept = before.join(changed.where("merge_action = 'updated'"), KEY, "left_anti")
+    return kept.withColumn("merge_action", F.lit("kept")).unionByName(changed)
 
 
 def _fingerprint(rows: DataFrame) -> Row:

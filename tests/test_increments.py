@@ -68,6 +68,15 @@ def test_streams_and_corrections_touch_only_the_files_of_their_ids(spark, many_r
     assert_rows(stream.read().selectExpr("count(*)", "count(DISTINCT transaction_id)"), [(4002, 4002)])
 
 
+def test_corrections_of_a_large_share_of_production_build_no_index(spark, many_rows, warehouse, tmp_path):
+    warehouse.production.append(MASKER.apply(many_rows))
+    batch = many_rows.where("user_id < 100").withColumn("currency", F.lit("EUR"))
+    merged = apply_corrections(batch, warehouse.production, MASKER, NOON)
+    assert_rows(merged.groupBy("merge_action", "currency").count(), [("kept", "USD", 2000), ("updated", "EUR", 2000)])
+    assert_rows(merged.drop("merge_action"), warehouse.production.read())
+    assert not list(tmp_path.rglob("index=*"))
+
+
 def test_a_late_event_reopens_only_its_own_period(spark, tmp_path):
     def event(name, status, at):
         return {"transaction_id": name, "status": status, "ingested_at": at}

@@ -1,3 +1,4 @@
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -11,9 +12,10 @@ from sluiceway.jobs.publish import audit_runs, backfill, publish_batch, publish_
 from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.operators import bloom
 from sluiceway.operators.masking import Masker, MaskingError, MaskRule, mask_by_rule_sets
-from sluiceway.operators.publish import new_rows
+from sluiceway.operators.publish import corrections, new_rows
 from sluiceway.operators.reconcile import double_charges
 from sluiceway.plans import publish
+from sluiceway.runtime import materialize
 from tests.support import (
     NOON,
     SALT,
@@ -206,6 +208,40 @@ def test_merging_the_same_corrections_again_changes_nothing(spark, warehouse, ba
     assert_rows(again, merged.withColumn("merge_action", F.lit("kept")))
 
 
+@pytest.fixture
+def large_batches(as_if_large, monkeypatch):
+    monkeypatch.setattr("sluiceway.operators.publish.LARGE_BATCH_BYTES", 0)
+
+
+def assert_shuffles_unsorted_bytes(rows):
+    """Batch and production are shuffled once each, by the bytes of their ids, and sorted only afterwards."""
+    plan = physical_plan(rows)
+    assert re.findall(r"\b(Sort|Exchange|FileScan) ", plan) == ["Sort", "Exchange", "FileScan"] * 2
+    assert len(re.findall(r"Project .*unhex\(.* AS transaction_id", plan)) == 2
+
+
+@pytest.mark.usefixtures("large_batches")
+def test_a_merge_shuffles_the_batch_only_once(spark, warehouse, batch):
+    warehouse.production.append(production_rows(spark, {"transaction_id": masked("a")}, {}))
+    assert_shuffles_unsorted_bytes(corrections(materialize(batch), warehouse.production.read(), MASKER, F.lit(None)))
+    plan = physical_plan(maintenance.apply_corrections(batch, warehouse.production, MASKER, EVENING))
+    assert re.findall(r"\b(Union|\w+Join)\b", plan) == ["Union", "SortMergeJoin"]
+
+
+@pytest.mark.usefixtures("large_batches")
+def test_a_merge_takes_the_last_copy_of_a_hot_id_and_matches_ids_exactly(spark, warehouse):
+    lookalikes = [masked("b").upper(), masked("b") + "\n", "b", None]
+    warehouse.production.append(production_rows(spark, *[{"transaction_id": n} for n in [masked("a"), *lookalikes]]))
+    copies = [{"transaction_id": "a", "amount": str(amount)} for amount in range(1, 501)]
+    batch = staged_rows(spark, *copies, {"transaction_id": "b"}, {"transaction_id": "b", "amount": "2"})
+    merged = maintenance.apply_corrections(batch, warehouse.production, MASKER, EVENING)
+    assert_rows(
+        merged.select("transaction_id", "amount", "merge_action"),
+        [(masked("a"), 500, "updated"), (masked("b"), 2, "inserted"), *[(name, 10, "kept") for name in lookalikes]],
+    )
+    assert_rows(merged.drop("merge_action"), warehouse.production.read())
+
+
 def test_repairing_twice_equals_repairing_once(spark, warehouse):
     twins = [{"transaction_id": "a"}, {"transaction_id": masked("a")}]
     twins += [{"transaction_id": "b", "processed_at": EVENING}, {"transaction_id": masked("b")}]
