@@ -242,6 +242,17 @@ def test_a_merge_takes_the_last_copy_of_a_hot_id_and_matches_ids_exactly(spark,
     assert_rows(merged.drop("merge_action"), warehouse.production.read())
 
 
+@pytest.mark.usefixtures("large_batches")
+def test_a_large_publish_shuffles_ids_as_bytes_and_takes_the_first_copy_of_a_hot_id(spark, batch):
+    known = [masked("known"), masked("b").upper(), None]
+    production = materialize(production_rows(spark, *[{"transaction_id": name} for name in known]))
+    assert_shuffles_unsorted_bytes(new_rows(materialize(batch), production, MASKER, F.lit(None)))
+
+    skewed = staged_rows(spark, *[{"transaction_id": name} for name in ["a"] * 500 + ["b", "b"] + ["known"] * 500])
+    appended = new_rows(skewed, production, MASKER, F.lit(None))
+    assert_rows(appended.select("transaction_id", "src_seq"), [(masked("a"), 1), (masked("b"), 501)])
+
+
 def test_repairing_twice_equals_repairing_once(spark, warehouse):
     twins = [{"transaction_id": "a"}, {"transaction_id": masked("a")}]
     twins += [{"transaction_id": "b", "processed_at": EVENING}, {"transaction_id": masked("b")}]
