@@ -2,21 +2,26 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from sluiceway import schemas
 from sluiceway.jobs.daily import daily_load
 from sluiceway.jobs.execution import Run, execute_run
 from sluiceway.jobs.ingest import ingest_responses
 from sluiceway.jobs.monitor import monitor_freshness, record_lineage, watch_freshness
 from sluiceway.jobs.warehouse import Warehouse
+from sluiceway.operators import records
 from sluiceway.operators.freshness import Schedule
 from sluiceway.operators.masking import Masker, MaskingError
 from sluiceway.plans import audit_sql, lineage, monitoring_sql, operations, publish
 from sluiceway.plans.common import SAMPLE_SALT, read_responses, read_runs, read_suites
+from sluiceway.runtime import materialize
 from sluiceway.sources.inputs import read_input
 from tests import brute_force
-from tests.odd_tables import three_days, write_tables
-from tests.support import NOON, assert_rows, masked, open_duckdb, run_rows, staged_rows
+from tests.odd_tables import page_text, record_text, three_days, write_tables
+from tests.support import NOON, assert_rows, frame, masked, open_duckdb, run_rows, staged_rows
 
 
 def load_run_by_run(spark, source, folder):
@@ -108,6 +113,23 @@ def test_freshness_and_lineage_are_logged_when_the_ingest_fails(spark, warehouse
     assert (warehouse.freshness_log.read().count(), warehouse.validation_log.read().count()) == (2, 0)
 
 
+def test_all_cores_parse_a_run_whose_responses_lie_in_one_file(spark, warehouse, monkeypatch):
+    # Made up for the test: 400 feeds of one page, whose record lacks a user.
+    pages = [(feed, 1, feed, 1, 1, 200, NOON, page_text(1, record_text(user_id="null"))) for feed in range(400)]
+    stored = materialize(frame(spark, schemas.RESPONSES, pages).coalesce(1))
+    judge, shares = records.judge_responses, []
+
+    def judge_and_count(responses):
+        shares.extend(row["count"] for row in responses.groupBy(F.spark_partition_id()).count().collect())
+        return judge(responses)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    monkeypatch.setattr(records, "judge_responses", judge_and_count)
+    report = execute_run(Run(1, "critical", "warning", NOON), lambda: stored, {}, warehouse, Masker(SAMPLE_SALT))
+    assert (*report, warehouse.staged().count()) == ("null_users", 0, "FRESH", 400)
+    assert len(shares) == 4 and max(shares) < 150
+
+
 def test_a_warehouse_goes_stale_with_no_load_running(spark, warehouse, tmp_path):
     ingest_responses(read_responses(spark, three_days(tmp_path)), warehouse)
     watch_freshness(warehouse.staged(), Schedule(NOON, NOON + timedelta(hours=7), timedelta(hours=3)), warehouse)
