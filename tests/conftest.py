@@ -3,6 +3,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from sluiceway import runtime
 from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.session import build_session
 from tests.odd_tables import odd_tables, write_tables
@@ -44,6 +45,13 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
         configure(*setting)
 
 
+@pytest.fixture
+def checkpoint_in(spark: SparkSession, monkeypatch) -> Callable[[str], None]:
+    """Gives the library another checkpoint folder for one test, since a running session's setting is fixed."""
+    runtime.shared_folder(spark)
+    return lambda folder: monkeypatch.setattr(runtime, "shared_folder", lambda session: folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -147,3 +147,10 @@ def test_the_load_in_a_database(spark, tmp_path):
             (2, 0, 0, 2, 13, 2, 3, 39, "critical", "Sin datos", "MISSING"),
         ],
     )
+
+
+def test_the_load_in_a_database_takes_a_checkpoint_folder_given_as_a_uri(spark, tmp_path, checkpoint_in):
+    checkpoint_in((tmp_path / "scratch").as_uri())
+    states = operations.daily_load_in_database(spark, three_days(tmp_path))
+    counts = states.select("run_id", "staging_rows", "production_rows", "lineage_rows")
+    assert_rows(counts, [(0, 3, 2, 13), (1, 1, 2, 26), (2, 0, 2, 39)])

@@ -25,6 +25,22 @@ def table_names(table):
     return [row[0] for row in table.spark.read.jdbc(table.database.url, query).collect()]
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_an_embedded_database_lies_in_the_checkpoint_folder_however_it_is_spelled(
+    spark, tmp_path, checkpoint_in, prefix
+):
+    checkpoint_in(f"{prefix}{tmp_path}/scratch space")
+    assert JdbcTable(spark, embedded_database(spark), "staged", STAGED).count() == 0
+    assert len(list(tmp_path.glob("scratch space/sluiceway/database-*/data"))) == 1
+
+
+def test_an_embedded_database_stays_on_a_local_disk_when_checkpoints_do_not(spark, checkpoint_in):
+    # The address is made up for the test, and nothing connects to it.
+    checkpoint_in("hdfs://localhost/scratch")
+    rows = staged_rows(spark, {}, {})
+    assert_rows(JdbcTable(spark, embedded_database(spark), "staged", STAGED, "src_seq").replace(rows), rows)
+
+
 def test_odd_values_survive_the_trip_in_any_time_zone(spark, table, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     rows = staged_rows(
