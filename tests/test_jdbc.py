@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from sluiceway.jobs.publish import backfill, publish_batch
 from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.operators.masking import Masker, MaskingError
+from sluiceway.plans.ingest import table_scan_jdbc
 from sluiceway.schemas import PRODUCTION, PUBLISHED, STAGED
 from sluiceway.sources.jdbc import Database, JdbcTable, embedded_database
+from tests.odd_tables import write_tables
 from tests.support import NOON, SALT, assert_rows, masked, physical_plan, production_rows, run_rows, staged_rows
 
 
@@ -41,6 +43,12 @@ def test_an_embedded_database_stays_on_a_local_disk_when_checkpoints_do_not(spar
     assert_rows(JdbcTable(spark, embedded_database(spark), "staged", STAGED, "src_seq").replace(rows), rows)
 
 
+def test_a_scan_takes_a_checkpoint_folder_given_as_a_uri(spark, tmp_path, checkpoint_in):
+    checkpoint_in((tmp_path / "scratch").as_uri())
+    rows = staged_rows(spark, {}, {"currency": ""}, {"currency": None}).collect()
+    assert_rows(table_scan_jdbc(spark, write_tables(tmp_path, {"staged_transactions": rows})), rows)
+
+
 def test_odd_values_survive_the_trip_in_any_time_zone(spark, table, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     rows = staged_rows(
