@@ -11,6 +11,7 @@ from sluiceway.jobs.publish import backfill, publish_batch
 from sluiceway.jobs.warehouse import Warehouse
 from sluiceway.operators.masking import Masker, MaskingError
 from sluiceway.plans.ingest import table_scan_jdbc
+from sluiceway.plans.publish import publish_append_jdbc
 from sluiceway.schemas import PRODUCTION, PUBLISHED, STAGED
 from sluiceway.sources.jdbc import Database, JdbcTable, embedded_database
 from tests.odd_tables import write_tables
@@ -43,6 +44,12 @@ def test_an_embedded_database_stays_on_a_local_disk_when_checkpoints_do_not(spar
     assert_rows(JdbcTable(spark, embedded_database(spark), "staged", STAGED, "src_seq").replace(rows), rows)
 
 
+def test_a_publish_takes_a_checkpoint_folder_given_as_a_uri(spark, tmp_path, checkpoint_in):
+    checkpoint_in((tmp_path / "scratch").as_uri())
+    source = write_tables(tmp_path, {"staged_transactions": staged_rows(spark, {}, {}, {"status": "FAILED"}).collect()})
+    assert_rows(publish_append_jdbc(spark, source), [(1, 2, 0, 1, 2, 20), (2, 0, 2, 3, 2, 20)])
+
+
 def test_a_scan_takes_a_checkpoint_folder_given_as_a_uri(spark, tmp_path, checkpoint_in):
     checkpoint_in((tmp_path / "scratch").as_uri())
     rows = staged_rows(spark, {}, {"currency": ""}, {"currency": None}).collect()
